@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 
 from tradeledger.functions.cells import number, utc_time
 from tradeledger.functions.expressions import derive, derive_once, literal, named, total
-from tradeledger.operators.market import latest_spot_prices
+from tradeledger.operators.market import MissingPriceError, latest_spot_prices
 from tradeledger.operators.series import as_of_join
 
 EURO_PAIR = "EURUSDT"
 
 
-class MissingPriceError(LookupError):
-    """A job cannot go on because the landed answers hold no usable current price."""
-
-
 def normalize_deposits(raw: DataFrame) -> DataFrame:
     """One typed row per deposit. Every line counts as euros, whatever its coin or status."""
     lines = raw.select("deposit_id", "account_id", "date_utc", "amount").distinct()

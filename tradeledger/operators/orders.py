@@ -74,11 +74,11 @@ def executed_trades(
     return bookable.select(*_LINE, *TRADE_VALUES)
 
 
-def rejected_orders(raw: DataFrame) -> DataFrame:
+def rejected_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The executed orders that cannot be booked, with the reason and their cells as they landed."""
     executed = exclude_coins(split_pairs(filter_executed_orders(normalize_orders(raw, keep=["cells"]))))
     return executed.where("quote IS NULL OR bad_number").selectExpr(
-        "line_id", "account_id", "if(quote IS NULL, 'unknown_quote', 'bad_number') AS reason", "cells.*"
+        "line_id", "account_id", "if(quote IS NULL, 'unknown_quote', 'bad_number') AS reason", "cells.*", *keep
     )
 
 

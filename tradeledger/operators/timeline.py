@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import derive, named, one_of, record
-from tradeledger.scratch import is_small, materialize
+from tradeledger.scratch import is_small, materialize, settle
 
 # The number of rows above which a group is hot. Unset, it is one shuffle partition's fair share.
 HOT_GROUP_ROWS = "spark.tradeledger.hotGroupRows"
@@ -100,7 +100,7 @@ class Timeline:
         """
         if is_small(df):
             return cls(df, keys, order)
-        rows = materialize(df)
+        rows = settle(df)
         group = f"xxhash64({', '.join(keys) or 0})"
         hot_groups, n_slices = _census(rows, group)
         if not hot_groups:

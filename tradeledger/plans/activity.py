@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.operators import activity
+from tradeledger.operators.linking import linked_groups
 from tradeledger.plans.books import Books
 from tradeledger.sources.landing import Source
 
@@ -34,3 +35,8 @@ def approx_trade_size_quantiles(spark: SparkSession, source: Source) -> DataFram
 def approx_busiest_traders(spark: SparkSession, source: Source, one_line_in: int = 500) -> DataFrame:
     """The account and pair combinations that place a large share of all orders, such as trading robots."""
     return activity.busiest_traders(Books(spark, source).orders, one_line_in)
+
+
+def linked_account_groups(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:
+    """Groups of accounts that hold pieces of the same export, so that trades are not counted twice."""
+    return linked_groups(Books(spark, source).executed, min_shared)

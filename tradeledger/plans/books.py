@@ -84,6 +84,12 @@ class Books:
         """The date and id of the last usable market snapshot, or nothing."""
         return market.closing_snapshots(self.raw("ticker_payloads"))
 
+    def report_date(self, chosen: date | None) -> date:
+        """The date that labels a report, by default that of its prices. Without prices this raises."""
+        if not self.last_snapshot:
+            raise market.MissingPriceError("There is no usable market snapshot.")
+        return chosen or max(self.last_snapshot)
+
     @cached_property
     def daily_snapshots(self) -> dict[date, int]:
         """The id of each day's last usable market snapshot."""

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.expressions import literal, named, total
 from tradeledger.operators import holdings, rolling
-from tradeledger.operators.deposits import MissingPriceError
 from tradeledger.operators.history import holdings_history
 from tradeledger.operators.ledger import closing_holdings, sort_ledger
 from tradeledger.operators.legs import trade_legs
@@ -32,13 +31,6 @@ CONTROL_COLUMNS = {
 }
 
 
-def _report_date(books: Books, chosen: date | None) -> date:
-    """The date that labels a report, by default that of its prices. It filters nothing."""
-    if not books.last_snapshot:
-        raise MissingPriceError("There is no usable market snapshot.")
-    return chosen or max(books.last_snapshot)
-
-
 def control_totals(reports: Reports, report_date: date) -> DataFrame:
     """Rows, accounts and a checksum for each table of a published daily report."""
     lines = [
@@ -65,7 +57,7 @@ def daily_report(
     rate the job fails before it writes any of the report.
     """
     books = Books(spark, source)
-    day, deposits = _report_date(books, report_date), books.deposits
+    day, deposits = books.report_date(report_date), books.deposits
     reports = Reports(spark, output_folder(spark, output))
     draft = Draft(reports, [day])
     written = draft.add(
@@ -92,7 +84,7 @@ def rolling_report(
 ) -> DataFrame:
     """Publish prices, deposits, the rolling ledger and each holding's latest rolling state; return the last."""
     books = Books(spark, source)
-    day, deposits = _report_date(books, report_date), books.deposits
+    day, deposits = books.report_date(report_date), books.deposits
     draft = Draft(Reports(spark, output_folder(spark, output)), [day])
     ledger = sort_ledger(rolling.rolling_ledger(books.legs, duration), by=["side"])
     written = draft.add({"rolling_ledger": ledger, "market_prices": books.market, "deposit_conversion": deposits})
@@ -115,7 +107,7 @@ def gain_ranking_report(
     Hand-entered trades and token swaps play no part, and all legs of the ``left_out`` coins are ignored.
     """
     books = Books(spark, source)
-    day = _report_date(books, report_date)
+    day = books.report_date(report_date)
     trades = exported_trades(executed_trades(books.orders, require_status=require_status))
     closing = closing_holdings(exclude_coins(trade_legs(trades, books.prices), left_out))
     ranking = holdings.sort_holdings(holdings.rank_by_gain(closing, books.market), "gain_rank")

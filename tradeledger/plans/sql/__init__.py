@@ -11,10 +11,26 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
+# Steps that return the same rows as a job, without storing them.
+_SAME_ROWS = {
+    "normalize_orders": "order_ingest",
+    "redenominate": "booked_trades",
+    "export_table": "trade_legs",
+    "sort_ledger": "transaction_ledger",
+    "sort_holdings": "portfolio_summary",
+    "drop_dust": "active_holdings",
+    "investment_metrics": "rolling_report",
+    "convert_deposits": "deposit_conversion",
+    "parse_ticker_snapshots": "ticker_snapshot_export",
+    "parse_spot_prices": "spot_prices",
+    "extract_listing_prices": "listing_prices",
+    "backfill_prices": "price_backfill",
+}
+
 
 def statement_names() -> list[str]:
-    """The names of all statements."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    """The names that have a statement."""
+    return sorted([*(path.stem for path in _FOLDER.glob("*.sql")), *_SAME_ROWS])
 
 
 def with_dependencies(select: str) -> str:
@@ -24,7 +40,7 @@ def with_dependencies(select: str) -> str:
     def define_sources(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if name in known and name not in definitions:
-                statement = (_FOLDER / f"{name}.sql").read_text()
+                statement = (_FOLDER / f"{_SAME_ROWS.get(name, name)}.sql").read_text()
                 define_sources(statement)
                 definitions[name] = f"{name} AS (\n{statement})"
 

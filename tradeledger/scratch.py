@@ -48,6 +48,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` as a plain scan of files, which is cheap to repeat. It is materialized unless it is one already."""
+    step = df._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return df if step.nodeName() == "LogicalRelation" else materialize(df)
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether every source of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -65,7 +73,7 @@ def lookup_side(df: DataFrame) -> DataFrame:
     if its real size allows, and else shuffles it afresh, which lets adaptive execution split hot
     keys. A side that comes straight out of an aggregation on the join key would prevent that.
     """
-    return F.broadcast(df) if is_small(df) else materialize(df)
+    return F.broadcast(df) if is_small(df) else settle(df)
 
 
 def spread(payloads: DataFrame) -> DataFrame:

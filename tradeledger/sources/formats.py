@@ -34,4 +34,5 @@ def write_files(df: DataFrame, folder: str, fmt: str) -> None:
 def read_files(spark: SparkSession, folders: list[str], fmt: str, schema: StructType) -> DataFrame:
     """Read back what ``write_files`` wrote."""
     source, options = _FORMATS[fmt]
-    return spark.read.format(source).options(**options).schema(schema).load(folders)
+    # With a null marker that no text contains, a quoted empty cell stays empty text and a bare one is null.
+    return spark.read.format(source).options(**options, nullValue="\uffff").schema(schema).load(folders)

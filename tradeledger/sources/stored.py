@@ -75,18 +75,17 @@ class StoredTable:
         """Add rows whose keys the table has never held."""
         self._commit(rows.schema, [*self._parts, self._write(rows)], self._upserts, notes)
 
-    def upsert(self, rows: DataFrame, removed: str = "false", **notes) -> None:
-        """Insert or replace ``rows`` by key, and remove the keys of those that satisfy ``removed``.
+    def upsert(self, rows: DataFrame, removed: str | None = None, **notes) -> None:
+        """Insert or replace ``rows`` by key, and remove the keys of those marked in the column ``removed``.
 
         Only the given rows are written. Every few upserts they are folded into the table, which
         keeps reading cheap.
         """
+        marked = rows.withColumnRenamed(removed, "_removed") if removed else derive(rows, _removed="false")
         if not self.exists:
-            self.replace(rows.where(f"NOT ({removed})"), **notes)
+            self.replace(marked.where("NOT _removed").drop("_removed"), **notes)
             return
-        changes = rows.selectExpr(
-            *self._schema.names, f"{removed} AS _removed", f"{self._commits.number + 1} AS _commit"
-        )
+        changes = marked.selectExpr(*self._schema.names, "_removed", f"{self._commits.number + 1} AS _commit")
         if len(self._upserts) < MAX_PENDING_UPSERTS:
             self._commit(self._schema, self._parts, [*self._upserts, self._write(changes)], notes)
         else:
