@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
@@ -19,7 +20,8 @@ def literal(value: str | float | date | None) -> str:
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An unescaped brace would let Spark substitute a setting for ``${name}``.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, float):
         return f"double('{value}')"
     return str(int(value))

@@ -36,15 +36,16 @@ def predict_probability(
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def assign_clusters(
-    rows: DataFrame, k: int, name: str, starts: int = 1, max_steps: int = 100, distance: str = "euclidean"
-) -> DataFrame:
+def assign_clusters(rows: DataFrame, k: int, name: str, starts: int = 1, max_steps: int = 100) -> DataFrame:
     """Replace the vector ``features`` by a cluster number, from the best of several k-means runs."""
-    if rows.isEmpty():
+    n_points = rows.select("features").distinct().limit(4 * k).count()
+    if min(k, n_points) < 2:
         return rows.drop("features").withColumn(name, F.lit(0))
+    # KMeans fails unless its seeding finds k different points, which takes more draws when there are few.
+    draws = 2 if n_points == 4 * k else 10
 
     def fit(seed: int):
-        return KMeans(k=k, seed=seed, maxIter=max_steps, tol=1e-2, distanceMeasure=distance).fit(rows)
+        return KMeans(k=min(k, n_points), seed=seed, initSteps=draws, maxIter=max_steps, tol=1e-2).fit(rows)
 
     best = min(side_by_side(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.setPredictionCol(name).transform(rows).drop("features")

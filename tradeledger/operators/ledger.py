@@ -16,6 +16,8 @@ from tradeledger.operators.legs import LEG_ID, LEG_ORDER
 from tradeledger.operators.timeline import Running, Timeline
 
 HOLDING = ["account_id", "coin"]
+# The order in which an account's ledger is read.
+READING_ORDER = ("ts", "coin", *LEG_ORDER[1:])
 
 _BY_SIDE = {
     f"{side.lower()}_{name}": f"if(side = '{side}', {value}, NULL)"
@@ -71,6 +73,7 @@ def running_totals(
     keys: Sequence[str] = HOLDING,
     opening: DataFrame | None = None,
     keep: Sequence[str] = (),
+    output_order: Sequence[str] = (),
 ) -> Timeline:
     """Each leg with its holding's totals, averages and position so far, and its own ``gain``.
 
@@ -83,7 +86,7 @@ def running_totals(
         rows = rows.unionByName(balances, allowMissingColumns=True)
     sums = {name: Running("sum", step) for name, step in _steps(opening).items() if name != "realized_pnl"}
     return (
-        Timeline.of(rows, keys, LEG_ORDER)
+        Timeline.of(rows, keys, LEG_ORDER, output_order)
         .derive(usd_total="qty * usd_unit_price")
         .derive(**_BY_SIDE)
         .scan(**sums)
@@ -92,10 +95,15 @@ def running_totals(
     )
 
 
-def build_ledger(legs: DataFrame, opening: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """One ledger row per leg. An unpriced leg adds quantity but no amount."""
+def build_ledger(
+    legs: DataFrame, opening: DataFrame | None = None, keep: Sequence[str] = (), ordered: bool = False
+) -> DataFrame:
+    """One ledger row per leg. An unpriced leg adds quantity but no amount.
+
+    ``ordered`` returns each account in reading order, which is cheaper than sorting afterwards.
+    """
     ledger = (
-        running_totals(legs, opening=opening, keep=["pair", "quote", *keep])
+        running_totals(legs, HOLDING, opening, ["pair", "quote", *keep], READING_ORDER if ordered else ())
         .scan(realized_pnl=Running("sum", _steps(opening)["realized_pnl"]))
         .derive(realized_pnl="coalesce(realized_pnl, 0)")
         .frame()
@@ -147,9 +155,9 @@ def latest_per_coin(ledger: DataFrame, order: Sequence[str] = LEG_ORDER, **aggre
     return latest.select(*HOLDING, "latest.*", *aggregates)
 
 
-def sort_ledger(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Order each account by time, coin, the columns ``by`` and leg order. A large account spans tasks."""
-    return ledger.orderBy("account_id", "ts", "coin", *by, *map(F.expr, LEG_ORDER[1:]))
+def sort_ledger(ledger: DataFrame) -> DataFrame:
+    """Order any ledger by account and then for reading. A large account is spread over several tasks."""
+    return ledger.orderBy("account_id", *map(F.expr, READING_ORDER))
 
 
 def _ledger_part(legs: DataFrame, *columns: str) -> DataFrame:

@@ -27,20 +27,20 @@ def normalize_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Unreadable cells become null, and ``bad_number`` tells whether a number cell held junk. ``keep``
     may ask for the raw ``order_price``, the other raw ``cells`` as a struct, and ``n_copies``.
     """
-    limit_price = [column for column in keep if column == "order_price"]
-    # Deliveries of one line are equal in every cell, so grouping by the cells removes them map-side.
-    lines = raw.groupBy(*_LINE, *_CELLS, "status", *limit_price).agg(*named(n_copies="count(*)"))
-    texts = lines.selectExpr(
+    numbers = {name: number(f"cells.{cell}") for name, cell in _NUMBER_CELLS.items()}
+    junk = " OR ".join(f"{n} IS NULL AND NOT {is_blank(f'cells.{c}')}" for n, c in _NUMBER_CELLS.items())
+    texts = raw.selectExpr(
         *_LINE,
-        *(f"if({text} = '', NULL, {text}) AS {text}" for text in ("pair", "side", "status")),
-        *limit_price,
-        "n_copies",
+        *(f"if({text} <> '', {text}, NULL) AS {text}" for text in ("pair", "side", "status")),
+        "order_price",
         f"{record(_CELLS)} AS cells",
     )
-    numbers = {name: number(f"cells.{cell}") for name, cell in _NUMBER_CELLS.items()}
-    junk = " OR ".join(f"{n} IS NULL AND NOT {is_blank(f'cells.{c}')}" for n, c in _NUMBER_CELLS.items())
-    typed = derive_once(texts, ts=utc_time("cells.date_utc"), **numbers)
-    return typed.selectExpr(*_LINE, "ts", "pair", "side", *numbers, "status", f"{junk} AS bad_number", *keep)
+    typed = derive(derive_once(texts, ts=utc_time("cells.date_utc"), **numbers), bad_number=junk)
+    # Deliveries of one line are equal in every cell. Grouping by all columns therefore removes them
+    # map-side, and lets any later filter run before the shuffle.
+    columns = [*_LINE, "ts", "pair", "side", *numbers, "status", "bad_number", *keep]
+    lines = typed.groupBy(*(column for column in columns if column != "n_copies"))
+    return lines.agg(*named(n_copies="count(*)")).select(*columns)
 
 
 def filter_executed_orders(
@@ -74,6 +74,11 @@ def executed_trades(
     return bookable.select(*_LINE, *TRADE_VALUES)
 
 
+def bookable_trades(raw: DataFrame) -> DataFrame:
+    """``executed_trades`` by the usual rules, straight from raw lines and with the status tested in the scan."""
+    return executed_trades(normalize_orders(raw.where("status = 'Filled'")), require_status=False)
+
+
 def rejected_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The executed orders that cannot be booked, with the reason and their cells as they landed."""
     executed = exclude_coins(split_pairs(filter_executed_orders(normalize_orders(raw, keep=["cells"]))))

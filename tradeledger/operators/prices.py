@@ -66,7 +66,8 @@ def conflicting_prices(raw: DataFrame) -> DataFrame:
 
 def append_price_requests(raw: DataFrame, legs: DataFrame) -> DataFrame:
     """The lines of the price file, and one line without a price for each mirror leg key it lacks."""
-    wanted = legs.where("leg_rank = 2").select(*PRICE_KEY).distinct()
+    # A line without a coin is never read back, so it would be appended again by every run.
+    wanted = legs.where("leg_rank = 2 AND coin <> ''").select(*PRICE_KEY).distinct()
     lacking = wanted.join(price_table(raw), PRICE_KEY, "left_anti")
     requests = lacking.selectExpr("string(ts) AS date_utc", "coin AS transaction_coin")
     return raw.unionByName(requests, allowMissingColumns=True)

@@ -61,10 +61,14 @@ def merge_side_metrics(metrics: DataFrame) -> DataFrame:
     return derive(metrics, **_BOTH_SIDES).select(*_LEG, *_BOTH_SIDES)
 
 
-def rolling_ledger(legs: DataFrame, duration: timedelta = ROLLING_PERIOD) -> DataFrame:
-    """Both sides' metrics on every row. The other side's are carried from its last leg and do not age."""
+def rolling_ledger(legs: DataFrame, duration: timedelta = ROLLING_PERIOD, ordered: bool = False) -> DataFrame:
+    """Both sides' metrics on every row. The other side's are carried from its last leg and do not age.
+
+    ``ordered`` returns each account by time, coin and side.
+    """
     interleaved = merge_side_metrics(rolling_metrics(legs, duration))
-    return forward_fill(interleaved, HOLDING, CARRY_ORDER, list(_BOTH_SIDES))
+    output_order = ("ts", "coin", *CARRY_ORDER[1:]) if ordered else ()
+    return forward_fill(interleaved, HOLDING, CARRY_ORDER, list(_BOTH_SIDES), output_order=output_order)
 
 
 def investment_metrics(latest_rolling: DataFrame) -> DataFrame:

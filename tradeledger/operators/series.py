@@ -18,11 +18,12 @@ def forward_fill(
     order: Sequence[str],
     cols: Sequence[str],
     default: str | float | None = None,
+    output_order: Sequence[str] = (),
 ) -> DataFrame:
     """Replace nulls in ``cols`` by the group's last earlier value, or by ``default`` before the first."""
     carried = {f"_last_{col}": Running("nearest", col) for col in cols}
     filled = {col: f"coalesce(_last_{col}, {literal(default)})" for col in cols}
-    return Timeline.of(df, keys, order).scan(**carried).derive(**filled).frame().drop(*carried)
+    return Timeline.of(df, keys, order, output_order).scan(**carried).derive(**filled).frame().drop(*carried)
 
 
 def rolling_aggregates(

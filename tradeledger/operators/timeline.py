@@ -90,37 +90,47 @@ class Timeline:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    output_order: Sequence[str] = ()
     sliced: bool = False
+    shuffled: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], output_order: Sequence[str] = ()
+    ) -> Timeline:
         """Arrange ``df``. Unless its sources are small, this runs jobs to find and slice hot groups.
 
-        Rows that tie in ``order`` always share a slice, so it should tell rows apart.
+        Rows that tie in ``order`` always share a slice, so it should tell rows apart. With
+        ``output_order``, ``frame`` returns the rows of each value of the first key together and in
+        that order, which costs a second shuffle only for the hot ones.
         """
         if is_small(df):
-            return cls(df, keys, order)
+            return cls(df, keys, order, output_order)
         rows = settle(df)
-        group = f"xxhash64({', '.join(keys) or 0})"
+        group = f"xxhash64({', '.join(keys[:1] if output_order else keys) or 0})"
         hot_groups, n_slices = _census(rows, group)
         if not hot_groups:
-            return cls(rows, keys, order)
+            return cls(rows, keys, order, output_order)
         is_hot = one_of(group, hot_groups)
         ranges = rows.where(is_hot).repartitionByRange(n_slices, *map(F.expr, [*keys, *order]))
         # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
         hot = materialize(derive(ranges, _slice="spark_partition_id()"))
         ordinary = derive(rows.where(f"NOT {is_hot}"), _slice="CAST(NULL AS int)")
-        return cls(ordinary.unionByName(hot), keys, order, sliced=True)
+        return cls(ordinary.unionByName(hot), keys, order, output_order, sliced=True)
 
     def scan(self, **aggregates: Running) -> Timeline:
         """Add one new column per running aggregate. Successive scans share one shuffle."""
-        parts = [*self.keys, "_slice"] if self.sliced else self.keys
-        rows = derive(self.rows, **{name: agg.over(parts, self.order) for name, agg in aggregates.items()})
+        slices = ["_slice"] if self.sliced else []
+        rows, parts = self.rows, [*self.keys, *slices]
+        if parts and not self.shuffled:
+            # Left to the window, the shuffle would also carry the argument of every aggregate.
+            rows = rows.repartition(*(self.keys[:1] if self.output_order else self.keys), *slices)
+        rows = derive(rows, **{name: agg.over(parts, self.order) for name, agg in aggregates.items()})
         if self.sliced:
             rows = derive(rows, _part=record(parts)).join(self._inherited(aggregates), "_part", "left")
             whole = {name: combined(agg.how, name, f"_others.{name}") for name, agg in aggregates.items()}
             rows = derive(rows, **whole).drop("_part", "_others")
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, shuffled=True)
 
     def derive(self, **expressions: str) -> Timeline:
         """Add or replace columns row by row, leaving the keys and the order alone."""
@@ -128,13 +138,19 @@ class Timeline:
 
     def frame(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.rows.drop("_slice") if self.sliced else self.rows
+        if not self.output_order:
+            return self.rows.drop("_slice") if self.sliced else self.rows
+        layout = [F.expr(term) for term in (self.keys[0], *self.output_order)]
+        if not self.sliced:
+            return self.rows.sortWithinPartitions(*layout)
+        ordinary, hot = (self.rows.where(f"_slice {test}") for test in ("IS NULL", "IS NOT NULL"))
+        return ordinary.sortWithinPartitions(*layout).union(hot.orderBy(*layout)).drop("_slice")
 
     def _inherited(self, aggregates: dict[str, Running]) -> DataFrame:
         """What each slice of each hot group takes over from the group's other slices.
 
-        Slices are ranges, so there are fewer rows than hot groups plus slices. ``_census`` bounds
-        both by a small multiple of the number of shuffle partitions, which justifies the broadcast.
+        Slices are ranges, so only the first and last group of each can continue in another. That
+        makes at most two rows per slice, and a few slices per shuffle partition: safe to broadcast.
         """
         parts = [*self.keys, "_slice"]
         summaries = (
@@ -146,7 +162,9 @@ class Timeline:
             f"{agg.across_slices(name).over(self.keys, ['_slice'])} AS {name}"
             for name, agg in aggregates.items()
         )
-        return F.broadcast(materialize(summaries.select(*named(_part=record(parts), _others=others))))
+        n_slices = " + ".join(Running("count", "1", span).over(self.keys, ["_slice"]) for span in ("through", "after"))
+        inherited = summaries.select(*named(_part=record(parts), _others=others, _n_slices=n_slices))
+        return F.broadcast(materialize(inherited.where("_n_slices > 1").drop("_n_slices")))
 
 
 def _census(rows: DataFrame, group: str) -> tuple[list[int], int]:

@@ -32,7 +32,7 @@ class Books:
     @cached_property
     def executed(self) -> DataFrame:
         """The order lines that are bookable trades."""
-        return orders.executed_trades(self.orders)
+        return orders.bookable_trades(self.raw("order_exports"))
 
     @cached_property
     def unswapped(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import derive, literal
 from tradeledger.operators import costing, restatements, rolling, statements
-from tradeledger.operators.ledger import build_ledger, sort_ledger
+from tradeledger.operators.ledger import build_ledger
 from tradeledger.operators.legs import LEG_COLUMNS, LEG_ID
 from tradeledger.operators.rolling import ROLLING_PERIOD
 from tradeledger.plans.books import Books
@@ -27,9 +27,8 @@ def trade_legs(spark: SparkSession, source: Source) -> DataFrame:
 def transaction_ledger(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every leg with its running position, average prices and realized profit, and the rejects."""
     books = Books(spark, source)
-    return store_tables(
-        spark, output, {"transaction_ledger": sort_ledger(books.ledger), **books.ledger_quarantine()}
-    )
+    ledger = build_ledger(books.legs, ordered=True)
+    return store_tables(spark, output, {"transaction_ledger": ledger, **books.ledger_quarantine()})
 
 
 def ledger_incremental_update(
@@ -70,8 +69,8 @@ def rolling_ledger(
     spark: SparkSession, source: Source, output: str | None = None, duration: timedelta = ROLLING_PERIOD
 ) -> DataFrame:
     """Store every buy and sale with the trailing average price, quantity and time bounds of both sides."""
-    ledger = rolling.rolling_ledger(Books(spark, source).legs, duration)
-    return store_tables(spark, output, {"rolling_ledger": sort_ledger(ledger, by=["side"])})
+    ledger = rolling.rolling_ledger(Books(spark, source).legs, duration, ordered=True)
+    return store_tables(spark, output, {"rolling_ledger": ledger})
 
 
 def rolling_price_range(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeledger.functions.expressions import literal, named, total
 from tradeledger.operators import holdings, rolling
 from tradeledger.operators.history import holdings_history
-from tradeledger.operators.ledger import closing_holdings, sort_ledger
+from tradeledger.operators.ledger import build_ledger, closing_holdings
 from tradeledger.operators.legs import trade_legs
 from tradeledger.operators.orders import EXCLUDED_COINS, exclude_coins, executed_trades
 from tradeledger.operators.trades import exported_trades
@@ -62,7 +62,7 @@ def daily_report(
     draft = Draft(reports, [day])
     written = draft.add(
         {
-            "transaction_ledger": sort_ledger(books.ledger),
+            "transaction_ledger": build_ledger(books.legs, ordered=True),
             "market_prices": books.market,
             "deposit_conversion": deposits,
             **books.ledger_quarantine(),
@@ -86,7 +86,7 @@ def rolling_report(
     books = Books(spark, source)
     day, deposits = books.report_date(report_date), books.deposits
     draft = Draft(Reports(spark, output_folder(spark, output)), [day])
-    ledger = sort_ledger(rolling.rolling_ledger(books.legs, duration), by=["side"])
+    ledger = rolling.rolling_ledger(books.legs, duration, ordered=True)
     written = draft.add({"rolling_ledger": ledger, "market_prices": books.market, "deposit_conversion": deposits})
     states = rolling.rolling_report(written["rolling_ledger"], written["market_prices"])
     written = draft.add({"rolling_report": states})

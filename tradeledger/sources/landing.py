@@ -32,9 +32,14 @@ def read_deposits(spark: SparkSession, path: str, fmt: str = TABLE) -> DataFrame
 
 
 def read_price_history(spark: SparkSession, path: str, fmt: str = "txt") -> DataFrame:
-    """Raw price lines from semicolon-separated files with a header, or from the landed table."""
+    """Raw price lines from semicolon-separated files with a header, or from the landed table.
+
+    Files are read line by line, so a large one is split over tasks and a stray quote spoils one line.
+    """
+    if fmt not in (TABLE, "txt", "csv"):
+        raise ValueError(f"Unknown price file format {fmt!r}; choose from {TABLE}, txt, csv.")
     reader = spark.read.schema(schemas.input_schema("price_history"))
-    return reader.parquet(path) if fmt == TABLE else reader.options(**DELIMITED).csv(path)
+    return reader.parquet(path) if fmt == TABLE else reader.options(**DELIMITED).csv(path, multiLine=False)
 
 
 def _read_exports(

@@ -26,10 +26,6 @@ def _line_journal(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, folder, key=["line_id"], stamp="landed_at")
 
 
-def _executed(batch: DataFrame) -> DataFrame:
-    return orders.executed_trades(orders.normalize_orders(batch))
-
-
 def stream_trade_intake(
     spark: SparkSession,
     source: Source,
@@ -42,7 +38,7 @@ def stream_trade_intake(
     booked, rejects = (_line_journal(spark, f"{folder}/{name}") for name in ("trades", "rejected_orders"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        booked.admit(derive(_executed(batch), delay_s=seconds_between("ts", "landed_at")), batch, batch_id)
+        booked.admit(derive(orders.bookable_trades(batch), delay_s=seconds_between("ts", "landed_at")), batch, batch_id)
         rejects.admit(orders.rejected_orders(batch, keep=["landed_at"]), batch, batch_id)
 
     return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, booked.table, every)
@@ -84,9 +80,9 @@ def stream_holdings(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if legs.table.exists:
-            arrived = trades.exported_trades(_executed(batch))
+            arrived = trades.exported_trades(orders.bookable_trades(batch))
         else:
-            arrived = trades.append_manual_trades(_executed(batch), books.raw("manual_trades"))
+            arrived = trades.append_manual_trades(orders.bookable_trades(batch), books.raw("manual_trades"))
         new_legs = legs.admit(trade_legs(trades.redenominate(arrived, rules), prices), batch, batch_id)
         if not holdings.exists:
             holdings.replace(closing_holdings(new_legs).drop("first_ts"), batch=batch_id)
@@ -112,7 +108,7 @@ def stream_trading_sessions(
     seen = _line_journal(spark, f"{sessions.folder}_trades")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = _executed(batch).select("line_id", "landed_at", "account_id", "ts", "coin", "side")
+        arrived = orders.bookable_trades(batch).select("line_id", "landed_at", "account_id", "ts", "coin", "side")
         fresh = seen.admit(arrived, batch, batch_id)
         if not has_batch(sessions, batch_id):
             changes = session_changes(sessions.read() if sessions.exists else None, fresh, gap)
@@ -139,7 +135,7 @@ def stream_rolling_volume(
         return partials.groupBy(*windows.key).agg(*named(**{name: f"sum({name})" for name in sums}))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = _executed(batch).where(
+        counted = orders.bookable_trades(batch).where(
             f"{one_of('quote', DOLLAR_QUOTES)} AND side IN ('BUY', 'SELL') AND qty > 0 AND price > 0"
         )
         counted = counted.select("line_id", "landed_at", "ts", "coin", "side", "qty", "price")

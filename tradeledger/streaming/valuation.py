@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.expressions import derive
 from tradeledger.functions.times import interval
-from tradeledger.operators.orders import executed_trades, normalize_orders
+from tradeledger.operators.orders import bookable_trades
 from tradeledger.operators.prices import parse_historical_quotes, price_requests
 from tradeledger.operators.series import as_of_join
 from tradeledger.scratch import lookup_side
@@ -46,7 +46,7 @@ def stream_trade_valuation(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines, payloads = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("line", "reply"))
-        trades = executed_trades(normalize_orders(lines)).drop("pair", "side", "filled", "total")
+        trades = bookable_trades(lines).drop("pair", "side", "filled", "total")
         new_requests = requests.admit(price_requests(trades), lines, batch_id)
         if not has_batch(answers, batch_id):
             usable = parse_historical_quotes(payloads).where("usd_price IS NOT NULL")
