@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tradeledger.sources.schemas import INPUTS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp_ntz": "timestamp[us]"}
 NAME_CLASS = "d-none d-lg-flex font-bold align-items-center justify-content-between"
 SYMBOL_CLASS = "d-none d-lg-inline font-normal text-3xs ml-2"
 PRICE_CLASS = "td-price price text-right"
@@ -92,7 +92,8 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         return rng.randint(1, 24) / 4
 
     def number_cell(value: float) -> str | None:
-        return mostly(str(value), None, "", "NaN", " NaN ", "--", "1,5", "1e999", "2d", "0", "-1", f" {value} ", "25E-2")
+        unreadable = (None, "", "NaN", " NaN ", "--", "1,5", "1e999", "2d")
+        return mostly(str(value), *unreadable, "0", "-1", f" {value} ", "25E-2")
 
     def time_cell(ts: datetime) -> str | None:
         return mostly(str(ts), None, "", "2023-02-30 10:00:00", f"{ts:%d/%m/%Y %H:%M:%S}", f"{ts} ", ts.isoformat())
@@ -102,6 +103,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
     anchors += [datetime(2024, 6, day, 12) for day in (3, 6, 9, 20)] + [datetime(2024, 7, 1), datetime(2023, 11, 2)]
     moments = [anchor + timedelta(seconds=s) for anchor in anchors for s in (0, 1, 2, 1799, 1800, 3600, 5401, 86400)]
     pairs = ["ETHUSDT", "BTCUSDT", "AAAUSDT", "AAAETH", "BBBBTC", "OLDUSDT", "RINGUSD", "CCCEUR", "DDDUSDC"]
+    odd_pairs = [None, "", "BTC", "EURUSDT", "AAAZLM", "éthUSDT", 'a;"\n']
 
     orders = []
     for line_id in rng.sample(range(1, 5000), 900):
@@ -109,7 +111,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         line = order(
             line_id,
             time_cell(ts),
-            mostly("ETHUSDT" if is_robot else rng.choice(pairs), None, "", "BTC", "EURUSDT", "AAAZLM", "éthUSDT", "a;\"\n"),
+            mostly("ETHUSDT" if is_robot else rng.choice(pairs), *odd_pairs),
             mostly(rng.choice(["BUY", "SELL"]), None, "", "buy"),
             qty,
             price,
@@ -134,7 +136,8 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         entry = (entry_id, rng.randint(1, 4), written, coin + quote, rng.choice(["BUY", "SELL", None]), *numbers)
         manual.append((*entry, mostly(coin, None), mostly(quote, None)))
 
-    keys = [(ts - timedelta(seconds=s), coin) for ts in moments for s in (0, 1) for coin in ("ETH", "BTC", "EUR", "USD")]
+    seconds = [ts - timedelta(seconds=earlier) for ts in moments for earlier in (0, 1)]
+    keys = [(ts, coin) for ts in seconds for coin in ("ETH", "BTC", "EUR", "USD")]
     prices = [("Date", "Transaction_coin", "USD_price")]
     for ts, coin in rng.sample(keys, len(keys) * 2 // 3):
         price = rng.randint(1, 9)
@@ -180,7 +183,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
 
     pages = []
     for page_id in range(30):
-        cells = [("<b>Pièce</b> d&#39;or", symbol, f"{amount()} $".replace(".", ",")) for symbol in ("ETH", "AAA", "ZZZ")]
+        cells = [("<b>Pièce</b> d&#39;or", coin, f"{amount()} $".replace(".", ",")) for coin in ("ETH", "AAA", "ZZZ")]
         html = listing_html(*cells, ("A &amp; B", "BTC", rng.choice(["?", "1&nbsp;000,5 $", "0 $"])))
         html = mostly(html, None, "<p>error</p>", html.replace("td-price", "td-volume", 1), share=0.2)
         pages.append((page_id, "https://listing.example/1", datetime(2024, 6, rng.randint(1, 13), 12), html))
@@ -199,5 +202,5 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
             *[("CCC", "RING", 2.0), ("RING", "LOOP", 1.0), ("LOOP", "RING", 2.0)],
             *[("AAA", "NONE", 0.0), ("BBB", "NONE", float("nan")), ("DDD", "NONE", float("inf"))],
         ],
-        "cross_routes": [("BBB", "BTC", "USDT"), ("BBB", "ETH", "USDT"), ("AAA", "ETH", "USDT"), ("X", "Y", "USDT")] * 2,
+        "cross_routes": [(coin, via, "USDT") for coin in ("AAA", "BBB") for via in ("BTC", "ETH", "NONE")] * 2,
     }

@@ -38,7 +38,8 @@ def test_a_run_stores_its_result_and_removes_only_its_own_scratch_files(spark, m
     shared.mkdir()
     (shared / "kept.parquet").touch()
     command = [sys.executable, "-m", "tradeledger", "approx_busiest_traders", "--input", messy, "--one-line-in", "10"]
-    command += ["--result", str(tmp_path / "result"), "--master", "local[2]", "--conf", f"spark.checkpoint.dir={shared}"]
+    command += ["--result", str(tmp_path / "result")]
+    command += ["--master", "local[2]", "--conf", f"spark.checkpoint.dir={shared}"]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
     expected = with_dependencies("SELECT * FROM approx_busiest_traders WHERE approx_lines * 10 >= n_all_lines")
     assert_same_rows(StoredTable(spark, str(tmp_path / "result")).read(), run_sql(expected, messy))

@@ -60,6 +60,7 @@ def test_return_percentiles(spark, folder):
     assert estimates == sorted(estimates, key=lambda row: (row.coin, row.percentile))
     for row in estimates:
         returns = exact[(row.coin,)]
-        below, through = bisect_left(returns, row.unrealized_pct - 1e-6), bisect_right(returns, row.unrealized_pct + 1e-6)
+        below = bisect_left(returns, row.unrealized_pct - 1e-6)
+        through = bisect_right(returns, row.unrealized_pct + 1e-6)
         assert row.n_holders == len(returns)
         assert 100 * below / len(returns) - 1 <= row.percentile <= 100 * through / len(returns) + 1

@@ -19,7 +19,8 @@ def evaluate(session, expression, texts) -> dict:
 
 def test_numbers_are_finite_ascii_decimals(spark):
     readable = {"7": 7, "-.5": -0.5, "+3.": 3, "2E-7": 2e-7, "  1.25 ": 1.25, "1e308": 1e308, "007": 7}
-    junk = [None, "", " ", ".", "NaN", "Infinity", "inf", "1e999", "1,5", "3 EUR", "1d", "0x1p3", "1\n", "\t1", "1e", "٣"]
+    junk = [None, "", " ", ".", "NaN", "Infinity", "inf", "1e999", "1,5", "3 EUR"]
+    junk += ["1d", "0x1p3", "1\n", "\t1", "1e", "٣"]
     expected = {**readable, **dict.fromkeys(junk)}
     assert evaluate(spark, cells.number("x"), expected) == expected
 

@@ -20,7 +20,7 @@ SLICING = [
     *("deposits_at_historic_rate", "unpriced_leg_estimates", "pair_listing_spans"),
 ]
 NEED_CURRENT_PRICES = {
-    *("daily_report", "rolling_report", "gain_ranking_report", "deposit_conversion", "deposits_at_historic_rate"),
+    *("daily_report", "rolling_report", "deposit_conversion", "deposits_at_historic_rate"),
     *("cash_balance_history", "account_overview", "money_weighted_return", "unusual_account_days"),
 }
 

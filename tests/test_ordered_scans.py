@@ -137,4 +137,5 @@ def test_exact_quantiles(either_session):
         values = [row["value"] for row in rows if row["key"] == key and row["value"] is not None]
         quantiles = {name: np.quantile(values, fraction) for name, fraction in fractions.items()}
         expected.append({"key": key, "n": len(values), "greatest": max(values), "summed": sum(values), **quantiles})
-    assert_same_rows(exact_quantiles(stored(either_session, rows), ["key"], "value", fractions, summed="value"), expected)
+    described = exact_quantiles(stored(either_session, rows), ["key"], "value", fractions, summed="value")
+    assert_same_rows(described, expected)

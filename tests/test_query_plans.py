@@ -7,12 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from tradeledger import files
 from tradeledger.operators.ledger import build_ledger
 from tradeledger.operators.legs import trade_legs
 from tradeledger.operators.prices import price_table
 from tradeledger.plans import portfolio
 from tradeledger.plans.books import Books
-from tradeledger.scratch import is_small, lookup_side, materialize, settle, shared_folder
+from tradeledger.scratch import is_small, lookup_side, materialize, scratch_scope, settle, shared_folder
 
 
 def plan_of(df) -> str:
@@ -61,8 +62,8 @@ def test_a_hot_second_in_the_price_join_is_split(spark):
     second = "TIMESTAMP_NTZ'2023-01-01 00:00:00' + INTERVAL 1 SECOND * ({})"
     traded_at = second.format("if(id % 3 = 0, 0, id % 5000)")
     trades = session.range(0, 300_000, 1, 8).selectExpr(
-        *("xxhash64(id) AS seq", f"{traded_at} AS ts", "'ABTC' AS pair", "'A' AS coin", "'BTC' AS quote", "'BUY' AS side"),
-        *("sqrt(id) AS qty", "cbrt(id) AS price", "log1p(id) AS total"),
+        *("xxhash64(id) AS seq", f"{traded_at} AS ts", "'ABTC' AS pair", "'A' AS coin", "'BTC' AS quote"),
+        *("'BUY' AS side", "sqrt(id) AS qty", "cbrt(id) AS price", "log1p(id) AS total"),
     )
     lines = session.range(-1, 5000).selectExpr(
         f"string({second.format('id')}) AS date_utc", "'BTC' AS transaction_coin", "'2' AS usd_price"
@@ -86,6 +87,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    (outside,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    with scratch_scope(spark):
+        (inside,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    assert (files.exists(spark, outside), files.exists(spark, inside)) == (True, False)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tradeledger.functions.expressions import named
 from tradeledger.threads import side_by_side
 
+_POINTS_PER_TASK = 20_000
+
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector ``features`` from numeric or boolean expressions that are never null."""
@@ -36,16 +39,18 @@ def predict_probability(
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def assign_clusters(rows: DataFrame, k: int, name: str, starts: int = 1, max_steps: int = 100) -> DataFrame:
-    """Replace the vector ``features`` by a cluster number, from the best of several k-means runs."""
-    n_points = rows.select("features").distinct().limit(4 * k).count()
+def assign_clusters(accounts: DataFrame, k: int, name: str, starts: int = 1, max_steps: int = 100) -> DataFrame:
+    """Replace the vector ``features`` of each account by a cluster number, from the best of several k-means runs."""
+    n_rows, n_points = accounts.agg(*named(n_rows="count(*)", n_points="count(DISTINCT xxhash64(features))")).first()
     if min(k, n_points) < 2:
-        return rows.drop("features").withColumn(name, F.lit(0))
+        return accounts.drop("features").withColumn(name, F.lit(0))
+    # Seeds are drawn by position, so a fixed layout makes the clusters independent of the input's order.
+    points = accounts.repartition(math.ceil(n_rows / _POINTS_PER_TASK), "account_id").sortWithinPartitions("account_id")
     # KMeans fails unless its seeding finds k different points, which takes more draws when there are few.
-    draws = 2 if n_points == 4 * k else 10
+    draws = 2 if n_points >= 4 * k else 10
 
-    def fit(seed: int):
-        return KMeans(k=min(k, n_points), seed=seed, initSteps=draws, maxIter=max_steps, tol=1e-2).fit(rows)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=min(k, n_points), seed=seed, initSteps=draws, maxIter=max_steps, tol=1e-2).fit(points)
 
     best = min(side_by_side(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.setPredictionCol(name).transform(rows).drop("features")
+    return best.setPredictionCol(name).transform(accounts).drop("features")

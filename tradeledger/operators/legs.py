@@ -10,7 +10,7 @@ from tradeledger.functions.expressions import derive, named, one_of, record
 from tradeledger.functions.pairs import DOLLAR_QUOTES
 from tradeledger.operators.prices import known_prices
 from tradeledger.operators.trades import TRADE_ID
-from tradeledger.scratch import lookup_side
+from tradeledger.scratch import is_small, lookup_side
 
 # Paying in these is paying cash. Any other quote, even USD, is a holding that gets a mirror leg.
 CASH_QUOTES = ("USDT",)
@@ -59,14 +59,18 @@ def expand_legs(
     return trades.selectExpr(*_shared_columns(trades), f"inline_outer({legs})")
 
 
-def value_legs(legs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``usd_unit_price`` and ``usd_total`` from the price of exactly the leg's second.
+def _rates(prices: DataFrame) -> DataFrame:
+    return lookup_side(known_prices(prices).selectExpr("ts", "coin AS price_coin", "usd_price"))
 
-    A leg without such a price stays, with nulls, so that the gap is visible in the ledger.
-    """
-    rates = known_prices(prices).selectExpr("ts", "coin AS price_coin", "usd_price")
+
+def _in_dollars(legs: DataFrame, rates: DataFrame | None) -> DataFrame:
+    """Add ``usd_unit_price`` and ``usd_total``. Legs that are all quoted in dollars need no ``rates``."""
+    if rates is None:
+        looked_up = derive(legs, usd_price="double(NULL)")
+    else:
+        looked_up = derive(legs, price_coin=PRICE_COIN).join(rates, ["ts", "price_coin"], "left")
     valued = derive(
-        derive(legs, price_coin=PRICE_COIN).join(lookup_side(rates), ["ts", "price_coin"], "left"),
+        looked_up,
         price="if(leg_rank = 2, usd_price, price)",
         usd_unit_price="CASE leg_rank WHEN 0 THEN price WHEN 1 THEN price * usd_price ELSE usd_price END",
     )
@@ -74,20 +78,27 @@ def value_legs(legs: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def trade_legs(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """All legs of ``trades`` in dollars, with one scan of the trades and one price join."""
-    return value_legs(expand_legs(trades), prices)
+    """All legs of ``trades``, each valued by the dollar price of exactly its own second.
 
+    A leg without such a price stays, with nulls, so that the gap is visible in the ledger. When the
+    prices are too many to broadcast, the trades paid in cash, which are most, skip the join's shuffle.
+    """
+    rates = _rates(prices)
+    if is_small(rates):
+        return _in_dollars(expand_legs(trades), rates)
+    is_cash = one_of("quote", CASH_QUOTES)
+    in_cash, in_coin = expand_legs(trades.where(is_cash)), expand_legs(trades.where(f"{is_cash} IS NOT TRUE"))
+    return _in_dollars(in_cash, None).unionByName(_in_dollars(in_coin, rates))
 
-def value_trades_usd(
-    trades: DataFrame, prices: DataFrame, usd_quotes: Iterable[str] = DOLLAR_QUOTES
-) -> DataFrame:
+
+def value_trades_usd(trades: DataFrame, prices: DataFrame, usd_quotes: Iterable[str] = DOLLAR_QUOTES) -> DataFrame:
     """The trades' own legs in dollars."""
-    return value_legs(trades.select(*_shared_columns(trades), *named(**_own_leg(usd_quotes))), prices)
+    return _in_dollars(trades.select(*_shared_columns(trades), *named(**_own_leg(usd_quotes))), _rates(prices))
 
 
 def value_mirror_legs(mirrors: DataFrame, prices: DataFrame) -> DataFrame:
     """Mirror legs in dollars. They are priced at their own, earlier second."""
-    return value_legs(mirrors.where("leg_rank = 2"), prices)
+    return _in_dollars(mirrors, _rates(prices))
 
 
 def union_legs(valued_trades: DataFrame, valued_mirrors: DataFrame) -> DataFrame:

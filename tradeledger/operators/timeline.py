@@ -21,7 +21,7 @@ from tradeledger.scratch import is_small, materialize, settle
 
 # The number of rows above which a group is hot. Unset, it is one shuffle partition's fair share.
 HOT_GROUP_ROWS = "spark.tradeledger.hotGroupRows"
-_LEAST_HOT_GROUP_ROWS = 100_000
+_LEAST_HOT_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
 _SLICES_PER_SHARE = 4
 

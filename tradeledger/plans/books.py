@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,10 +85,8 @@ class Books:
         return market.closing_snapshots(self.raw("ticker_payloads"))
 
     def report_date(self, chosen: date | None) -> date:
-        """The date that labels a report, by default that of its prices. Without prices this raises."""
-        if not self.last_snapshot:
-            raise market.MissingPriceError("There is no usable market snapshot.")
-        return chosen or max(self.last_snapshot)
+        """The date that labels a report, by default that of its prices, or today's if it has none."""
+        return chosen or max(self.last_snapshot, default=datetime.now(timezone.utc).date())
 
     @cached_property
     def daily_snapshots(self) -> dict[date, int]:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from tradeledger import files
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,17 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's own part of the shared folder."""
-    fresh = f"{shared_folder(spark).rstrip('/')}/tradeledger-{uuid4().hex}"
-    run_folder = _run_folders.setdefault(spark.sparkContext.applicationId, fresh)
-    return f"{run_folder}/{label}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    if application not in _run_folders:
+        _run_folders.setdefault(application, f"{shared_folder(spark).rstrip('/')}/tradeledger-{uuid4().hex}")
+    return f"{_scope_folder.get() or _run_folders[application]}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, removed at its end, so that a long run does not pile them up."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        _remove(spark, folder)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this application made for itself. DataFrames that read it go stale."""
     run_folder = _run_folders.pop(spark.sparkContext.applicationId, None)
     if run_folder:
-        system, location = files.locate(spark, run_folder)
-        system.delete(location, True)
+        _remove(spark, run_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

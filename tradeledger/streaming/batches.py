@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import literal, one_of
+from tradeledger.scratch import scratch_scope
 from tradeledger.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -71,8 +72,13 @@ def consume(
     output_mode: str = "append",
 ) -> DataFrame:
     """Feed ``stream`` to ``handle`` from where it last stopped, and return the table that it maintains."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(result.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{result.folder}/_progress").start()
     try:
         query.awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,8 @@ Result = TypeVar("Result")
 
 
 def side_by_side(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``action`` for each item. The jobs keep the caller's job group, tags and scheduler pool."""
+    """``action`` for each item. The jobs keep the caller's job group, scheduler pool and scratch scope."""
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheriting(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheriting(action), item) for item in items]
     return [future.result() for future in futures]
