@@ -53,18 +53,29 @@ def test_a_writer_with_an_outdated_view_is_refused(spark, tmp_path):
         other.replace(spark.range(2))
 
 
-def test_upserts_and_removals_survive_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 3)
-    expected = {}
-    for step in range(7):
+@pytest.mark.parametrize("n_other_rows, is_rewritten", [(10, True), (50_000, False)])
+def test_upserts_and_removals_survive_merging(spark, tmp_path, monkeypatch, n_other_rows, is_rewritten):
+    monkeypatch.setattr(stored, "WRITES_PER_MERGE", 3)
+    start = StoredTable(spark, str(tmp_path), key=["id"])
+    start.replace(spark.range(-n_other_rows, 3).selectExpr("id", "-1 AS step"))
+    expected = dict.fromkeys(range(3), -1)
+    for step in range(6):
         changes = spark.range(step, step + 4).selectExpr("id", f"{step} AS step", f"(id + {step}) % 3 = 0 AS gone")
-        StoredTable(spark, str(tmp_path), key=["id"]).upsert(changes, removed="gone", step=step)
+        StoredTable(spark, str(tmp_path)).upsert(changes, removed="gone", step=step)
         expected |= {key: None if (key + step) % 3 == 0 else step for key in range(step, step + 4)}
         table = StoredTable(spark, str(tmp_path))
-        assert as_tuples(table.read()) == [(key, value) for key, value in expected.items() if value is not None]
-    before = table.read()
-    table.compact()
-    assert (len(table.paths), table.notes, as_tuples(table.read())) == (1, {"step": 6}, as_tuples(before))
+        assert as_tuples(table.read().where("id >= 0")) == [row for row in expected.items() if row[1] is not None]
+    assert table.read().where("id < 0").count() == n_other_rows
+    assert (table.paths != start.paths, table.notes) == (is_rewritten, {"step": 5})
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_PER_MERGE", 3)
+    for step in range(14):
+        StoredTable(spark, str(tmp_path)).append(spark.range(step, step + 1, 1, 1))
+    table = StoredTable(spark, str(tmp_path))
+    assert (as_tuples(table.read()), as_tuples(table.last_appended())) == ([(n,) for n in range(14)], [(13,)])
+    assert [spark.read.parquet(path).count() for path in table.paths] == [9, 3, 1, 1]
 
 
 def test_export_names():
@@ -98,6 +109,7 @@ def test_a_report_appears_whole_and_replaces_only_its_date(spark, tmp_path):
         write_report({"a": spark.range(3), "b": failing(spark)}, str(tmp_path), second)
     Draft(reports, [date(2024, 6, 3)]).add({"a": spark.range(3)})
     assert reports.dates() == [first, second]
+    assert sum(Path(folder).parent.name == "a" for folder in reports.superseded()) == 3
     assert as_tuples(reports.read("a")) == [(0, first), (7, second)]
     assert reports.read("b", first).count() == reports.read("a", date(2024, 6, 3)).count() == 0
     with pytest.raises(FileNotFoundError):

@@ -107,6 +107,12 @@ def test_active_holdings_take_their_threshold(spark, worked):
     assert_table(portfolio.active_holdings(spark, worked, min_value=40), "coin", [("ETH",), ("ADA",), ("BNB",)])
 
 
+def test_an_old_euro_rate_serves_when_there_is_no_recent_one(spark, land):
+    answers = [(1, day(1), inputs.spot_json("EURUSDT", 1.5)), (2, day(30), inputs.spot_json("EURUSDT", 0))]
+    converted = orders.deposit_conversion(spark, land(**{**TABLES, "spot_payloads": answers}))
+    assert_table(converted, "eur_amount usdt_amount", [(100, 150)])
+
+
 def test_cross_rate(spark, worked):
     derived = market.market_prices(spark, worked).where("is_derived")
     assert_table(derived, "pair current_price change_24h_pct compound_change_pct", [("TINYUSDT", 0.05, 50, 15.5)])

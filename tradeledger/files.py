@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under ``folder``."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, or none if it is missing."""
     system, location = locate(spark, folder)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeledger.functions.cells import number
 from tradeledger.functions.expressions import derive, derive_once, named, one_of
 from tradeledger.functions.payloads import json_string, whole_json
+from tradeledger.functions.times import interval
 from tradeledger.operators.orders import split_pairs
 
 SNAPSHOT = ("snapshot_id", "snapshot_ts")
@@ -19,6 +21,7 @@ MARKET_COLUMNS = (
     *("current_price", "change_24h_pct", "compound_change_pct", "is_derived"),
 )
 
+_SPOT_COLUMNS = ("fetch_id", "snapshot_ts", "pair", "price")
 _TICKER_ENTRIES = "array<struct<symbol: variant, priceChangePercent: string, lastPrice: string>>"
 _IS_ARRAY_OF_OBJECTS = "forall(entries, entry -> entry IS NOT NULL) IS TRUE"
 # How many of the newest payloads to try before looking further back. None tries them all.
@@ -51,22 +54,28 @@ def parse_ticker_snapshots(payloads: DataFrame) -> DataFrame:
     return split_pairs(typed).select(*SNAPSHOT, "pair", "change_24h_pct", "current_price", "coin", "quote")
 
 
+def _newest_ids(payloads: DataFrame, count: int, each_day: bool) -> list[int]:
+    """The ids of the newest payloads, overall or of each day. Their text is not read."""
+    if each_day:
+        age = "row_number() OVER (PARTITION BY date(snapshot_ts) ORDER BY snapshot_ts DESC, snapshot_id DESC)"
+        newest = derive(payloads, age=age).where(f"age <= {count}")
+    else:
+        newest = payloads.orderBy(*SNAPSHOT_ORDER, ascending=False).limit(count)
+    return [row.snapshot_id for row in newest.select("snapshot_id").collect()]
+
+
 def closing_snapshots(payloads: DataFrame, each_day: bool = False) -> dict[date, int]:
     """The id of the last snapshot that lists any pair, overall or for each day, by its date.
 
     Only the newest few payloads are parsed unless all of those are unusable. The result has at
     most one entry per calendar day.
     """
-    payloads = derive(payloads, period="date(snapshot_ts)" if each_day else "0")
-    newest_first = "row_number() OVER (PARTITION BY period ORDER BY snapshot_ts DESC, snapshot_id DESC)"
+    payloads = derive(payloads, period="date(snapshot_ts)" if each_day else "'ever'")
     lists_pairs = f"{_IS_ARRAY_OF_OBJECTS} AND exists(entries, e -> {json_string('e.symbol')} IS NOT NULL)"
+    last_usable = f"max(struct(snapshot_ts, snapshot_id)) FILTER (WHERE {lists_pairs})"
     found: dict[date, int] = {}
     for depth in _SEARCH_DEPTHS:
-        tried = payloads
-        if depth:
-            newest = payloads.select("snapshot_id", *named(age=newest_first)).where(f"age <= {depth}")
-            tried = payloads.where(one_of("snapshot_id", (row.snapshot_id for row in newest.collect())))
-        last_usable = f"max(struct(snapshot_ts, snapshot_id)) FILTER (WHERE {lists_pairs})"
+        tried = payloads.where(one_of("snapshot_id", _newest_ids(payloads, depth, each_day))) if depth else payloads
         periods = _with_entries(tried).groupBy("period").agg(*named(last=last_usable, n="count(*)")).collect()
         found.update({row.last.snapshot_ts.date(): row.last.snapshot_id for row in periods if row.last})
         unsettled = [row.period for row in periods if not row.last and row.n == depth]
@@ -118,21 +127,28 @@ def market_prices(payloads: DataFrame, routes: DataFrame) -> DataFrame:
     return cross_rates(snapshot_rows(payloads, closing_snapshots(payloads).values()), routes)
 
 
-def _read_spot_answers(payloads: DataFrame) -> DataFrame:
+def read_spot_answers(payloads: DataFrame) -> DataFrame:
+    """Each fetch once. It is ``usable`` if it gives a pair a positive price, and keeps its text if not."""
     answers = derive_once(payloads, answer=whole_json("payload", "struct<symbol: variant, price: string>"))
     answers = derive_once(answers, pair=json_string("answer.symbol"), price=number("answer.price"))
-    return derive(answers, usable="(pair IS NOT NULL AND price > 0) IS TRUE")
+    judged = derive(answers, usable="(pair IS NOT NULL AND price > 0) IS TRUE")
+    return judged.selectExpr(*_SPOT_COLUMNS, "usable", "if(usable, NULL, payload) AS payload").distinct()
+
+
+def usable_spot_prices(answers: DataFrame) -> DataFrame:
+    """The prices among ``read_spot_answers``."""
+    return answers.where("usable").select(*_SPOT_COLUMNS)
 
 
 def parse_spot_prices(payloads: DataFrame) -> DataFrame:
-    """One row per fetch that names a pair and gives it a positive price."""
-    usable = _read_spot_answers(payloads).where("usable")
-    return usable.select("fetch_id", "snapshot_ts", "pair", "price").distinct()
+    """The usable prices straight from landed answers."""
+    return usable_spot_prices(read_spot_answers(payloads))
 
 
-def unusable_spot_answers(payloads: DataFrame) -> DataFrame:
-    """The other fetches, as they landed."""
-    return _read_spot_answers(payloads).where("NOT usable").select(*payloads.columns).distinct()
+def recent_payloads(payloads: DataFrame, span: timedelta) -> DataFrame:
+    """The payloads within ``span`` of the newest one."""
+    start = payloads.selectExpr(f"max(snapshot_ts) - {interval(span)}").scalar()
+    return payloads.where(F.col("snapshot_ts") >= start)
 
 
 def latest_spot_prices(spot: DataFrame) -> DataFrame:

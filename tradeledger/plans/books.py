@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,8 +112,13 @@ class Books:
 
     @cached_property
     def deposits(self) -> DataFrame:
-        """Every deposit in euros and in USDT."""
-        return deposits.convert_deposits(deposits.normalize_deposits(self.raw("deposit_exports")), self.spot)
+        """Every deposit in euros and in USDT. Old spot answers are parsed only if no recent one has the rate."""
+        in_euros = deposits.normalize_deposits(self.raw("deposit_exports"))
+        recent = market.recent_payloads(self.raw("spot_payloads"), timedelta(days=7))
+        try:
+            return deposits.convert_deposits(in_euros, market.parse_spot_prices(recent))
+        except market.MissingPriceError:
+            return deposits.convert_deposits(in_euros, self.spot)
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeledger.operators import listings, market, market_history
 from tradeledger.operators.correlations import return_correlations
 from tradeledger.plans.books import Books
-from tradeledger.scratch import materialize, spread
+from tradeledger.scratch import lookup_side, materialize, spread
 from tradeledger.sources.exports import export_table
 from tradeledger.sources.landing import Source
 from tradeledger.sources.stored import output_folder, store_tables
@@ -24,7 +24,11 @@ def ticker_snapshot_export(
     """Export every market snapshot as typed pair prices. Unusable payloads are stored beside it."""
     books, folder = Books(spark, source), output_folder(spark, output)
     exported, *_ = export_table(books.ticker, folder, "ticker_snapshots", formats).values()
-    store_tables(spark, folder, {"ticker_rejects": market.unusable_snapshots(spread(books.raw("ticker_payloads")))})
+    # Only the few payloads that gave no rows have to be parsed a second time.
+    payloads = books.raw("ticker_payloads")
+    without_rows = payloads.select("snapshot_id").subtract(exported.read().select("snapshot_id").distinct())
+    rejects = market.unusable_snapshots(payloads.join(lookup_side(without_rows), "snapshot_id"))
+    store_tables(spark, folder, {"ticker_rejects": rejects})
     return exported.read()
 
 
@@ -35,9 +39,10 @@ def market_prices(spark: SparkSession, source: Source, output: str | None = None
 
 def spot_prices(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Single-pair answers as a typed series of prices. Unusable answers are stored."""
-    payloads = Books(spark, source).raw("spot_payloads")
-    store_tables(spark, output, {"spot_rejects": market.unusable_spot_answers(payloads)})
-    return market.parse_spot_prices(payloads)
+    answers = materialize(market.read_spot_answers(Books(spark, source).raw("spot_payloads")))
+    rejects = answers.where("NOT usable").select("fetch_id", "snapshot_ts", "payload")
+    store_tables(spark, output, {"spot_rejects": rejects})
+    return market.usable_spot_prices(answers)
 
 
 def listing_prices(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

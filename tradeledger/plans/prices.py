@@ -11,6 +11,7 @@ from tradeledger.operators import prices, valuation_checks
 from tradeledger.operators.legs import mirror_legs
 from tradeledger.operators.prices import PRICE_KEY
 from tradeledger.plans.books import Books
+from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Source
 from tradeledger.sources.schemas import PRICE_HEADERS
 from tradeledger.sources.stored import StoredTable, output_folder, store_tables
@@ -30,6 +31,7 @@ def price_table_load(spark: SparkSession, source: Source, output: str | None = N
 def historical_quotes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The price service's answers as one price per coin and second. Unusable answers are stored."""
     answers = prices.parse_historical_quotes(Books(spark, source).raw("quote_payloads"))
+    answers = materialize(derive(answers, payload="if(usd_price IS NULL, payload, NULL)"))
     store_tables(spark, output, {"quote_rejects": answers.where("usd_price IS NULL").drop("usd_price")})
     return prices.latest_quotes(answers)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,19 +33,18 @@ CONTROL_COLUMNS = {
 
 def control_totals(reports: Reports, report_date: date) -> DataFrame:
     """Rows, accounts and a checksum for each table of a published daily report."""
-    lines = [
-        reports.read(table, report_date).agg(
-            *named(
-                report_date=literal(report_date),
-                table_name=literal(table),
-                n_rows="count(*)",
-                n_accounts="0L" if table == "market_prices" else "count(DISTINCT account_id)",
-                control_total=total(f"abs({column})"),
-            )
-        )
-        for table, column in CONTROL_COLUMNS.items()
-    ]
-    return reduce(DataFrame.unionByName, lines)
+    # One row per table that counts for nothing, so that an empty table is listed too.
+    names = ", ".join(map(literal, CONTROL_COLUMNS))
+    rows = reports.spark.sql(f"SELECT explode(array({names})) AS table_name")
+    for name, column in CONTROL_COLUMNS.items():
+        table = reports.read(name, report_date)
+        account = "account_id" if "account_id" in table.columns else "NULL"
+        checked = table.select(*named(table_name=literal(name), is_row="true", account_id=account, amount=column))
+        rows = rows.unionByName(checked, allowMissingColumns=True)
+    tables = rows.groupBy("table_name").agg(
+        *named(n_rows="count(is_row)", n_accounts="count(DISTINCT account_id)", control_total=total("abs(amount)"))
+    )
+    return tables.select(*named(report_date=literal(report_date)), "*")
 
 
 def daily_report(

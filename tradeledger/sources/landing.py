@@ -36,10 +36,17 @@ def read_price_history(spark: SparkSession, path: str, fmt: str = "txt") -> Data
 
     Files are read line by line, so a large one is split over tasks and a stray quote spoils one line.
     """
-    if fmt not in (TABLE, "txt", "csv"):
-        raise ValueError(f"Unknown price file format {fmt!r}; choose from {TABLE}, txt, csv.")
-    reader = spark.read.schema(schemas.input_schema("price_history"))
-    return reader.parquet(path) if fmt == TABLE else reader.options(**DELIMITED).csv(path, multiLine=False)
+    if fmt == TABLE:
+        return _read_table(spark, path, "price_history")
+    if fmt not in _SEPARATORS:
+        raise ValueError(f"Unknown price file format {fmt!r}; choose from {TABLE}, csv, txt.")
+    layout = schemas.ddl((header, "string") for header in schemas.PRICE_HEADERS)
+    lines = spark.read.options(**DELIMITED).csv(path, layout, multiLine=False, enforceSchema=False)
+    return lines.toDF(*schemas.PRICE_HEADERS.values())
+
+
+def _read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.input_schema(name)).parquet(path)
 
 
 def _read_exports(
@@ -48,7 +55,7 @@ def _read_exports(
     """Exports under their own headers, completed with the account, landing time and id they lack."""
     declared = schemas.INPUTS[name]
     if fmt == TABLE:
-        return spark.read.schema(schemas.input_schema(name)).parquet(path)
+        return _read_table(spark, path, name)
     lines = _read_by_header(spark, path, fmt, declared)
     missing = [header for header in headers if header not in lines.columns]
     if missing:
@@ -122,7 +129,7 @@ class Landing:
         """All rows of one input."""
         if name in self.formats:
             return _FILE_READERS[name](spark, self.path(name), self.formats[name].lower())
-        return spark.read.schema(schemas.input_schema(name)).parquet(self.path(name))
+        return _read_table(spark, self.path(name), name)
 
     def stream(self, spark: SparkSession, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of one input table as they arrive."""

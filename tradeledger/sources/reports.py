@@ -42,6 +42,17 @@ class Reports:
         reader = self.spark.read.schema(schema.add("run", "string"))
         return reader.option("basePath", f"{self.folder}/{table}").parquet(*paths).drop("run")
 
+    def superseded(self) -> list[str]:
+        """Folders of runs that no report uses. Removing them is left to the owner's retention policy."""
+        current = Commits(self.spark, self.folder).current
+        in_use = {(table, f"run={run}") for runs in current.get("dates", {}).values() for table, run in runs.items()}
+        return [
+            f"{self.folder}/{table}/{run}"
+            for table in current.get("schemas", {})
+            for run in files.names_in(self.spark, f"{self.folder}/{table}")
+            if (table, run) not in in_use
+        ]
+
 
 class Draft:
     """Reports for ``dates`` that are being written. No reader sees them before ``publish``."""

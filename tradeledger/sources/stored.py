@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,10 @@ from tradeledger.sources.commits import Commits
 from tradeledger.sources.formats import read_files, write_files
 from tradeledger.threads import side_by_side
 
-MAX_PENDING_UPSERTS = 8
+# So many small writes are merged into one folder, which keeps a long-lived table quick to read.
+WRITES_PER_MERGE = 8
+# Upserts are folded into the table itself only once they have grown to this share of it.
+_FOLD_AT_SHARE = 0.25
 
 
 class StoredTable:
@@ -52,48 +55,54 @@ class StoredTable:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been committed in {self.folder}.")
-        rows = read_files(self.spark, self.paths, self.fmt, self._schema)
+        rows = self._read_parts(self._parts)
         if not self._upserts:
             return rows
-        schema = self._schema.add("_removed", "boolean").add("_commit", "integer")
-        changes = read_files(self.spark, self._absolute(self._upserts), self.fmt, schema)
-        if len(self._upserts) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _commit DESC)"
-            changes = derive(changes, _age=age).where("_age = 1")
-        return self._apply(rows, changes)
+        changes = self._pending_changes()
+        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
+        return changes.where("NOT _removed").select(*rows.columns).unionByName(untouched)
 
     def last_appended(self) -> DataFrame:
         """The rows of the latest ``append``."""
-        return read_files(self.spark, self.paths[-1:], self.fmt, self._schema)
+        return self._read_parts(list(self._parts)[-1:])
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows.schema, [self._write(rows)], [], notes)
+        self._commit(rows.schema, {self._write(rows): 1}, [], notes)
         return self.read()
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows whose keys the table has never held."""
-        self._commit(rows.schema, [*self._parts, self._write(rows)], self._upserts, notes)
+        """Add rows whose keys the table has never held.
+
+        Only folders that hold equally many appends are merged, so old rows are seldom rewritten.
+        """
+        parts = dict(self._parts)
+        while len(parts) >= WRITES_PER_MERGE:
+            newest = list(parts)[-WRITES_PER_MERGE:]
+            if parts[newest[0]] != parts[newest[-1]]:
+                break
+            merged = self._write(self._read_parts(newest))
+            parts[merged] = sum(parts.pop(name) for name in newest)
+        self._commit(rows.schema, {**parts, self._write(rows): 1}, self._upserts, notes)
 
     def upsert(self, rows: DataFrame, removed: str | None = None, **notes) -> None:
         """Insert or replace ``rows`` by key, and remove the keys of those marked in the column ``removed``.
 
-        Only the given rows are written. Every few upserts they are folded into the table, which
-        keeps reading cheap.
+        The rows are written beside the table and applied when it is read, so a small change to a
+        large table is a small write.
         """
         marked = rows.withColumnRenamed(removed, "_removed") if removed else derive(rows, _removed="false")
         if not self.exists:
             self.replace(marked.where("NOT _removed").drop("_removed"), **notes)
             return
+        parts, upserts = self._parts, self._upserts
+        if len(upserts) >= WRITES_PER_MERGE:
+            if self._size(upserts) < _FOLD_AT_SHARE * self._size(parts):
+                upserts = [self._write(self._pending_changes())]
+            else:
+                parts, upserts = {self._write(self.read()): 1}, []
         changes = marked.selectExpr(*self._schema.names, "_removed", f"{self._commits.number + 1} AS _commit")
-        if len(self._upserts) < MAX_PENDING_UPSERTS:
-            self._commit(self._schema, self._parts, [*self._upserts, self._write(changes)], notes)
-        else:
-            self.replace(self._apply(self.read(), changes), **notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as one data folder."""
-        self.replace(self.read(), **self.notes)
+        self._commit(self._schema, parts, [*upserts, self._write(changes)], notes)
 
     def superseded(self) -> list[str]:
         """Data folders that no longer count. Removing them is left to the owner's retention policy."""
@@ -101,8 +110,9 @@ class StoredTable:
         return self._absolute(sorted(written - {*self._parts, *self._upserts}))
 
     @property
-    def _parts(self) -> list[str]:
-        return self._commits.current.get("parts", [])
+    def _parts(self) -> dict[str, int]:
+        """The data folders in order, each with the number of writes that it holds."""
+        return self._commits.current.get("parts", {})
 
     @property
     def _upserts(self) -> list[str]:
@@ -112,19 +122,30 @@ class StoredTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._commits.current["schema"])
 
-    def _absolute(self, names: list[str]) -> list[str]:
+    def _absolute(self, names: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{name}" for name in names]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.where("NOT _removed").select(*rows.columns).unionByName(untouched)
+    def _size(self, names: Iterable[str]) -> int:
+        return sum(files.size_of(self.spark, path) for path in self._absolute(names))
+
+    def _read_parts(self, names: Iterable[str]) -> DataFrame:
+        return read_files(self.spark, self._absolute(names), self.fmt, self._schema)
+
+    def _pending_changes(self) -> DataFrame:
+        """The last upsert of each key."""
+        schema = self._schema.add("_removed", "boolean").add("_commit", "integer")
+        changes = read_files(self.spark, self._absolute(self._upserts), self.fmt, schema)
+        if len(self._upserts) == 1:
+            return changes
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _commit DESC)"
+        return derive(changes, _age=age).where("_age = 1").drop("_age")
 
     def _write(self, rows: DataFrame) -> str:
         name = f"data-{self._commits.number + 1:06d}-{uuid4().hex[:12]}"
         write_files(rows, f"{self.folder}/{name}", self.fmt)
         return name
 
-    def _commit(self, schema: StructType, parts: list[str], upserts: list[str], notes: dict) -> None:
+    def _commit(self, schema: StructType, parts: dict[str, int], upserts: list[str], notes: dict) -> None:
         layout = {"format": self.fmt, "key": self.key, "schema": schema.jsonValue()}
         self._commits.add({**layout, "parts": parts, "upserts": upserts, "notes": notes})
 
