@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import derive, literal, named
 from tradeledger.operators.ledger import HOLDING, latest_per_coin
@@ -10,6 +11,8 @@ from tradeledger.operators.legs import LEG_ID
 from tradeledger.scratch import lookup_side
 
 MIN_ACTIVE_VALUE = 1.0
+# A gain under a millionth of a dollar is rounding error, and ranks as none.
+RANKED_GAIN = "if(abs(unrealized_pnl) < 1e-6, 0, unrealized_pnl)"
 
 _ACTIVITY = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
 _FROM_LEDGER = ("realized_pnl", "avg_buy_price", "avg_sell_price", "position", "n_buys", "n_sells")
@@ -51,9 +54,9 @@ def rank_holdings(summary: DataFrame, by: str = "market_value", name: str = "val
     return derive(summary, **{name: f"row_number() OVER (PARTITION BY account_id ORDER BY {by} DESC, coin)"})
 
 
-def sort_holdings(summary: DataFrame, rank: str = "value_rank") -> DataFrame:
-    """Keep each account's rows together, in the order of the column ``rank``."""
-    return summary.repartition("account_id").sortWithinPartitions("account_id", rank)
+def sort_holdings(summary: DataFrame, by: str = "market_value") -> DataFrame:
+    """Keep each account's rows together, in the order that ``rank_holdings`` numbers them."""
+    return summary.repartition("account_id").sortWithinPartitions("account_id", F.expr(by).desc(), "coin")
 
 
 def summarize_holdings(holdings: DataFrame, ticker: DataFrame, blank_unlisted: bool = True) -> DataFrame:
@@ -80,6 +83,6 @@ def drop_dust(summary: DataFrame, min_value: float = MIN_ACTIVE_VALUE) -> DataFr
 
 
 def rank_by_gain(holdings: DataFrame, ticker: DataFrame) -> DataFrame:
-    """Listed holdings ranked by unrealized gain. A gain under a millionth of a dollar ranks as none."""
+    """Listed holdings ranked by unrealized gain."""
     valued = unrealized_pnl(attach_ticker(holdings, ticker)).select(*_PERFORMANCE)
-    return rank_holdings(valued, "if(abs(unrealized_pnl) < 1e-6, 0, unrealized_pnl)", "gain_rank")
+    return rank_holdings(valued, RANKED_GAIN, "gain_rank")

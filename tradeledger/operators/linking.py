@@ -55,9 +55,10 @@ def linked_groups(
 def _shared_fingerprints(trades: DataFrame) -> DataFrame:
     """One row per account and fingerprint that another account also has, with its ``n_holders``."""
     held = trades.dropna(subset=FINGERPRINT).select("account_id", *named(fingerprint=record(FINGERPRINT)))
-    held = materialize(held.distinct())
-    holders = held.groupBy("fingerprint").agg(*named(n_holders="count(*)")).where("n_holders > 1")
-    return materialize(held.join(lookup_side(holders), "fingerprint"))
+    held = materialize(held)
+    owners = held.groupBy("fingerprint").agg(*named(is_shared="min(account_id) < max(account_id)"))
+    shared = materialize(held.join(lookup_side(owners.where("is_shared")), "fingerprint", "left_semi").distinct())
+    return shared.join(lookup_side(shared.groupBy("fingerprint").agg(*named(n_holders="count(*)"))), "fingerprint")
 
 
 def _account_pairs(uncrowded: DataFrame) -> DataFrame:

@@ -22,12 +22,17 @@ def needing_prices(legs: DataFrame) -> DataFrame:
     return derive(legs.where("leg_rank > 0"), price_coin=PRICE_COIN)
 
 
-def price_coverage(legs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per coin and month, how many legs found their price, and in what state the others found its key."""
+def with_price_state(legs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Those legs with the ``state`` of the key they look up, which is ``absent`` if the table lacks it."""
     states = prices.selectExpr("ts", "coin AS price_coin", "state")
     looked_up = needing_prices(legs).join(lookup_side(states), _NEEDED_KEY, "left")
-    looked_up = derive(looked_up, state="coalesce(state, 'absent')")
-    return looked_up.groupBy("price_coin", *named(month_start=month_start("ts"))).agg(
+    return derive(looked_up, state="coalesce(state, 'absent')")
+
+
+def price_coverage(legs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per coin and month, how many legs found their price, and in what state the others found its key."""
+    months = with_price_state(legs, prices).groupBy("price_coin", *named(month_start=month_start("ts")))
+    return months.agg(
         *named(
             n_legs="count(*)",
             **{f"n_{s}": f"count_if(state = '{s}')" for s in ("priced", "pending", "conflict", "absent")},

@@ -111,7 +111,7 @@ def gain_ranking_report(
     day = books.report_date(report_date)
     trades = exported_trades(executed_trades(books.orders, require_status=require_status))
     closing = closing_holdings(exclude_coins(trade_legs(trades, books.prices), left_out))
-    ranking = holdings.sort_holdings(holdings.rank_by_gain(closing, books.market), "gain_rank")
+    ranking = holdings.sort_holdings(holdings.rank_by_gain(closing, books.market), holdings.RANKED_GAIN)
     reports = write_report({"gain_ranking": ranking}, output_folder(spark, output), day)
     return reports.read("gain_ranking", day).drop("report_date")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,8 @@ DELIMITED = {
 }
 _TEXT = {**DELIMITED, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _FORMATS = {"csv": ("csv", _TEXT), "txt": ("csv", _TEXT), "parquet": ("parquet", {})}
+# Read with a null marker that no cell holds, a quoted empty cell stays empty text and only a bare one is null.
+_NO_TEXT = uuid4().hex
 
 
 def known_format(name: str) -> str:
@@ -34,5 +38,4 @@ def write_files(df: DataFrame, folder: str, fmt: str) -> None:
 def read_files(spark: SparkSession, folders: list[str], fmt: str, schema: StructType) -> DataFrame:
     """Read back what ``write_files`` wrote."""
     source, options = _FORMATS[fmt]
-    # With a null marker that no text contains, a quoted empty cell stays empty text and a bare one is null.
-    return spark.read.format(source).options(**options, nullValue="\uffff").schema(schema).load(folders)
+    return spark.read.format(source).options(**options, nullValue=_NO_TEXT).schema(schema).load(folders)
