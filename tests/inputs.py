@@ -127,6 +127,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         orders += [line] * mostly(1, 2, 5)
     orders += [{**line, "line_id": line["line_id"] + 5000, "status": "New"} for line in orders[:40]]
     orders += [{**line, "line_id": line["line_id"] + 10000, "account_id": 20} for line in orders[40:70]]
+    orders += [{**line, "line_id": line["line_id"] + again} for line in orders[70:85] for again in (15000, 20000)]
 
     manual = []
     for entry_id in rng.sample(range(1, 5000), 60):
@@ -135,6 +136,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         numbers = [mostly(amount(), None, float("nan"), float("inf"), share=0.15) for _ in range(4)]
         entry = (entry_id, rng.randint(1, 4), written, coin + quote, rng.choice(["BUY", "SELL", None]), *numbers)
         manual.append((*entry, mostly(coin, None), mostly(quote, None)))
+    manual += [(entry_id + 5000, *rest) for entry_id, *rest in manual[:8]]
 
     seconds = [ts - timedelta(seconds=earlier) for ts in moments for earlier in (0, 1)]
     keys = [(ts, coin) for ts in seconds for coin in ("ETH", "BTC", "EUR", "USD")]

@@ -8,8 +8,6 @@ classes are compared in tiles that return only counts and a spanning forest. Bot
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -122,10 +120,12 @@ def _links_within_crowds(
         other="explode(sequence(0L, n_blocks - 1))",
     )
     tiles = derive(copies, low="least(block, other)", high="greatest(block, other)")
-    compared = tiles.groupBy("mark", "low", "high").applyInPandas(
-        partial(_compare_classes, min_shared), "class_id bigint, root bigint, n_partners bigint"
-    )
-    compared = materialize(compared)
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return _compare_classes(tile, min_shared)
+
+    schema = "class_id bigint, root bigint, n_partners bigint"
+    compared = materialize(tiles.groupBy("mark", "low", "high").applyInPandas(compare, schema))
 
     outside = compared.groupBy("class_id").agg(*named(n_outside="sum(n_partners)"))
     degrees = classes.join(outside, "class_id", "left").selectExpr(
@@ -151,7 +151,7 @@ def _overlaps(mark_lists: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _compare_classes(min_shared: int, tile: pd.DataFrame) -> pd.DataFrame:
+def _compare_classes(tile: pd.DataFrame, min_shared: int) -> pd.DataFrame:
     """For each class of a tile, the accounts it is linked to there and a class it is connected with.
 
     Two classes count only in the tiles of the rarest mark they share, and so exactly once.
