@@ -103,3 +103,9 @@ def test_element_texts(spark):
         None: [],
     }
     assert evaluate(spark, element_texts("x", [("span", "a b")])[0], expected) == expected
+
+
+def test_pages_full_of_unclosed_tags_are_read_in_linear_time(spark):
+    junk = ["<b" * 100_000, "<span " * 100_000, '<b "' * 100_000, "<b" + "x" * 200_000]
+    expected = {f'<span class="a">{text}': [text] for text in junk}
+    assert evaluate(spark, element_texts("x", [("span", "a")])[0], expected) == expected

@@ -17,13 +17,14 @@ from tradeledger.workers import send_with_tasks
 
 send_with_tasks(__name__)
 
-_ATTRIBUTES = r"""(?:[^>"']+(?![^>"'])|"[^"]*"|'[^']*')*"""
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}>")
+# A tag never runs past an unquoted "<", and the lookaheads bar backtracking, so broken pages stay cheap.
+_ATTRIBUTES = r"""(?:[^<>"']+(?![^<>"'])|"[^"]*"|'[^']*')*"""
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/<>]*)(?=[\s/>]){_ATTRIBUTES}>")
 _NOT_SHOWN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
 
 
 def _opening_tag(tag: str, css_class: str) -> re.Pattern:
-    other_attribute = r"""(?!class\s*=)[^\s=>]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?\s+"""
+    other_attribute = r"""(?!class\s*=)[^\s=<>]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s<>"']+))?\s+"""
     wanted_class = rf"""class\s*=\s*(["'])(?-i:{re.escape(css_class)})\1"""
     return re.compile(rf"<{tag}\s+(?:{other_attribute})*{wanted_class}{_ATTRIBUTES}>", re.I)
 

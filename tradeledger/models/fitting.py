@@ -45,7 +45,8 @@ def assign_clusters(accounts: DataFrame, k: int, name: str, starts: int = 1, max
     if min(k, n_points) < 2:
         return accounts.drop("features").withColumn(name, F.lit(0))
     # Seeds are drawn by position, so a fixed layout makes the clusters independent of the input's order.
-    points = accounts.repartition(math.ceil(n_rows / _POINTS_PER_TASK), "account_id").sortWithinPartitions("account_id")
+    n_tasks = min(math.ceil(n_rows / _POINTS_PER_TASK), 4 * accounts.sparkSession.sparkContext.defaultParallelism)
+    points = accounts.repartition(n_tasks, "account_id").sortWithinPartitions("account_id")
     # KMeans fails unless its seeding finds k different points, which takes more draws when there are few.
     draws = 2 if n_points >= 4 * k else 10
 

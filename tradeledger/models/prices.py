@@ -15,7 +15,7 @@ from tradeledger.operators.series import as_of_join
 from tradeledger.scratch import lookup_side, materialize
 
 _BAR = timedelta(minutes=10)
-# Log errors beyond this are typing mistakes, and count no more than this when a source is judged.
+# Log errors beyond this are typing mistakes, and count no more than this when a source is weighed.
 _LARGEST_ERROR = 0.15
 # Every source starts out as if it had once been wrong by this much.
 _PRIOR_ERROR = 0.02

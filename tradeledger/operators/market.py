@@ -131,8 +131,8 @@ def read_spot_answers(payloads: DataFrame) -> DataFrame:
     """Each fetch once. It is ``usable`` if it gives a pair a positive price, and keeps its text if not."""
     answers = derive_once(payloads, answer=whole_json("payload", "struct<symbol: variant, price: string>"))
     answers = derive_once(answers, pair=json_string("answer.symbol"), price=number("answer.price"))
-    judged = derive(answers, usable="(pair IS NOT NULL AND price > 0) IS TRUE")
-    return judged.selectExpr(*_SPOT_COLUMNS, "usable", "if(usable, NULL, payload) AS payload").distinct()
+    checked = derive(answers, usable="(pair IS NOT NULL AND price > 0) IS TRUE")
+    return checked.selectExpr(*_SPOT_COLUMNS, "usable", "if(usable, NULL, payload) AS payload").distinct()
 
 
 def usable_spot_prices(answers: DataFrame) -> DataFrame:

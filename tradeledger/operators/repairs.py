@@ -17,7 +17,7 @@ def double_bookings(trades: DataFrame) -> DataFrame:
     """Trades that repeat another of their account in time, coins, side, quantity and price.
 
     Each names the trade that it repeats: the first exported one, or else the first hand-entered
-    one. Two real orders can be equal too, so these are for a person to judge.
+    one. Two real orders can be equal too, so these are for a person to decide.
     """
     booked = materialize(trades.dropna(subset=_SAME_TRADE).select("origin", "seq", *_SAME_TRADE))
     repeated = booked.groupBy(*_SAME_TRADE).agg(*named(first="min(struct(origin, seq))", n_bookings="count(*)"))

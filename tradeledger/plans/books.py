@@ -11,6 +11,7 @@ from tradeledger.functions.expressions import derive
 from tradeledger.operators import deposits, holdings, ledger, legs, market, orders, portfolios, prices, trades
 from tradeledger.scratch import spread
 from tradeledger.sources.landing import Landing, Source
+from tradeledger.threads import side_by_side
 
 
 class Books:
@@ -24,6 +25,10 @@ class Books:
         """One input as it landed."""
         return self.landing.read(self.spark, name)
 
+    def together(self, *tables: str) -> list[DataFrame]:
+        """Several independent tables, with the jobs that prepare them running side by side."""
+        return side_by_side(lambda name: getattr(self, name), tables)
+
     @cached_property
     def orders(self) -> DataFrame:
         """Every order line once, typed."""
@@ -123,7 +128,7 @@ class Books:
     @cached_property
     def summary(self) -> DataFrame:
         """Holdings at current prices, ranked within their account."""
-        return holdings.summarize_holdings(self.holdings, self.market)
+        return holdings.summarize_holdings(*self.together("holdings", "market"))
 
     @cached_property
     def active(self) -> DataFrame:
@@ -133,8 +138,8 @@ class Books:
     @cached_property
     def overview(self) -> DataFrame:
         """Deposits, holdings and gains per account."""
-        valued = holdings.summarize_holdings(self.holdings, self.market, blank_unlisted=False)
-        return portfolios.account_overview(valued, self.deposits)
+        closing, ticker, paid_in = self.together("holdings", "market", "deposits")
+        return portfolios.account_overview(holdings.summarize_holdings(closing, ticker, blank_unlisted=False), paid_in)
 
     def ledger_quarantine(self) -> dict[str, DataFrame]:
         """What the ledger had to leave out, by the name of the table that keeps it for repair."""

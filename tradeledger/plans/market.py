@@ -71,7 +71,7 @@ def daily_coin_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coin_return_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """How closely every two coins' daily returns move together, to judge diversification."""
+    """How closely every two coins' daily returns move together, to assess diversification."""
     return return_correlations(daily_coin_prices(spark, source))
 
 

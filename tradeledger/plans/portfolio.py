@@ -62,7 +62,7 @@ def approx_return_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def portfolio_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """What each account's current holdings would lose on a bad day, judged by past daily returns."""
+    """What each account's current holdings would lose on a bad day, going by past daily returns."""
     books = Books(spark, source)
     return portfolios.value_at_risk(books.active, daily_coin_prices(books.ticker))
 

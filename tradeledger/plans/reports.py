@@ -56,15 +56,16 @@ def daily_report(
     rate the job fails before it writes any of the report.
     """
     books = Books(spark, source)
+    market, deposits, legs = books.together("market", "deposits", "legs")
     if not books.last_snapshot:
         raise MissingPriceError("There is no usable market snapshot.")
-    day, deposits = books.report_date(report_date), books.deposits
+    day = books.report_date(report_date)
     reports = Reports(spark, output_folder(spark, output))
     draft = Draft(reports, [day])
     written = draft.add(
         {
-            "transaction_ledger": build_ledger(books.legs, ordered=True),
-            "market_prices": books.market,
+            "transaction_ledger": build_ledger(legs, ordered=True),
+            "market_prices": market,
             "deposit_conversion": deposits,
             **books.ledger_quarantine(),
         }
@@ -85,10 +86,10 @@ def rolling_report(
 ) -> DataFrame:
     """Publish prices, deposits, the rolling ledger and each holding's latest rolling state; return the last."""
     books = Books(spark, source)
-    day, deposits = books.report_date(report_date), books.deposits
-    draft = Draft(Reports(spark, output_folder(spark, output)), [day])
-    ledger = rolling.rolling_ledger(books.legs, duration, ordered=True)
-    written = draft.add({"rolling_ledger": ledger, "market_prices": books.market, "deposit_conversion": deposits})
+    market, deposits, legs = books.together("market", "deposits", "legs")
+    draft = Draft(Reports(spark, output_folder(spark, output)), [books.report_date(report_date)])
+    ledger = rolling.rolling_ledger(legs, duration, ordered=True)
+    written = draft.add({"rolling_ledger": ledger, "market_prices": market, "deposit_conversion": deposits})
     states = rolling.rolling_report(written["rolling_ledger"], written["market_prices"])
     written = draft.add({"rolling_report": states})
     draft.publish()

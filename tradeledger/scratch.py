@@ -70,11 +70,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``df`` as a plain scan of files, which is cheap to repeat. It is materialized unless it is one already."""
+    """``df`` as a plain Parquet scan, which is cheap to repeat. It is materialized unless it is one already."""
     step = df._jdf.queryExecution().analyzed()
     while step.nodeName() in ("Project", "Filter"):
         step = step.child()
-    return df if step.nodeName() == "LogicalRelation" else materialize(df)
+    is_scan = step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+    return df if is_scan else materialize(df)
 
 
 def is_small(df: DataFrame) -> bool:
