@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -165,3 +168,27 @@ def test_a_single_file_and_an_empty_folder_can_be_streamed(spark, data_dir, tmp_
     assert orders.stream_trade_intake(spark, str(sample)).count() == n_trades
     (tmp_path / "order_exports.parquet").mkdir()
     assert orders.stream_trade_intake(spark, str(tmp_path)).count() == 0
+
+
+def test_a_job_that_keeps_running_picks_up_new_files(spark, land, tmp_path):
+    folder = land(order_exports=[inputs.order(1, NOON, "AUSDT", "BUY", 1, 1)])
+
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while StoredTable(spark, str(tmp_path / "rejected_orders")).notes.get("batch") != batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(orders.stream_trade_intake, spark, folder, str(tmp_path), every=timedelta(seconds=0.5))
+        try:
+            wait_for(0)
+            arrived = land(order_exports=[inputs.order(2, NOON, "AUSDT", "BUY", 1, 1)])
+            (file,) = Path(arrived, "order_exports.parquet").iterdir()
+            Path(folder, "order_exports.parquet", file.name).hardlink_to(file)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(row.line_id for row in running.result().collect()) == [1, 2]

@@ -11,7 +11,8 @@ from tradeledger.functions.expressions import derive, without_residue
 from tradeledger.operators.holdings import attach_ticker
 from tradeledger.operators.ledger import HOLDING, latest_per_coin
 from tradeledger.operators.legs import LEG_ID, LEG_ORDER
-from tradeledger.operators.series import forward_fill, rolling_aggregates
+from tradeledger.operators.series import rolling_aggregates
+from tradeledger.operators.timeline import Running, Timeline
 
 ROLLING_PERIOD = timedelta(days=360)
 # The order in which one side's values are carried to the other's rows: within a second, buys first.
@@ -22,7 +23,7 @@ _METRICS = {
     "roll_avg_{}_price": "roll_avg_price",
     "roll_{}_qty": "roll_qty",
     "first_{}_ts": "first_ts",
-    "last_{}_ts": "last_ts",
+    "last_{}_ts": "ts",
 }
 
 
@@ -38,7 +39,7 @@ def rolling_metrics(legs: DataFrame, duration: timedelta = ROLLING_PERIOD) -> Da
     sided = legs.where("side IN ('BUY', 'SELL')").select(*_LEG)
     aggregates = {"roll_usd": ("sum", "usd_total"), "roll_qty": ("sum", "qty"), "first_ts": ("min", "ts")}
     framed = rolling_aggregates(sided, "ts", [*HOLDING, "side"], duration, LEG_ORDER[1:], aggregates)
-    return derive(framed, roll_avg_price="try_divide(roll_usd, roll_qty)", last_ts="ts").drop("roll_usd")
+    return derive(framed, roll_avg_price="try_divide(roll_usd, roll_qty)").drop("roll_usd")
 
 
 def rolling_avg_price(legs: DataFrame, duration: timedelta = ROLLING_PERIOD) -> DataFrame:
@@ -53,7 +54,7 @@ def rolling_quantity(legs: DataFrame, duration: timedelta = ROLLING_PERIOD) -> D
 
 def rolling_date_bounds(legs: DataFrame, duration: timedelta = ROLLING_PERIOD) -> DataFrame:
     """The first and last time within each leg's frame."""
-    return rolling_metrics(legs, duration).select(*LEG_ID, "ts", "coin", "side", "first_ts", "last_ts")
+    return rolling_metrics(legs, duration).selectExpr(*LEG_ID, "ts", "coin", "side", "first_ts", "ts AS last_ts")
 
 
 def merge_side_metrics(metrics: DataFrame) -> DataFrame:
@@ -66,9 +67,10 @@ def rolling_ledger(legs: DataFrame, duration: timedelta = ROLLING_PERIOD, ordere
 
     ``ordered`` returns each account by time, coin and side.
     """
-    interleaved = merge_side_metrics(rolling_metrics(legs, duration))
     output_order = ("ts", "coin", *CARRY_ORDER[1:]) if ordered else ()
-    return forward_fill(interleaved, HOLDING, CARRY_ORDER, list(_BOTH_SIDES), output_order=output_order)
+    interleaved = Timeline.of(rolling_metrics(legs, duration), HOLDING, CARRY_ORDER, output_order)
+    carried = interleaved.scan(**{name: Running("nearest", own_side) for name, own_side in _BOTH_SIDES.items()})
+    return carried.frame().select(*_LEG, *_BOTH_SIDES)
 
 
 def investment_metrics(latest_rolling: DataFrame) -> DataFrame:
