@@ -58,6 +58,12 @@ def test_time_arithmetic_ignores_the_session_zone(either_session):
     )
 
 
+def test_a_few_ranges_cover_any_days(spark):
+    days = [date(2023, 1, day) for day in (1, 3, 4, 12, 14, 30)]
+    covers = times.covering_days("make_timestamp_ntz(2023, 1, id, 23, 59, 59)", days, max_ranges=3)
+    assert [row.id for row in spark.range(1, 32).where(covers).collect()] == [1, 2, 3, 4, 12, 13, 14, 30]
+
+
 def test_pairs_split_at_the_longest_known_ending(spark):
     def split(quotes, pair_names):
         quote = pairs.quote_coin("x", quotes)

@@ -78,6 +78,18 @@ def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     assert [spark.read.parquet(path).count() for path in table.paths] == [9, 3, 1, 1]
 
 
+def test_reading_a_few_days_skips_the_others_in_the_scan(either_session, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_PER_MERGE", 1)
+    hours = either_session.range(240).selectExpr("TIMESTAMP_NTZ'2023-03-20' + INTERVAL 1 HOUR * id AS ts", "id")
+    table = StoredTable(either_session, str(tmp_path), key=["ts"], time="ts")
+    for part in range(3):
+        table.upsert(hours.where(f"id % 3 = {part}"))
+    chosen = table.read_days(hours.where("id IN (0, 143, 144, 239)"))
+    assert [row.id for row in chosen.orderBy("id").collect()] == [*range(24), *range(120, 168), *range(216, 240)]
+    assert "PushedFilters: [Or(" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert table.read_days(hours.limit(0)).count() == 0
+
+
 def test_export_names():
     assert export_names("history", ["CSV", "Parquet"]) == {"history.csv": "csv", "history.parquet": "parquet"}
     assert export_names("copy.TXT", "parquet") == {"copy.txt": "txt"}

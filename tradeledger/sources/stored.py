@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradeledger import files
 from tradeledger.functions.expressions import derive
+from tradeledger.functions.times import covering_days
 from tradeledger.scratch import scratch_path
 from tradeledger.sources.commits import Commits
 from tradeledger.sources.formats import read_files, write_files
@@ -26,14 +27,18 @@ class StoredTable:
 
     Every write takes ``notes``, such as how far the input has been processed. They are committed
     with the rows, which is what lets a restarted job go on without losing or doubling anything.
-    ``key`` names the columns that identify a row, never null; only ``upsert`` needs it.
+    ``key`` names the columns that identify a row, never null; only ``upsert`` needs it. Files are
+    sorted by the column ``time``, if one is named, so that ``read_days`` can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str] = (), time: str | None = None, fmt: str = "parquet"
+    ):
         self.spark = spark
         self.folder = folder
         self._commits = Commits(spark, folder)
         self.key = list(key) or self._commits.current.get("key", [])
+        self.time = time or self._commits.current.get("time")
         self.fmt = self._commits.current.get("format", fmt)
 
     @property
@@ -62,6 +67,13 @@ class StoredTable:
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
         return changes.where("NOT _removed").select(*rows.columns).unionByName(untouched)
 
+    def read_days(self, like: DataFrame) -> DataFrame:
+        """At least the rows of the days that the ``time`` column of ``like`` mentions, and as few others as is easy."""
+        if not self.time:
+            return self.read()
+        (days,) = like.selectExpr(f"collect_set(date({self.time}))").first()
+        return self.read().where(covering_days(self.time, days))
+
     def last_appended(self) -> DataFrame:
         """The rows of the latest ``append``."""
         return self._read_parts(list(self._parts)[-1:])
@@ -81,7 +93,7 @@ class StoredTable:
             newest = list(parts)[-WRITES_PER_MERGE:]
             if parts[newest[0]] != parts[newest[-1]]:
                 break
-            merged = self._write(self._read_parts(newest))
+            merged = self._rewrite(self._read_parts(newest))
             parts[merged] = sum(parts.pop(name) for name in newest)
         self._commit(rows.schema, {**parts, self._write(rows): 1}, self._upserts, notes)
 
@@ -98,9 +110,9 @@ class StoredTable:
         parts, upserts = self._parts, self._upserts
         if len(upserts) >= WRITES_PER_MERGE:
             if self._size(upserts) < _FOLD_AT_SHARE * self._size(parts):
-                upserts = [self._write(self._pending_changes())]
+                upserts = [self._rewrite(self._pending_changes())]
             else:
-                parts, upserts = {self._write(self.read()): 1}, []
+                parts, upserts = {self._rewrite(self.read()): 1}, []
         changes = marked.selectExpr(*self._schema.names, "_removed", f"{self._commits.number + 1} AS _commit")
         self._commit(self._schema, parts, [*upserts, self._write(changes)], notes)
 
@@ -142,11 +154,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = f"data-{self._commits.number + 1:06d}-{uuid4().hex[:12]}"
-        write_files(rows, f"{self.folder}/{name}", self.fmt)
+        write_files(rows.sortWithinPartitions(self.time) if self.time else rows, f"{self.folder}/{name}", self.fmt)
         return name
 
+    def _rewrite(self, rows: DataFrame) -> str:
+        """Write rows that are there to stay, which makes it worth giving each file its own stretch of time."""
+        return self._write(rows.repartitionByRange(self.time, *self.key) if self.time else rows)
+
     def _commit(self, schema: StructType, parts: dict[str, int], upserts: list[str], notes: dict) -> None:
-        layout = {"format": self.fmt, "key": self.key, "schema": schema.jsonValue()}
+        layout = {"format": self.fmt, "key": self.key, "time": self.time, "schema": schema.jsonValue()}
         self._commits.add({**layout, "parts": parts, "upserts": upserts, "notes": notes})
 
 

@@ -6,13 +6,11 @@ that batch skips it, and one that lacks it catches up.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tradeledger.functions.expressions import literal, one_of
 from tradeledger.scratch import scratch_scope
 from tradeledger.sources.stored import StoredTable
 
@@ -34,34 +32,22 @@ def merge_batch(
         return
     if table.exists:
         touched = partials.select(*table.key).distinct()
-        partials = partials.unionByName(table.read().join(touched, table.key, "left_semi"))
+        partials = partials.unionByName(table.read_days(partials).join(touched, table.key, "left_semi"))
     table.upsert(combine(partials), batch=batch_id)
 
 
-class Journal:
-    """An append-only table that takes each row once, however often and however late it is delivered.
+def admit(journal: StoredTable, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Append those of the distinct ``rows``, derived from ``batch``, that ``journal`` lacks, and return them.
 
-    Deliveries of a row agree in the time column ``stamp``, so only the days that a batch mentions
-    are searched for its keys.
+    This takes each row once, however often and however late it is delivered. Deliveries of a row
+    agree in the journal's time column, so only the days that the batch mentions are searched.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], stamp: str):
-        self.table = StoredTable(spark, folder, key)
-        self._stamp = stamp
-
-    def admit(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append those of the distinct ``rows``, derived from ``batch``, that are new, and return them."""
-        if not has_batch(self.table, batch_id):
-            if self.table.exists:
-                rows = rows.join(self._known_keys(batch), self.table.key, "left_anti").select(*rows.columns)
-            self.table.append(rows, batch=batch_id)
-        return self.table.last_appended()
-
-    def _known_keys(self, batch: DataFrame) -> DataFrame:
-        stamp = self._stamp
-        first, last, days = batch.agg(F.min(stamp), F.max(stamp), F.collect_set(F.to_date(stamp))).first()
-        in_span = self.table.read().where(f"{stamp} >= {literal(first)} AND {stamp} <= {literal(last)}")
-        return in_span.where(one_of(f"date({stamp})", days)).select(*self.table.key)
+    if not has_batch(journal, batch_id):
+        if journal.exists:
+            known = journal.read_days(batch).select(*journal.key)
+            rows = rows.join(known, journal.key, "left_anti").select(*rows.columns)
+        journal.append(rows, batch=batch_id)
+    return journal.last_appended()
 
 
 def consume(

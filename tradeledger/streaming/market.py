@@ -13,7 +13,7 @@ from tradeledger.plans.books import Books
 from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.stored import StoredTable, output_folder
-from tradeledger.streaming.batches import Journal, consume, has_batch, merge_batch
+from tradeledger.streaming.batches import admit, consume, has_batch, merge_batch
 
 # Sharp moves are combined per coin and day before the shuffle, so their state needs few partitions.
 _ALERT_STATE_PARTITIONS = 4
@@ -60,8 +60,8 @@ def stream_spot_candles(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep hourly price candles per pair. A late answer corrects its own hour."""
-    candles = StoredTable(spark, f"{output_folder(spark, output)}/candles", ["pair", "hour_start"])
-    seen = Journal(spark, f"{candles.folder}_ticks", key=["fetch_id"], stamp="snapshot_ts")
+    candles = StoredTable(spark, f"{output_folder(spark, output)}/candles", ["pair", "hour_start"], time="hour_start")
+    seen = StoredTable(spark, f"{candles.folder}_ticks", key=["fetch_id"], time="snapshot_ts")
 
     def join_up(pieces: DataFrame) -> DataFrame:
         return pieces.groupBy(*candles.key).agg(
@@ -70,7 +70,7 @@ def stream_spot_candles(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tick, hour = "struct(snapshot_ts, fetch_id, price)", period_start("snapshot_ts", timedelta(hours=1))
-        ticks = seen.admit(parse_spot_prices(batch), batch, batch_id).select(
+        ticks = admit(seen, parse_spot_prices(batch), batch, batch_id).select(
             "pair", *named(hour_start=hour, open=tick, high="price", low="price", close=tick, n="1L")
         )
         merge_batch(candles, ticks, join_up, batch_id)
@@ -97,7 +97,7 @@ def stream_price_alerts(
     """
     books = Books(spark, source)
     move = ["coin", "direction", "alert_date"]
-    alerts = StoredTable(spark, f"{output_folder(spark, output)}/alerts", ["account_id", *move])
+    alerts = StoredTable(spark, f"{output_folder(spark, output)}/alerts", ["account_id", *move], time="snapshot_ts")
     held = materialize(books.active.select("account_id", "coin", "position"))
 
     def handle(moves: DataFrame, batch_id: int) -> None:
@@ -106,7 +106,7 @@ def stream_price_alerts(
         if has_batch(alerts, batch_id):
             return
         if alerts.exists:
-            told = alerts.read().join(news, [*move, "snapshot_id"], "left_semi").select(*move).distinct()
+            told = alerts.read_days(news).join(news, [*move, "snapshot_id"], "left_semi").select(*move).distinct()
             news = news.join(told, move, "left_anti")
         fanned_out = held.join(news, "coin").selectExpr(
             *alerts.key, "snapshot_id", "snapshot_ts", "change_24h_pct", "position * current_price AS position_value"

@@ -19,11 +19,11 @@ from tradeledger.plans.books import Books
 from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.stored import StoredTable, output_folder
-from tradeledger.streaming.batches import Journal, consume, has_batch, merge_batch
+from tradeledger.streaming.batches import admit, consume, has_batch, merge_batch
 
 
-def _line_journal(spark: SparkSession, folder: str) -> Journal:
-    return Journal(spark, folder, key=["line_id"], stamp="landed_at")
+def _line_journal(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, folder, key=["line_id"], time="landed_at")
 
 
 def stream_trade_intake(
@@ -38,10 +38,11 @@ def stream_trade_intake(
     booked, rejects = (_line_journal(spark, f"{folder}/{name}") for name in ("trades", "rejected_orders"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        booked.admit(derive(orders.bookable_trades(batch), delay_s=seconds_between("ts", "landed_at")), batch, batch_id)
-        rejects.admit(orders.rejected_orders(batch, keep=["landed_at"]), batch, batch_id)
+        arrived = derive(orders.bookable_trades(batch), delay_s=seconds_between("ts", "landed_at"))
+        admit(booked, arrived, batch, batch_id)
+        admit(rejects, orders.rejected_orders(batch, keep=["landed_at"]), batch, batch_id)
 
-    return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, booked.table, every)
+    return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, booked, every)
 
 
 def order_history_upsert(
@@ -52,11 +53,11 @@ def order_history_upsert(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Merge overlapping exports into a stored table that holds the latest state of each order."""
-    history = StoredTable(spark, f"{output_folder(spark, output)}/order_history", orders.ORDER_KEY)
+    history = StoredTable(spark, f"{output_folder(spark, output)}/order_history", orders.ORDER_KEY, time="ts")
     seen = _line_journal(spark, f"{history.folder}_versions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = seen.admit(orders.order_versions(orders.normalize_orders(batch), ["landed_at"]), batch, batch_id)
+        versions = admit(seen, orders.order_versions(orders.normalize_orders(batch), ["landed_at"]), batch, batch_id)
         merge_batch(history, versions.drop("landed_at"), orders.latest_versions, batch_id)
 
     return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, history, every)
@@ -75,19 +76,19 @@ def stream_holdings(
     """
     books = Books(spark, source)
     holdings = StoredTable(spark, f"{output_folder(spark, output)}/holdings", HOLDING)
-    legs = Journal(spark, f"{holdings.folder}_legs", key=["origin", "seq", "leg_rank"], stamp="landed_at")
+    legs = StoredTable(spark, f"{holdings.folder}_legs", key=["origin", "seq", "leg_rank"], time="landed_at")
     prices, rules = materialize(known_prices(books.prices)), books.raw("swap_rules")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if legs.table.exists:
+        if legs.exists:
             arrived = trades.exported_trades(orders.bookable_trades(batch))
         else:
             arrived = trades.append_manual_trades(orders.bookable_trades(batch), books.raw("manual_trades"))
-        new_legs = legs.admit(trade_legs(trades.redenominate(arrived, rules), prices), batch, batch_id)
+        new_legs = admit(legs, trade_legs(trades.redenominate(arrived, rules), prices), batch, batch_id)
         if not holdings.exists:
             holdings.replace(closing_holdings(new_legs).drop("first_ts"), batch=batch_id)
         elif not has_batch(holdings, batch_id):
-            holdings.upsert(changed_holdings(holdings.read(), legs.table.read(), new_legs), batch=batch_id)
+            holdings.upsert(changed_holdings(holdings.read(), legs.read(), new_legs), batch=batch_id)
 
     current = consume(books.landing.stream(spark, "order_exports", files_per_batch), handle, holdings, every)
     return current.select(
@@ -109,7 +110,7 @@ def stream_trading_sessions(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = orders.bookable_trades(batch).select("line_id", "landed_at", "account_id", "ts", "coin", "side")
-        fresh = seen.admit(arrived, batch, batch_id)
+        fresh = admit(seen, arrived, batch, batch_id)
         if not has_batch(sessions, batch_id):
             changes = session_changes(sessions.read() if sessions.exists else None, fresh, gap)
             sessions.upsert(changes, removed="merged_away", batch=batch_id)
@@ -127,7 +128,8 @@ def stream_rolling_volume(
     window_days: int = 7,
 ) -> DataFrame:
     """Keep dollar volume and average price per coin and side, in windows that start at every midnight."""
-    windows = StoredTable(spark, f"{output_folder(spark, output)}/volume", ["coin", "side", "window_start"])
+    folder = f"{output_folder(spark, output)}/volume"
+    windows = StoredTable(spark, folder, key=["coin", "side", "window_start"], time="window_start")
     seen = _line_journal(spark, f"{windows.folder}_trades")
     sums = {"n_trades": "count(*)", "volume": "sum(qty)", "usd_volume": "sum(qty * price)"}
 
@@ -139,7 +141,7 @@ def stream_rolling_volume(
             f"{one_of('quote', DOLLAR_QUOTES)} AND side IN ('BUY', 'SELL') AND qty > 0 AND price > 0"
         )
         counted = counted.select("line_id", "landed_at", "ts", "coin", "side", "qty", "price")
-        days = seen.admit(counted, batch, batch_id).groupBy("coin", "side", *named(day="date(ts)"))
+        days = admit(seen, counted, batch, batch_id).groupBy("coin", "side", *named(day="date(ts)"))
         slid = derive(days.agg(*named(**sums)), start=f"explode(sequence(day - {window_days - 1}, day))")
         partials = slid.selectExpr("coin", "side", "CAST(start AS timestamp_ntz) AS window_start", *sums)
         merge_batch(windows, partials, add_up, batch_id)

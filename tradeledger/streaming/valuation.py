@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import derive
+from tradeledger.functions.expressions import derive, literal
 from tradeledger.functions.times import interval
 from tradeledger.operators.orders import bookable_trades
 from tradeledger.operators.prices import parse_historical_quotes, price_requests
@@ -14,7 +14,7 @@ from tradeledger.operators.series import as_of_join
 from tradeledger.scratch import lookup_side
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.stored import StoredTable, output_folder
-from tradeledger.streaming.batches import Journal, consume, has_batch
+from tradeledger.streaming.batches import admit, consume, has_batch
 
 _QUESTION = ["quote", "epoch_s"]
 
@@ -30,6 +30,20 @@ def value_by_first_answer(trades: DataFrame, answers: DataFrame, patience: timed
     )
 
 
+def _revalue(trades: DataFrame, answers: DataFrame, news: DataFrame, patience: timedelta) -> DataFrame:
+    """Value the stored trades that ``news`` can affect. Their times keep the scans off the rest of the history."""
+    span = news.selectExpr("min(landed_at)", "max(landed_at)").first()
+    first, last = (f"CAST({literal(end)} AS timestamp_ntz)" for end in span)
+    questions = lookup_side(news.select(*_QUESTION).distinct())
+
+    def concerned(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
+        near = rows.where(f"{time} >= {first} - {interval(reach)} AND {time} <= {last} + {interval(reach)}")
+        return near.join(questions, _QUESTION, "left_semi")
+
+    affected = concerned(trades, "landed_at", patience)
+    return value_by_first_answer(affected, concerned(answers, "fetched_at", 2 * patience), patience)
+
+
 def stream_trade_valuation(
     spark: SparkSession,
     source: Source,
@@ -41,21 +55,20 @@ def stream_trade_valuation(
     """Store each trade not quoted in dollars at once, and value it when the price service has answered."""
     landing = Landing.of(source)
     valued = StoredTable(spark, f"{output_folder(spark, output)}/valued_trades", ["line_id"])
-    requests = Journal(spark, f"{valued.folder}_requests", key=["line_id"], stamp="landed_at")
-    answers = StoredTable(spark, f"{valued.folder}_answers")
+    requests = StoredTable(spark, f"{valued.folder}_requests", key=["line_id"], time="landed_at")
+    answers = StoredTable(spark, f"{valued.folder}_answers", key=["request_id"], time="fetched_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines, payloads = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("line", "reply"))
         trades = bookable_trades(lines).drop("pair", "side", "filled", "total")
-        new_requests = requests.admit(price_requests(trades), lines, batch_id)
+        new_requests = admit(requests, price_requests(trades), lines, batch_id)
         if not has_batch(answers, batch_id):
             usable = parse_historical_quotes(payloads).where("usd_price IS NOT NULL")
             answers.append(usable.drop("payload").withColumnRenamed("coin", "quote"), batch=batch_id)
         if not has_batch(valued, batch_id):
-            touched = new_requests.select(*_QUESTION).union(answers.last_appended().select(*_QUESTION))
-            touched = lookup_side(touched.distinct())
-            concerned = (table.read().join(touched, _QUESTION, "left_semi") for table in (requests.table, answers))
-            valued.upsert(value_by_first_answer(*concerned, patience), batch=batch_id)
+            news = new_requests.select(*_QUESTION, "landed_at")
+            news = news.union(answers.last_appended().select(*_QUESTION, "fetched_at"))
+            valued.upsert(_revalue(requests.read(), answers.read(), news, patience), batch=batch_id)
 
     lines = landing.stream(spark, "order_exports", files_per_batch).selectExpr("struct(*) AS line")
     replies = landing.stream(spark, "quote_payloads", files_per_batch).selectExpr("struct(*) AS reply")
