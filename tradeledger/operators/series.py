@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tradeledger.functions.expressions import derive, literal, named, record
 from tradeledger.functions.times import period_number, period_offset
 from tradeledger.operators.timeline import Running, Timeline, combined
+from tradeledger.scratch import is_small, settle
 
 
 def forward_fill(
@@ -47,10 +48,15 @@ def rolling_aggregates(
     """
     if duration <= timedelta(0):
         raise ValueError("The duration must be positive.")
-    entries = df.selectExpr("*", "explode(array(true, false)) AS _own").select(
+    period, has_shadow = period_number(ts, duration), "true"
+    if not is_small(df):
+        # Written out before it doubles. Nothing follows the last period, so that needs no shadows.
+        df = settle(df)
+        has_shadow = f"{period} < {literal(df.selectExpr(f'max({period})').first()[0])}"
+    entries = df.selectExpr("*", f"explode(if({has_shadow}, array(true, false), array(true))) AS _own").select(
         *keys,
         *named(
-            _period=f"{period_number(ts, duration)} + if(_own, 0, 1)",
+            _period=f"{period} + if(_own, 0, 1)",
             _offset=period_offset(ts, duration),
             _own="_own",
             **{f"_tie{i}": term for i, term in enumerate(tie_break)},
@@ -64,7 +70,7 @@ def rolling_aggregates(
         halves[f"_recent_{name}"] = Running(how, f"if(_own, _value_{name}, NULL)")
         halves[f"_older_{name}"] = Running(how, f"if(_own, NULL, _value_{name})", "from")
         results[name] = combined(how, f"_recent_{name}", f"_older_{name}")
-    scanned = Timeline.of(entries, [*keys, "_period"], order).scan(**halves).frame().where("_own")
+    scanned = Timeline.of(entries, [*keys, "_period"], order, is_settled=True).scan(**halves).frame().where("_own")
     return scanned.select(*(col if col in keys else f"_row.{col}" for col in df.columns), *named(**results))
 
 

@@ -96,17 +96,23 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], output_order: Sequence[str] = ()
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        output_order: Sequence[str] = (),
+        is_settled: bool = False,
     ) -> Timeline:
         """Arrange ``df``. Unless its sources are small, this runs jobs to find and slice hot groups.
 
         Rows that tie in ``order`` always share a slice, so it should tell rows apart. With
         ``output_order``, ``frame`` returns the rows of each value of the first key together and in
-        that order, which costs a second shuffle only for the hot ones.
+        that order, which costs a second shuffle only for the hot ones. ``is_settled`` says that
+        ``df`` is cheap to compute again and need not be written out first.
         """
         if is_small(df):
             return cls(df, keys, order, output_order)
-        rows = settle(df)
+        rows = df if is_settled else settle(df)
         group = f"xxhash64({', '.join(keys[:1] if output_order else keys) or 0})"
         hot_groups, n_slices = _census(rows, group)
         if not hot_groups:
