@@ -15,6 +15,7 @@ from tests.test_worked_portfolio import TABLES
 from tradeledger.jobs import JOBS
 from tradeledger.operators.market import MissingPriceError
 from tradeledger.plans import ledger, prices, reports
+from tradeledger.plans.books import Books
 from tradeledger.plans.sql import plain_sql
 from tradeledger.sources.landing import Landing
 from tradeledger.sources.reports import Reports
@@ -72,11 +73,14 @@ def test_a_report_without_current_prices_writes_nothing(spark, land, tmp_path, m
 
 
 def test_a_stopped_daily_report_is_invisible_until_it_is_run_again(spark, land, tmp_path):
-    arguments, published = (spark, land(**TABLES), str(tmp_path), date(2020, 1, 1)), Reports(spark, str(tmp_path))
+    arguments = (spark, land(**TABLES), str(tmp_path), date(2020, 1, 1))
+    published = Reports(spark, str(tmp_path / "daily_report"))
     with stop_at_commit(1), pytest.raises(Stopped):
         reports.daily_report(*arguments)
+    reports.gain_ranking_report(*arguments)
     assert published.dates() == []
     reports.daily_report(*arguments)
+    reports.gain_ranking_report(*arguments)
     assert published.dates() == [date(2020, 1, 1)]
     counts = {"transaction_ledger": 12, "active_holdings": 4, "order_rejects": 1, "price_conflicts": 2}
     assert {table: published.read(table).count() for table in counts} == counts
@@ -95,11 +99,20 @@ def test_the_ledger_files_hold_each_account_in_reading_order(either_session, mes
     assert rows == sorted(rows, key=place)
 
 
+def test_a_sliced_ledger_is_the_same_after_its_shuffle_output_is_lost(strained, messy):
+    rows = Books(strained, messy).ledger
+    before = rows.collect()
+    environment = strained._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(rows.collect()) == set(before)
+
+
 def test_the_backfill_resumes_and_rebuilds_single_dates(spark, messy, tmp_path):
     with stop_at_commit(2), pytest.raises(Stopped):
         reports.report_history_backfill(spark, messy, str(tmp_path), dates_per_step=4)
-    finished = set(Reports(spark, str(tmp_path)).read("holdings_history").inputFiles())
-    assert len(Reports(spark, str(tmp_path)).dates()) == 4
+    published = Reports(spark, str(tmp_path / "report_history"))
+    finished = set(published.read("holdings_history").inputFiles())
+    assert len(published.dates()) == 4
 
     resumed = set(reports.report_history_backfill(spark, messy, str(tmp_path)).inputFiles())
     assert finished < resumed
@@ -124,6 +137,20 @@ def test_the_ledger_follows_successive_landings_and_a_stop(spark, land, tmp_path
         assert_same_rows(ledger.ledger_incremental_update(*arguments), expected)
 
 
+def test_a_line_that_lands_during_an_update_is_merged_by_the_next(spark, land, tmp_path, monkeypatch):
+    folder = land(order_exports=[inputs.order(1, NOON, "AUSDT", "BUY", 1, 1, landed_at=NOON)])
+    replace = StoredTable.replace
+
+    def land_meanwhile(table, rows, **notes):
+        inputs.deliver(folder, "order_exports", [inputs.order(2, NOON, "AUSDT", "BUY", 2, 1)])
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr(StoredTable, "replace", land_meanwhile)
+    ledger.ledger_incremental_update(spark, folder, str(tmp_path))
+    updated = ledger.ledger_incremental_update(spark, folder, str(tmp_path))
+    assert sorted(row.position for row in updated.collect()) == [1, 3]
+
+
 def test_merging_prices_again_changes_nothing(spark, messy, tmp_path):
     with stop_at_commit(2), pytest.raises(Stopped):
         prices.price_table_upsert(spark, messy, str(tmp_path))

@@ -1,4 +1,7 @@
-"""Stored tables, exports, dated reports and the readers of exported files."""
+"""Stored tables, exports, dated reports and the readers of exported files.
+
+The exports and their damaged lines are made up for the tests.
+"""
 
 from __future__ import annotations
 

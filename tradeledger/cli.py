@@ -31,13 +31,19 @@ def assignment(text: str) -> tuple[str, str]:
 
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: duration}
+_HELP = {
+    "report_date": "the date that labels the report; by default that of the last usable market snapshot",
+    "files_per_batch": "take at most this many new files at a time; by default all",
+    "every": "keep running, and look for new files this often, such as 5m; by default stop when caught up",
+    "rebuild": "dates to compute again although they are published",
+}
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         option, kind = "--" + name.replace("_", "-"), (typing.get_args(hints[name]) or [hints[name]])[0]
-        default = {"default": parameter.default, "help": "default: %(default)s"}
+        default = {"default": parameter.default, "help": _HELP.get(name, "default: %(default)s")}
         if name == "output":
             parser.add_argument(option, required=True, help="folder for the tables that the job stores")
         elif kind is bool:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.cells import finite, is_blank, number, utc_time
 from tradeledger.functions.expressions import derive, derive_once, literal, named, one_of
 from tradeledger.functions.pairs import DOLLAR_QUOTES
 from tradeledger.functions.payloads import json_number, whole_json
-from tradeledger.functions.times import epoch_seconds, month_start, seconds_between
+from tradeledger.functions.times import epoch_seconds, interval, month_start, seconds_between
 from tradeledger.operators.quantiles import exact_quantiles
-from tradeledger.operators.series import forward_fill
+from tradeledger.operators.series import as_of_join, forward_fill
 from tradeledger.scratch import lookup_side
 
 PRICE_KEY = ["ts", "coin"]
+# What a trade asks of the price service.
+QUESTION = ["quote", "epoch_s"]
 
 _HAS_KEY = "ts IS NOT NULL AND transaction_coin <> ''"
 
@@ -122,10 +126,21 @@ def price_requests(trades: DataFrame) -> DataFrame:
 def backfill_prices(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add the service's ``usd_price`` for exactly each request's quote coin and second."""
     prices = quotes.where("usd_price IS NOT NULL").selectExpr("coin AS quote", "epoch_s", "usd_price")
-    answered = requests.join(lookup_side(prices), ["quote", "epoch_s"], "left")
+    answered = requests.join(lookup_side(prices), QUESTION, "left")
     return answered.select(*requests.columns, "usd_price")
 
 
+def value_by_first_answer(trades: DataFrame, answers: DataFrame, patience: timedelta) -> DataFrame:
+    """Value each trade by the first answer for its quote and second within ``patience`` of its landing."""
+    earliest, latest = (f"landed_at {sign} {interval(patience)}" for sign in "-+")
+    matched = as_of_join(trades, answers, QUESTION, earliest, "fetched_at", "request_id", following="answer")
+    return derive(matched, answer=f"if(answer.fetched_at <= {latest}, answer, NULL)").selectExpr(
+        *("line_id", "account_id", "ts", "coin", "quote", "answer.request_id"),
+        "price * answer.usd_price AS usd_unit_price",
+        "qty * (price * answer.usd_price) AS usd_total",
+    )
+
+
 def price_changes(stored: DataFrame, needed: DataFrame, quotes: DataFrame) -> DataFrame:
     """The rows to upsert so that a stored price table has every ``needed`` key and what ``quotes`` know.
 

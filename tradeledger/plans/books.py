@@ -20,10 +20,13 @@ class Books:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.landing = Landing.of(source)
+        self._inputs: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """One input as it landed."""
-        return self.landing.read(self.spark, name)
+        """One input as it landed. Its files are listed once, so all steps of a job see the same rows."""
+        if name not in self._inputs:
+            self._inputs.setdefault(name, self.landing.read(self.spark, name))
+        return self._inputs[name]
 
     def together(self, *tables: str) -> list[DataFrame]:
         """Several independent tables, with the jobs that prepare them running side by side."""

@@ -60,7 +60,7 @@ def daily_report(
     if not books.last_snapshot:
         raise MissingPriceError("There is no usable market snapshot.")
     day = books.report_date(report_date)
-    reports = Reports(spark, output_folder(spark, output))
+    reports = Reports(spark, f"{output_folder(spark, output)}/daily_report")
     draft = Draft(reports, [day])
     written = draft.add(
         {
@@ -87,7 +87,7 @@ def rolling_report(
     """Publish prices, deposits, the rolling ledger and each holding's latest rolling state; return the last."""
     books = Books(spark, source)
     market, deposits, legs = books.together("market", "deposits", "legs")
-    draft = Draft(Reports(spark, output_folder(spark, output)), [books.report_date(report_date)])
+    draft = Draft(Reports(spark, f"{output_folder(spark, output)}/rolling_report"), [books.report_date(report_date)])
     ledger = rolling.rolling_ledger(legs, duration, ordered=True)
     written = draft.add({"rolling_ledger": ledger, "market_prices": market, "deposit_conversion": deposits})
     states = rolling.rolling_report(written["rolling_ledger"], written["market_prices"])
@@ -113,7 +113,7 @@ def gain_ranking_report(
     trades = exported_trades(executed_trades(books.orders, require_status=require_status))
     closing = closing_holdings(exclude_coins(trade_legs(trades, books.prices), left_out))
     ranking = holdings.sort_holdings(holdings.rank_by_gain(closing, books.market), holdings.RANKED_GAIN)
-    reports = write_report({"gain_ranking": ranking}, output_folder(spark, output), day)
+    reports = write_report({"gain_ranking": ranking}, f"{output_folder(spark, output)}/gain_ranking_report", day)
     return reports.read("gain_ranking", day).drop("report_date")
 
 
@@ -132,7 +132,7 @@ def report_history_backfill(
     books = Books(spark, source)
     if not books.daily_snapshots:
         return holdings_history(books.legs, books.market_on([]), [])
-    reports = Reports(spark, output_folder(spark, output))
+    reports = Reports(spark, f"{output_folder(spark, output)}/report_history")
     due = sorted(books.daily_snapshots.keys() - (set(reports.dates()) - set(rebuild)))
     steps = [due[start : start + dates_per_step] for start in range(0, len(due), dates_per_step)]
     legs = materialize(books.legs) if len(steps) > 1 else books.legs

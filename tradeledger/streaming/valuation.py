@@ -6,39 +6,25 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import derive, literal
+from tradeledger.functions.expressions import literal
 from tradeledger.functions.times import interval
 from tradeledger.operators.orders import bookable_trades
-from tradeledger.operators.prices import parse_historical_quotes, price_requests
-from tradeledger.operators.series import as_of_join
+from tradeledger.operators.prices import QUESTION, parse_historical_quotes, price_requests, value_by_first_answer
 from tradeledger.scratch import lookup_side
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.stored import StoredTable, output_folder
 from tradeledger.streaming.batches import admit, consume, has_batch
 
-_QUESTION = ["quote", "epoch_s"]
-
-
-def value_by_first_answer(trades: DataFrame, answers: DataFrame, patience: timedelta) -> DataFrame:
-    """Value each trade by the first answer for its quote and second within ``patience`` of its landing."""
-    earliest, latest = (f"landed_at {sign} {interval(patience)}" for sign in "-+")
-    matched = as_of_join(trades, answers, _QUESTION, earliest, "fetched_at", "request_id", following="answer")
-    return derive(matched, answer=f"if(answer.fetched_at <= {latest}, answer, NULL)").selectExpr(
-        *("line_id", "account_id", "ts", "coin", "quote", "answer.request_id"),
-        "price * answer.usd_price AS usd_unit_price",
-        "qty * (price * answer.usd_price) AS usd_total",
-    )
-
 
 def _revalue(trades: DataFrame, answers: DataFrame, news: DataFrame, patience: timedelta) -> DataFrame:
     """Value the stored trades that ``news`` can affect. Their times keep the scans off the rest of the history."""
     span = news.selectExpr("min(landed_at)", "max(landed_at)").first()
     first, last = (f"CAST({literal(end)} AS timestamp_ntz)" for end in span)
-    questions = lookup_side(news.select(*_QUESTION).distinct())
+    questions = lookup_side(news.select(*QUESTION).distinct())
 
     def concerned(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
         near = rows.where(f"{time} >= {first} - {interval(reach)} AND {time} <= {last} + {interval(reach)}")
-        return near.join(questions, _QUESTION, "left_semi")
+        return near.join(questions, QUESTION, "left_semi")
 
     affected = concerned(trades, "landed_at", patience)
     return value_by_first_answer(affected, concerned(answers, "fetched_at", 2 * patience), patience)
@@ -66,8 +52,8 @@ def stream_trade_valuation(
             usable = parse_historical_quotes(payloads).where("usd_price IS NOT NULL")
             answers.append(usable.drop("payload").withColumnRenamed("coin", "quote"), batch=batch_id)
         if not has_batch(valued, batch_id):
-            news = new_requests.select(*_QUESTION, "landed_at")
-            news = news.union(answers.last_appended().select(*_QUESTION, "fetched_at"))
+            news = new_requests.select(*QUESTION, "landed_at")
+            news = news.union(answers.last_appended().select(*QUESTION, "fetched_at"))
             valued.upsert(_revalue(requests.read(), answers.read(), news, patience), batch=batch_id)
 
     lines = landing.stream(spark, "order_exports", files_per_batch).selectExpr("struct(*) AS line")
