@@ -19,7 +19,7 @@ from tests.comparison import assert_same_rows
 from tradeledger.plans import orders, prices
 from tradeledger.sources import stored
 from tradeledger.sources.exports import export_names, export_table
-from tradeledger.sources.landing import Landing, read_deposits, read_orders
+from tradeledger.sources.landing import Landing, read_deposits, read_orders, read_price_history
 from tradeledger.sources.reports import Draft, Reports, write_report
 from tradeledger.sources.stored import StoredTable
 
@@ -152,6 +152,27 @@ def test_csv_exports_get_their_account_landing_time_and_stable_ids(either_sessio
     assert as_tuples(orders.order_ingest(either_session, landing)) == [*first, (4, 5, datetime(2024, 2, 1), *typed)]
 
 
+def test_exports_saved_by_a_spreadsheet_or_left_empty(spark, tmp_path):
+    put(tmp_path / "orders/1/a.csv", "")
+    put(tmp_path / "orders/2/a.csv", HEADER)
+    put(tmp_path / "orders/3/a.csv", "\ufeff" + HEADER + "ETHUSDT,,BUY,0,2,10,2,20,Filled,one cell too many\n")
+    lines = read_orders(spark, str(tmp_path / "orders"), "csv")
+    assert as_tuples(lines.select("account_id", "pair", "status")) == [(3, "ETHUSDT", "Filled")]
+    put(tmp_path / "prices.txt", "\ufeffDate;Transaction_coin;USD_price\n2023-01-01 00:00:00;ETH;\n")
+    assert as_tuples(read_price_history(spark, str(tmp_path / "prices.txt"))) == [("2023-01-01 00:00:00", "ETH", None)]
+
+
+def test_exports_may_differ_in_their_columns_and_repeat_their_header(spark, tmp_path):
+    put(tmp_path / "1/a.csv", "Date(UTC),Coin,Amount\n2023-01-01 00:00:00,EUR,5\n")
+    put(tmp_path / "2/a.csv", 'Amount,Date(UTC)\n"1,5",2023-01-02 00:00:00\nAmount,Date(UTC)\n')
+    put(tmp_path / "shared/a.csv", '"Fee, EUR",Status,account_id,"Amount",Date(UTC)\n0,Failed,3,7,\n')
+    assert as_tuples(read_deposits(spark, str(tmp_path), "csv").drop("deposit_id", "landed_at")) == [
+        (1, "2023-01-01 00:00:00", "5"),
+        (2, "2023-01-02 00:00:00", "1,5"),
+        (3, None, "7"),
+    ]
+
+
 def test_parquet_exports_with_typed_cells(spark, tmp_path):
     (tmp_path / "account_id=3").mkdir()
     export = pa.table({"Coin": ["EUR"], "Amount": [12.5], "Date(UTC)": [datetime(2023, 1, 2)], "deposit_id": [9]})
@@ -165,8 +186,8 @@ def test_exports_without_an_account_or_a_column_are_refused(spark, tmp_path):
     with pytest.raises(PySparkException, match="No account_id"):
         read_orders(spark, str(tmp_path / "loose"), "csv").collect()
     put(tmp_path / "short/a.csv", "Pair\nETHUSDT\n")
-    with pytest.raises(ValueError, match="Order Amount"):
-        read_orders(spark, str(tmp_path / "short"), "csv")
+    with pytest.raises(PySparkException, match="short/a.csv lacks .*Order Amount"):
+        read_orders(spark, str(tmp_path / "short"), "csv").collect()
     with pytest.raises(ValueError, match="orders"):
         Landing("unused", paths={"orders": "misspelt"})
 

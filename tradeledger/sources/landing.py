@@ -8,27 +8,26 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger import files
-from tradeledger.functions.expressions import derive
-from tradeledger.functions.times import as_utc
-from tradeledger.operators.timeline import Running, Timeline
 from tradeledger.sources import schemas
+from tradeledger.sources.account_exports import SEPARATORS, read_exports
 from tradeledger.sources.formats import DELIMITED
 
 # The format of an input that is already a Parquet table with the declared column names.
 TABLE = "table"
-# Exports come comma-separated; text files kept by hand use semicolons.
-_SEPARATORS = {"csv": ",", "txt": ";"}
-_ACCOUNT_FOLDER = r"(?:^.*/account_id=(-?[0-9]+)/.*|^.*/([0-9]+)/[^/]*)\z"
 
 
 def read_orders(spark: SparkSession, path: str, fmt: str = TABLE) -> DataFrame:
     """Raw order lines from the landed table, or from a folder of csv, txt or parquet exports."""
-    return _read_exports(spark, path, fmt, "order_exports", schemas.ORDER_HEADERS)
+    if fmt == TABLE:
+        return _read_table(spark, path, "order_exports")
+    return read_exports(spark, path, fmt, "order_exports", schemas.ORDER_HEADERS)
 
 
 def read_deposits(spark: SparkSession, path: str, fmt: str = TABLE) -> DataFrame:
     """Raw deposit lines, like ``read_orders``. Of an export only the time and the amount are read."""
-    return _read_exports(spark, path, fmt, "deposit_exports", schemas.DEPOSIT_HEADERS)
+    if fmt == TABLE:
+        return _read_table(spark, path, "deposit_exports")
+    return read_exports(spark, path, fmt, "deposit_exports", schemas.DEPOSIT_HEADERS)
 
 
 def read_price_history(spark: SparkSession, path: str, fmt: str = "txt") -> DataFrame:
@@ -38,7 +37,7 @@ def read_price_history(spark: SparkSession, path: str, fmt: str = "txt") -> Data
     """
     if fmt == TABLE:
         return _read_table(spark, path, "price_history")
-    if fmt not in _SEPARATORS:
+    if fmt not in SEPARATORS:
         raise ValueError(f"Unknown price file format {fmt!r}; choose from {TABLE}, csv, txt.")
     layout = schemas.ddl((header, "string") for header in schemas.PRICE_HEADERS)
     lines = spark.read.options(**DELIMITED).csv(path, layout, multiLine=False, enforceSchema=False)
@@ -49,49 +48,6 @@ def _read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.input_schema(name)).parquet(path)
 
 
-def _read_exports(
-    spark: SparkSession, path: str, fmt: str, name: str, headers: Mapping[str, str]
-) -> DataFrame:
-    """Exports under their own headers, completed with the account, landing time and id they lack."""
-    declared = schemas.INPUTS[name]
-    if fmt == TABLE:
-        return _read_table(spark, path, name)
-    lines = _read_by_header(spark, path, fmt, declared)
-    missing = [header for header in headers if header not in lines.columns]
-    if missing:
-        raise ValueError(f"The exports in {path} lack the columns {missing}.")
-
-    from_folder = f"try_cast(regexp_replace(_metadata.file_path, r'{_ACCOUNT_FOLDER}', '$1$2') AS bigint)"
-    no_account = "raise_error('No account_id column or account folder for ' || _metadata.file_path)"
-    own_account = "account_id" if "account_id" in lines.columns else "NULL"
-    lines = derive(
-        lines,
-        account_id=f"coalesce({own_account}, {from_folder}, {no_account})",
-        landed_at="landed_at" if "landed_at" in lines.columns else as_utc("_metadata.file_modification_time"),
-        _file="_metadata.file_path",
-    ).withColumnsRenamed(dict(headers))
-
-    line_id = next(iter(declared))
-    if line_id not in lines.columns:
-        # Numbering in landing order keeps the ids of earlier files when later ones arrive.
-        in_order = Timeline.of(lines, [], ["landed_at", "_file", *headers.values()])
-        lines = in_order.scan(**{line_id: Running("count", "1")}).frame()
-    return lines.select(*declared)
-
-
-def _read_by_header(spark: SparkSession, path: str, fmt: str, declared: Mapping[str, str]) -> DataFrame:
-    """Files that share one column order. Only the names come from them; types are declared."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if fmt in _SEPARATORS:
-        reader = reader.options(**{**DELIMITED, "sep": _SEPARATORS[fmt], "enforceSchema": "false"})
-        layout = [(column, declared.get(column, "string")) for column in reader.csv(path).columns]
-        return reader.schema(schemas.ddl(layout)).csv(path)
-    if fmt == "parquet":
-        lines = reader.parquet(path)
-        return derive(lines, **{c: f"CAST(`{c}` AS {declared.get(c, 'string')})" for c in lines.columns})
-    raise ValueError(f"Unknown input format {fmt!r}; choose from {TABLE}, csv, txt, parquet.")
-
-
 _FILE_READERS = {
     "order_exports": read_orders,
     "deposit_exports": read_deposits,

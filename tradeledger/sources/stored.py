@@ -168,7 +168,7 @@ class StoredTable:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output``, or a new scratch folder for a caller that only wants the returned rows."""
-    return output.rstrip("/") if output else scratch_path(spark, "output")
+    return str(output).rstrip("/") if output else scratch_path(spark, "output")
 
 
 def store_tables(spark: SparkSession, output: str | None, tables: Mapping[str, DataFrame]) -> DataFrame:
