@@ -18,6 +18,12 @@ TRADE = (
 )
 
 
+def trades_of(spark, held: dict[int, set[int]]):
+    """Each account's fingerprints as trades, every one twice, and one without a quantity."""
+    rows = [(account, fingerprint) for account, own in held.items() for fingerprint in [*own, *own, None]]
+    return spark.createDataFrame(rows, "account_id long, fingerprint long").selectExpr("account_id", *TRADE)
+
+
 def groups_by_comparing_everyone(held: dict[int, set[int]]) -> list[dict]:
     links = {a: {b for b in held if a != b and len(held[a] & held[b]) >= 3} for a in held}
     rows = []
@@ -40,12 +46,16 @@ def test_links_do_not_depend_on_how_the_work_is_divided(spark, crowd, classes_pe
         held.setdefault(account, set()).update(range(1000 + account % 4, 1005 + account % 4))
     held |= {account: {2000, 2001} for account in range(200, 215)}
     held |= {account: set(range(3000 + 3 * account, 3006 + 3 * account)) for account in range(300, 310)}
-    rows = [(account, fingerprint) for account, own in held.items() for fingerprint in [*own, *own, None]]
-    trades = spark.createDataFrame(rows, "account_id long, fingerprint long").selectExpr("account_id", *TRADE)
-    actual = linked_groups(trades, crowd=crowd, classes_per_block=classes_per_block)
+    actual = linked_groups(trades_of(spark, held), crowd=crowd, classes_per_block=classes_per_block)
     assert_same_rows(actual, groups_by_comparing_everyone(held))
 
 
+def test_links_when_everyone_holds_a_different_part_of_one_export(spark):
+    rng = random.Random(12)
+    held = {account: set(rng.sample(range(14), rng.randint(2, 10))) for account in range(120)}
+    assert_same_rows(linked_groups(trades_of(spark, held), classes_per_block=16), groups_by_comparing_everyone(held))
+
+
 def test_an_export_held_by_a_hundred_thousand_accounts_is_not_paired_up(spark):
     trades = spark.range(400_000).selectExpr("id DIV 4 AS account_id", "id % 4 AS fingerprint")
     groups = linked_groups(trades.selectExpr("account_id", *TRADE)).groupBy("group_id", "group_size", "n_links")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -128,6 +128,12 @@ def test_the_tests_for_an_executed_trade_are_arguments(spark, worked):
     assert sorted(row.line_id for row in relaxed.collect()) == [1, 2, 5, 6, 8, 10, 11, 13]
 
 
+def test_rolling_frames_take_their_keys_aggregates_and_duration(spark, worked):
+    rolled = ledger.rolling_price_range(spark, worked, timedelta(days=2), ["side"], ["most=max(usd_total)"])
+    sales = rolled.where("side = 'SELL'")
+    assert_table(sales, "seq leg_rank most", [(3, 2, 1800), (4, 1, 2500), (5, 0, 3000), (7, 1, None)])
+
+
 def test_daily_report(spark, worked):
     assert_table(
         reports.daily_report(spark, worked),

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.expressions import derive
+from tradeledger.operators.tiles import compare_in_tiles
 from tradeledger.scratch import materialize
 from tradeledger.workers import send_with_tasks
 
@@ -52,10 +53,5 @@ def return_correlations(daily_prices: DataFrame, coins_per_block: int = 256) ->
     """
     returns = materialize(daily_prices.where("return_pct IS NOT NULL").select("coin", "price_date", "return_pct"))
     n_blocks = max(1, math.ceil(returns.select("coin").distinct().count() / coins_per_block))
-    copies = derive(
-        derive(returns, block=f"pmod(xxhash64(coin), {n_blocks})"),
-        other=f"explode(sequence(0L, {n_blocks - 1}L))",
-    )
-    tiles = derive(copies, low="least(block, other)", high="greatest(block, other)")
     schema = "coin_a string, coin_b string, n_days bigint, correlation double"
-    return tiles.groupBy("low", "high").applyInPandas(_tile_correlations, schema)
+    return compare_in_tiles(derive(returns, n_blocks=str(n_blocks)), "coin", _tile_correlations, schema)

@@ -12,8 +12,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tradeledger.functions.expressions import derive, named, record
+from tradeledger.functions.expressions import derive, named, record, total
 from tradeledger.operators.components import connected_components
+from tradeledger.operators.tiles import compare_in_tiles
 from tradeledger.operators.timeline import Running, Timeline
 from tradeledger.scratch import lookup_side, materialize
 from tradeledger.workers import send_with_tasks
@@ -105,27 +106,31 @@ def _links_completed_by_crowds(
     return _both_ways(overlaps.where(f"n_crowded < {min_shared} AND n_crowded + n_shared >= {min_shared}"))
 
 
+def _meetings(classes: DataFrame, min_shared: int, classes_per_block: int) -> DataFrame:
+    """Each class under every ``mark`` at which it must meet others, with the ``n_blocks`` that they fill."""
+    # The rarest mark that two linked classes share cannot be among the last few of either.
+    leads = derive(classes, mark=f"explode(slice(marks, 1, size(marks) - {min_shared - 1}))")
+    (comparisons,) = leads.groupBy("mark").count().selectExpr(total("pow(count, 2)")).first()
+    if comparisons > classes.count() ** 2:
+        # Classes would meet under many marks. Under the mark 0, which precedes all real ones, they meet once.
+        leads = derive(classes, mark="0L")
+    contested = leads.groupBy("mark").count().where("count > 1")
+    n_blocks = contested.selectExpr("mark", f"ceil(count / {classes_per_block}) AS n_blocks")
+    return leads.join(lookup_side(n_blocks), "mark")
+
+
 def _links_within_crowds(
     members: DataFrame, classes: DataFrame, min_shared: int, classes_per_block: int
 ) -> DataFrame:
     """The links that crowded fingerprints make by themselves, as counts and enough rows to connect them."""
     classes = classes.where(f"size(marks) >= {min_shared}")
-    # The rarest mark that two linked classes share cannot be among the last few of either.
-    leads = derive(classes, mark=f"explode(slice(marks, 1, size(marks) - {min_shared - 1}))")
-    contested = leads.groupBy("mark").count().where("count > 1")
-    n_blocks = contested.selectExpr("mark", f"ceil(count / {classes_per_block}) AS n_blocks")
-    copies = derive(
-        leads.join(lookup_side(n_blocks), "mark"),
-        block="pmod(xxhash64(class_id), n_blocks)",
-        other="explode(sequence(0L, n_blocks - 1))",
-    )
-    tiles = derive(copies, low="least(block, other)", high="greatest(block, other)")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         return _compare_classes(tile, min_shared)
 
     schema = "class_id bigint, root bigint, n_partners bigint"
-    compared = materialize(tiles.groupBy("mark", "low", "high").applyInPandas(compare, schema))
+    meetings = _meetings(classes, min_shared, classes_per_block)
+    compared = materialize(compare_in_tiles(meetings, "class_id", compare, schema, per=["mark"]))
 
     outside = compared.groupBy("class_id").agg(*named(n_outside="sum(n_partners)"))
     degrees = classes.join(outside, "class_id", "left").selectExpr(

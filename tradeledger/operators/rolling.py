@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -17,6 +18,12 @@ from tradeledger.operators.timeline import Running, Timeline
 ROLLING_PERIOD = timedelta(days=360)
 # The order in which one side's values are carried to the other's rows: within a second, buys first.
 CARRY_ORDER = ("ts", "side", *LEG_ORDER[1:])
+PRICE_RANGE = (
+    "roll_min_price=min(usd_unit_price)",
+    "roll_max_price=max(usd_unit_price)",
+    "roll_usd_total=sum(usd_total)",
+    "n_legs=count(leg_rank)",
+)
 
 _LEG = (*LEG_ID, "ts", "pair", "side", "coin", "qty", "price", "quote", "usd_unit_price", "usd_total")
 _METRICS = {
@@ -98,15 +105,18 @@ def rolling_report(ledger: DataFrame, ticker: DataFrame) -> DataFrame:
 
 
 def rolling_price_range(
-    legs: DataFrame, duration: timedelta = ROLLING_PERIOD, keys: Sequence[str] = ("coin",)
+    legs: DataFrame,
+    duration: timedelta = ROLLING_PERIOD,
+    keys: Sequence[str] = ("coin",),
+    aggregates: Sequence[str] = PRICE_RANGE,
 ) -> DataFrame:
-    """Each leg with the lowest and highest price, turnover and number of legs in its group's frame."""
+    """Each leg with ``aggregates``, written as ``name=aggregate(column)``, over the frame of its ``keys``."""
+    wanted = {}
+    for text in aggregates:
+        parts = re.fullmatch(r"(\w+)=(\w+)\((\w+)\)", text)
+        if not parts:
+            raise ValueError(f"Expected name=aggregate(column), not {text!r}.")
+        wanted[parts[1]] = (parts[2], parts[3])
     shown = list(dict.fromkeys(["origin", "seq", "leg_rank", *keys, "ts", "usd_unit_price"]))
-    aggregates = {
-        "roll_min_price": ("min", "usd_unit_price"),
-        "roll_max_price": ("max", "usd_unit_price"),
-        "roll_usd_total": ("sum", "usd_total"),
-        "n_legs": ("count", "1"),
-    }
-    rows = legs.select(*shown, "usd_total")
-    return rolling_aggregates(rows, "ts", keys, duration, LEG_ORDER[1:], aggregates).drop("usd_total")
+    rows = legs.select(*dict.fromkeys([*shown, *(column for _, column in wanted.values())]))
+    return rolling_aggregates(rows, "ts", keys, duration, LEG_ORDER[1:], wanted).select(*shown, *wanted)

@@ -74,10 +74,14 @@ def rolling_ledger(
 
 
 def rolling_price_range(
-    spark: SparkSession, source: Source, duration: timedelta = ROLLING_PERIOD, keys: Sequence[str] = ("coin",)
+    spark: SparkSession,
+    source: Source,
+    duration: timedelta = ROLLING_PERIOD,
+    keys: Sequence[str] = ("coin",),
+    aggregates: Sequence[str] = rolling.PRICE_RANGE,
 ) -> DataFrame:
     """For every leg, the trailing price range and turnover of its coin across all accounts."""
-    return rolling.rolling_price_range(Books(spark, source).legs, duration, keys)
+    return rolling.rolling_price_range(Books(spark, source).legs, duration, keys, aggregates)
 
 
 def realized_pnl_by_period(spark: SparkSession, source: Source) -> DataFrame:
