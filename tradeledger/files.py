@@ -60,3 +60,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet, in a folder that is made if need be."""
+    system, location = locate(spark, path)
+    _, destination = locate(spark, new_path)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"Could not rename {path} to {new_path}.")
