@@ -133,14 +133,14 @@ class EntryBlock:
         return pa.table({"query_id": query_ids[asker[best]], "id": self.ids[entry[best]], "score": scores[best]})
 
     def worth_reranking(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """For each query, the entries whose upper bound reaches the least exact score of its ``k`` most promising."""
-        k = min(k, len(self.ids))
+        """For each query, the entries whose upper bound reaches the ``k``-th exact score of its most promising."""
+        k, tried = min(k, len(self.ids)), min(3 * k, len(self.ids))
         directions, _ = _directions(queries)
         bounds = (directions @ self.quantizer.rotation).astype(np.float32) @ self.scaled_signs.T + self.margins
-        promising = np.argpartition(bounds, -k, axis=1)[:, -k:]
-        exact = self._scores(directions, np.repeat(np.arange(len(queries)), k), promising.ravel()).reshape(-1, k)
-        exact = (exact - (directions @ self.quantizer.mean)[:, None]) / self.unit
-        to_beat = np.minimum(exact, np.take_along_axis(bounds, promising, axis=1)).min(axis=1, keepdims=True)
+        promising = np.argpartition(bounds, -tried, axis=1)[:, -tried:]
+        exact = self._scores(directions, np.repeat(np.arange(len(queries)), tried), promising.ravel())
+        exact = (exact.reshape(-1, tried) - (directions @ self.quantizer.mean)[:, None]) / self.unit
+        to_beat = np.sort(np.minimum(exact, np.take_along_axis(bounds, promising, axis=1)))[:, [-k]]
         # The allowance for rounding keeps the copies of a vector together.
         return bounds >= (to_beat - 1e-4 * np.abs(to_beat)).astype(np.float32)
 
