@@ -2,7 +2,8 @@
 
 Texts with equal sets are reduced to one, and ``neighbourhoods`` sorts the sets into cells. A cell is
 cut into tiles of bounded size; a task builds a signature tree for each of two tiles and walks both
-together. It hands on a spanning forest and link counts, never the pairs themselves.
+together. It hands on a spanning forest and link counts, never the pairs themselves. In a crowded
+cell, the sets that are close enough to one centre link for certain and are only counted.
 """
 
 from __future__ import annotations
@@ -40,16 +41,59 @@ def _describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, f"id long, size long, fingerprint binary, sightings {SIGHTINGS}")
 
 
+def _with_cliques(placed: DataFrame, crowd: int, percent: int) -> DataFrame:
+    """Add ``clique``: the id of a centre that the set is very close to, or else its own id.
+
+    Jaccard distance obeys the triangle inequality, so all sets within half the permitted distance of
+    one centre link with each other. The least id of each cell with more than ``crowd`` sets is a centre.
+    """
+    members = placed.select("id", F.explode("cells").alias("cell"))
+    crowded = materialize(members.groupBy("cell").agg(*named(n="count(*)", centre="min(id)")).where(f"n > {crowd}"))
+    if crowded.isEmpty():
+        return derive(placed, clique="id")
+    tried = members.join(crowded, "cell").groupBy("id").agg(*named(centre="max_by(centre, struct(n, cell))"))
+    centres = placed.join(crowded.selectExpr("centre AS id"), "id", "left_semi")
+    centres = materialize(centres.selectExpr("id AS centre", "size AS centre_size", "shared AS centre_shared"))
+    compared = placed.join(tried, "id").join(centres, "centre")
+    overlap = "size(array_intersect(shared, centre_shared))"
+    is_close = f"{300 + percent}L * {overlap} >= {100 + percent} * (size + centre_size)"
+    close = materialize(compared.where(is_close).select("id", "centre"))
+    return materialize(derive(placed.join(close, "id", "left"), clique="coalesce(centre, id)").drop("centre"))
+
+
+def _links_within_cliques(placed: DataFrame) -> DataFrame:
+    """Like ``_join_tiles``, for the links that need no comparison."""
+    followers = placed.where("id <> clique").groupBy("clique").agg(*named(n_followers="sum(copies)"))
+    centres = placed.where("id = clique").selectExpr("clique", "copies AS n_centres")
+    sizes = followers.join(centres, "clique", "left").selectExpr("clique", "n_followers + coalesce(n_centres, 0) AS n")
+    return placed.join(materialize(sizes), "clique").selectExpr("id", "clique", "n - copies")
+
+
 def _tile_pairs(placed: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
-    """Each set once for every pair of tiles (``cell``, ``low``, ``high``) that its own ``tile`` is part of."""
+    """Each set once for every pair of tiles (``cell``, ``low``, ``high``) that its own ``tile`` is part of.
+
+    A cell's largest clique is its core. The core's tiles have negative numbers and are not paired with each other.
+    """
+
+    def tiles(n_sets: str, n_shingles: str) -> str:
+        return f"int(least({n_sets}, ceil(greatest(({n_sets}) / {tile_sets}, ({n_shingles}) / {tile_shingles}))))"
+
     members = placed.withColumn("cell", F.explode("cells"))
-    loads = members.groupBy("cell").agg(*named(n_sets="count(*)", n_shingles="sum(size)")).where("n_sets > 1")
-    tiles = f"int(least(n_sets, ceil(greatest(n_sets / {tile_sets}, n_shingles / {tile_shingles}))))"
-    members = members.join(materialize(loads.select("cell", *named(tiles=tiles))), "cell")
-    members = derive(members, tile="pmod(xxhash64(id), tiles)", earlier_cells="filter(cells, other -> other < cell)")
-    paired = derive(members, partner="explode(sequence(0, tiles - 1))")
+    cliques = members.groupBy("cell", "clique").agg(*named(n="count(*)", load="sum(size)"))
+    cells = cliques.groupBy("cell").agg(*named(n="sum(n)", load="sum(load)", core="max(struct(n, load, clique))"))
+    layouts = derive(cells.where("n > 1"), core="if(core.n > 1, core, NULL)").select(
+        "cell",
+        *named(core="core.clique", core_tiles=tiles("core.n", "core.load")),
+        *named(tiles=tiles("n - coalesce(core.n, 0)", "load - coalesce(core.load, 0)")),
+    )
+    members = derive(
+        members.join(materialize(layouts.where("tiles > 0")), "cell"),
+        tile="if(clique = core, -1 - pmod(xxhash64(id), core_tiles), pmod(xxhash64(id), tiles))",
+        earlier_cells="filter(cells, other -> other < cell)",
+    )
+    paired = derive(members, partner="explode(sequence(if(tile < 0, 0, -coalesce(core_tiles, 0)), tiles - 1))")
     pair = named(low="least(tile, partner)", high="greatest(tile, partner)")
-    return paired.select("cell", *pair, "tile", "id", "size", "copies", "shared", "earlier_cells")
+    return paired.select("cell", *pair, "tile", "id", "size", "copies", "clique", "shared", "earlier_cells")
 
 
 def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -67,28 +111,30 @@ def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _join_tiles(sets: pa.Table, percent: int) -> pa.Table:
     """For each set with a link in this pair of tiles: the least id that it reaches here, and its links."""
     sets = sets.sort_by("id")
-    ids, sizes, copies, tiles = (sets[name].to_numpy() for name in ("id", "size", "copies", "tile"))
+    ids, sizes, copies, cliques, tiles = (sets[name].to_numpy() for name in ("id", "size", "copies", "clique", "tile"))
     low, high = sets["low"][0].as_py(), sets["high"][0].as_py()
     bitmaps = token_bitmaps(*from_lists(sets["shared"]))
     trees = {tile: SignatureTree(np.flatnonzero(tiles == tile), bitmaps, sizes) for tile in {low, high}}
     links = trees[low].join(trees[high], percent)
 
-    # Two sets may meet in several cells. Their link belongs to the first.
+    # Two sets may meet in several cells. Their link belongs to the first, unless their clique counts it.
     earlier = token_bitmaps(*from_lists(sets["earlier_cells"]))
-    a, b = links[:, common_bits(earlier, links[0], earlier, links[1]) == 0]
+    a, b = links[:, (common_bits(earlier, links[0], earlier, links[1]) == 0) & np.not_equal(*cliques[links])]
     n_links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
     linked = np.flatnonzero(n_links)
     roots = _least_reachable(len(ids), a, b)
     return pa.table({"set_id": ids[linked], "reached_id": ids[roots[linked]], "n_links": n_links[linked]})
 
 
-def _linked_sets(tile_pairs: DataFrame, percent: int) -> DataFrame:
+def _linked_sets(placed: DataFrame, percent: int, tile_sets: int, tile_shingles: int) -> DataFrame:
     """Each ``set_id`` that links with another, with its ``component`` and the documents it has ``n_links`` to."""
+    placed = _with_cliques(placed, tile_sets, percent)
+    tile_pairs = _tile_pairs(placed, tile_sets, tile_shingles)
     # Tiles are few bytes but much work, so their partitions are not left to be merged by size.
     pair = ["cell", "low", "high"]
     spread = tile_pairs.repartition(shuffle_partitions(tile_pairs), *pair).groupBy(*pair)
     forests = spread.applyInArrow(lambda sets: _join_tiles(sets, percent), "set_id long, reached_id long, n_links long")
-    forests = materialize(forests)
+    forests = materialize(forests.union(_links_within_cliques(placed)))
     components = connected_components(forests.selectExpr("set_id AS a", "reached_id AS b")).toDF("set_id", "component")
     return materialize(forests.groupBy("set_id").agg(*named(n_links="sum(n_links)")).join(components, "set_id"))
 
@@ -127,7 +173,7 @@ def jaccard_groups(
     distinct_texts = without_ids(texts, "id", members.where("id <> set_id").select("id"))
     sightings = described.selectExpr("id", "inline(sightings)")
     placed = materialize(place_sets(distinct_texts, sets, sightings, width, percent, census))
-    linked = _linked_sets(_tile_pairs(placed, tile_sets, tile_shingles), percent)
+    linked = _linked_sets(placed, percent, tile_sets, tile_shingles)
     return members.join(linked, "set_id", "left").select(
         F.col("id").alias(id_col),
         *named(
