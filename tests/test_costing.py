@@ -113,6 +113,26 @@ def test_moving_average_matches_a_loop(setting):
     assert_same_rows(ledger.moving_average_cost(*setting), moving_average_by_steps(setting[1]))
 
 
+def test_a_small_sale_is_exact_after_a_huge_turnover(either_session, land):
+    history = [("BUY", 6e10, 1), ("BUY", 4e10, 1), ("SELL", 1e11, 1), ("BUY", 0.01, 30_000), ("BUY", 0.01, 60_000)]
+    accounts = {1: [*history, ("SELL", 0.01, 40_000)], 2: [("BUY", 1e300, 1), ("SELL", 1e299, 1)]}
+    accounts[3] = [("BUY", 3e-20, 1e20), ("SELL", 1e-20, 1)]
+    lines = [
+        inputs.order(10 * account + n, datetime(2023, 1, 1 + n), "AUSDT", *trade, account_id=account)
+        for account, trades in accounts.items()
+        for n, trade in enumerate(trades)
+    ]
+    # Enough further buys to have the first holding sliced.
+    lines += [inputs.order(100 + n, datetime(2024, 1, 1), "AUSDT", "BUY", 1, 1) for n in range(100)]
+    sales = ledger.fifo_realized_gains(either_session, land(order_exports=lines))
+    assert {row.seq: (row.matched_qty, row.n_lots, row.fifo_cost) for row in sales.collect()} == {
+        12: (1e11, 2, 1e11),
+        15: (0.01, 1, 300),
+        21: (1e299, 1, 1e299),
+        31: (1e-20, 1, pytest.approx(1)),
+    }
+
+
 def test_growth_factor_reproduces_the_end_value(spark, messy):
     deposits = defaultdict(list)
     for row in run_sql(plain_sql("deposit_conversion"), messy).to_pylist():

@@ -1,7 +1,9 @@
 """Two alternatives to the all-time average cost: first in, first out, and the moving average.
 
 Both are usually written as a loop over a holding's legs. Here they are running sums and minima,
-so that a holding of any length can be spread over many tasks.
+so that a holding of any length can be spread over many tasks. Quantities are summed exactly, as
+whole numbers of a unit that is 33 digits finer than the holding's turnover; sums of doubles would
+lose a small sale after large ones.
 """
 
 from __future__ import annotations
@@ -17,23 +19,37 @@ from tradeledger.operators.timeline import Running, Timeline
 _LEG = (*HOLDING, "origin", "seq", "leg_rank", "ts", "qty")
 
 
+def _in_units(qty: str) -> str:
+    """``qty`` times ten to the power ``digits``. Moving the exponent of its decimal text involves no rounding."""
+    mantissa, exponent = (f"split_part(string({qty}), 'E', {part})" for part in (1, 2))
+    return f"CAST({mantissa} || 'E' || (coalesce(try_cast({exponent} AS int), 0) + digits) AS decimal(38, 0))"
+
+
+def _as_quantity(units: str) -> str:
+    return f"double(string({units}) || 'E' || -digits)"
+
+
 def _stock(legs: DataFrame) -> Timeline:
-    """Buys and sales, each with the quantity ``held`` just before it and the part it has ``covered``.
+    """Buys and sales, each with its ``units``, the units ``held`` just before it and those it has ``covered``.
 
     A sale takes no more than is held. The stock is therefore the net quantity so far, measured from
     the lowest that the net quantity has ever been.
     """
-    moves = legs.where("qty > 0 AND side IN ('BUY', 'SELL')")
+    moves = legs.where("qty > 0 AND qty < double('inf') AND side IN ('BUY', 'SELL')")
     moves = moves.selectExpr(*_LEG, "usd_unit_price", "side = 'BUY' AS is_buy")
     return (
         Timeline.of(moves, HOLDING, LEG_ORDER)
+        .scan(most_after=Running("max", "qty", "after"), n_after=Running("count", "1", "after"))
+        .scan(most=Running("max", "qty"), n=Running("count", "1"))
+        .derive(digits="33 - ceil(log10(greatest(most, most_after)) + log10(n + n_after))")
+        .derive(units=_in_units("qty"))
         .scan(
-            net=Running("sum", "if(is_buy, qty, -qty)", "before"),
-            bought=Running("sum", "if(is_buy, qty, 0)", "before"),
+            net=Running("sum", "if(is_buy, units, -units)", "before"),
+            bought=Running("sum", "if(is_buy, units, 0)", "before"),
         )
         .derive(net="coalesce(net, 0)", bought="coalesce(bought, 0)")
         .scan(lowest=Running("min", "net"))
-        .derive(held="net - lowest", covered="if(is_buy, 0, least(qty, net - lowest))")
+        .derive(held="net - lowest", covered="if(is_buy, 0, least(units, net - lowest))")
     )
 
 
@@ -42,24 +58,24 @@ def fifo_gains(legs: DataFrame) -> DataFrame:
 
     Lay all bought units on a line. Every buy and every sale is then a stretch of it, and a piece
     begins wherever either begins, so there are no more pieces than legs. What earlier buys cannot
-    cover stays unmatched. A piece under a millionth of its sale is rounding error and is ignored.
+    cover stays unmatched. A piece under a millionth of its sale is ignored.
     """
     stretches = (
         _stock(legs)
-        .derive(start="if(is_buy, bought, greatest(bought - held, 0))", size="if(is_buy, qty, covered)")
+        .derive(start="if(is_buy, bought, bought - held)", size="if(is_buy, units, covered)")
         .frame()
-        .select(*_LEG, "usd_unit_price", "is_buy", "start", "size")
+        .select(*_LEG, "usd_unit_price", "is_buy", "digits", "units", "start", "size")
     )
-    sale = "struct(origin, seq, leg_rank, ts, qty, usd_unit_price, start, size)"
+    sale = "struct(origin, seq, leg_rank, ts, qty, usd_unit_price, units, start, size)"
     pieces = (
         Timeline.of(stretches, HOLDING, ["start", "NOT is_buy", *LEG_ORDER])
         .scan(
             lot=Running("nearest", "if(is_buy, struct(ts, usd_unit_price, start, size), NULL)"),
-            sale=Running("nearest", f"if(NOT is_buy AND size >= 1e-6 * qty, {sale}, NULL)"),
+            sale=Running("nearest", f"if(NOT is_buy AND size > 0, {sale}, NULL)"),
         )
         .derive(sale=f"if(is_buy, sale, {sale})")
         .derive(piece="least(lot.size - (start - lot.start), sale.size - (start - sale.start))")
-        .derive(piece="if(piece >= 1e-6 * sale.qty, piece, NULL)")
+        .derive(piece=f"if(piece > 0 AND piece >= sale.units / 1000000, {_as_quantity('piece')}, NULL)")
         .frame()
         .where("NOT is_buy OR piece IS NOT NULL")
         .select(*HOLDING, "sale.*", "lot", "piece")
@@ -86,21 +102,23 @@ def moving_average_costs(legs: DataFrame) -> DataFrame:
     dilution = "if(held > 0, -log1p(qty / held), double('-Infinity'))"
     weighted = (
         _stock(legs.where("usd_unit_price IS NOT NULL"))
+        .derive(held=_as_quantity("held"), covered=_as_quantity("covered"))
         .scan(log_kept=Running("sum", f"if(is_buy, {dilution}, NULL)", "after"))
         .derive(weight="if(is_buy, qty / (held + qty) * exp(coalesce(log_kept, 0)), NULL)")
         .frame()
     )
-    holdings = weighted.groupBy(*HOLDING).agg(
+    holdings = weighted.groupBy(*HOLDING, "digits").agg(
         *named(
             avg_cost="sum(weight * usd_unit_price) / sum(weight)",
-            net="sum(if(is_buy, qty, -qty))",
+            net="sum(if(is_buy, units, -units))",
             lowest="min(lowest)",
             turnover="sum(qty)",
             sold="sum(covered)",
             cash="sum(if(is_buy, -qty, covered) * usd_unit_price)",
         )
     )
-    final = derive(holdings, held="net - least(net, lowest)", uncovered="abs(least(net, lowest))")
+    final = derive(holdings, lowest="least(net, lowest)")
+    final = derive(final, held=_as_quantity("net - lowest"), uncovered=_as_quantity("abs(lowest)"))
     return final.selectExpr(
         *HOLDING,
         f"{without_residue('held', 'turnover')} AS held_qty",
