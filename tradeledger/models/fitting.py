@@ -15,6 +15,8 @@ from tradeledger.functions.expressions import named
 from tradeledger.threads import side_by_side
 
 _POINTS_PER_TASK = 20_000
+# KMeans fails unless its seeding finds k different points, which takes many draws when there are few.
+_SEEDING_DRAWS = 10
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -44,14 +46,11 @@ def assign_clusters(accounts: DataFrame, k: int, name: str, starts: int = 1, max
     n_rows, n_points = accounts.agg(*named(n_rows="count(*)", n_points="count(DISTINCT xxhash64(features))")).first()
     if min(k, n_points) < 2:
         return accounts.drop("features").withColumn(name, F.lit(0))
-    # Seeds are drawn by position, so a fixed layout makes the clusters independent of the input's order.
-    n_tasks = min(math.ceil(n_rows / _POINTS_PER_TASK), 4 * accounts.sparkSession.sparkContext.defaultParallelism)
-    points = accounts.repartition(n_tasks, "account_id").sortWithinPartitions("account_id")
-    # KMeans fails unless its seeding finds k different points, which takes more draws when there are few.
-    draws = 2 if n_points >= 4 * k else 10
+    # Seeds are drawn by position. This layout follows from the rows alone, and so do the clusters.
+    points = accounts.repartition(math.ceil(n_rows / _POINTS_PER_TASK), "account_id").sortWithinPartitions("account_id")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=min(k, n_points), seed=seed, initSteps=draws, maxIter=max_steps, tol=1e-2).fit(points)
+        return KMeans(k=min(k, n_points), seed=seed, initSteps=_SEEDING_DRAWS, maxIter=max_steps, tol=1e-2).fit(points)
 
     best = min(side_by_side(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.setPredictionCol(name).transform(accounts).drop("features")
