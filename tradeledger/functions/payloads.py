@@ -1,5 +1,10 @@
 """Strict reading of landed JSON answers."""
 
+from uuid import uuid4
+
+# A name that no payload can anticipate.
+_LAST_MEMBER = f"end_{uuid4().hex}"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -8,10 +13,12 @@ def whole_json(payload: str, schema: str) -> str:
 
     On its own, ``from_json`` overlooks trailing text and takes a lone object for an array. Inside
     an envelope it does neither, and the envelope's last member proves that the end was reached.
+    Counting the members catches trailing text that would pass for more of them.
     """
-    envelope = f"""concat('{{"body":', {payload}, ',"complete":true}}')"""
-    parsed = f"from_json({envelope}, 'body {schema}, complete boolean', {_STRICT})"
-    return f"transform(array({parsed}), envelope -> if(envelope.complete, envelope.body, NULL))[0]"
+    envelope = f"""concat('{{"body":', {payload}, ',"{_LAST_MEMBER}":true}}')"""
+    parsed = f"from_json(text, 'body {schema}, {_LAST_MEMBER} boolean', {_STRICT})"
+    checked = f"transform(array({envelope}), text -> if(array_size(json_object_keys(text)) = 2, {parsed}, NULL))"
+    return f"transform({checked}, envelope -> if(envelope.{_LAST_MEMBER}, envelope.body, NULL))[0]"
 
 
 def json_string(member: str) -> str:
@@ -19,6 +26,12 @@ def json_string(member: str) -> str:
     return f"""if(startswith(to_json({member}), '"'), try_cast({member} AS string), NULL)"""
 
 
-def json_number(member: str) -> str:
-    """A member of type variant as a double if it is a JSON number, else null."""
-    return f"try_cast(to_json({member}) AS double)"
+def json_number(payload: str, outer: str, name: str) -> str:
+    """The JSON number at ``<outer>.<name>`` of a complete payload as a double, else null. ``name`` is an expression.
+
+    The members of ``outer`` are read as mere text, so nothing inside the others can matter. Every
+    string, names too, is first given a leading letter, which keeps a quoted number from passing for one.
+    """
+    marked = f"""regexp_replace({payload}, r'{_STRING}', '"s$1"')"""
+    members = whole_json(marked, f"struct<s{outer}: map<string, string>>")
+    return f"try_cast(try_element_at({members}.s{outer}, 's' || {name}) AS double)"

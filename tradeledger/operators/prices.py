@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tradeledger.functions.cells import finite, is_blank, number, utc_time
 from tradeledger.functions.expressions import derive, derive_once, literal, named, one_of
 from tradeledger.functions.pairs import DOLLAR_QUOTES
-from tradeledger.functions.payloads import json_number, whole_json
+from tradeledger.functions.payloads import json_number
 from tradeledger.functions.times import epoch_seconds, interval, month_start, seconds_between
 from tradeledger.operators.quantiles import exact_quantiles
 from tradeledger.operators.series import as_of_join, forward_fill
@@ -96,8 +96,7 @@ def parse_historical_quotes(payloads: DataFrame) -> DataFrame:
 
     It is null unless the payload is complete JSON with a positive, finite number there.
     """
-    parsed = derive_once(payloads, rates=whole_json("payload", "struct<USD: map<string, variant>>") + ".USD")
-    parsed = derive_once(parsed, rate=finite(json_number("try_element_at(rates, coin)")))
+    parsed = derive_once(payloads, rate=finite(json_number("payload", "USD", "coin")))
     return parsed.selectExpr(*payloads.columns, "if(rate > 0, 1 / rate, NULL) AS usd_price")
 
 
