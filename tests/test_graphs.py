@@ -56,6 +56,15 @@ def test_links_when_everyone_holds_a_different_part_of_one_export(spark):
     assert_same_rows(linked_groups(trades_of(spark, held), classes_per_block=16), groups_by_comparing_everyone(held))
 
 
+def test_classes_with_more_marks_than_a_batch_has_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng = random.Random(13)
+    held = {account: set(rng.sample(range(150), 60 if account < 3 else 8)) for account in range(25)}
+    linked = linked_groups(trades_of(session, held), crowd=1, classes_per_block=16)
+    assert_same_rows(linked, groups_by_comparing_everyone(held))
+
+
 def test_an_export_held_by_a_hundred_thousand_accounts_is_not_paired_up(spark):
     trades = spark.range(400_000).selectExpr("id DIV 4 AS account_id", "id % 4 AS fingerprint")
     groups = linked_groups(trades.selectExpr("account_id", *TRADE)).groupBy("group_id", "group_size", "n_links")

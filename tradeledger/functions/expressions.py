@@ -64,6 +64,11 @@ def total(expression: str, where: str | None = None) -> str:
     return f"coalesce(sum({expression}){condition}, 0)"
 
 
+def multiset_digest(item: str) -> str:
+    """An aggregate of 128 bits that is equal for the same items in any order, and combines before the shuffle."""
+    return record(f"sum(CAST(xxhash64({half}, {item}) AS decimal(20, 0)))" for half in (0, 1))
+
+
 def without_residue(quantity: str, scale: str) -> str:
     """``quantity``, or 0 if it is under a billionth of ``scale`` and so only rounding error."""
     return f"if(abs({quantity}) < 1e-9 * ({scale}), 0D, {quantity})"

@@ -9,13 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.expressions import derive
-from tradeledger.operators.tiles import compare_in_tiles
+from tradeledger.operators.tiles import deal_to_tiles, tile_partitions
 from tradeledger.scratch import materialize
 from tradeledger.workers import send_with_tasks
 
 send_with_tasks(__name__)
 
 MIN_COMMON_DAYS = 3
+_LEAST_COINS_PER_BLOCK = 16
 _FLAT_RANGE = 1e-6
 _COLUMNS = ["coin_a", "coin_b", "n_days", "correlation"]
 
@@ -49,9 +50,12 @@ def return_correlations(daily_prices: DataFrame, coins_per_block: int = 256) ->
     """Pearson's correlation for every two coins, over the days on which both have a return.
 
     Joining on the day would make a row per pair of coins and day. Instead each task gets the series
-    of two blocks of coins and returns finished correlations, so only the result is quadratic.
+    of two blocks of coins and returns finished correlations, so only the result is quadratic. Blocks
+    are smaller than ``coins_per_block`` if that is needed to have a tile for every partition.
     """
     returns = materialize(daily_prices.where("return_pct IS NOT NULL").select("coin", "price_date", "return_pct"))
-    n_blocks = max(1, math.ceil(returns.select("coin").distinct().count() / coins_per_block))
-    schema = "coin_a string, coin_b string, n_days bigint, correlation double"
-    return compare_in_tiles(derive(returns, n_blocks=str(n_blocks)), "coin", _tile_correlations, schema)
+    n_coins = returns.select("coin").distinct().count()
+    to_fill_tasks = min(math.ceil(math.sqrt(2 * tile_partitions(returns))), n_coins // _LEAST_COINS_PER_BLOCK)
+    n_blocks = max(1, math.ceil(n_coins / coins_per_block), to_fill_tasks)
+    tiles = deal_to_tiles(derive(returns, n_blocks=str(n_blocks)), "coin").groupBy("low", "high")
+    return tiles.applyInPandas(_tile_correlations, "coin_a string, coin_b string, n_days bigint, correlation double")

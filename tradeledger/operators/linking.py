@@ -4,25 +4,30 @@ Two accounts are linked when they share enough fingerprints, that is, trades equ
 side, quantity and price. A fingerprint with a handful of holders is turned into pairs of accounts.
 One held by a crowd never is: accounts with the same crowded fingerprints become one class, and
 classes are compared in tiles that return only counts and a spanning forest. Both ways are exact.
+A class's fingerprints stay a row each and stream through its tiles, however many they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tradeledger.functions.expressions import derive, named, record, total
+from tradeledger.functions.expressions import derive, multiset_digest, named, record
 from tradeledger.operators.components import connected_components
-from tradeledger.operators.tiles import compare_in_tiles
-from tradeledger.operators.timeline import Running, Timeline
+from tradeledger.operators.tiles import deal_to_tiles
 from tradeledger.scratch import lookup_side, materialize
 from tradeledger.workers import send_with_tasks
 
 send_with_tasks(__name__)
 
 FINGERPRINT = ["ts", "pair", "side", "qty", "price"]
-_MARKS_PER_PRODUCT = 4096
+_TILE = ["cell", "low", "high"]
+_TOKENS_PER_PRODUCT = 4096
 
 
 def linked_groups(
@@ -39,9 +44,9 @@ def linked_groups(
     if crowded.isEmpty():
         links = _both_ways(pairs.where(f"n_shared >= {min_shared}"))
     else:
-        members, classes = _classes(crowded, min_shared)
-        links = _links_completed_by_crowds(pairs, members, classes, min_shared).unionByName(
-            _links_within_crowds(members, classes, min_shared, classes_per_block)
+        members, marks = _classes(crowded, min_shared)
+        links = _links_completed_by_crowds(pairs, members, marks, min_shared).unionByName(
+            _links_within_crowds(members, marks, min_shared, classes_per_block)
         )
     links = materialize(links)
     groups = connected_components(links).selectExpr("node AS account_id", "component AS group_id")
@@ -70,108 +75,129 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS n_links")
 
 
-def _set_digest(item: str) -> str:
-    """An aggregate of 128 bits that is equal for equal sets and combines before the shuffle."""
-    return record(f"sum(CAST(xxhash64({half}, {item}) AS decimal(20, 0)))" for half in (0, 1))
-
-
 def _classes(crowded: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """The class of each account, and each class's size and ``marks``: its fingerprints, rarest first.
+    """The class of each account with its ``size`` and ``n_marks``, and a row per class and ``mark``.
 
     Of fingerprints held by exactly the same classes, ``min_shared`` decide every link that all of
-    them would, so a copied export of any length leaves just that many marks.
+    them would. Only those are numbered as marks, so a copied export of any length leaves just that
+    many. A mark also has the ``n_classes`` that hold it and the least of them, its ``cell``.
     """
-    digests = materialize(crowded.groupBy("account_id").agg(*named(digest=_set_digest("fingerprint"))))
+    digests = materialize(crowded.groupBy("account_id").agg(*named(digest=multiset_digest("fingerprint"))))
     sizes = materialize(digests.groupBy("digest").agg(*named(class_id="min(account_id)", size="count(*)")))
-    members = digests.join(sizes, "digest").select("account_id", "class_id")
 
     held = crowded.selectExpr("fingerprint", "account_id AS class_id").join(sizes.drop("digest"), "class_id")
     held = materialize(held)
-    spread = held.groupBy("fingerprint").agg(*named(holders=_set_digest("class_id"), n_classes="count(*)"))
+    spread = held.groupBy("fingerprint").agg(
+        *named(holders=multiset_digest("class_id"), n_classes="count(*)", cell="min(class_id)")
+    )
     telling = derive(spread, nth="row_number() OVER (PARTITION BY holders ORDER BY fingerprint)")
-    rarest_first = Timeline.of(telling.where(f"nth <= {min_shared}"), [], ["n_classes", "fingerprint"])
-    marks = rarest_first.scan(mark=Running("count", "1")).frame().select("fingerprint", "mark")
-    classes = held.join(lookup_side(marks), "fingerprint").groupBy("class_id", "size")
-    return materialize(members), materialize(classes.agg(*named(marks="sort_array(collect_list(mark))")))
+    numbered = derive(telling.where(f"nth <= {min_shared}"), mark="monotonically_increasing_id()")
+    marks = materialize(held.join(materialize(numbered.drop("holders", "nth")), "fingerprint").drop("fingerprint"))
+    classes = materialize(sizes.join(marks.groupBy("class_id").agg(*named(n_marks="count(*)")), "class_id"))
+    return materialize(digests.join(classes, "digest").drop("digest")), marks
 
 
-def _links_completed_by_crowds(
-    pairs: DataFrame, members: DataFrame, classes: DataFrame, min_shared: int
-) -> DataFrame:
-    """The links that need at least one uncrowded fingerprint."""
+def _links_completed_by_crowds(pairs: DataFrame, members: DataFrame, marks: DataFrame, min_shared: int) -> DataFrame:
+    """The links that need an uncrowded fingerprint. The marks of the class with fewer are looked up in the other."""
+    classes = members.selectExpr("account_id", "struct(n_marks, class_id)")
     for end in "ab":
-        marks = members.join(classes, "class_id").selectExpr(f"account_id AS {end}", f"marks AS marks_{end}")
-        pairs = pairs.join(marks, end, "left")
-    overlaps = derive(pairs, n_crowded="coalesce(array_size(array_intersect(marks_a, marks_b)), 0)")
-    return _both_ways(overlaps.where(f"n_crowded < {min_shared} AND n_crowded + n_shared >= {min_shared}"))
-
-
-def _meetings(classes: DataFrame, min_shared: int, classes_per_block: int) -> DataFrame:
-    """Each class under every ``mark`` at which it must meet others, with the ``n_blocks`` that they fill."""
-    # The rarest mark that two linked classes share cannot be among the last few of either.
-    leads = derive(classes, mark=f"explode(slice(marks, 1, size(marks) - {min_shared - 1}))")
-    (comparisons,) = leads.groupBy("mark").count().selectExpr(total("pow(count, 2)")).first()
-    if comparisons > classes.count() ** 2:
-        # Classes would meet under many marks. Under the mark 0, which precedes all real ones, they meet once.
-        leads = derive(classes, mark="0L")
-    contested = leads.groupBy("mark").count().where("count > 1")
-    n_blocks = contested.selectExpr("mark", f"ceil(count / {classes_per_block}) AS n_blocks")
-    return leads.join(lookup_side(n_blocks), "mark")
-
-
-def _links_within_crowds(
-    members: DataFrame, classes: DataFrame, min_shared: int, classes_per_block: int
-) -> DataFrame:
+        pairs = pairs.join(classes.toDF(end, f"class_{end}"), end, "left")
+    few = "if(class_a IS NULL OR class_b IS NULL, NULL, least(class_a, class_b).class_id)"
+    pairs = materialize(pairs.select("a", "b", "n_shared", *named(few=few, many="greatest(class_a, class_b).class_id")))
+    classed = pairs.where("few IS NOT NULL")
+
+    class_pairs = lookup_side(classed.select("few", "many").distinct())
+    asked = class_pairs.join(marks.selectExpr("class_id AS few", "mark"), "few")
+    common = asked.join(marks.selectExpr("class_id AS many", "mark"), ["many", "mark"], "left_semi")
+    overlaps = lookup_side(common.groupBy("few", "many").agg(*named(n_crowded="count(*)")))
+    counted = classed.join(overlaps, ["few", "many"], "left")
+    counted = counted.unionByName(pairs.where("few IS NULL"), allowMissingColumns=True).fillna({"n_crowded": 0})
+    return _both_ways(counted.where(f"n_crowded < {min_shared} AND n_crowded + n_shared >= {min_shared}"))
+
+
+def _meetings(marks: DataFrame, min_shared: int, classes_per_block: int) -> DataFrame:
+    """Each class in every ``cell`` where it must meet others, with the ``n_blocks`` that they fill."""
+    # The rarest mark that two linked classes share cannot be among the commonest few of either.
+    ranked = derive(marks, nth="row_number() OVER (PARTITION BY class_id ORDER BY n_classes DESC, mark)")
+    commonest = lookup_side(ranked.where(f"nth < {min_shared}").select("class_id", "mark"))
+    leads = marks.join(commonest, ["class_id", "mark"], "left_anti").select("class_id", "size", "cell").distinct()
+    leads = materialize(leads)
+    contested = leads.groupBy("cell").count().where("count > 1")
+    n_blocks = contested.selectExpr("cell", f"ceil(count / {classes_per_block}) AS n_blocks")
+    return materialize(leads.join(lookup_side(n_blocks), "cell"))
+
+
+def _links_within_crowds(members: DataFrame, marks: DataFrame, min_shared: int, classes_per_block: int) -> DataFrame:
     """The links that crowded fingerprints make by themselves, as counts and enough rows to connect them."""
-    classes = classes.where(f"size(marks) >= {min_shared}")
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        return _compare_classes(tile, min_shared)
 
-    schema = "class_id bigint, root bigint, n_partners bigint"
-    meetings = _meetings(classes, min_shared, classes_per_block)
-    compared = materialize(compare_in_tiles(meetings, "class_id", compare, schema, per=["mark"]))
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby(_TILE, sort=False))
+        for _, tile in groupby(pieces, key=itemgetter(0)):
+            yield _compare_classes(map(itemgetter(1), tile), min_shared)
 
-    outside = compared.groupBy("class_id").agg(*named(n_outside="sum(n_partners)"))
-    degrees = classes.join(outside, "class_id", "left").selectExpr(
-        "class_id", "size - 1 + coalesce(n_outside, 0) AS n_links"
+    # A class brings two kinds of token to a tile: its cells up to the tile's own, and its marks.
+    meetings = _meetings(marks, min_shared, classes_per_block)
+    tokens = meetings.selectExpr("class_id", "false AS is_mark", "cell AS token").union(
+        marks.selectExpr("class_id", "true", "mark")
     )
-    within = members.join(lookup_side(degrees), "class_id")
-    return within.selectExpr("account_id AS a", "class_id AS b", "n_links").unionByName(
-        compared.selectExpr("class_id AS a", "root AS b", "0L AS n_links")
+    tiles = deal_to_tiles(meetings.join(tokens, "class_id").where("is_mark OR token <= cell"), "class_id", ["cell"])
+    in_order = tiles.sortWithinPartitions(*_TILE, "is_mark", tiles["token"].desc())
+    compared = materialize(in_order.mapInPandas(compare, "class_id bigint, root bigint, n_partners bigint"))
+
+    outside = lookup_side(compared.groupBy("class_id").agg(*named(n_outside="sum(n_partners)")))
+    within = members.where(f"n_marks >= {min_shared}").join(outside, "class_id", "left")
+    return within.selectExpr("account_id AS a", "class_id AS b", "size - 1 + coalesce(n_outside, 0) AS n_links").union(
+        compared.selectExpr("class_id", "root", "0L")
     )
 
 
-def _overlaps(mark_lists: list[np.ndarray]) -> np.ndarray:
-    """How many marks every two of the lists have in common."""
-    rows = np.repeat(np.arange(len(mark_lists)), [len(marks) for marks in mark_lists])
-    distinct, columns = np.unique(np.concatenate(mark_lists), return_inverse=True)
-    common = np.zeros((len(mark_lists), len(mark_lists)), np.float32)
-    for start in range(0, len(distinct), _MARKS_PER_PRODUCT):
-        width = min(_MARKS_PER_PRODUCT, len(distinct) - start)
+def _whole_tokens(pieces: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sorted rows of a tile, cut anew so that those of one token stay together."""
+    unfinished = None
+    for piece in pieces:
+        rows = pd.concat([unfinished, piece], ignore_index=True)
+        is_last = (rows["token"] == rows["token"].iat[-1]) & (rows["is_mark"] == rows["is_mark"].iat[-1])
+        unfinished = rows[is_last]
+        if not is_last.all():
+            yield rows[~is_last]
+    yield unfinished
+
+
+def _add_overlaps(common: np.ndarray, class_ids: np.ndarray, rows: pd.DataFrame) -> None:
+    """Add to ``common`` how many of the tokens in ``rows`` every two of the sorted classes share."""
+    holders = np.searchsorted(class_ids, rows["class_id"])
+    distinct, columns = np.unique(rows["token"], return_inverse=True)
+    for start in range(0, len(distinct), _TOKENS_PER_PRODUCT):
+        width = min(_TOKENS_PER_PRODUCT, len(distinct) - start)
         chosen = (start <= columns) & (columns < start + width)
-        has_mark = np.zeros((len(mark_lists), width), np.float32)
-        has_mark[rows[chosen], columns[chosen] - start] = 1
-        common += has_mark @ has_mark.T
-    return common
+        has_token = np.zeros((len(class_ids), width), np.float32)
+        has_token[holders[chosen], columns[chosen] - start] = 1
+        common += has_token @ has_token.T
 
 
-def _compare_classes(tile: pd.DataFrame, min_shared: int) -> pd.DataFrame:
+def _compare_classes(pieces: Iterable[pd.DataFrame], min_shared: int) -> pd.DataFrame:
     """For each class of a tile, the accounts it is linked to there and a class it is connected with.
 
-    Two classes count only in the tiles of the rarest mark they share, and so exactly once.
+    The tile's first token is its own cell, which every class brings. Two classes count only in the
+    first cell that they share, and so exactly once.
     """
-    mark, blocks = tile["mark"].iat[0], tile["block"].to_numpy()
-    linked = _overlaps([marks[marks >= mark] for marks in tile["marks"]]) >= min_shared
-    linked &= _overlaps([marks[marks < mark] for marks in tile["marks"]]) == 0
-    if tile["low"].iat[0] != tile["high"].iat[0]:
+    chunks = _whole_tokens(pieces)
+    first = next(chunks)
+    classes = first.drop_duplicates("class_id").sort_values("class_id")
+    ids, blocks = classes["class_id"].to_numpy(), classes["block"].to_numpy()
+    common_marks, common_cells = np.zeros((2, len(ids), len(ids)), np.float32)
+    for rows in chain([first], chunks):
+        _add_overlaps(common_marks, ids, rows[rows["is_mark"]])
+        _add_overlaps(common_cells, ids, rows[~rows["is_mark"]])
+
+    linked = (common_marks >= min_shared) & (common_cells == 1)
+    if first["low"].iat[0] != first["high"].iat[0]:
         linked &= blocks[:, None] != blocks
     np.fill_diagonal(linked, False)
 
-    roots, earlier = np.arange(len(tile)), None
+    roots, earlier = np.arange(len(ids)), None
     while not np.array_equal(roots, earlier):
         earlier, least = roots, np.where(linked, roots, roots[:, None]).min(axis=1)
         roots = least[least]
-    ids = tile["class_id"].to_numpy()
-    result = pd.DataFrame({"class_id": ids, "root": ids[roots], "n_partners": linked @ tile["size"].to_numpy()})
+    result = pd.DataFrame({"class_id": ids, "root": ids[roots], "n_partners": linked @ classes["size"].to_numpy()})
     return result[result["n_partners"] > 0]

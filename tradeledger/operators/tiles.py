@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.expressions import derive
 
 
-def compare_in_tiles(
-    rows: DataFrame, item: str, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str, per: Sequence[str] = ()
-) -> DataFrame:
-    """Deal each ``item`` to one of ``n_blocks`` blocks, and run ``compare`` on every two blocks and on each alone.
+def deal_to_tiles(rows: DataFrame, item: str, per: Sequence[str] = ()) -> DataFrame:
+    """Deal each ``item`` to one of ``n_blocks`` blocks, and gather every two blocks, and each alone, in a partition.
 
     ``n_blocks`` is a column, which may differ between the groups ``per``. A tile's rows come with
     their own ``block`` and the tile's two, ``low`` and ``high``.
     """
     copies = derive(rows, block=f"pmod(xxhash64({item}), n_blocks)", other="explode(sequence(0L, n_blocks - 1L))")
-    placed = derive(copies, low="least(block, other)", high="greatest(block, other)")
+    placed = derive(copies, low="least(block, other)", high="greatest(block, other)").drop("other", "n_blocks")
     # A tile is few bytes but much work, so its partitions must not be merged by size.
-    n_partitions, tile = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*per, "low", "high"]
-    return placed.repartition(n_partitions, *tile).groupBy(*tile).applyInPandas(compare, schema)
+    return placed.repartition(tile_partitions(rows), *per, "low", "high")
+
+
+def tile_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the tiles are spread."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
