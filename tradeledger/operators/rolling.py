@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,8 @@ from tradeledger.operators.holdings import attach_ticker
 from tradeledger.operators.ledger import HOLDING, latest_per_coin
 from tradeledger.operators.legs import LEG_ID, LEG_ORDER
 from tradeledger.operators.series import rolling_aggregates
-from tradeledger.operators.timeline import Running, Timeline
+from tradeledger.operators.timeline import Running, Share, split_by_size
+from tradeledger.scratch import materialize
 
 ROLLING_PERIOD = timedelta(days=360)
 # The order in which one side's values are carried to the other's rows: within a second, buys first.
@@ -41,11 +43,14 @@ def _side_columns(side: str) -> dict[str, str]:
 _BOTH_SIDES = {**_side_columns("BUY"), **_side_columns("SELL")}
 
 
-def rolling_metrics(legs: DataFrame, duration: timedelta = ROLLING_PERIOD) -> DataFrame:
+def _sided(legs: DataFrame) -> DataFrame:
+    return legs.where("side IN ('BUY', 'SELL')").select(*_LEG)
+
+
+def rolling_metrics(legs: DataFrame, duration: timedelta = ROLLING_PERIOD, share: Share | None = None) -> DataFrame:
     """Each buy and sale with the average price, quantity and time bounds of its own side's frame."""
-    sided = legs.where("side IN ('BUY', 'SELL')").select(*_LEG)
     aggregates = {"roll_usd": ("sum", "usd_total"), "roll_qty": ("sum", "qty"), "first_ts": ("min", "ts")}
-    framed = rolling_aggregates(sided, "ts", [*HOLDING, "side"], duration, LEG_ORDER[1:], aggregates)
+    framed = rolling_aggregates(_sided(legs), "ts", [*HOLDING, "side"], duration, LEG_ORDER[1:], aggregates, share)
     return derive(framed, roll_avg_price="try_divide(roll_usd, roll_qty)").drop("roll_usd")
 
 
@@ -72,12 +77,19 @@ def merge_side_metrics(metrics: DataFrame) -> DataFrame:
 def rolling_ledger(legs: DataFrame, duration: timedelta = ROLLING_PERIOD, ordered: bool = False) -> DataFrame:
     """Both sides' metrics on every row. The other side's are carried from its last leg and do not age.
 
-    ``ordered`` returns each account by time, coin and side.
+    ``ordered`` returns each account by time, coin and side. An ordinary account is shuffled once
+    for its frames, the carrying and that order together.
     """
     output_order = ("ts", "coin", *CARRY_ORDER[1:]) if ordered else ()
-    interleaved = Timeline.of(rolling_metrics(legs, duration), HOLDING, CARRY_ORDER, output_order)
-    carried = interleaved.scan(**{name: Running("nearest", own_side) for name, own_side in _BOTH_SIDES.items()})
-    return carried.frame().select(*_LEG, *_BOTH_SIDES)
+    carried = {name: Running("nearest", own_side) for name, own_side in _BOTH_SIDES.items()}
+
+    def both_sides(share: Share) -> DataFrame:
+        metrics = rolling_metrics(share.rows, duration, share)
+        metrics = materialize(metrics) if share.n_slices else metrics
+        interleaved = share.arrange(metrics, HOLDING, CARRY_ORDER, output_order)
+        return interleaved.scan(**carried).frame().select(*_LEG, *_BOTH_SIDES)
+
+    return reduce(DataFrame.union, map(both_sides, split_by_size(_sided(legs), "account_id")))
 
 
 def investment_metrics(latest_rolling: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.expressions import derive, literal, named, record
 from tradeledger.functions.times import period_number, period_offset
-from tradeledger.operators.timeline import Running, Timeline, combined
+from tradeledger.operators.timeline import Running, Share, Timeline, combined
 from tradeledger.scratch import is_small, settle
 
 
@@ -33,12 +34,13 @@ def rolling_aggregates(
     duration: timedelta,
     tie_break: Sequence[str],
     aggregates: Mapping[str, tuple[str, str]],
+    share: Share | None = None,
 ) -> DataFrame:
     """Add a column per ``name: (aggregate, expression)``, taken over a trailing time frame.
 
     A row's frame holds the rows of its group that are less than ``duration`` older and not after
     it by ``ts`` and ``tie_break``. The aggregates are sum, count, min and max. ``ts`` is a
-    zone-less time and never null.
+    zone-less time and never null. ``share`` is the one that ``df`` comes from, if any.
 
     Time is cut into periods as long as ``duration``, so that a frame is the end of the previous
     period and the start of the row's own. Each row also appears, as a shadow, at the same offset in
@@ -49,7 +51,8 @@ def rolling_aggregates(
     if duration <= timedelta(0):
         raise ValueError("The duration must be positive.")
     period, has_shadow = period_number(ts, duration), "true"
-    if not is_small(df):
+    is_large = share.n_slices > 0 if share else not is_small(df)
+    if is_large:
         # Written out before it doubles. Nothing follows the last period, so that needs no shadows.
         df = settle(df)
         has_shadow = f"{period} < {literal(df.selectExpr(f'max({period})').first()[0])}"
@@ -70,7 +73,8 @@ def rolling_aggregates(
         halves[f"_recent_{name}"] = Running(how, f"if(_own, _value_{name}, NULL)")
         halves[f"_older_{name}"] = Running(how, f"if(_own, NULL, _value_{name})", "from")
         results[name] = combined(how, f"_recent_{name}", f"_older_{name}")
-    scanned = Timeline.of(entries, [*keys, "_period"], order, is_settled=True).scan(**halves).frame().where("_own")
+    arrange = share.arrange if share else partial(Timeline.of, is_settled=True)
+    scanned = arrange(entries, [*keys, "_period"], order).scan(**halves).frame().where("_own")
     return scanned.select(*(col if col in keys else f"_row.{col}" for col in df.columns), *named(**results))
 
 

@@ -118,9 +118,7 @@ class Timeline:
         if not hot_groups:
             return cls(rows, keys, order, output_order)
         is_hot = one_of(group, hot_groups)
-        ranges = rows.where(is_hot).repartitionByRange(n_slices, *map(F.expr, [*keys, *order]))
-        # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
-        hot = materialize(derive(ranges, _slice="spark_partition_id()"))
+        hot = _sliced(rows.where(is_hot), n_slices, [*keys, *order])
         ordinary = derive(rows.where(f"NOT {is_hot}"), _slice="CAST(NULL AS int)")
         return cls(ordinary.unionByName(hot), keys, order, output_order, sliced=True)
 
@@ -173,6 +171,43 @@ class Timeline:
         return F.broadcast(materialize(inherited.where("_n_slices > 1").drop("_n_slices")))
 
 
+@dataclass(frozen=True)
+class Share:
+    """Part of a table for several timelines in a row, all of whose groups lie within those of one key.
+
+    Without ``n_slices`` it has the ordinary groups, already shuffled by that key, and its timelines
+    need no further shuffle. Otherwise it has the hot ones, and its timelines need no census.
+    """
+
+    rows: DataFrame
+    n_slices: int = 0
+
+    def arrange(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], output_order: Sequence[str] = ()
+    ) -> Timeline:
+        """Like ``Timeline.of``, for ``df`` derived from the share's rows. If these are hot, ``df`` is read twice."""
+        if not self.n_slices:
+            return Timeline(df, keys, order, output_order, shuffled=True)
+        return Timeline(_sliced(df, self.n_slices, [*keys, *order]), keys, order, output_order, sliced=True)
+
+
+def split_by_size(df: DataFrame, key: str) -> list[Share]:
+    """The share of the ordinary groups of ``key`` and, if one census finds any, that of the hot ones."""
+    if is_small(df):
+        return [Share(df.repartition(key))]
+    rows, group = settle(df), f"xxhash64({key})"
+    hot_groups, n_slices = _census(rows, group)
+    is_hot = one_of(group, hot_groups)
+    ordinary = Share(rows.where(f"NOT {is_hot}").repartition(key))
+    return [ordinary, Share(rows.where(is_hot), n_slices)] if hot_groups else [ordinary]
+
+
+def _sliced(rows: DataFrame, n_slices: int, order: Sequence[str]) -> DataFrame:
+    ranges = rows.repartitionByRange(n_slices, *map(F.expr, order))
+    # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
+    return materialize(derive(ranges, _slice="spark_partition_id()"))
+
+
 def _census(rows: DataFrame, group: str) -> tuple[list[int], int]:
     """The hashes of the hot groups, and how many slices to cut their rows into.
 
