@@ -47,7 +47,9 @@ def either_session(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample tables at three scales."""
+    """The folder that holds the sample tables at three scales. Tests that need it are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tradeledger.sources.schemas import INPUTS
 
-_ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp_ntz": "timestamp[us]"}
+_ARROW_TYPES = {"bigint": "int64", "timestamp_ntz": "timestamp[us]"}
 NAME_CLASS = "d-none d-lg-flex font-bold align-items-center justify-content-between"
 SYMBOL_CLASS = "d-none d-lg-inline font-normal text-3xs ml-2"
 PRICE_CLASS = "td-price price text-right"
@@ -21,7 +21,7 @@ PRICE_CLASS = "td-price price text-right"
 
 def deliver(folder: str | Path, name: str, rows: list[dict | tuple]) -> None:
     """Add one file to an input table. A tuple gives the declared columns in order."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUTS[name].items()])
+    schema = pa.schema([(column, _ARROW_TYPES.get(kind, kind)) for column, kind in INPUTS[name].items()])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(exist_ok=True)
@@ -54,6 +54,12 @@ def order(line_id: int, ts: datetime | str | None, pair: str, side: str, qty: fl
     return {**line, **cells}
 
 
+def fill(line_id: int, ts: datetime | str, qty: float | str, price: float, fee: str | None, **cells) -> dict:
+    """A line under an order of account 1 that details one fill, with its cells shifted as in exports."""
+    shifted = {"order_price": str(qty), "order_amount": "10", "avg_trading_price": fee, "filled": None, "total": None}
+    return order(line_id, None, str(ts), str(price), 0, 0, **{**shifted, "status": None, **cells})
+
+
 def ticker_json(**pairs: tuple) -> str:
     """A market snapshot from ``PAIR=(price, change)``."""
     entries = ({"symbol": pair, "lastPrice": str(p), "priceChangePercent": str(c)} for pair, (p, c) in pairs.items())
@@ -128,6 +134,9 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
     orders += [{**line, "line_id": line["line_id"] + 5000, "status": "New"} for line in orders[:40]]
     orders += [{**line, "line_id": line["line_id"] + 10000, "account_id": 20} for line in orders[40:70]]
     orders += [{**line, "line_id": line["line_id"] + again} for line in orders[70:85] for again in (15000, 20000)]
+    for number, line in enumerate(orders[100:130]):
+        export = {"account_id": line["account_id"], "landed_at": line["landed_at"]}
+        orders += [fill(30000 + number, moments[number], number / 4, 2, f"{number / 8} BNB", **export)] * 2
 
     manual = []
     for entry_id in rng.sample(range(1, 5000), 60):

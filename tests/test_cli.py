@@ -12,7 +12,6 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tradeledger.cli import build_parser
 from tradeledger.plans.sql import with_dependencies
-from tradeledger.sources.stored import StoredTable
 
 
 def parse(command: str) -> dict:
@@ -25,6 +24,8 @@ def test_job_arguments_become_typed_options():
     options = parse("executed_trades --input in --quotes USDT ZLM --no-require-fill --input-format order_exports=csv")
     assert (options["quotes"], options["require_fill"], options["require_status"]) == (["USDT", "ZLM"], False, True)
     assert options["input_format"] == [("order_exports", "csv")]
+    options = parse("daily_report --input in --output out --usd-quotes USDT USDC --excluded")
+    assert (options["usd_quotes"], options["excluded"], "BTC" in options["quotes"]) == (["USDT", "USDC"], [], True)
 
 
 @pytest.mark.parametrize("command", ["daily_report --input in", "rolling_agg --input in --duration 3", "nothing"])
@@ -42,5 +43,5 @@ def test_a_run_stores_its_result_and_removes_only_its_own_scratch_files(spark, m
     command += ["--master", "local[2]", "--conf", f"spark.checkpoint.dir={shared}"]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
     expected = with_dependencies("SELECT * FROM approx_busiest_traders WHERE approx_lines * 10 >= n_all_lines")
-    assert_same_rows(StoredTable(spark, str(tmp_path / "result")).read(), run_sql(expected, messy))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(expected, messy))
     assert [file.name for file in shared.rglob("*.parquet")] == ["kept.parquet"]

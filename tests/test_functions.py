@@ -60,7 +60,7 @@ def test_time_arithmetic_ignores_the_session_zone(either_session):
 
 def test_a_few_ranges_cover_any_days(spark):
     days = [date(2023, 1, day) for day in (1, 3, 4, 12, 14, 30)]
-    covers = times.covering_days("make_timestamp_ntz(2023, 1, id, 23, 59, 59)", days, max_ranges=3)
+    covers = times.covering_days("make_date(2023, 1, id)", days, max_ranges=3)
     assert [row.id for row in spark.range(1, 32).where(covers).collect()] == [1, 2, 3, 4, 12, 13, 14, 30]
 
 
@@ -86,6 +86,7 @@ def test_literals_survive_any_text(spark):
 
 def test_json_must_be_whole_and_of_the_declared_shape(spark):
     broken = [None, "", '[{"a":1}', '[{"a":1}] x', '[{"a":1}]}', '{"a":1}', '[{"a":1},3]', "[{'a':1}]", '[{"a":NaN}]']
+    broken += ['[{"a":1}],"x":1', '[{"a":1}],"body":[]', '[{"a":1}],"complete":true}']
     expected = {' [{"a":1,"b":[{}]},{"A":2}]\n': ["1", None], "[]": [], **dict.fromkeys(broken)}
     assert evaluate(spark, payloads.whole_json("x", "array<struct<a: string>>") + ".a", expected) == expected
 
@@ -94,7 +95,14 @@ def test_json_members_keep_their_type(spark):
     members = ['"1.5"', "1.5", "1e-7", "true", "null", "[1]"]
     assert evaluate(spark, payloads.json_string("parse_json(x)"), members) == {**dict.fromkeys(members), '"1.5"': "1.5"}
     numbers = {**dict.fromkeys(members), "1.5": 1.5, "1e-7": 1e-7}
-    assert evaluate(spark, payloads.json_number("parse_json(x)"), members) == numbers
+    assert evaluate(spark, payloads.json_number("""'{"USD":{"A":' || x || '}}'""", "USD", "'A'"), members) == numbers
+
+
+def test_other_members_do_not_matter_to_a_number(spark):
+    others = ['"m":{"a":1,"a":2}', '"note:":"say \\"ETH\\":3"', '"eth":5', '"m":[1e999999]']
+    expected = {'{"USD":{%s,"\\u0045TH":2},"x":[]}' % other: 2 for other in others}
+    expected |= dict.fromkeys(['{"USD":{"ETH":2}},"x":1', '{"usd":{"ETH":2}}', '{"USD":{"ETH":2,"m":"}}'])
+    assert evaluate(spark, payloads.json_number("x", "USD", "'ETH'"), expected) == expected
 
 
 def test_element_texts(spark):

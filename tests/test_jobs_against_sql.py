@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,30 +18,32 @@ STATED = [name for name in JOBS if name in statement_names()]
 SLICING = [
     *("transaction_ledger", "portfolio_summary", "rolling_ledger", "rolling_price_range", "holding_episodes"),
     *("ledger_incremental_update", "year_end_restatements", "month_end_positions", "price_forward_fill"),
-    *("deposits_at_historic_rate", "unpriced_leg_estimates", "pair_listing_spans"),
+    *("deposits_at_historic_rate", "unpriced_leg_estimates", "pair_listing_spans", "order_fill_breakdown"),
+    "benchmark_coin_comparison",
 ]
 NEED_CURRENT_PRICES = {
-    *("daily_report", "rolling_report", "deposit_conversion", "deposits_at_historic_rate"),
+    *("daily_report", "report_settings_impact", "rolling_report", "deposit_conversion", "deposits_at_historic_rate"),
     *("cash_balance_history", "account_overview", "money_weighted_return", "unusual_account_days"),
 }
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, strained, messy, data_dir, tmp_path_factory):
+def runs(request, spark, strained, messy, tmp_path_factory):
     """The input folder and future result of each selected case. Jobs run side by side to save time."""
     setups = {
         "messy": (spark, messy),
         "sliced": (strained, messy),
-        "sample": (spark, str(data_dir / "sf0.001")),
         "empty": (spark, inputs.write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        setups["sample"] = (spark, str(request.getfixturevalue("data_dir") / "sf0.001"))
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
 
         def start(name: str, setup: str):
             return setups[setup][1], pool.submit(lambda: JOBS[name](*setups[setup]).toArrow())
 
-        yield {(case["name"], case["setup"]): start(**case) for case in cases}
+        yield {(case["name"], case["setup"]): start(**case) for case in cases if case["setup"] in setups}
         pool.shutdown(cancel_futures=True)
 
 
@@ -52,7 +55,9 @@ def runs(request, spark, strained, messy, data_dir, tmp_path_factory):
         *((name, "sample") for name in STATED if name in BATCH_JOBS),
     ],
 )
-def test_job_matches_its_statement(runs, name, setup):
+def test_job_matches_its_statement(request, runs, name, setup):
+    if setup == "sample":
+        request.getfixturevalue("data_dir")
     folder, result = runs[name, setup]
     assert setup == "sample" or result.result().num_rows > 0
     assert_same_rows(result.result(), run_sql(plain_sql(name), folder))

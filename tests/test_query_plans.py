@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
+from tests.comparison import assert_same_rows
+from tests.scans import rows_scanned
 from tradeledger import files
+from tradeledger.functions.expressions import named
+from tradeledger.jobs import JOBS
+from tradeledger.operators import timeline
+from tradeledger.operators.correlations import return_correlations
 from tradeledger.operators.ledger import build_ledger
 from tradeledger.operators.legs import trade_legs
 from tradeledger.operators.prices import price_table
+from tradeledger.operators.rolling import rolling_ledger
 from tradeledger.plans import portfolio
 from tradeledger.plans.books import Books
 from tradeledger.scratch import is_small, lookup_side, materialize, scratch_scope, settle, shared_folder
@@ -31,12 +39,55 @@ def test_the_ordered_ledger_takes_three_shuffles_and_no_python(spark, messy):
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan_of(ledger))
 
 
-def test_the_order_scan_is_filtered_and_pruned(spark, messy):
+@pytest.fixture(scope="module")
+def verbose(spark):
+    """A session whose plans show all filters and columns of a scan."""
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    (scan,) = re.findall("FileScan.*", plan_of(Books(session, messy).executed))
-    assert "EqualTo(status,Filled)" in scan
-    assert "order_price" not in scan
+    return session
+
+
+def order_scan(df) -> str:
+    (scan,) = re.findall("FileScan.*order_exports.*", plan_of(df))
+    return scan
+
+
+def test_the_order_scan_is_filtered_and_pruned(verbose, messy):
+    books = Books(verbose, messy)
+    jobs = (JOBS[name](verbose, messy) for name in ("executed_trades", "filter_executed_orders"))
+    for scan in map(order_scan, [books.executed, books.ledger_quarantine()["order_rejects"], *jobs]):
+        assert "EqualTo(status,Filled)" in scan
+        assert "order_price" not in scan
+
+
+def test_counting_lines_reads_none_of_their_numbers(verbose, messy):
+    assert not re.search("amount|price|filled|total|status", order_scan(JOBS["pair_directory"](verbose, messy)))
+
+
+@pytest.mark.parametrize("name", ["transaction_ledger", "gain_ranking_report"])
+def test_a_large_order_table_is_read_once(strained, messy, name):
+    n_lines = Books(strained, messy).raw("order_exports").count()
+    with rows_scanned(strained) as scans:
+        JOBS[name](strained, messy)
+    assert scans.of("order_exports") == [n_lines]
+
+
+def test_the_rolling_ledger_takes_one_census_and_shuffles_ordinary_accounts_once(spark, strained, messy):
+    assert shuffle_keys(rolling_ledger(materialize(Books(spark, messy).legs), ordered=True)) == ["account_id"]
+    with mock.patch.object(timeline, "_census", wraps=timeline._census) as census:
+        rolling_ledger(Books(strained, messy).legs, ordered=True)
+    assert census.call_count == 1
+
+
+def test_a_hundred_coins_are_correlated_by_several_tasks(spark):
+    returns = spark.range(1000).selectExpr(
+        "string(id % 100) AS coin", "DATE'2024-01-01' + int(id DIV 100) AS price_date", "sin(id * id) AS return_pct"
+    )
+    correlations = return_correlations(returns)
+    assert correlations.selectExpr("spark_partition_id()").distinct().count() >= 4
+    pairs = returns.toDF("coin_a", "day", "a").join(returns.toDF("coin_b", "day", "b"), "day").where("coin_a < coin_b")
+    expected = pairs.groupBy("coin_a", "coin_b").agg(*named(n_days="count(*)", correlation="corr(a, b)"))
+    assert_same_rows(correlations, expected)
 
 
 def test_payloads_are_parsed_once_and_flattened_without_a_shuffle(strained, messy):

@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests import inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import Stopped, stop_at_commit
 from tests.test_worked_portfolio import TABLES
-from tradeledger.jobs import JOBS
+from tradeledger.jobs import JOBS, STREAM_JOBS
 from tradeledger.operators.market import MissingPriceError
-from tradeledger.plans import ledger, prices, reports
+from tradeledger.plans import prices, reports
 from tradeledger.plans.books import Books
 from tradeledger.plans.sql import plain_sql
 from tradeledger.sources.landing import Landing
@@ -62,7 +61,9 @@ def test_quarantines_hold_each_reject_once_after_two_runs(spark, land, tmp_path,
     folder = land(**DAMAGED)
     for _ in range(2):
         JOBS[job](spark, folder, str(tmp_path))
-    assert sorted(row[column] for row in StoredTable(spark, str(tmp_path / table)).read().collect()) == expected
+    path = str(tmp_path / table)
+    rejects = StoredTable(spark, path).read() if job in STREAM_JOBS else spark.read.parquet(path)
+    assert sorted(row[column] for row in rejects.collect()) == expected
 
 
 @pytest.mark.parametrize("missing", ["ticker_payloads", "spot_payloads"])
@@ -84,19 +85,7 @@ def test_a_stopped_daily_report_is_invisible_until_it_is_run_again(spark, land,
     assert published.dates() == [date(2020, 1, 1)]
     counts = {"transaction_ledger": 12, "active_holdings": 4, "order_rejects": 1, "price_conflicts": 2}
     assert {table: published.read(table).count() for table in counts} == counts
-
-
-def test_the_ledger_files_hold_each_account_in_reading_order(either_session, messy, tmp_path):
-    ledger.transaction_ledger(either_session, messy, str(tmp_path))
-    (folder,) = StoredTable(either_session, str(tmp_path / "transaction_ledger")).paths
-    rows = [row for file in sorted(Path(folder).glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
-    accounts = list(dict.fromkeys(row["account_id"] for row in rows))
-
-    def place(row: dict) -> tuple:
-        leg = (row["leg_rank"], row["origin"] == "export", row["seq"])
-        return accounts.index(row["account_id"]), row["ts"], row["coin"], leg
-
-    assert rows == sorted(rows, key=place)
+    assert {table: spark.read.parquet(f"{published.folder}/{table}").count() for table in counts} == counts
 
 
 def test_a_sliced_ledger_is_the_same_after_its_shuffle_output_is_lost(strained, messy):
@@ -107,48 +96,23 @@ def test_a_sliced_ledger_is_the_same_after_its_shuffle_output_is_lost(strained,
     assert set(rows.collect()) == set(before)
 
 
-def test_the_backfill_resumes_and_rebuilds_single_dates(spark, messy, tmp_path):
-    with stop_at_commit(2), pytest.raises(Stopped):
-        reports.report_history_backfill(spark, messy, str(tmp_path), dates_per_step=4)
+def test_the_backfill_resumes_and_rebuilds_single_dates(spark, land, tmp_path):
+    folder = land(**inputs.messy_tables())
+    with stop_at_commit(3), pytest.raises(Stopped):
+        reports.report_history_backfill(spark, folder, str(tmp_path), dates_per_step=4)
     published = Reports(spark, str(tmp_path / "report_history"))
     finished = set(published.read("holdings_history").inputFiles())
     assert len(published.dates()) == 4
 
-    resumed = set(reports.report_history_backfill(spark, messy, str(tmp_path)).inputFiles())
+    history = reports.report_history_backfill(spark, folder, str(tmp_path))
+    resumed = set(history.inputFiles())
     assert finished < resumed
-    rebuilt = reports.report_history_backfill(spark, messy, str(tmp_path), rebuild=[date(2024, 6, 7)])
-    assert {Path(file).parent.name for file in resumed ^ set(rebuilt.inputFiles())} == {"report_date=2024-06-07"}
-    assert_same_rows(rebuilt, run_sql(plain_sql("report_history_backfill"), messy))
-
-
-def test_the_ledger_follows_successive_landings_and_a_stop(spark, land, tmp_path):
-    tables, second_cut = inputs.messy_tables(), datetime(2024, 6, 1)
-    lines = tables.pop("order_exports")
-    folder = land(**tables, order_exports=[line for line in lines if line["landed_at"] < second_cut])
-    arguments = (spark, folder, str(tmp_path), datetime(2023, 6, 1))
-    ledger.ledger_incremental_update(*arguments)
+    assert_same_rows(history, run_sql(plain_sql("report_history_backfill"), folder))
 
-    inputs.deliver(folder, "order_exports", [line for line in lines if line["landed_at"] >= second_cut] + lines[:50])
-    with stop_at_commit(1), pytest.raises(Stopped):
-        ledger.ledger_incremental_update(*arguments)
-    expected = run_sql(plain_sql("ledger_incremental_update"), folder)
-    assert_same_rows(ledger.ledger_incremental_update(*arguments), expected)
-    with stop_at_commit(1):
-        assert_same_rows(ledger.ledger_incremental_update(*arguments), expected)
-
-
-def test_a_line_that_lands_during_an_update_is_merged_by_the_next(spark, land, tmp_path, monkeypatch):
-    folder = land(order_exports=[inputs.order(1, NOON, "AUSDT", "BUY", 1, 1, landed_at=NOON)])
-    replace = StoredTable.replace
-
-    def land_meanwhile(table, rows, **notes):
-        inputs.deliver(folder, "order_exports", [inputs.order(2, NOON, "AUSDT", "BUY", 2, 1)])
-        return replace(table, rows, **notes)
-
-    monkeypatch.setattr(StoredTable, "replace", land_meanwhile)
-    ledger.ledger_incremental_update(spark, folder, str(tmp_path))
-    updated = ledger.ledger_incremental_update(spark, folder, str(tmp_path))
-    assert sorted(row.position for row in updated.collect()) == [1, 3]
+    inputs.deliver(folder, "order_exports", [inputs.order(-1, NOON, "ETHUSDT", "BUY", 1, 1, account_id=99)])
+    rebuilt = reports.report_history_backfill(spark, folder, str(tmp_path), rebuild=[date(2024, 6, 7)])
+    assert {Path(file).parent.name for file in resumed ^ set(rebuilt.inputFiles())} == {"report_date=2024-06-07"}
+    assert [row.report_date for row in rebuilt.where("account_id = 99").collect()] == [date(2024, 6, 7)]
 
 
 def test_merging_prices_again_changes_nothing(spark, messy, tmp_path):
@@ -160,14 +124,15 @@ def test_merging_prices_again_changes_nothing(spark, messy, tmp_path):
 
 
 def test_the_extended_price_file_needs_no_further_lines(spark, messy, tmp_path):
-    def price_file() -> StoredTable:
-        return StoredTable(spark, str(tmp_path / "price_history.txt"))
+    folder = tmp_path / "price_history.txt"
+
+    def contents() -> list[str]:
+        return [file.read_text() for file in sorted(folder.glob("part-*"))]
 
-    first = prices.price_request_append(spark, messy, str(tmp_path))
-    (folder,), lines = price_file().paths, price_file().read()
-    assert all(file.read_text().startswith("Date;Transaction_coin;USD_price\n") for file in Path(folder).glob("part-*"))
+    assert prices.price_request_append(spark, messy, str(tmp_path)).where("is_new").count() > 0
+    first = contents()
+    assert first and all(text.startswith("Date;Transaction_coin;USD_price\n") for text in first)
 
-    own_output = Landing(messy, {"price_history": folder}, {"price_history": "txt"})
-    second = prices.price_request_append(spark, own_output, str(tmp_path))
-    assert first.where("is_new").count() > second.where("is_new").count() == 0
-    assert_same_rows(price_file().read(), lines)
+    own_output = Landing(messy, {"price_history": str(folder)}, {"price_history": "txt"})
+    assert prices.price_request_append(spark, own_output, str(tmp_path)).where("is_new").count() == 0
+    assert contents() == first

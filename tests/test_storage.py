@@ -1,30 +1,22 @@
-"""Stored tables, exports, dated reports and the readers of exported files.
-
-The exports and their damaged lines are made up for the tests.
-"""
+"""Stored tables, exports and dated reports."""
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime
-from pathlib import Path
+from unittest import mock
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 
-from tests import inputs
-from tests.comparison import assert_same_rows
-from tradeledger.plans import orders, prices
+from tests.scans import rows_scanned
+from tests.stops import Stopped
+from tradeledger import files
 from tradeledger.sources import stored
 from tradeledger.sources.exports import export_names, export_table
-from tradeledger.sources.landing import Landing, read_deposits, read_orders, read_price_history
-from tradeledger.sources.reports import Draft, Reports, write_report
+from tradeledger.sources.published import superseded
+from tradeledger.sources.reports import Reports, write_report
 from tradeledger.sources.stored import StoredTable
 
-HEADER = "Pair,Date(UTC),Type,Order Price,Order Amount,AvgTrading Price,Filled,Total,status\n"
-
 
 def as_tuples(df) -> list[tuple]:
     return sorted(map(tuple, df.collect()))
@@ -77,11 +69,11 @@ def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     for step in range(14):
         StoredTable(spark, str(tmp_path)).append(spark.range(step, step + 1, 1, 1))
     table = StoredTable(spark, str(tmp_path))
-    assert (as_tuples(table.read()), as_tuples(table.last_appended())) == ([(n,) for n in range(14)], [(13,)])
+    assert (as_tuples(table.read()), as_tuples(table.last_written())) == ([(n,) for n in range(14)], [(13,)])
     assert [spark.read.parquet(path).count() for path in table.paths] == [9, 3, 1, 1]
 
 
-def test_reading_a_few_days_skips_the_others_in_the_scan(either_session, tmp_path, monkeypatch):
+def test_reading_a_few_days_gives_just_their_rows(either_session, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "WRITES_PER_MERGE", 1)
     hours = either_session.range(240).selectExpr("TIMESTAMP_NTZ'2023-03-20' + INTERVAL 1 HOUR * id AS ts", "id")
     table = StoredTable(either_session, str(tmp_path), key=["ts"], time="ts")
@@ -89,10 +81,25 @@ def test_reading_a_few_days_skips_the_others_in_the_scan(either_session, tmp_pat
         table.upsert(hours.where(f"id % 3 = {part}"))
     chosen = table.read_days(hours.where("id IN (0, 143, 144, 239)"))
     assert [row.id for row in chosen.orderBy("id").collect()] == [*range(24), *range(120, 168), *range(216, 240)]
-    assert "PushedFilters: [Or(" in chosen._jdf.queryExecution().executedPlan().toString()
     assert table.read_days(hours.limit(0)).count() == 0
 
 
+def test_reading_one_day_scans_about_one_day(spark, tmp_path):
+    ticks = spark.range(864_000).selectExpr("TIMESTAMP_NTZ'2023-01-01' + INTERVAL 10 SECOND * id AS ts", "id")
+    table = StoredTable(spark, str(tmp_path / "ticks"), key=["ts"], time="ts")
+    table.replace(ticks)
+    with rows_scanned(spark) as scans:
+        assert len(table.read_days(ticks.where("id = 400000")).toArrow()) == 8640
+    assert 8640 <= sum(scans.of("ticks")) < 2 * 8640
+
+
+def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["key"])
+    for first, end in ((0, 9), (3, 5), (7, 8)):
+        table.upsert(spark.range(first, end).selectExpr("id DIV 3 AS key", "id"))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4, 7]
+
+
 def test_export_names():
     assert export_names("history", ["CSV", "Parquet"]) == {"history.csv": "csv", "history.parquet": "parquet"}
     assert export_names("copy.TXT", "parquet") == {"copy.txt": "txt"}
@@ -115,6 +122,50 @@ def test_exports_read_back_exactly_and_reruns_replace_them(either_session, tmp_p
         assert sorted(map(tuple, copy.read().collect()), key=lambda row: row[1]) == rows
 
 
+def failing_rename(number: int):
+    """Make one rename fail, counting from 1."""
+    effects = [*[mock.DEFAULT] * (number - 1), Stopped, *[mock.DEFAULT] * 9]
+    return mock.patch.object(files, "rename", wraps=files.rename, side_effect=effects)
+
+
+def test_other_tools_find_one_copy_of_an_export_after_reruns_and_stops(spark, tmp_path):
+    def export(rows) -> None:
+        for name in ("out.csv", "out.parquet"):
+            export_table(rows, str(tmp_path), name)
+
+    def seen() -> tuple[int, int, int]:
+        as_text = spark.read.csv(str(tmp_path / "out.csv"), sep=";", header=True)
+        return as_text.count(), len(pq.read_table(tmp_path / "out.parquet")), len(superseded(spark, str(tmp_path)))
+
+    export(spark.range(13))
+    export(spark.range(13).repartition(3))
+    assert seen() == (13, 13, 0)
+    with pytest.raises(Exception, match="stopped"):
+        export(failing(spark))
+    with failing_rename(2), pytest.raises(Stopped):
+        export(spark.range(5))
+    assert seen()[:2] == (13, 13)
+    export(spark.range(5))
+    assert seen()[:2] == (5, 5)
+    assert not list((tmp_path / "_staging").rglob("part-*"))
+
+
+def test_an_export_with_other_column_names_or_moved_nulls_is_a_new_one(spark, tmp_path):
+    versions = ["1 AS a, int(NULL) AS b", "int(NULL) AS a, 1 AS b", "int(NULL) AS a, 1 AS c"]
+    for version in versions:
+        export_table(spark.sql(f"SELECT {version}"), str(tmp_path), "out.csv")
+    assert len(superseded(spark, str(tmp_path))) == 2
+
+
+def test_a_report_that_stops_among_its_renames_is_completed(spark, tmp_path):
+    day = date(2024, 6, 1)
+    write_report({"a": spark.range(1), "b": spark.range(1), "dropped": spark.range(1)}, str(tmp_path), day)
+    with failing_rename(3), pytest.raises(Stopped):
+        write_report({"a": spark.range(2), "b": spark.range(2)}, str(tmp_path), day)
+    assert Reports(spark, str(tmp_path)).read("dropped").count() == 0
+    assert [len(pq.read_table(tmp_path / table)) for table in ("a", "b")] == [2, 2]
+
+
 def test_a_report_appears_whole_and_replaces_only_its_date(spark, tmp_path):
     first, second = date(2024, 6, 1), date(2024, 6, 2)
     write_report({"a": spark.range(1), "b": spark.range(0)}, str(tmp_path), first)
@@ -122,79 +173,14 @@ def test_a_report_appears_whole_and_replaces_only_its_date(spark, tmp_path):
     reports = write_report({"a": spark.range(7, 8), "b": spark.range(1)}, str(tmp_path), second)
     with pytest.raises(Exception, match="stopped"):
         write_report({"a": spark.range(3), "b": failing(spark)}, str(tmp_path), second)
-    Draft(reports, [date(2024, 6, 3)]).add({"a": spark.range(3)})
+    with pytest.raises(Stopped), reports.draft([date(2024, 6, 3)]) as draft:
+        draft.add({"a": spark.range(3)})
+        raise Stopped
+    write_report({"a": spark.range(1), "b": spark.range(0)}, str(tmp_path), first)
     assert reports.dates() == [first, second]
-    assert sum(Path(folder).parent.name == "a" for folder in reports.superseded()) == 3
+    assert len(superseded(spark, str(tmp_path))) == 2
+    assert as_tuples(spark.read.parquet(str(tmp_path / "a"))) == [(0, first), (7, second)]
     assert as_tuples(reports.read("a")) == [(0, first), (7, second)]
     assert reports.read("b", first).count() == reports.read("a", date(2024, 6, 3)).count() == 0
     with pytest.raises(FileNotFoundError):
         Reports(spark, str(tmp_path / "nothing")).read("a")
-
-
-def put(path: Path, text: str, landed_at: datetime = datetime(2024, 1, 1)) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
-    os.utime(path, (inputs.epoch(landed_at),) * 2)
-
-
-def test_csv_exports_get_their_account_landing_time_and_stable_ids(either_session, tmp_path):
-    trade = "ETHUSDT,2023-01-02 03:04:05,BUY,0,2,10,2,20,Filled\n"
-    put(tmp_path / "account_id=7/a.csv", HEADER + trade * 2 + '"A notice,\nin two lines",,,,"1,5"\n')
-    landing = Landing("unused", {"order_exports": str(tmp_path)}, {"order_exports": "CSV"})
-    first = as_tuples(orders.order_ingest(either_session, landing))
-    typed = (datetime(2023, 1, 2, 3, 4, 5), "ETHUSDT", "BUY", 2, 10, 2, 20, "Filled", False)
-    assert first == [
-        (1, 7, datetime(2024, 1, 1), None, "A notice,\nin two lines", *[None] * 6, True),
-        (2, 7, datetime(2024, 1, 1), *typed),
-        (3, 7, datetime(2024, 1, 1), *typed),
-    ]
-    put(tmp_path / "5/b.csv", (HEADER + trade).replace("\n", "\r\n"), datetime(2024, 2, 1))
-    assert as_tuples(orders.order_ingest(either_session, landing)) == [*first, (4, 5, datetime(2024, 2, 1), *typed)]
-
-
-def test_exports_saved_by_a_spreadsheet_or_left_empty(spark, tmp_path):
-    put(tmp_path / "orders/1/a.csv", "")
-    put(tmp_path / "orders/2/a.csv", HEADER)
-    put(tmp_path / "orders/3/a.csv", "\ufeff" + HEADER + "ETHUSDT,,BUY,0,2,10,2,20,Filled,one cell too many\n")
-    lines = read_orders(spark, str(tmp_path / "orders"), "csv")
-    assert as_tuples(lines.select("account_id", "pair", "status")) == [(3, "ETHUSDT", "Filled")]
-    put(tmp_path / "prices.txt", "\ufeffDate;Transaction_coin;USD_price\n2023-01-01 00:00:00;ETH;\n")
-    assert as_tuples(read_price_history(spark, str(tmp_path / "prices.txt"))) == [("2023-01-01 00:00:00", "ETH", None)]
-
-
-def test_exports_may_differ_in_their_columns_and_repeat_their_header(spark, tmp_path):
-    put(tmp_path / "1/a.csv", "Date(UTC),Coin,Amount\n2023-01-01 00:00:00,EUR,5\n")
-    put(tmp_path / "2/a.csv", 'Amount,Date(UTC)\n"1,5",2023-01-02 00:00:00\nAmount,Date(UTC)\n')
-    put(tmp_path / "shared/a.csv", '"Fee, EUR",Status,account_id,"Amount",Date(UTC)\n0,Failed,3,7,\n')
-    assert as_tuples(read_deposits(spark, str(tmp_path), "csv").drop("deposit_id", "landed_at")) == [
-        (1, "2023-01-01 00:00:00", "5"),
-        (2, "2023-01-02 00:00:00", "1,5"),
-        (3, None, "7"),
-    ]
-
-
-def test_parquet_exports_with_typed_cells(spark, tmp_path):
-    (tmp_path / "account_id=3").mkdir()
-    export = pa.table({"Coin": ["EUR"], "Amount": [12.5], "Date(UTC)": [datetime(2023, 1, 2)], "deposit_id": [9]})
-    pq.write_table(export, tmp_path / "account_id=3/a.parquet")
-    deposits = read_deposits(spark, str(tmp_path), "parquet").drop("landed_at")
-    assert as_tuples(deposits) == [(9, 3, "2023-01-02 00:00:00", "12.5")]
-
-
-def test_exports_without_an_account_or_a_column_are_refused(spark, tmp_path):
-    put(tmp_path / "loose/a.csv", HEADER + "ETHUSDT\n")
-    with pytest.raises(PySparkException, match="No account_id"):
-        read_orders(spark, str(tmp_path / "loose"), "csv").collect()
-    put(tmp_path / "short/a.csv", "Pair\nETHUSDT\n")
-    with pytest.raises(PySparkException, match="short/a.csv lacks .*Order Amount"):
-        read_orders(spark, str(tmp_path / "short"), "csv").collect()
-    with pytest.raises(ValueError, match="orders"):
-        Landing("unused", paths={"orders": "misspelt"})
-
-
-def test_a_stray_quote_in_the_price_file_spoils_only_its_own_line(spark, tmp_path):
-    lines = ["Date;Transaction_coin;USD_price", '2023-01-01 00:00:00;ETH;"12', "2023-01-01 00:00:01;ETH;13"]
-    put(tmp_path / "prices.txt", "\r\n".join(lines))
-    landing = Landing("unused", {"price_history": str(tmp_path / "prices.txt")}, {"price_history": "txt"})
-    later = prices.price_table_load(spark, landing).where("second(ts) = 1")
-    assert_same_rows(later.select("coin", "usd_price"), [{"coin": "ETH", "usd_price": 13}])

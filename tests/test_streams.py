@@ -139,6 +139,20 @@ def test_an_alert_shows_the_days_first_sharp_move(interrupted):
     ]
 
 
+def test_alerts_follow_holdings_that_become_active_or_dust_between_runs(spark, land, tmp_path):
+    buys = [inputs.order(n, NOON, f"{coin}USDT", "BUY", 1, 1) for n, coin in enumerate("ABC")]
+    sharp = inputs.ticker_json(AUSDT=(0.5, 6), BUSDT=(3, -7), CUSDT=(2, 8))
+    folder = land(order_exports=buys, ticker_payloads=[(1, at(0), sharp)])
+    assert sorted(row.coin for row in market.stream_price_alerts(spark, folder, str(tmp_path)).collect()) == ["B", "C"]
+
+    calm = inputs.ticker_json(AUSDT=(2, 0), BUSDT=(0.1, 0), CUSDT=(2, 0))
+    inputs.deliver(folder, "ticker_payloads", [(2, at(60), calm)])
+    inputs.deliver(folder, "order_exports", [inputs.order(9, NOON, "CUSDT", "BUY", 4, 1)])
+    expected = [(1, "A", "up", NOON.date(), at(0), 6, 0.5), (1, "C", "up", NOON.date(), at(0), 8, 10)]
+    assert as_tuples(market.stream_price_alerts(spark, folder, str(tmp_path))) == expected
+    assert as_tuples(market.stream_price_alerts(spark, folder)) == expected
+
+
 def test_trades_and_answers_meet_whichever_comes_first(interrupted):
     def trades(*ids: int) -> list[dict]:
         return [inputs.order(n, at(n), "ABTC", "BUY", 3, 2, landed_at=NOON) for n in ids]

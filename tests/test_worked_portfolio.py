@@ -8,7 +8,9 @@ import pytest
 
 from tests import inputs
 from tests.comparison import assert_same_rows
-from tradeledger.plans import ledger, market, orders, portfolio, reports
+from tradeledger.functions.pairs import KNOWN_QUOTES
+from tradeledger.operators.orders import Booking
+from tradeledger.plans import ledger, market, orders, portfolio, repairs, reports
 
 
 def day(number: int) -> datetime:
@@ -146,3 +148,132 @@ def test_daily_report(spark, worked):
             (date(2021, 1, 14), "active_holdings", 4, 1, 7555),
         ],
     )
+
+
+def test_the_daily_report_books_other_quotes_when_told_to(spark, land, tmp_path):
+    lines = [inputs.order(1, day(1), "ETHVXUSD", "BUY", 2, 1000), inputs.order(2, day(2), "ADAUSDT", "BUY", 1, 1)]
+    booking = Booking(quotes=[*KNOWN_QUOTES, "VXUSD"], excluded=["ADA"], usd_quotes=["USDT", "VXUSD"])
+    reports.daily_report(spark, land(**{**TABLES, "order_exports": lines}), str(tmp_path), booking=booking)
+    booked = spark.read.parquet(str(tmp_path / "daily_report/transaction_ledger"))
+    assert_table(booked, "coin leg_rank buy_amount sell_qty", [("ETH", 0, 2000, None), ("VXUSD", 2, None, 2000)])
+
+
+def test_the_impact_of_wider_settings(spark, land, tmp_path):
+    lines = [
+        inputs.order(1, day(1), "ETHUSDT", "BUY", 1, 1000),
+        inputs.order(2, day(2), "ETHVXUSD", "BUY", 1, 3000),
+        inputs.order(3, day(3), "ADAUSDT", "BUY", 10, 1),
+        inputs.order(4, day(4), "ADATRY", "BUY", 1, 1),
+    ]
+    impact = reports.report_settings_impact(spark, land(**{**TABLES, "order_exports": lines}), str(tmp_path))
+    assert_table(
+        impact,
+        "coin effect old_n_legs new_n_legs old_avg_buy_price new_avg_buy_price old_market_value new_market_value",
+        [
+            ("ADA", "same", 1, 1, 1, 1, 30, 30),
+            ("ETH", "changed", 1, 2, 1000, 2000, 2000, 4000),
+            ("ETHVX", "removed", 1, 0, 3000, None, None, None),
+            ("USD", "removed", 1, 0, None, None, None, None),
+            ("VXUSD", "added", 0, 1, None, None, None, None),
+        ],
+    )
+    assert_table(spark.read.parquet(str(tmp_path / "settings_impact/daily_report/order_rejects")), "line_id", [(4,)])
+
+
+def test_gain_ranking_books_the_partly_filled_order_in_full_and_swaps_nothing(spark, worked):
+    assert_table(
+        reports.gain_ranking_report(spark, worked),
+        "gain_rank coin position avg_buy_price unrealized_pnl",
+        [
+            (1, "ETH", 12, 17500 / 14, 9000),
+            (2, "ADA", 500, 2, 500),
+            (3, "BNB", 0.1, 300, 10),
+            (4, "TINY", 10, 0.04, 0.1),
+            (5, "FAN", None, None, None),
+        ],
+    )
+
+
+def test_the_valued_history_keeps_every_dated_line_but_euro_conversions(spark, worked):
+    in_dollars = {1: 2000, 2: 4000, 3: 2000, 4: 2500, 5: 3000, 6: 20, 7: None, 8: 0.4, 9: 10, 11: 9000, 13: None}
+    assert_table(orders.valued_trade_history(spark, worked), "line_id usd_total", list(in_dollars.items()))
+
+
+@pytest.fixture(scope="module")
+def year_apart(tmp_path_factory) -> str:
+    """Buys a second short of and exactly one rolling period after the first, the last two within one second."""
+    edge = day(1) + timedelta(days=360)
+    lines = [
+        inputs.order(1, day(1), "ETHUSDT", "BUY", 1, 100),
+        inputs.order(2, day(2), "ETHUSDT", "SELL", 0.5, 150),
+        inputs.order(3, edge - timedelta(seconds=1), "ETHUSDT", "BUY", 1, 300),
+        inputs.order(4, edge, "ETHUSDT", "SELL", 1.5, 350),
+        inputs.order(5, edge, "ETHUSDT", "BUY", 3, 500),
+        inputs.order(6, edge, "ETHUSDT", "BUY", 4, 550),
+    ]
+    return inputs.write_tables(tmp_path_factory.mktemp("year_apart"), {**TABLES, "order_exports": lines})
+
+
+def test_rolling_ledger_at_the_edge_of_its_period(spark, year_apart):
+    almost = day(1) + timedelta(days=360, seconds=-1)
+    assert_table(
+        ledger.rolling_ledger(spark, year_apart),
+        "seq roll_buy_qty roll_avg_buy_price first_buy_ts roll_sell_qty roll_avg_sell_price",
+        [
+            (1, 1, 100, day(1), None, None),
+            (2, 1, 100, day(1), 0.5, 150),
+            (3, 2, 200, day(1), 0.5, 150),
+            (5, 4, 450, almost, 0.5, 150),
+            (6, 8, 500, almost, 0.5, 150),
+            (4, 8, 500, almost, 2, 300),
+        ],
+    )
+
+
+def test_rolling_report(spark, year_apart):
+    assert_table(
+        reports.rolling_report(spark, year_apart),
+        "coin balance invested usd_sold bought_qty_value balance_value",
+        [("ETH", 6, 4000, 600, 16000, 12000)],
+    )
+
+
+def test_worklists(spark, land):
+    typed_again = (7, 1, "01/01/2021 10:00:00", "ETHUSDT", "BUY", 2.0, 1000.0, 2.0, None, "ETH", "USDT")
+    folder = land(**{**TABLES, "manual_trades": [typed_again], "cross_routes": []})
+    doubles = repairs.double_booked_trades(spark, folder)
+    assert_table(doubles, "origin seq first_origin first_seq n_bookings", [("manual", 7, "export", 1, 2)])
+    lookups = repairs.price_lookup_worklist(spark, folder)
+    assert_table(lookups, "ts coin n_legs unvalued_qty", [(day(7), "BNB", 1, 0.1)])
+    routes = repairs.missing_cross_routes(spark, folder)
+    assert_table(routes, "coin via market_value", [("TINY", "BTC", 0.5), ("XYZ", None, None)])
+
+
+def test_the_benchmark_is_bought_at_its_last_price_before_each_leg(spark, land):
+    ticks = [(1, day(2), 10_000), (2, day(2), 20_000), (3, day(4), 25_000)]
+    spot = [(fetch_id, ts, inputs.spot_json("BTCUSDT", price)) for fetch_id, ts, price in ticks]
+    lines = [line for line in TABLES["order_exports"] if line["line_id"] in (1, 2, 5, 9)]
+    assert_table(
+        portfolio.benchmark_coin_comparison(spark, land(**{**TABLES, "order_exports": lines, "spot_payloads": spot})),
+        "n_legs n_skipped net_invested actual_value benchmark_qty benchmark_value excess_gain",
+        [(2, 2, 1000, 2000, 4000 / 20_000 - 3000 / 25_000, 4000, -2000)],
+    )
+
+
+def test_fills_belong_to_the_order_above_them_in_their_own_export(spark, land, tmp_path):
+    lines = [
+        inputs.order(1, day(1), "ETHUSDT", "BUY", 2, 5),
+        inputs.fill(2, "Date(UTC)", "Filled", 0, "Fee"),
+        *[inputs.fill(3, day(1), 0.5, 5, "0.25 BNB")] * 2,
+        inputs.fill(4, day(2), 1.5, 5, " 0.5"),
+        inputs.order(5, day(3), "ETHUSDT", "BUY", 2, 5, status="Canceled"),
+        inputs.fill(6, day(3), 1, 5, "0.1", account_id=2),
+        inputs.fill(7, day(3), "--", 5, None),
+    ]
+    assert_table(
+        orders.order_fill_breakdown(spark, land(order_exports=lines), str(tmp_path)),
+        "line_id n_fills last_fill_ts fill_qty fill_total fee_total is_reconciled",
+        [(1, 2, day(2), 2, 20, 0.75, True), (5, 1, day(3), None, 10, None, False)],
+    )
+    assert_table(spark.read.parquet(str(tmp_path / "order_fills")), "line_id order_line_id", [(3, 1), (4, 1), (7, 5)])
+    assert_table(spark.read.parquet(str(tmp_path / "fill_rejects")), "line_id", [(6,)])

@@ -6,13 +6,15 @@ import argparse
 import inspect
 import typing
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime, timedelta
 
 from tradeledger.jobs import JOBS, Job
+from tradeledger.operators.orders import Booking
 from tradeledger.scratch import release_scratch
 from tradeledger.session import build_session
 from tradeledger.sources.landing import Landing
-from tradeledger.sources.stored import StoredTable
+from tradeledger.sources.published import publish
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -36,6 +38,9 @@ _HELP = {
     "files_per_batch": "take at most this many new files at a time; by default all",
     "every": "keep running, and look for new files this often, such as 5m; by default stop when caught up",
     "rebuild": "dates to compute again although they are published",
+    "quotes": "the coins that a pair may end in; default: %(default)s",
+    "excluded": "coins whose orders are conversions and not trades; default: %(default)s",
+    "usd_quotes": "quotes whose prices count as dollars; default: %(default)s",
 }
 
 
@@ -46,6 +51,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         default = {"default": parameter.default, "help": _HELP.get(name, "default: %(default)s")}
         if name == "output":
             parser.add_argument(option, required=True, help="folder for the tables that the job stores")
+        elif kind is Booking:
+            for setting, coins in asdict(parameter.default).items():
+                parser.add_argument("--" + setting.replace("_", "-"), nargs="*", default=coins, help=_HELP[setting])
         elif kind is bool:
             parser.add_argument(option, action=argparse.BooleanOptionalAction, **default)
         else:
@@ -79,11 +87,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, result = JOBS[options.pop("job")], options.pop("result")
     landing = Landing(options.pop("input"), dict(options.pop("input_path")), dict(options.pop("input_format")))
+    if "booking" in inspect.signature(job).parameters:
+        options["booking"] = Booking(**{setting: options.pop(setting) for setting in asdict(Booking())})
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     try:
         rows = job(spark, landing, **options)
         if result:
-            StoredTable(spark, result).replace(rows)
+            parent, slash, name = result.rstrip("/").rpartition("/")
+            publish(rows, parent if slash else ".", name)
         else:
             rows.show(truncate=False)
     finally:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,3 +72,52 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job has made for itself under a random name."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused path in ``parent``. Whatever is there at the end of the block is removed."""
+    folder = f"{parent}/{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        remove_own(spark, folder)
+
+
+def _base(spark: SparkSession, path: str):
+    """The folder that files are named from: ``path``, or the folder around it if it is a file or a pattern."""
+    system, location = locate(spark, path)
+    location = system.makeQualified(location)
+    while not system.isDirectory(location):
+        location = location.getParent()
+    return location
+
+
+def name_prefix(spark: SparkSession, folder: str) -> str:
+    """What stands before the name of a file under ``folder`` in its absolute path."""
+    return _base(spark, folder).toUri().getPath().rstrip("/") + "/"
+
+
+def name_within(spark: SparkSession, folder: str) -> str:
+    """An expression for the path of a scanned row's file from ``folder`` on, which stays when the folder moves."""
+    encoded = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
+    return f"substring(url_decode(replace({encoded}, '+', '%2B')), {len(name_prefix(spark, folder)) + 1})"
+
+
+def without_patterns(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def exact_paths(spark: SparkSession, folder: str, names: Iterable[str] | None) -> list[str]:
+    """What to give a reader for the files that ``name_within`` calls ``names``, or for all of ``folder``."""
+    if names is None:
+        return [folder]
+    base = _base(spark, folder).toString().rstrip("/")
+    return [without_patterns(f"{base}/{name}") for name in names]

@@ -8,6 +8,8 @@ from tradeledger.functions.expressions import literal
 
 # The quote coins that a pair may end in.
 KNOWN_QUOTES = ("EUR", "USD", "USDT", "BTC", "ETH", "BNB", "USDC")
+# Quotes that the market uses and that list lacks.
+EXTRA_QUOTES = ("VXUSD", "ZLM", "ORV")
 # The quotes whose prices are dollar prices as they stand.
 DOLLAR_QUOTES = ("USDT", "USD")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 from heapq import nlargest
 from itertools import pairwise
 
@@ -74,16 +74,13 @@ def as_utc(instant: str) -> str:
     return f"({_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
 
 
-def covering_days(ts: str, days: Iterable[date], max_ranges: int = 16) -> str:
-    """A test that holds on all of ``days``, spelt as ranges of the column itself so that a scan can use it.
+def covering_days(day: str, days: Iterable[date], max_ranges: int = 16) -> str:
+    """A test that holds on all of ``days``, spelt as ranges of the date ``day`` so that a scan can use it.
 
     To stay short it leaves out only the widest gaps between the days.
     """
     days = sorted(set(days))
     gaps = sorted(nlargest(max_ranges - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
     firsts, lasts = [*days[:1], *(after for _, after in gaps)], [*(before for before, _ in gaps), *days[-1:]]
-    ranges = (
-        f"{ts} >= {literal(datetime.combine(first, time.min))} AND {ts} <= {literal(datetime.combine(last, time.max))}"
-        for first, last in zip(firsts, lasts)
-    )
+    ranges = (f"{day} >= {literal(first)} AND {day} <= {literal(last)}" for first, last in zip(firsts, lasts))
     return f"({' OR '.join(ranges) or 'false'})"

@@ -8,7 +8,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tradeledger.plans import activity, learning, ledger, market, orders, portfolio, prices, repairs, reports, steps
+from tradeledger.plans import (
+    activity,
+    learning,
+    ledger,
+    market,
+    orders,
+    portfolio,
+    prices,
+    repairs,
+    reports,
+    steps,
+    upkeep,
+)
 from tradeledger.streaming import market as market_streams
 from tradeledger.streaming import orders as order_streams
 from tradeledger.streaming import valuation as valuation_streams
@@ -26,7 +38,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-BATCH_JOBS = _jobs_in(reports, orders, prices, market, ledger, portfolio, activity, repairs, learning)
+BATCH_JOBS = _jobs_in(reports, orders, prices, market, ledger, upkeep, portfolio, activity, repairs, learning)
 STREAM_JOBS = _jobs_in(order_streams, market_streams, valuation_streams)
 STEPS = _jobs_in(steps)
 JOBS = {**BATCH_JOBS, **STREAM_JOBS, **STEPS}

@@ -95,31 +95,32 @@ def running_totals(
     )
 
 
-def build_ledger(
+def running_ledger(
     legs: DataFrame, opening: DataFrame | None = None, keep: Sequence[str] = (), ordered: bool = False
-) -> DataFrame:
-    """One ledger row per leg. An unpriced leg adds quantity but no amount.
-
-    ``ordered`` returns each account in reading order, which is cheaper than sorting afterwards.
-    """
-    ledger = (
+) -> Timeline:
+    """``running_totals`` of each holding, with the gains added up to ``realized_pnl``."""
+    return (
         running_totals(legs, HOLDING, opening, ["pair", "quote", *keep], READING_ORDER if ordered else ())
         .scan(realized_pnl=Running("sum", _steps(opening)["realized_pnl"]))
         .derive(realized_pnl="coalesce(realized_pnl, 0)")
-        .frame()
     )
-    return (ledger if opening is None else ledger.where("opening IS NULL")).select(*LEDGER_COLUMNS, *keep)
 
 
-def closing_holdings(
-    legs: DataFrame, keys: Sequence[str] = HOLDING, opening: DataFrame | None = None
-) -> DataFrame:
+def build_ledger(legs: DataFrame, ordered: bool = False) -> DataFrame:
+    """One ledger row per leg. An unpriced leg adds quantity but no amount.
+
+    ``ordered`` returns each account in reading order, which is cheaper than sorting afterwards.
+    """
+    return running_ledger(legs, ordered=ordered).frame().select(*LEDGER_COLUMNS)
+
+
+def closing_holdings(legs: DataFrame, keys: Sequence[str] = HOLDING) -> DataFrame:
     """Each holding's state after its last leg, with its first and last time.
 
     This equals the last ledger row, but adds the legs up instead of building every row.
     """
-    totals = {name: f"sum({step})" for name, step in _steps(opening).items()}
-    holdings = running_totals(legs, keys, opening).frame().groupBy(*keys)
+    totals = {name: f"sum({step})" for name, step in _STEPS.items()}
+    holdings = running_totals(legs, keys).frame().groupBy(*keys)
     summed = holdings.agg(*named(**totals, first_ts="min(ts)", last_ts="max(ts)"))
     return derive(summed, **_state(), realized_pnl="coalesce(realized_pnl, 0)")
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from tradeledger.functions.expressions import derive, named, one_of, record
+from tradeledger.functions.expressions import derive, literal, named, one_of, record
 from tradeledger.functions.pairs import DOLLAR_QUOTES
 from tradeledger.operators.prices import known_prices
 from tradeledger.operators.trades import TRADE_ID
@@ -77,20 +77,33 @@ def _in_dollars(legs: DataFrame, rates: DataFrame | None) -> DataFrame:
     return valued.selectExpr(*legs.columns, "usd_unit_price", "qty * usd_unit_price AS usd_total")
 
 
-def trade_legs(trades: DataFrame, prices: DataFrame) -> DataFrame:
+def trade_legs(trades: DataFrame, prices: DataFrame, usd_quotes: Collection[str] = DOLLAR_QUOTES) -> DataFrame:
     """All legs of ``trades``, each valued by the dollar price of exactly its own second.
 
     A leg without such a price stays, with nulls, so that the gap is visible in the ledger. When the
-    prices are too many to broadcast, the trades paid in cash, which are most, skip the join's shuffle.
+    prices are too many to broadcast, the trades paid in cash, which are most, skip the join's shuffle;
+    ``trades`` is then read twice, so it should be cheap to compute.
     """
     rates = _rates(prices)
     if is_small(rates):
-        return _in_dollars(expand_legs(trades), rates)
-    is_cash = one_of("quote", CASH_QUOTES)
-    in_cash, in_coin = expand_legs(trades.where(is_cash)), expand_legs(trades.where(f"{is_cash} IS NOT TRUE"))
+        return _in_dollars(expand_legs(trades, usd_quotes), rates)
+    is_cash = one_of("quote", (quote for quote in CASH_QUOTES if quote in usd_quotes))
+    in_cash, in_coin = (expand_legs(trades.where(test), usd_quotes) for test in (is_cash, f"{is_cash} IS NOT TRUE"))
     return _in_dollars(in_cash, None).unionByName(_in_dollars(in_coin, rates))
 
 
+def revalue_legs(legs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Legs that were valued before, valued by ``prices`` instead."""
+    return _in_dollars(legs.drop("usd_unit_price", "usd_total"), _rates(prices))
+
+
+def needed_price_lines(raw: DataFrame, legs: DataFrame) -> DataFrame:
+    """The lines of the price file that ``legs`` look up. They are picked by their text, before any is parsed."""
+    keys = legs.where("leg_rank > 0").select(*named(date_utc="string(ts)", transaction_coin=PRICE_COIN)).distinct()
+    first, last = map(literal, keys.selectExpr("min(date_utc)", "max(date_utc)").first())
+    return raw.where(f"date_utc >= {first} AND date_utc <= {last}").join(lookup_side(keys), keys.columns, "left_semi")
+
+
 def value_trades_usd(trades: DataFrame, prices: DataFrame, usd_quotes: Iterable[str] = DOLLAR_QUOTES) -> DataFrame:
     """The trades' own legs in dollars."""
     return _in_dollars(trades.select(*_shared_columns(trades), *named(**_own_leg(usd_quotes))), _rates(prices))

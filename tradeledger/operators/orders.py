@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.cells import is_blank, number, utc_time
 from tradeledger.functions.expressions import derive, derive_once, named, one_of, record, total
-from tradeledger.functions.pairs import KNOWN_QUOTES, base_coin, quote_coin
+from tradeledger.functions.pairs import DOLLAR_QUOTES, KNOWN_QUOTES, base_coin, quote_coin
 from tradeledger.functions.times import month_start
 
 # Buying or selling these is a currency conversion, not an investment.
@@ -19,28 +20,53 @@ ORDER_KEY = ("account_id", "ts", "pair", "side", "qty")
 _LINE = ("line_id", "account_id", "landed_at")
 _NUMBER_CELLS = {"qty": "order_amount", "price": "avg_trading_price", "filled": "filled", "total": "total"}
 _CELLS = ("date_utc", "pair", "side", *_NUMBER_CELLS.values())
+ORDER_COLUMNS = (*_LINE, "ts", "pair", "side", *_NUMBER_CELLS, "status", "bad_number")
 
 
-def normalize_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Booking:
+    """How orders become legs: the ``quotes`` that a pair may end in, the ``excluded`` coins, and the ``usd_quotes``."""
+
+    quotes: Sequence[str] = KNOWN_QUOTES
+    excluded: Sequence[str] = EXCLUDED_COINS
+    usd_quotes: Sequence[str] = DOLLAR_QUOTES
+
+
+def _typed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each delivered line. Only the cells that they need are parsed."""
+    parsed = {"ts": utc_time("cells.date_utc"), **{n: number(f"cells.{cell}") for n, cell in _NUMBER_CELLS.items()}}
+    junk = " OR ".join(f"{n} IS NULL AND NOT {is_blank(f'cells.{c}')}" for n, c in _NUMBER_CELLS.items())
+    if "bad_number" not in columns:
+        parsed, junk = {name: cell for name, cell in parsed.items() if name in ("ts", *columns)}, "NULL"
+    cells = [cell for cell in _CELLS if "cells" in columns or any(f"cells.{cell}" in sql for sql in parsed.values())]
+    texts = {text: f"if({text} <> '', {text}, NULL)" for text in ("pair", "side", "status")}
+    lines = derive(raw, **texts, cells=record(cells)).drop(*_NUMBER_CELLS)
+    return derive(derive_once(lines, **parsed), bad_number=junk).select(*columns)
+
+
+def _once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each line, and its ``n_copies``.
+
+    Deliveries of one line are equal in every cell. Grouping by all columns therefore removes them
+    map-side, and lets any later filter run before the shuffle.
+    """
+    return lines.groupBy(*columns).agg(*named(n_copies="count(*)"))
+
+
+def normalize_orders(raw: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """One typed row per export line, however often it was delivered.
 
     Unreadable cells become null, and ``bad_number`` tells whether a number cell held junk. ``keep``
-    may ask for the raw ``order_price``, the other raw ``cells`` as a struct, and ``n_copies``.
+    may ask for the raw ``order_price``, the other raw ``cells`` as a struct, and ``n_copies``. Fewer
+    ``columns``, among them ``line_id``, save reading, parsing and shuffling the rest.
     """
-    numbers = {name: number(f"cells.{cell}") for name, cell in _NUMBER_CELLS.items()}
-    junk = " OR ".join(f"{n} IS NULL AND NOT {is_blank(f'cells.{c}')}" for n, c in _NUMBER_CELLS.items())
-    texts = raw.selectExpr(
-        *_LINE,
-        *(f"if({text} <> '', {text}, NULL) AS {text}" for text in ("pair", "side", "status")),
-        "order_price",
-        f"{record(_CELLS)} AS cells",
-    )
-    typed = derive(derive_once(texts, ts=utc_time("cells.date_utc"), **numbers), bad_number=junk)
-    # Deliveries of one line are equal in every cell. Grouping by all columns therefore removes them
-    # map-side, and lets any later filter run before the shuffle.
-    columns = [*_LINE, "ts", "pair", "side", *numbers, "status", "bad_number", *keep]
-    lines = typed.groupBy(*(column for column in columns if column != "n_copies"))
-    return lines.agg(*named(n_copies="count(*)")).select(*columns)
+    wanted = [column for column in (*columns, *keep) if column != "n_copies"]
+    return _once(_typed(raw, wanted), wanted).select(*columns, *keep)
+
+
+def filled_lines(raw: DataFrame) -> DataFrame:
+    """The raw lines with the status Filled. Tested before any parsing, this reaches the scan."""
+    return raw.where("status = 'Filled'")
 
 
 def filter_executed_orders(
@@ -74,17 +100,31 @@ def executed_trades(
     return bookable.select(*_LINE, *TRADE_VALUES)
 
 
-def bookable_trades(raw: DataFrame) -> DataFrame:
-    """``executed_trades`` by the usual rules, straight from raw lines and with the status tested in the scan."""
-    return executed_trades(normalize_orders(raw.where("status = 'Filled'")), require_status=False)
+def bookable_trades(
+    raw: DataFrame, booking: Booking = Booking(), require_status: bool = True, require_fill: bool = True
+) -> DataFrame:
+    """``executed_trades`` straight from raw lines, with the status tested in the scan."""
+    typed = normalize_orders(filled_lines(raw) if require_status else raw)
+    return executed_trades(typed, booking.quotes, booking.excluded, require_status=False, require_fill=require_fill)
+
+
+def screen_orders(raw: DataFrame, booking: Booking = Booking(), keep: Sequence[str] = ()) -> DataFrame:
+    """Trades and rejected orders from one parse. Only a rejected one has a ``reason`` and its raw ``cells``."""
+    executed = filter_executed_orders(_typed(filled_lines(raw), [*ORDER_COLUMNS, "cells", *keep]), require_status=False)
+    wanted = exclude_coins(split_pairs(executed, booking.quotes), booking.excluded)
+    judged = derive(wanted, reason="CASE WHEN quote IS NULL THEN 'unknown_quote' WHEN bad_number THEN 'bad_number' END")
+    lines = derive(judged, cells="if(reason IS NULL, NULL, cells)")
+    return _once(lines, [*_LINE, *TRADE_VALUES, "reason", "cells", *keep]).drop("n_copies")
+
 
+def accepted_orders(screened: DataFrame) -> DataFrame:
+    """The trades among ``screen_orders``."""
+    return screened.where("reason IS NULL").select(*_LINE, *TRADE_VALUES)
 
-def rejected_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+
+def rejected_orders(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The executed orders that cannot be booked, with the reason and their cells as they landed."""
-    executed = exclude_coins(split_pairs(filter_executed_orders(normalize_orders(raw, keep=["cells"]))))
-    return executed.where("quote IS NULL OR bad_number").selectExpr(
-        "line_id", "account_id", "if(quote IS NULL, 'unknown_quote', 'bad_number') AS reason", "cells.*", *keep
-    )
+    return screened.where("reason IS NOT NULL").select("line_id", "account_id", "reason", "cells.*", *keep)
 
 
 def reconcile_lines(raw: DataFrame) -> DataFrame:

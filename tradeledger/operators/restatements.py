@@ -1,4 +1,4 @@
-"""What late and back-dated trades do to a ledger that was already built."""
+"""What late, back-dated and corrected trades do to a ledger that was already built."""
 
 from __future__ import annotations
 
@@ -7,45 +7,80 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.expressions import derive, literal, named, record
-from tradeledger.operators.ledger import HOLDING, TOTALS, build_ledger, closing_holdings, latest_per_coin
-from tradeledger.operators.legs import LEG_ID, LEG_ORDER
-from tradeledger.scratch import lookup_side, materialize
+from tradeledger.operators.ledger import HOLDING, LEDGER_COLUMNS, TOTALS, closing_holdings, running_ledger
+from tradeledger.operators.legs import LEG_COLUMNS, LEG_ORDER, revalue_legs
+from tradeledger.operators.timeline import Running
+from tradeledger.scratch import lookup_side, materialize, reusable
 
+LEG_KEY = ["origin", "seq", "leg_rank"]
+# A leg's row is known by its place too, so a leg that moves leaves one row and gets another.
+LEDGER_KEY = [*HOLDING, "ts", *LEG_KEY]
+IS_LEG = "origin <> 'end'"
 
-def ledger_changes(ledger: DataFrame, new_legs: DataFrame) -> DataFrame:
-    """The ledger rows that ``new_legs`` add (``inserted``) or come before (``restated``).
+_END = {"ts": literal(datetime.max), "origin": "'end'", "seq": "0L", "leg_rank": "0"}
+_LEG = record(LEG_COLUMNS)
 
-    A holding resumes from the totals of its last untouched row, so the work follows the size of the
-    change and not that of the history.
+
+def resumable_ledger(legs: DataFrame, opening: DataFrame | None = None, holdings: DataFrame | None = None) -> DataFrame:
+    """A ledger that can be taken up again at any time, from the rows of that time and later alone.
+
+    Each row has all columns of its leg, its ``change_kind`` and the totals ``before`` it. Each of
+    ``holdings``, by default those of ``legs``, also gets a row at the end of time that is no leg.
     """
-    place = record(LEG_ORDER)
-    first_changes = new_legs.groupBy(*HOLDING).agg(*named(first_change=f"min({place})"))
-    touched = derive(ledger.join(lookup_side(first_changes), HOLDING), follows=f"{place} > first_change")
-    opening = latest_per_coin(touched.where("NOT follows").select(*LEG_ID, "ts", "coin", *TOTALS))
-    later_legs = touched.where("follows").selectExpr(
-        *LEG_ID,
-        *("ts", "coin", "side", "pair", "quote"),
-        "coalesce(buy_qty, sell_qty) AS qty",
-        "coalesce(buy_price, sell_price) AS usd_unit_price",
-        "'restated' AS change_kind",
-    )
-    inserted = derive(new_legs, change_kind="'inserted'").select(*later_legs.columns)
-    return build_ledger(inserted.unionByName(later_legs), opening, keep=["change_kind"])
+    legs = legs.select(*LEG_COLUMNS, "change_kind")
+    if holdings is None:
+        legs = reusable(legs)
+        holdings = legs.select(*HOLDING).distinct()
+    rows = legs.unionByName(holdings.select(*HOLDING, *named(**_END)), allowMissingColumns=True)
+    ledger = running_ledger(rows, opening, keep=["price", "change_kind"])
+    ledger = ledger.scan(before=Running("nearest", record(TOTALS), "before")).frame().where("ts IS NOT NULL")
+    return ledger.select(*dict.fromkeys([*LEDGER_COLUMNS, *LEG_COLUMNS]), "before", "change_kind")
 
 
-def changed_holdings(holdings: DataFrame, all_legs: DataFrame, new_legs: DataFrame) -> DataFrame:
-    """The new state of the holdings that ``new_legs`` touch. ``all_legs`` already includes them.
+def insertions(legs: DataFrame) -> DataFrame:
+    """New ``legs`` as changes: each has a ``new`` version and no ``old`` one."""
+    return legs.select(*named(old=f"if(false, {_LEG}, NULL)", new=_LEG))
 
-    A holding whose new legs all come after its last one resumes from its stored totals. Only a
-    holding with a back-dated leg is replayed from the start.
+
+def corrections(booked: DataFrame, rebooked: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` version of each leg that differs, of which one is null if the leg comes or goes.
+
+    ``rebooked`` has the legs of all hand-entered trades and of some exported ones. The other
+    ``booked`` legs can only change by ``prices``, and those quoted in dollars not at all.
     """
-    arrivals = new_legs.groupBy(*HOLDING).agg(*named(first_new_ts="min(ts)"))
-    touched = materialize(derive(holdings.join(arrivals, HOLDING), back_dated="first_new_ts <= last_ts"))
-    replayed = touched.where("back_dated").select(*HOLDING)
-    legs = all_legs.join(replayed, HOLDING, "left_semi").unionByName(
-        new_legs.join(replayed, HOLDING, "left_anti")
-    )
-    return closing_holdings(legs, opening=touched.where("NOT back_dated")).drop("first_ts")
+    keys = lookup_side(rebooked.select(*LEG_KEY))
+    exported = booked.where("origin = 'export'")
+    others = exported.where("leg_rank > 0").join(keys, LEG_KEY, "left_anti")
+    repriced = revalue_legs(derive(others, old=_LEG), prices).select("old", *named(new=_LEG))
+
+    replaced = booked.where("origin = 'manual'").unionByName(exported.join(keys, LEG_KEY, "left_semi"))
+    old, new = replaced.select(*LEG_KEY, *named(old=_LEG)), rebooked.select(*LEG_KEY, *named(new=_LEG))
+    return old.join(new, LEG_KEY, "full").select("old", "new").union(repriced).where("NOT old <=> new")
+
+
+def ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of a resumable ``ledger`` that ``changes`` bring about, and the keys of those that ``is_gone``.
+
+    A leg with a new version is ``inserted`` or ``corrected``, and any other after a version of a
+    changed leg is ``restated``. Each holding resumes just before its first change, so ``ledger`` may
+    lack all earlier rows.
+    """
+    place = record(LEG_ORDER)
+    old = changes.where("old IS NOT NULL").select("old.*")
+    new = derive(changes.where("new IS NOT NULL"), change_kind="if(old IS NULL, 'inserted', 'corrected')")
+    new = new.select("new.*", "change_kind")
+    versions = old.unionByName(new.drop("change_kind"))
+    first_changes = materialize(versions.groupBy(*HOLDING).agg(*named(first_change=f"min({place})")))
+    touched = ledger.join(first_changes, HOLDING).where(f"{place} >= first_change")
+    touched = materialize(touched.select(*LEG_COLUMNS, "before"))
+
+    opening = touched.groupBy(*HOLDING).agg(*named(before=f"min_by(before, {place})")).select(*HOLDING, "before.*")
+    restated = touched.where(IS_LEG).join(old, LEG_KEY, "left_anti")
+    restated = restated.selectExpr(*LEG_COLUMNS, "'restated' AS change_kind")
+    rows = derive(resumable_ledger(new.unionByName(restated), opening, first_changes), is_gone="false")
+    stays = " AND ".join(f"old.{column} <=> new.{column}" for column in LEDGER_KEY)
+    left = changes.where(f"old IS NOT NULL AND NOT ({stays})").selectExpr("old.*", "true AS is_gone")
+    return rows.unionByName(left, allowMissingColumns=True)
 
 
 def restatements_at(legs: DataFrame, close: datetime) -> DataFrame:

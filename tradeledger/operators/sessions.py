@@ -11,7 +11,7 @@ from tradeledger.functions.times import interval, period_number
 
 
 def session_changes(stored: DataFrame | None, trades: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that new ``trades`` start, extend or join, and the stored ones now ``merged_away``.
+    """The sessions that new ``trades`` start, extend or join, and the stored ends now ``merged_away``.
 
     Trades within one clock period of length ``gap`` always share a session, so they are combined
     before the shuffle. That leaves even a robot only a few dozen rows a day to be put in order.
@@ -39,16 +39,16 @@ def session_changes(stored: DataFrame | None, trades: DataFrame, gap: timedelta)
     numbered = derive(linked, session=f"count_if(goes_on IS NOT TRUE) OVER ({in_order} CURRENT ROW)")
     sessions = numbered.groupBy("account_id", "session").agg(
         *named(
-            start="min(first_ts)",
-            last_ts="max(last_ts)",
+            first_ts="min(first_ts)",
+            finish="max(last_ts)",
             n_trades="sum(n_trades)",
             n_buys="sum(n_buys)",
             coins="sort_array(array_distinct(flatten(collect_set(coins))))",
-            stored_starts="collect_list(first_ts) FILTER (WHERE is_stored)",
+            stored_ends="collect_list(last_ts) FILTER (WHERE is_stored)",
             is_changed="bool_or(NOT is_stored)",
         )
     )
-    keys = derive(sessions.where("is_changed"), first_ts="explode(array_union(stored_starts, array(start)))")
+    keys = derive(sessions.where("is_changed"), last_ts="explode(array_union(stored_ends, array(finish)))")
     return keys.selectExpr(
-        "account_id", "first_ts", "last_ts", "n_trades", "n_buys", "coins", "first_ts <> start AS merged_away"
+        "account_id", "first_ts", "last_ts", "n_trades", "n_buys", "coins", "last_ts <> finish AS merged_away"
     )

@@ -44,7 +44,8 @@ def append_manual_trades(trades: DataFrame, manual: DataFrame) -> DataFrame:
     )
 
 
-def _usable(rules: DataFrame) -> DataFrame:
+def usable_rules(rules: DataFrame) -> DataFrame:
+    """The swap rules whose ratio is a positive number."""
     return rules.where(f"{finite('ratio')} > 0")
 
 
@@ -53,7 +54,7 @@ def redenominate(trades: DataFrame, rules: DataFrame) -> DataFrame:
 
     Only the base coin is swapped, and only once.
     """
-    swaps = lookup_side(_usable(rules).withColumnRenamed("old_coin", "coin"))
+    swaps = lookup_side(usable_rules(rules).withColumnRenamed("old_coin", "coin"))
     swapped = derive(
         trades.join(swaps, "coin", "left"),
         qty="qty / coalesce(ratio, 1)",
@@ -71,7 +72,7 @@ def resolve_swap_chains(rules: DataFrame) -> DataFrame:
     Each step joins the chains to themselves and so doubles their reach. A chain that is still
     going when its reach exceeds the number of rules never ends; its ``new_coin`` lies on the cycle.
     """
-    chains = derive(_usable(rules), n_swaps="1L")
+    chains = derive(usable_rules(rules), n_swaps="1L")
     n_rules = chains.count()
     for _ in range(n_rules.bit_length()):
         onward = chains.selectExpr("old_coin AS new_coin", "struct(new_coin, ratio, n_swaps) AS onward")

@@ -34,7 +34,7 @@ def approx_trade_size_quantiles(spark: SparkSession, source: Source) -> DataFram
 
 def approx_busiest_traders(spark: SparkSession, source: Source, one_line_in: int = 500) -> DataFrame:
     """The account and pair combinations that place a large share of all orders, such as trading robots."""
-    return activity.busiest_traders(Books(spark, source).orders, one_line_in)
+    return activity.busiest_traders(Books(spark, source).ordered_pairs, one_line_in)
 
 
 def linked_account_groups(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:

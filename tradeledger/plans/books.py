@@ -7,27 +7,41 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeledger import files
 from tradeledger.functions.expressions import derive
-from tradeledger.operators import deposits, holdings, ledger, legs, market, orders, portfolios, prices, trades
-from tradeledger.scratch import spread
+from tradeledger.operators import deposits, edits, holdings, ledger, legs, market, orders, portfolios, prices, trades
+from tradeledger.operators.orders import Booking
+from tradeledger.scratch import reusable, spread
+from tradeledger.sources.account_exports import Exports
 from tradeledger.sources.landing import Landing, Source
+from tradeledger.sources.schemas import EDITS
 from tradeledger.threads import side_by_side
 
 
 class Books:
-    """Shared tables of one landing area. Each is planned when first asked for; none is cached."""
+    """Shared tables of one landing area, booked by ``booking``. Each is planned when first asked for."""
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, booking: Booking = Booking()):
         self.spark = spark
         self.landing = Landing.of(source)
-        self._inputs: dict[str, DataFrame] = {}
+        self.booking = booking
+        self._inputs: dict[str, DataFrame | Exports] = {}
 
-    def raw(self, name: str) -> DataFrame:
-        """One input as it landed. Its files are listed once, so all steps of a job see the same rows."""
+    def _landed(self, name: str) -> DataFrame | Exports:
         if name not in self._inputs:
-            self._inputs.setdefault(name, self.landing.read(self.spark, name))
+            self._inputs.setdefault(name, self.landing.exports(self.spark, name) or self.landing.read(self.spark, name))
         return self._inputs[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """One input as it landed. Its files are listed once, so all steps of a job see the same rows."""
+        landed = self._landed(name)
+        return landed.table() if isinstance(landed, Exports) else landed
+
+    def strays(self, name: str) -> dict[str, DataFrame]:
+        """If the input is a folder of exports, its lines without an account, by the name of their quarantine."""
+        landed = self._landed(name)
+        return {f"{name}_strays": landed.strays()} if isinstance(landed, Exports) else {}
+
     def together(self, *tables: str) -> list[DataFrame]:
         """Several independent tables, with the jobs that prepare them running side by side."""
         return side_by_side(lambda name: getattr(self, name), tables)
@@ -37,10 +51,20 @@ class Books:
         """Every order line once, typed."""
         return orders.normalize_orders(self.raw("order_exports"))
 
+    @cached_property
+    def ordered_pairs(self) -> DataFrame:
+        """The account, time and pair of every order line, without reading its other cells."""
+        return orders.normalize_orders(self.raw("order_exports"), columns=["line_id", "account_id", "ts", "pair"])
+
+    @cached_property
+    def screened(self) -> DataFrame:
+        """Trades and rejected orders, parsed once for all that is made of them."""
+        return reusable(orders.screen_orders(self.raw("order_exports"), self.booking))
+
     @cached_property
     def executed(self) -> DataFrame:
         """The order lines that are bookable trades."""
-        return orders.bookable_trades(self.raw("order_exports"))
+        return orders.bookable_trades(self.raw("order_exports"), self.booking)
 
     @cached_property
     def unswapped(self) -> DataFrame:
@@ -50,7 +74,12 @@ class Books:
     @cached_property
     def booked(self) -> DataFrame:
         """All trades after token swaps."""
-        return trades.redenominate(self.unswapped, self.raw("swap_rules"))
+        return self.book(self.executed)
+
+    def book(self, executed: DataFrame) -> DataFrame:
+        """Some ``executed`` trades and all hand-entered ones, after token swaps."""
+        unswapped = trades.append_manual_trades(executed, self.raw("manual_trades"))
+        return trades.redenominate(unswapped, self.raw("swap_rules"))
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -65,12 +94,12 @@ class Books:
     @cached_property
     def unvalued_legs(self) -> DataFrame:
         """Own and mirror legs before the price join."""
-        return legs.expand_legs(self.booked)
+        return legs.expand_legs(self.booked, self.booking.usd_quotes)
 
     @cached_property
     def legs(self) -> DataFrame:
         """Own and mirror legs in dollars."""
-        return legs.trade_legs(self.booked, self.prices)
+        return legs.trade_legs(self.book(orders.accepted_orders(self.screened)), self.prices, self.booking.usd_quotes)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -105,7 +134,7 @@ class Books:
     def market(self) -> DataFrame:
         """Current prices of listed and derived pairs."""
         listed = market.snapshot_rows(self.raw("ticker_payloads"), self.last_snapshot.values())
-        return market.cross_rates(listed, self.raw("cross_routes"))
+        return market.cross_rates(orders.split_pairs(listed, self.booking.quotes), self.raw("cross_routes"))
 
     def market_on(self, dates: list[date]) -> DataFrame:
         """Closing prices of listed and derived pairs for each ``report_date`` in ``dates``."""
@@ -147,6 +176,29 @@ class Books:
     def ledger_quarantine(self) -> dict[str, DataFrame]:
         """What the ledger had to leave out, by the name of the table that keeps it for repair."""
         return {
-            "order_rejects": orders.rejected_orders(self.raw("order_exports")),
+            "order_rejects": orders.rejected_orders(self.screened),
             "price_conflicts": prices.conflicting_prices(self.raw("price_history")),
+            **self.strays("order_exports"),
+        }
+
+
+class EditedBooks(Books):
+    """Books whose hand-kept inputs have their later edits applied. An input without a table of edits is as it is."""
+
+    def _has_edits(self, name: str) -> bool:
+        return name in EDITS and (
+            EDITS[name] in self.landing.paths or files.exists(self.spark, self.landing.path(EDITS[name]))
+        )
+
+    def raw(self, name: str) -> DataFrame:
+        """One input after its edits."""
+        rows = super().raw(name)
+        return edits.apply_edits(rows, self.raw(EDITS[name]), name) if self._has_edits(name) else rows
+
+    def edit_quarantine(self) -> dict[str, DataFrame]:
+        """Edits without a target and invalid hand-entered trades, by the name of the table that keeps them."""
+        edited = filter(self._has_edits, EDITS)
+        return {
+            "manual_rejects": trades.invalid_manual_trades(self.raw("manual_trades")),
+            **{f"{EDITS[name]}_rejects": edits.aimless_edits(self.raw(EDITS[name]), name) for name in edited},
         }

@@ -1,4 +1,4 @@
-"""Jobs that build the ledger, keep it current and draw statements from it."""
+"""Jobs that build the ledger and draw statements from it."""
 
 from __future__ import annotations
 
@@ -6,70 +6,40 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tradeledger.functions.expressions import derive, literal
 from tradeledger.operators import costing, restatements, rolling, statements
 from tradeledger.operators.ledger import build_ledger
-from tradeledger.operators.legs import LEG_COLUMNS, LEG_ID
+from tradeledger.operators.legs import LEG_COLUMNS
+from tradeledger.operators.orders import Booking
 from tradeledger.operators.rolling import ROLLING_PERIOD
 from tradeledger.plans.books import Books
-from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Source
-from tradeledger.sources.stored import StoredTable, output_folder, store_tables
+from tradeledger.sources.published import store_tables
 
 
-def trade_legs(spark: SparkSession, source: Source) -> DataFrame:
+def trade_legs(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Every trade in dollars, and the opposite trade that it implies in its quote coin."""
-    return Books(spark, source).legs.select(*LEG_COLUMNS)
+    return Books(spark, source, booking).legs.select(*LEG_COLUMNS)
 
 
-def transaction_ledger(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def transaction_ledger(
+    spark: SparkSession, source: Source, output: str | None = None, booking: Booking = Booking()
+) -> DataFrame:
     """Store every leg with its running position, average prices and realized profit, and the rejects."""
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     ledger = build_ledger(books.legs, ordered=True)
     return store_tables(spark, output, {"transaction_ledger": ledger, **books.ledger_quarantine()})
 
 
-def ledger_incremental_update(
+def rolling_ledger(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    first_cut: datetime = datetime(2024, 6, 1),
-) -> DataFrame:
-    """Bring a stored ledger up to date with newly landed orders, restating what back-dated ones change.
-
-    A ledger that does not exist yet is first built from the lines landed before ``first_cut``.
-    Each commit notes how far landing has been processed, so lines must land in ``landed_at`` order.
-    Returns the whole ledger, with what the last merge did to each row.
-    """
-    books = Books(spark, source)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/ledger", key=["origin", "seq", "leg_rank"])
-    if not table.exists:
-        start = build_ledger(books.legs.where(f"landed_at IS NULL OR landed_at < {literal(first_cut)}"))
-        table.replace(derive(start, change_kind="'kept'", merge_no="0"), cut=first_cut.isoformat(), merges=0)
-
-    is_new = f"landed_at >= {literal(datetime.fromisoformat(table.notes['cut']))}"
-    newest = books.raw("order_exports").where(is_new).agg(F.max("landed_at")).first()[0]
-    if newest is not None:
-        cut, merge_no = newest + timedelta(microseconds=1), table.notes["merges"] + 1
-        new_legs = materialize(books.legs.where(f"{is_new} AND landed_at < {literal(cut)}"))
-        changes = derive(restatements.ledger_changes(table.read(), new_legs), merge_no=literal(merge_no))
-        table.upsert(changes, cut=cut.isoformat(), merges=merge_no)
-
-    return table.read().selectExpr(
-        *LEG_ID,
-        *("ts", "coin", "side", "n_buys", "n_sells", "avg_buy_price", "avg_sell_price"),
-        *("position", "realized_pnl"),
-        f"if(merge_no = {table.notes['merges']}, change_kind, 'kept') AS change_kind",
-    )
-
-
-def rolling_ledger(
-    spark: SparkSession, source: Source, output: str | None = None, duration: timedelta = ROLLING_PERIOD
+    duration: timedelta = ROLLING_PERIOD,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Store every buy and sale with the trailing average price, quantity and time bounds of both sides."""
-    ledger = rolling.rolling_ledger(Books(spark, source).legs, duration, ordered=True)
+    ledger = rolling.rolling_ledger(Books(spark, source, booking).legs, duration, ordered=True)
     return store_tables(spark, output, {"rolling_ledger": ledger})
 
 
@@ -79,43 +49,46 @@ def rolling_price_range(
     duration: timedelta = ROLLING_PERIOD,
     keys: Sequence[str] = ("coin",),
     aggregates: Sequence[str] = rolling.PRICE_RANGE,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """For every leg, the trailing price range and turnover of its coin across all accounts."""
-    return rolling.rolling_price_range(Books(spark, source).legs, duration, keys, aggregates)
+    return rolling.rolling_price_range(Books(spark, source, booking).legs, duration, keys, aggregates)
 
 
-def realized_pnl_by_period(spark: SparkSession, source: Source) -> DataFrame:
+def realized_pnl_by_period(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Sales proceeds and realized gains per account, month and coin, with yearly subtotals."""
-    return statements.gains_by_period(Books(spark, source).legs)
+    return statements.gains_by_period(Books(spark, source, booking).legs)
 
 
-def month_end_positions(spark: SparkSession, source: Source, last_month: date = date(2024, 6, 1)) -> DataFrame:
+def month_end_positions(
+    spark: SparkSession, source: Source, last_month: date = date(2024, 6, 1), booking: Booking = Booking()
+) -> DataFrame:
     """Position, average cost and realized profit of every holding at each month's end."""
-    return statements.month_end_positions(Books(spark, source).legs, last_month)
+    return statements.month_end_positions(Books(spark, source, booking).legs, last_month)
 
 
 def year_end_restatements(
-    spark: SparkSession, source: Source, close: datetime = datetime(2024, 1, 1)
+    spark: SparkSession, source: Source, close: datetime = datetime(2024, 1, 1), booking: Booking = Booking()
 ) -> DataFrame:
     """How orders that landed after the close changed the positions and profit reported for the year."""
-    return restatements.restatements_at(Books(spark, source).legs, close)
+    return restatements.restatements_at(Books(spark, source, booking).legs, close)
 
 
-def holding_episodes(spark: SparkSession, source: Source) -> DataFrame:
+def holding_episodes(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Each holding's history cut into round trips, from opening a position to closing it."""
-    return statements.holding_episodes(Books(spark, source).legs)
+    return statements.holding_episodes(Books(spark, source, booking).legs)
 
 
-def oversold_positions(spark: SparkSession, source: Source) -> DataFrame:
+def oversold_positions(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Coins sold beyond what was bought, with the quantity that a missing manual trade must supply."""
-    return statements.oversold_positions(Books(spark, source).legs)
+    return statements.oversold_positions(Books(spark, source, booking).legs)
 
 
-def fifo_realized_gains(spark: SparkSession, source: Source) -> DataFrame:
+def fifo_realized_gains(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Gain and holding time of each sale under first-in-first-out costing."""
-    return costing.fifo_gains(Books(spark, source).legs)
+    return costing.fifo_gains(Books(spark, source, booking).legs)
 
 
-def moving_average_cost(spark: SparkSession, source: Source) -> DataFrame:
+def moving_average_cost(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Holdings and realized gain under moving-average costing, where sales shrink the pool."""
-    return costing.moving_average_costs(Books(spark, source).legs)
+    return costing.moving_average_costs(Books(spark, source, booking).legs)

@@ -6,16 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeledger.functions.pairs import EXTRA_QUOTES
 from tradeledger.operators import listings, market, market_history
 from tradeledger.operators.correlations import return_correlations
 from tradeledger.plans.books import Books
 from tradeledger.scratch import lookup_side, materialize, spread
 from tradeledger.sources.exports import export_table
 from tradeledger.sources.landing import Source
-from tradeledger.sources.stored import output_folder, store_tables
-
-# Quotes that the market uses and the ledger's own list lacks.
-EXTRA_QUOTES = ("VXUSD", "ZLM", "ORV")
+from tradeledger.sources.published import output_folder, store_tables
 
 
 def ticker_snapshot_export(
@@ -62,7 +60,7 @@ def listing_ticker_comparison(spark: SparkSession, source: Source) -> DataFrame:
 def pair_directory(spark: SparkSession, source: Source, extra_quotes: Sequence[str] = EXTRA_QUOTES) -> DataFrame:
     """Every pair ever ordered or listed, marking those that the known quotes miss or split wrongly."""
     books = Books(spark, source)
-    return market_history.pair_directory(books.orders, books.ticker, extra_quotes)
+    return market_history.pair_directory(books.ordered_pairs, books.ticker, extra_quotes)
 
 
 def daily_coin_prices(spark: SparkSession, source: Source) -> DataFrame:

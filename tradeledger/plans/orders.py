@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.expressions import derive, literal, named, total
 from tradeledger.functions.pairs import KNOWN_QUOTES
-from tradeledger.operators import activity, deposits, orders, trades
+from tradeledger.operators import activity, deposits, fills, orders, trades
 from tradeledger.operators.legs import value_trades_usd
 from tradeledger.plans.books import Books
 from tradeledger.scratch import materialize
 from tradeledger.sources.exports import export_names, export_table
 from tradeledger.sources.landing import Source
-from tradeledger.sources.stored import output_folder, store_tables
+from tradeledger.sources.published import output_folder, store_tables
 from tradeledger.threads import side_by_side
 
 
 def order_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the raw order exports of all accounts as one typed table; junk cells become null."""
-    return store_tables(spark, output, {"orders": Books(spark, source).orders})
+    books = Books(spark, source)
+    return store_tables(spark, output, {"orders": books.orders, **books.strays("order_exports")})
 
 
 def executed_trades(
@@ -33,13 +34,13 @@ def executed_trades(
     require_fill: bool = True,
 ) -> DataFrame:
     """The orders that were really executed, with their pairs split and euro conversions left out."""
-    typed = Books(spark, source).orders
-    return orders.executed_trades(typed, quotes, excluded, require_status, require_fill).drop("landed_at")
+    raw, booking = Books(spark, source).raw("order_exports"), orders.Booking(quotes, excluded)
+    return orders.bookable_trades(raw, booking, require_status, require_fill).drop("landed_at")
 
 
 def order_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the executed orders that cannot be booked, with the reason and their raw cells."""
-    rejects = orders.rejected_orders(Books(spark, source).raw("order_exports"))
+    rejects = orders.rejected_orders(orders.screen_orders(Books(spark, source).raw("order_exports")))
     return store_tables(spark, output, {"order_rejects": rejects})
 
 
@@ -69,6 +70,20 @@ def order_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
     return orders.fill_rates(orders.latest_versions(orders.order_versions(Books(spark, source).orders)))
 
 
+def order_fill_breakdown(
+    spark: SparkSession, source: Source, output: str | None = None, tolerance: float = 0.0001
+) -> DataFrame:
+    """Store the fills and fees listed under orders, and check them against each order's filled quantity.
+
+    Fills without an order above them are stored for repair.
+    """
+    found = materialize(fills.typed_fills(Books(spark, source).raw("order_exports")))
+    flat = derive(found, order_line_id="`order`.line_id").drop("order")
+    tables = {"order_fills": "order_line_id IS NOT NULL", "fill_rejects": "order_line_id IS NULL"}
+    store_tables(spark, output, {name: flat.where(test) for name, test in tables.items()})
+    return fills.reconcile_fills(found, tolerance)
+
+
 def _valued_history(books: Books) -> DataFrame:
     dated = orders.filter_executed_orders(books.orders, require_status=False, require_fill=False)
     return value_trades_usd(orders.exclude_coins(orders.split_pairs(dated)), books.prices).select(
@@ -129,7 +144,11 @@ def deposit_conversion(
     spark: SparkSession, source: Source, output: str | None = None, formats: Sequence[str] = ("parquet",)
 ) -> DataFrame:
     """Export every euro deposit with its USDT value at the current rate; fail if there is no rate."""
-    return _exported(Books(spark, source).deposits, output, "deposit_conversion", formats)
+    books = Books(spark, source)
+    converted = _exported(books.deposits, output, "deposit_conversion", formats)
+    if strays := books.strays("deposit_exports"):
+        store_tables(spark, output, strays)
+    return converted
 
 
 def deposits_at_historic_rate(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,64 +6,80 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.operators import history, portfolios
+from tradeledger.operators import comparisons, history, portfolios
 from tradeledger.operators.growth import money_weighted_returns
 from tradeledger.operators.holdings import MIN_ACTIVE_VALUE, drop_dust, sort_holdings
 from tradeledger.operators.market_history import daily_coin_prices
+from tradeledger.operators.orders import Booking
 from tradeledger.plans.books import Books
+from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Source
-from tradeledger.sources.stored import store_tables
+from tradeledger.sources.published import store_tables
 
 
-def portfolio_summary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def portfolio_summary(
+    spark: SparkSession, source: Source, output: str | None = None, booking: Booking = Booking()
+) -> DataFrame:
     """Store what each account holds of each coin, what it cost and what it has gained at current prices."""
-    return store_tables(spark, output, {"portfolio_summary": sort_holdings(Books(spark, source).summary)})
+    return store_tables(spark, output, {"portfolio_summary": sort_holdings(Books(spark, source, booking).summary)})
 
 
 def active_holdings(
-    spark: SparkSession, source: Source, output: str | None = None, min_value: float = MIN_ACTIVE_VALUE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    min_value: float = MIN_ACTIVE_VALUE,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Store the portfolio summary without closed, negative, unvalued and dust positions."""
-    active = drop_dust(Books(spark, source).summary, min_value)
+    active = drop_dust(Books(spark, source, booking).summary, min_value)
     return store_tables(spark, output, {"active_holdings": sort_holdings(active)})
 
 
-def account_overview(spark: SparkSession, source: Source) -> DataFrame:
+def account_overview(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """One row per account: money paid in, current holdings, and total gain as a return on deposits."""
-    return Books(spark, source).overview
+    return Books(spark, source, booking).overview
 
 
 def money_weighted_return(
-    spark: SparkSession, source: Source, valued_at: datetime = datetime(2024, 7, 1)
+    spark: SparkSession, source: Source, valued_at: datetime = datetime(2024, 7, 1), booking: Booking = Booking()
 ) -> DataFrame:
     """The yearly growth that explains each account's gain, given when its deposits were made."""
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     return money_weighted_returns(books.deposits, books.overview, valued_at)
 
 
-def portfolio_allocation(spark: SparkSession, source: Source) -> DataFrame:
+def benchmark_coin_comparison(
+    spark: SparkSession, source: Source, pair: str = "BTCUSDT", booking: Booking = Booking()
+) -> DataFrame:
+    """Whether each account's choice of coins beat putting the same dollars, at the same times, into one coin."""
+    legs, spot, market = Books(spark, source, booking).together("legs", "spot", "market")
+    return comparisons.against_benchmark(legs, spot, materialize(market), pair)
+
+
+def portfolio_allocation(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """The weight of each holding within its account, and how concentrated the account is."""
-    return portfolios.allocation(Books(spark, source).active)
+    return portfolios.allocation(Books(spark, source, booking).active)
 
 
-def coin_exposure(spark: SparkSession, source: Source) -> DataFrame:
+def coin_exposure(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """How much of each coin is held across all accounts, by how many, and how many of them are in profit."""
-    return portfolios.coin_exposure(Books(spark, source).active)
+    return portfolios.coin_exposure(Books(spark, source, booking).active)
 
 
-def top_holders(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_holders(spark: SparkSession, source: Source, count: int = 10, booking: Booking = Booking()) -> DataFrame:
     """The largest holders of every coin and their share of it."""
-    return portfolios.top_holders(Books(spark, source).active, count)
+    return portfolios.top_holders(Books(spark, source, booking).active, count)
 
 
-def approx_return_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+def approx_return_percentiles(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Roughly how each holder's unrealized return compares with that of the coin's other holders."""
-    return portfolios.return_percentiles(Books(spark, source).active)
+    return portfolios.return_percentiles(Books(spark, source, booking).active)
 
 
-def portfolio_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
+def portfolio_value_at_risk(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """What each account's current holdings would lose on a bad day, going by past daily returns."""
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     return portfolios.value_at_risk(books.active, daily_coin_prices(books.ticker))
 
 
@@ -72,12 +88,12 @@ def _whole_history(books: Books) -> DataFrame:
     return history.holdings_history(books.legs, books.market_on(dates), dates)
 
 
-def daily_portfolio_value(spark: SparkSession, source: Source) -> DataFrame:
+def daily_portfolio_value(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """The daily value of each account's holdings, with its running peak and drawdown."""
-    return history.value_curves(_whole_history(Books(spark, source)))
+    return history.value_curves(_whole_history(Books(spark, source, booking)))
 
 
-def daily_value_attribution(spark: SparkSession, source: Source) -> DataFrame:
+def daily_value_attribution(spark: SparkSession, source: Source, booking: Booking = Booking()) -> DataFrame:
     """Each account's change in value between consecutive report days, split into price moves and trading."""
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     return history.value_attribution(_whole_history(books), sorted(books.daily_snapshots))

@@ -12,9 +12,11 @@ from tradeledger.operators.legs import mirror_legs
 from tradeledger.operators.prices import PRICE_KEY
 from tradeledger.plans.books import Books
 from tradeledger.scratch import materialize
+from tradeledger.sources.exports import export_table
 from tradeledger.sources.landing import Source
 from tradeledger.sources.schemas import PRICE_HEADERS
-from tradeledger.sources.stored import StoredTable, output_folder, store_tables
+from tradeledger.sources.published import output_folder, store_tables
+from tradeledger.sources.stored import StoredTable
 
 
 def price_table_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -46,14 +48,15 @@ def price_backfill(spark: SparkSession, source: Source) -> DataFrame:
 def price_request_append(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the price file anew with an empty line for each mirror leg price that is still to be looked up.
 
-    The file that was read is never touched. Returns the keys of the new file, marking the added ones.
+    The file that was read is never altered. Returns the keys of the new file, marking the added ones.
     """
     books = Books(spark, source)
     lines = prices.append_price_requests(books.raw("price_history"), mirror_legs(books.unswapped))
-    price_file = StoredTable(spark, f"{output_folder(spark, output)}/price_history.txt", fmt="txt")
     headed = lines.select(*named(**{header: f"nullif({cell}, '')" for header, cell in PRICE_HEADERS.items()}))
-    extended = prices.price_table(price_file.replace(headed).toDF(*PRICE_HEADERS.values()))
-    earlier = books.prices.selectExpr(*PRICE_KEY, "true AS was_there")
+    # The new file may take the place of the one that is read, so the earlier keys are saved first.
+    earlier = materialize(books.prices.selectExpr(*PRICE_KEY, "true AS was_there"))
+    (price_file,) = export_table(headed, output_folder(spark, output), "price_history.txt").values()
+    extended = prices.price_table(price_file.read().toDF(*PRICE_HEADERS.values()))
     return extended.join(earlier, PRICE_KEY, "left").selectExpr(
         *PRICE_KEY, "usd_price", "was_there IS NULL AS is_new"
     )

@@ -8,18 +8,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.expressions import literal, named, total
-from tradeledger.operators import holdings, rolling
+from tradeledger.functions.pairs import DOLLAR_QUOTES, EXTRA_QUOTES, KNOWN_QUOTES
+from tradeledger.operators import comparisons, holdings, rolling
 from tradeledger.operators.history import holdings_history
 from tradeledger.operators.ledger import build_ledger, closing_holdings
 from tradeledger.operators.legs import trade_legs
 from tradeledger.operators.market import MissingPriceError
-from tradeledger.operators.orders import EXCLUDED_COINS, exclude_coins, executed_trades
+from tradeledger.operators.orders import EXCLUDED_COINS, Booking, bookable_trades, exclude_coins
 from tradeledger.operators.trades import exported_trades
 from tradeledger.plans.books import Books
-from tradeledger.scratch import materialize
+from tradeledger.scratch import materialize, reusable
 from tradeledger.sources.landing import Source
-from tradeledger.sources.reports import Draft, Reports, write_report
-from tradeledger.sources.stored import output_folder
+from tradeledger.sources.published import output_folder
+from tradeledger.sources.reports import Reports, write_report
 
 # The five tables of the daily report, and the column that each one's control total adds up.
 CONTROL_COLUMNS = {
@@ -29,6 +30,12 @@ CONTROL_COLUMNS = {
     "portfolio_summary": "market_value",
     "active_holdings": "market_value",
 }
+# Settings that book every quote of the market, and take all dollar coins for dollars instead of investments.
+WIDER_BOOKING = Booking(
+    quotes=(*KNOWN_QUOTES, *EXTRA_QUOTES),
+    excluded=(*EXCLUDED_COINS, "USDT", "USDC"),
+    usd_quotes=(*DOLLAR_QUOTES, "USDC", "VXUSD"),
+)
 
 
 def control_totals(reports: Reports, report_date: date) -> DataFrame:
@@ -47,34 +54,56 @@ def control_totals(reports: Reports, report_date: date) -> DataFrame:
     return tables.select(*named(report_date=literal(report_date)), "*")
 
 
+def _publish_daily_report(books: Books, output: str | None, report_date: date | None) -> tuple[Reports, date]:
+    market, deposits, legs = books.together("market", "deposits", "legs")
+    if not books.last_snapshot:
+        raise MissingPriceError("There is no usable market snapshot.")
+    day = books.report_date(report_date)
+    reports = Reports(books.spark, f"{output_folder(books.spark, output)}/daily_report")
+    with reports.draft([day]) as draft:
+        written = draft.add(
+            {
+                "transaction_ledger": build_ledger(legs, ordered=True),
+                "market_prices": market,
+                "deposit_conversion": deposits,
+                **books.ledger_quarantine(),
+                **books.strays("deposit_exports"),
+            }
+        )
+        summary = holdings.portfolio_summary(written["transaction_ledger"], written["market_prices"])
+        written = draft.add({"portfolio_summary": holdings.sort_holdings(summary)})
+        draft.add({"active_holdings": holdings.sort_holdings(holdings.drop_dust(written["portfolio_summary"]))})
+    return reports, day
+
+
 def daily_report(
-    spark: SparkSession, source: Source, output: str | None = None, report_date: date | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    report_date: date | None = None,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Publish prices, deposits, ledger, summary and active holdings for all accounts; return control totals.
 
     Rejected orders and conflicting prices go beside them. Without a usable market snapshot or euro
     rate the job fails before it writes any of the report.
     """
-    books = Books(spark, source)
-    market, deposits, legs = books.together("market", "deposits", "legs")
-    if not books.last_snapshot:
-        raise MissingPriceError("There is no usable market snapshot.")
-    day = books.report_date(report_date)
-    reports = Reports(spark, f"{output_folder(spark, output)}/daily_report")
-    draft = Draft(reports, [day])
-    written = draft.add(
-        {
-            "transaction_ledger": build_ledger(legs, ordered=True),
-            "market_prices": market,
-            "deposit_conversion": deposits,
-            **books.ledger_quarantine(),
-        }
-    )
-    summary = holdings.portfolio_summary(written["transaction_ledger"], written["market_prices"])
-    written = draft.add({"portfolio_summary": holdings.sort_holdings(summary)})
-    draft.add({"active_holdings": holdings.sort_holdings(holdings.drop_dust(written["portfolio_summary"]))})
-    draft.publish()
-    return control_totals(reports, day)
+    return control_totals(*_publish_daily_report(Books(spark, source, booking), output, report_date))
+
+
+def report_settings_impact(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    report_date: date | None = None,
+    booking: Booking = WIDER_BOOKING,
+) -> DataFrame:
+    """Publish the daily report under other booking settings, and show what they change in every holding."""
+    usual, other = Books(spark, source), Books(spark, source, booking)
+    reports, day = _publish_daily_report(other, f"{output_folder(spark, output)}/settings_impact", report_date)
+    market = reports.read("market_prices", day)
+    states = (comparisons.holding_states(materialize(books.legs), market) for books in (usual, other))
+    return comparisons.compare_states(*states)
 
 
 def rolling_report(
@@ -83,17 +112,17 @@ def rolling_report(
     output: str | None = None,
     report_date: date | None = None,
     duration: timedelta = rolling.ROLLING_PERIOD,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Publish prices, deposits, the rolling ledger and each holding's latest rolling state; return the last."""
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     market, deposits, legs = books.together("market", "deposits", "legs")
-    draft = Draft(Reports(spark, f"{output_folder(spark, output)}/rolling_report"), [books.report_date(report_date)])
+    reports, day = Reports(spark, f"{output_folder(spark, output)}/rolling_report"), books.report_date(report_date)
     ledger = rolling.rolling_ledger(legs, duration, ordered=True)
-    written = draft.add({"rolling_ledger": ledger, "market_prices": market, "deposit_conversion": deposits})
-    states = rolling.rolling_report(written["rolling_ledger"], written["market_prices"])
-    written = draft.add({"rolling_report": states})
-    draft.publish()
-    return written["rolling_report"]
+    with reports.draft([day]) as draft:
+        written = draft.add({"rolling_ledger": ledger, "market_prices": market, "deposit_conversion": deposits})
+        draft.add({"rolling_report": rolling.rolling_report(written["rolling_ledger"], written["market_prices"])})
+    return reports.read("rolling_report", day).drop("report_date")
 
 
 def gain_ranking_report(
@@ -103,15 +132,16 @@ def gain_ranking_report(
     report_date: date | None = None,
     require_status: bool = False,
     left_out: Sequence[str] = EXCLUDED_COINS,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Publish each account's coins ranked by unrealized gain, counting partly filled orders in full.
 
     Hand-entered trades and token swaps play no part, and all legs of the ``left_out`` coins are ignored.
     """
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     day = books.report_date(report_date)
-    trades = exported_trades(executed_trades(books.orders, require_status=require_status))
-    closing = closing_holdings(exclude_coins(trade_legs(trades, books.prices), left_out))
+    trades = reusable(exported_trades(bookable_trades(books.raw("order_exports"), booking, require_status)))
+    closing = closing_holdings(exclude_coins(trade_legs(trades, books.prices, booking.usd_quotes), left_out))
     ranking = holdings.sort_holdings(holdings.rank_by_gain(closing, books.market), holdings.RANKED_GAIN)
     reports = write_report({"gain_ranking": ranking}, f"{output_folder(spark, output)}/gain_ranking_report", day)
     return reports.read("gain_ranking", day).drop("report_date")
@@ -123,13 +153,14 @@ def report_history_backfill(
     output: str | None = None,
     rebuild: Sequence[date] = (),
     dates_per_step: int = 92,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Publish the holdings of every past day that has a market snapshot, and return the whole history.
 
     Only dates that are still missing, or listed in ``rebuild``, are computed. They are published a
     step at a time, so a stopped run keeps what it has finished.
     """
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     if not books.daily_snapshots:
         return holdings_history(books.legs, books.market_on([]), [])
     reports = Reports(spark, f"{output_folder(spark, output)}/report_history")
@@ -138,8 +169,7 @@ def report_history_backfill(
     legs = materialize(books.legs) if len(steps) > 1 else books.legs
     for dates in steps:
         rows = holdings_history(legs, books.market_on(dates), dates)
-        draft = Draft(reports, dates)
-        draft.add_by_date("holdings_history", rows.hint("rebalance", "report_date"))
-        draft.publish()
+        with reports.draft(dates) as draft:
+            draft.add_by_date("holdings_history", rows.hint("rebalance", "report_date"))
     history = reports.read("holdings_history")
     return history.select("report_date", *history.drop("report_date").columns)

@@ -15,7 +15,7 @@ from tradeledger.plans.books import Books
 from tradeledger.scratch import spread
 from tradeledger.sources import exports, reports
 from tradeledger.sources.landing import Source
-from tradeledger.sources.stored import output_folder
+from tradeledger.sources.published import output_folder
 
 
 def normalize_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,7 +25,8 @@ def normalize_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def filter_executed_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines that have a time, the status Filled and a fill."""
-    return orders.filter_executed_orders(Books(spark, source).orders)
+    filled = orders.filled_lines(Books(spark, source).raw("order_exports"))
+    return orders.filter_executed_orders(orders.normalize_orders(filled))
 
 
 def split_pairs(spark: SparkSession, source: Source) -> DataFrame:

@@ -30,36 +30,34 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own part of the shared folder."""
+def _current_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _run_folders:
         _run_folders.setdefault(application, f"{shared_folder(spark).rstrip('/')}/tradeledger-{uuid4().hex}")
-    return f"{_scope_folder.get() or _run_folders[application]}/{label}-{uuid4().hex}"
+    return _scope_folder.get() or _run_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this application's own part of the shared folder."""
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a scratch folder of its own, removed at its end, so that a long run does not pile them up."""
-    folder = scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        _remove(spark, folder)
+    with files.own_folder(spark, _current_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this application made for itself. DataFrames that read it go stale."""
     run_folder = _run_folders.pop(spark.sparkContext.applicationId, None)
     if run_folder:
-        _remove(spark, run_folder)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    system, location = files.locate(spark, own_folder)
-    system.delete(location, True)
+        files.remove_own(spark, run_folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -88,6 +86,11 @@ def is_small(df: DataFrame) -> bool:
     return all(sources.apply(i).computeStats().sizeInBytes() <= limit for i in range(sources.size()))
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` for use in several branches of a plan: computed once and written out, unless its sources are small."""
+    return df if is_small(df) else settle(df)
+
+
 def lookup_side(df: DataFrame) -> DataFrame:
     """Prepare a filtered or aggregated table for a join from far more rows, whose keys may be hot.
 

@@ -1,108 +1,182 @@
-"""Folders of exported files, read under their own headers."""
+"""Folders of exported files, read under their own headers. No file affects how another is read."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import derive, literal, named
+from tradeledger import files
+from tradeledger.functions.expressions import derive, derive_once, literal, named
 from tradeledger.functions.times import as_utc
-from tradeledger.operators.timeline import Running, Timeline
 from tradeledger.scratch import materialize
 from tradeledger.sources import schemas
 from tradeledger.sources.formats import DELIMITED
 
 # Exports come comma-separated; text files kept by hand use semicolons.
 SEPARATORS = {"csv": ",", "txt": ";"}
+# The ending of a format's name, as in csv-multiline, that lets quoted cells span lines.
+MULTILINE = "-multiline"
 
 # What may stand around a column name: quotes, and the byte order mark that spreadsheets write.
 _AROUND_NAMES = '"\ufeff'
-_ORIGIN = ("_metadata.file_path AS file", f"{as_utc('_metadata.file_modification_time')} AS modified_at")
-_ACCOUNT_FOLDER = r"(?:^.*/account_id=(-?[0-9]+)/.*|^.*/([0-9]+)/[^/]*)\z"
+_ACCOUNT_FOLDER = r"(?:^.*/account_id=(-?[0-9]+)/.*|^.*/(-?[0-9]+)/[^/]*)\z"
+# Lines without an id count on from a number that their file's name decides, far above all given ids.
+_DERIVED_ID = f"{2**62}L + pmod(xxhash64(file), {2**62 - 2**40}L) + row_no"
 
 
-def read_exports(spark: SparkSession, path: str, fmt: str, name: str, headers: Mapping[str, str]) -> DataFrame:
-    """The files under ``path`` as the input table ``name``, given the column that each of ``headers`` fills.
+@dataclass(frozen=True)
+class Exports:
+    """The ``lines`` of exported files: the columns of the input table ``name``, ``file``, ``row_no`` and ``defect``.
 
-    Files may differ in their other columns and in column order. What they lack is supplied: the
-    account from the folder name, the landing time from the file's, and ids by numbering all lines.
+    ``row_no`` counts from the line after the header. ``defect`` says why a whole file is of no use.
     """
-    declared = schemas.INPUTS[name]
-    line_id, *_ = optional = [column for column in declared if column not in headers.values()]
-    if fmt in SEPARATORS:
-        lines, has_ids = _read_delimited(spark, path, SEPARATORS[fmt], headers, optional)
+
+    name: str
+    lines: DataFrame
+
+    def table(self) -> DataFrame:
+        """The lines that have an account, as the input table. Reading a file with a defect is an error."""
+        has_account = "if(defect IS NULL, account_id IS NOT NULL, raise_error(defect))"
+        return self.lines.where(has_account).select(*schemas.INPUTS[self.name])
+
+    def strays(self) -> DataFrame:
+        """The other lines, such as a notice in a file that names the account on every line."""
+        return self.lines.where("account_id IS NULL OR defect IS NOT NULL")
+
+
+def read_exports(spark: SparkSession, folder: str, fmt: str, name: str, only: Sequence[str] | None = None) -> Exports:
+    """The files under ``folder``, or ``only`` those with the given names in it, as lines of the input ``name``.
+
+    Files may differ in their other columns, in column order and in types. What a line lacks is
+    supplied: the account from the folder name, the landing time from the file's, and the id from
+    the file's name and the line's place. Text is read line by line, so that a large file is split
+    over tasks and a stray quote spoils one line, unless the format ends in ``MULTILINE``.
+    """
+    headers = schemas.EXPORT_HEADERS[name]
+    line_id, *_ = optional = [column for column in schemas.INPUTS[name] if column not in headers.values()]
+    columns = {**headers, **{column: column for column in optional}}
+    paths = files.exact_paths(spark, folder, only)
+    modified_at = as_utc("_metadata.file_modification_time")
+    origin = [f"{files.name_within(spark, folder)} AS file", f"{modified_at} AS modified_at"]
+    if fmt.removesuffix(MULTILINE) in SEPARATORS:
+        lines = _read_delimited(spark, paths, fmt, origin, headers, columns)
     elif fmt == "parquet":
-        lines, has_ids = _read_parquet(spark, path, headers, optional)
+        layouts = (_read_parquet(rows, origin, headers, columns) for rows in _parquet_layouts(spark, paths, columns))
+        lines = reduce(DataFrame.unionByName, layouts)
     else:
         raise ValueError(f"Unknown export format {fmt!r}; choose from csv, txt, parquet.")
 
-    from_folder = f"try_cast(regexp_replace(file, r'{_ACCOUNT_FOLDER}', '$1$2') AS bigint)"
-    no_account = "raise_error('No account_id column or account folder for ' || file)"
+    path = f"{literal(files.name_prefix(spark, folder))} || file"
+    from_folder = f"try_cast(regexp_replace({path}, r'{_ACCOUNT_FOLDER}', '$1$2') AS bigint)"
     lines = derive(
         lines,
-        account_id=f"coalesce(try_cast(account_id AS bigint), {from_folder}, {no_account})",
+        account_id=f"coalesce(try_cast(account_id AS bigint), {from_folder})",
         landed_at="coalesce(try_cast(landed_at AS timestamp_ntz), modified_at)",
+        **{line_id: f"coalesce(try_cast({line_id} AS bigint), {_DERIVED_ID})"},
     )
-    if has_ids:
-        return derive(lines, **{line_id: f"try_cast({line_id} AS bigint)"}).select(*declared)
-    # Numbering in landing order keeps the ids of earlier files when later ones arrive.
-    in_order = Timeline.of(lines.drop(line_id), [], ["landed_at", "file", *headers.values(), "account_id"])
-    return in_order.scan(**{line_id: Running("count", "1")}).frame().select(*declared)
+    defect = f"""CASE WHEN NOT bool_and(has_header) THEN {path} || {literal(f' lacks one of the columns {[*headers]}')}
+                      WHEN count(account_id) = 0 THEN 'No account_id column or account folder for ' || {path} END"""
+    defects = materialize(lines.groupBy("file").agg(*named(defect=defect)).where("defect IS NOT NULL"))
+    return Exports(name, lines.join(defects, "file", "left").select(*schemas.INPUTS[name], "file", "row_no", "defect"))
+
+
+def _is_header(headers: Iterable[str]) -> str:
+    return "(" + " AND ".join(f"array_contains(cells, {literal(header)})" for header in headers) + ") IS TRUE"
 
 
-def _header_lines(spark: SparkSession, path: str, separator: str, headers: Iterable[str]) -> DataFrame:
-    """Each ``file`` that has all of ``headers``, with the column names in its header line as ``cells``."""
-    text = spark.read.text(path, recursiveFileLookup=True)
+def _layouts(text: DataFrame, separator: str, headers: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
+    """Each ``file`` whose header line has all of ``headers``, with its ``width`` and the ``places`` of ``columns``."""
     candidates = text.where(" AND ".join(f"contains(value, {literal(header)})" for header in headers))
     outside_quotes = literal(f'{separator}(?=(?:[^"]*"[^"]*")*[^"]*$)')
     names = f"transform(split(value, {outside_quotes}), name -> btrim(name, {literal(_AROUND_NAMES)}))"
-    lines = candidates.select(*named(file="_metadata.file_path", cells=names))
-    return lines.where(_is_header(headers)).groupBy("file").agg(*named(cells="min(cells)"))
+    found = derive(candidates, cells=names).where(_is_header(headers)).groupBy("file").agg(*named(cells="min(cells)"))
+    places = ", ".join(f"int(array_position(cells, {literal(name)})) - 1" for name in columns)
+    return found.select("file", *named(width="size(cells)", places=f"array({places})"))
 
 
-def _is_header(headers: Iterable[str]) -> str:
-    return " AND ".join(f"array_contains(cells, {literal(header)})" for header in headers)
+def _read_delimited(
+    spark: SparkSession,
+    paths: list[str],
+    fmt: str,
+    origin: Sequence[str],
+    headers: Iterable[str],
+    columns: Mapping[str, str],
+) -> DataFrame:
+    """The lines as text. Cells are read by position, and the header of their own file tells which is which."""
+    separator = SEPARATORS[fmt.removesuffix(MULTILINE)]
+    place = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    layouts = materialize(_layouts(text.selectExpr(*origin, "value"), separator, headers, columns))
+    # Spark reads a line of another width than the schema's correctly, but slowly.
+    (width,) = layouts.selectExpr("greatest(mode(width), max(array_max(places)) + 1, 1)").first()
+    cells = [f"cell{number}" for number in range(width)]
+    schema, options = schemas.ddl((cell, "string") for cell in cells), {**DELIMITED, "sep": separator}
 
+    if fmt.endswith(MULTILINE):
+        rows = spark.read.options(**options).csv(paths, schema, header=False, multiLine=True, recursiveFileLookup=True)
+        rows = rows.selectExpr(*origin, *place, f"array({', '.join(cells)}) AS cells")
+    else:
+        settings = ", ".join(literal(word) for option in options.items() for word in option)
+        parsed = f"from_csv(nullif(value, ''), {literal(schema)}, map({settings}))"
+        rows = derive_once(text.selectExpr(*origin, *place, "value"), parsed=parsed)
+        listed = ", ".join(f"parsed.{cell}" for cell in cells)
+        rows = derive(rows, cells=f"if(value = '', NULL, array({listed}))").drop("value", "parsed")
+    rows = materialize(derive(rows, is_header=_is_header(headers)))
+
+    lines = rows.where("cells IS NOT NULL AND NOT is_header").join(_blocks(rows, layouts), ["file", "block"])
+    return lines.select(
+        *("file", "modified_at"),
+        *named(row_no="place + shift", has_header="places IS NOT NULL"),
+        *named(**{column: f"get(cells, places[{number}])" for number, column in enumerate(columns.values())}),
+    )
 
-def _read_delimited(
-    spark: SparkSession, path: str, separator: str, headers: Mapping[str, str], optional: Sequence[str]
-) -> tuple[DataFrame, bool]:
-    """The lines as text, and whether all have the first optional column.
 
-    Cells are read by position, and joined to the header of their own file to tell which is which.
-    """
-    columns = {**headers, **{column: column for column in optional}}
-    places = {f"{column}_at": f"int(array_position(cells, {literal(name)})) - 1" for name, column in columns.items()}
-    layouts = _header_lines(spark, path, separator, headers).select("file", *named(width="size(cells)", **places))
-    layouts = materialize(layouts)
-    # Spark reads a line of another width than the schema's correctly, but slowly.
-    width, has_ids = layouts.selectExpr(
-        f"greatest(mode(width), max(greatest({', '.join(places)})) + 1, 1)", f"min({optional[0]}_at) >= 0"
-    ).first()
-
-    cells = [f"cell{place}" for place in range(width)]
-    reader = spark.read.options(**DELIMITED).schema(schemas.ddl((cell, "string") for cell in cells))
-    rows = reader.csv(path, sep=separator, header=False, recursiveFileLookup=True)
-    rows = rows.selectExpr(*_ORIGIN, f"array({', '.join(cells)}) AS cells")
-    no_header = f"raise_error(file || {literal(f' lacks one of the columns {list(headers)}')})"
-    lines = rows.where(f"({_is_header(headers)}) IS NOT TRUE").join(layouts, "file", "left")
-    lines = lines.where(f"coalesce(width > 0, {no_header})").select(
-        "file", "modified_at", *named(**{column: f"get(cells, {column}_at)" for column in columns.values()})
+def _blocks(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """For each ``block`` of a file that one task read: the layout, and the ``shift`` from places to row numbers."""
+    blocks = rows.groupBy("file", "block").agg(
+        *named(first_place="min(place)", n_lines="count(*)", header_place="min(place) FILTER (WHERE is_header)")
     )
-    return lines, bool(has_ids)
+    blocks = derive(blocks, shift="sum(n_lines) OVER (PARTITION BY file ORDER BY block) - n_lines - first_place")
+    blocks = derive(blocks, shift="shift - coalesce(min(header_place + shift) OVER (PARTITION BY file), -1)")
+    return materialize(blocks.join(layouts, "file", "left").select("file", "block", "shift", "places"))
+
+
+def _parquet_layouts(spark: SparkSession, paths: list[str], columns: Iterable[str]) -> list[DataFrame]:
+    """The files in groups that agree on the types of ``columns``, each group read with its own schema."""
+    try:
+        return [spark.read.parquet(*paths, recursiveFileLookup=True, mergeSchema=True)]
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    wanted = set(columns)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (pq.read_schema(pa.BufferReader(content.as_buffer())) for content in batch["content"])
+            layouts = [str(sorted(f"{f.name} {f.type}" for f in schema if f.name in wanted)) for schema in found]
+            yield pa.record_batch({"path": batch["path"], "layout": layouts})
+
+    contents = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select("path", "content")
+    # One row per file, as in the listing that Spark itself keeps.
+    described = contents.mapInArrow(describe, "path string, layout string").toArrow()
+    groups = described.group_by("layout").aggregate([("path", "list")])["path_list"].to_pylist()
+    return [spark.read.parquet(*map(files.without_patterns, group)) for group in groups]
 
 
 def _read_parquet(
-    spark: SparkSession, path: str, headers: Mapping[str, str], optional: Sequence[str]
-) -> tuple[DataFrame, bool]:
+    rows: DataFrame, origin: Sequence[str], headers: Iterable[str], columns: Mapping[str, str]
+) -> DataFrame:
     """Like ``_read_delimited``. Cells become text whatever type the exporter gave them."""
-    rows = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
-    if not headers.keys() <= set(rows.columns):
-        raise ValueError(f"{path} lacks one of the columns {list(headers)}")
-    lines = rows.selectExpr(
-        *_ORIGIN,
-        *(f"string(`{header}`) AS {column}" for header, column in headers.items()),
-        *(f"string({column if column in rows.columns else 'NULL'}) AS {column}" for column in optional),
+    return rows.selectExpr(
+        *origin,
+        "_metadata.row_index + 1 AS row_no",
+        f"{set(rows.columns).issuperset(headers)} AS has_header",
+        *(f"string({f'`{name}`' if name in rows.columns else 'NULL'}) AS {cell}" for name, cell in columns.items()),
     )
-    return lines, lines.where(f"{optional[0]} IS NULL").isEmpty()

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tradeledger.sources.formats import known_format
-from tradeledger.sources.stored import StoredTable
+from tradeledger.sources.published import Published, publish
 from tradeledger.threads import side_by_side
 
 
@@ -25,17 +25,10 @@ def export_names(name: str, formats: str | Iterable[str] = ()) -> dict[str, str]
     return {f"{name}.{fmt}": fmt for fmt in chosen}
 
 
-def export_table(
-    df: DataFrame, path: str, name: str, formats: str | Iterable[str] = ()
-) -> dict[str, StoredTable]:
-    """Write ``df`` to ``<path>/<name>.<format>`` for each format; a rerun replaces those outputs.
+def export_table(df: DataFrame, path: str, name: str, formats: str | Iterable[str] = ()) -> dict[str, Published]:
+    """Write ``df`` to the plain folder ``<path>/<name>.<format>`` for each format; a rerun replaces those outputs.
 
-    All formats are checked before anything is written. ``paths`` of each returned table gives the
-    folder to hand to other tools.
+    All formats are checked before anything is written.
     """
-    outputs = {
-        output: StoredTable(df.sparkSession, f"{path}/{output}", fmt=fmt)
-        for output, fmt in export_names(name, formats).items()
-    }
-    side_by_side(lambda table: table.replace(df), outputs.values())
-    return outputs
+    outputs = export_names(name, formats)
+    return dict(zip(outputs, side_by_side(lambda output: publish(df, path, output, outputs[output]), outputs)))

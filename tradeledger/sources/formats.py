@@ -7,16 +7,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Semicolon-separated UTF-8 with a header. Separators, quotes, line feeds and outer spaces survive.
+# Semicolon-separated UTF-8 with a header. Separators, quotes and outer spaces survive.
 DELIMITED = {
     "sep": ";",
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_TEXT = {**DELIMITED, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# The library's own files are quoted properly, so line feeds can survive in them too.
+_TEXT = {**DELIMITED, "multiLine": "true", "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _FORMATS = {"csv": ("csv", _TEXT), "txt": ("csv", _TEXT), "parquet": ("parquet", {})}
 # Read with a null marker that no cell holds, a quoted empty cell stays empty text and only a bare one is null.
 _NO_TEXT = uuid4().hex
@@ -39,3 +39,9 @@ def read_files(spark: SparkSession, folders: list[str], fmt: str, schema: Struct
     """Read back what ``write_files`` wrote."""
     source, options = _FORMATS[fmt]
     return spark.read.format(source).options(**options, nullValue=_NO_TEXT).schema(schema).load(folders)
+
+
+def stated_columns(spark: SparkSession, folder: str, fmt: str) -> list[tuple[str, str]]:
+    """The names that the files in ``folder`` give their columns, and the types if the format has any."""
+    source, options = _FORMATS[fmt]
+    return spark.read.format(source).options(**options).load(folder).dtypes

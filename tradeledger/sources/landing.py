@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger import files
 from tradeledger.sources import schemas
-from tradeledger.sources.account_exports import SEPARATORS, read_exports
+from tradeledger.sources.account_exports import SEPARATORS, Exports, read_exports
 from tradeledger.sources.formats import DELIMITED
 
 # The format of an input that is already a Parquet table with the declared column names.
@@ -20,14 +20,14 @@ def read_orders(spark: SparkSession, path: str, fmt: str = TABLE) -> DataFrame:
     """Raw order lines from the landed table, or from a folder of csv, txt or parquet exports."""
     if fmt == TABLE:
         return _read_table(spark, path, "order_exports")
-    return read_exports(spark, path, fmt, "order_exports", schemas.ORDER_HEADERS)
+    return read_exports(spark, path, fmt, "order_exports").table()
 
 
 def read_deposits(spark: SparkSession, path: str, fmt: str = TABLE) -> DataFrame:
     """Raw deposit lines, like ``read_orders``. Of an export only the time and the amount are read."""
     if fmt == TABLE:
         return _read_table(spark, path, "deposit_exports")
-    return read_exports(spark, path, fmt, "deposit_exports", schemas.DEPOSIT_HEADERS)
+    return read_exports(spark, path, fmt, "deposit_exports").table()
 
 
 def read_price_history(spark: SparkSession, path: str, fmt: str = "txt") -> DataFrame:
@@ -40,7 +40,7 @@ def read_price_history(spark: SparkSession, path: str, fmt: str = "txt") -> Data
     if fmt not in SEPARATORS:
         raise ValueError(f"Unknown price file format {fmt!r}; choose from {TABLE}, csv, txt.")
     layout = schemas.ddl((header, "string") for header in schemas.PRICE_HEADERS)
-    lines = spark.read.options(**DELIMITED).csv(path, layout, multiLine=False, enforceSchema=False)
+    lines = spark.read.options(**DELIMITED).csv(path, layout, enforceSchema=False)
     return lines.toDF(*schemas.PRICE_HEADERS.values())
 
 
@@ -87,6 +87,19 @@ class Landing:
             return _FILE_READERS[name](spark, self.path(name), self.formats[name].lower())
         return _read_table(spark, self.path(name), name)
 
+    def exports(self, spark: SparkSession, name: str, only: Sequence[str] | None = None) -> Exports | None:
+        """The lines of an input that is a folder of exports, or of ``only`` some files in it. None for any other."""
+        fmt = self.formats.get(name, TABLE).lower()
+        if fmt == TABLE or name not in schemas.EXPORT_HEADERS:
+            return None
+        return read_exports(spark, self.path(name), fmt, name, only)
+
+    def read_files(self, spark: SparkSession, name: str, only: Sequence[str]) -> DataFrame:
+        """The rows of some files of orders or deposits, named from the input's folder on."""
+        if only and (exports := self.exports(spark, name, only)):
+            return exports.table()
+        return spark.read.schema(schemas.input_schema(name)).parquet(*files.exact_paths(spark, self.path(name), only))
+
     def stream(self, spark: SparkSession, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of one input table as they arrive."""
         if self.formats.get(name, TABLE) != TABLE:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
@@ -11,11 +12,16 @@ from pyspark.sql.types import StructType
 
 from tradeledger import files
 from tradeledger.sources.commits import Commits
+from tradeledger.sources.published import STAGING, Published
 from tradeledger.threads import side_by_side
 
 
 class Reports:
-    """The published reports in a folder, stored as ``<table>/run=<id>/report_date=<date>``."""
+    """The reports in a folder. Each table is plain Parquet in ``<table>/report_date=<date>``.
+
+    A report is staged in full and committed before its tables are renamed into place. If a run
+    stops among those renames, the next use of this class, even for reading, completes them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -23,82 +29,106 @@ class Reports:
 
     def dates(self) -> list[date]:
         """The dates that have a complete report."""
-        published = Commits(self.spark, self.folder).current.get("dates", {})
-        return sorted(map(date.fromisoformat, published))
+        return sorted(map(date.fromisoformat, self.settle().current.get("dates", {})))
 
     def read(self, table: str, report_date: date | None = None) -> DataFrame:
         """One table, with its ``report_date``, for one date or for all."""
-        current = Commits(self.spark, self.folder).current
+        current = self.settle().current
         if table not in current.get("schemas", {}):
             raise FileNotFoundError(f"No report in {self.folder} has a table {table!r}.")
         schema = StructType.fromJson(current["schemas"][table]).add("report_date", "date")
         paths = [
-            f"{self.folder}/{table}/run={runs[table]}/report_date={day}"
-            for day, runs in current["dates"].items()
-            if table in runs and report_date in (None, date.fromisoformat(day))
+            self.part(table, day, current["schemas"]).path
+            for day, tables in current["dates"].items()
+            if table in tables and report_date in (None, date.fromisoformat(day))
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema.add("run", "string"))
-        return reader.option("basePath", f"{self.folder}/{table}").parquet(*paths).drop("run")
-
-    def superseded(self) -> list[str]:
-        """Folders of runs that no report uses. Removing them is left to the owner's retention policy."""
-        current = Commits(self.spark, self.folder).current
-        in_use = {(table, f"run={run}") for runs in current.get("dates", {}).values() for table, run in runs.items()}
-        return [
-            f"{self.folder}/{table}/{run}"
-            for table in current.get("schemas", {})
-            for run in files.names_in(self.spark, f"{self.folder}/{table}")
-            if (table, run) not in in_use
-        ]
+        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}").parquet(*paths)
+
+    def part(self, table: str, day: str, schemas: Mapping[str, dict]) -> Published:
+        """The folder of one table and date."""
+        return Published(self.spark, self.folder, f"{table}/report_date={day}", StructType.fromJson(schemas[table]))
+
+    def settle(self) -> Commits:
+        """Put in place whatever the last commit has left staged."""
+        commits = Commits(self.spark, self.folder)
+        record = dict(commits.current)
+        if staged := record.pop("staged", None):
+            for day in staged["dates"]:
+                for table in record["schemas"]:
+                    part = self.part(table, day, record["schemas"])
+                    source = f"{self.folder}/{staged['folder']}/{part.name}"
+                    if files.exists(self.spark, source):
+                        part.take_over(source)
+                    elif table not in record["dates"][day]:
+                        part.withdraw()
+            commits.add(record)
+        return commits
+
+    @contextmanager
+    def draft(self, dates: Iterable[date]) -> Iterator[Draft]:
+        """Collect the reports for ``dates``, which replace the earlier ones when the block ends without an error."""
+        name = f"{STAGING}/{uuid4().hex}"
+        draft = Draft(self, f"{self.folder}/{name}", dates)
+        try:
+            yield draft
+            commits = self.settle()
+            draft.discard_unchanged()
+            schemas = {**commits.current.get("schemas", {}), **draft.schemas}
+            tables = {**commits.current.get("dates", {}), **draft.tables}
+            commits.add({"schemas": schemas, "dates": tables, "staged": {"folder": name, "dates": list(draft.tables)}})
+            self.settle()
+        finally:
+            if Commits(self.spark, self.folder).current.get("staged", {}).get("folder") != name:
+                files.remove_own(self.spark, draft.folder)
 
 
 class Draft:
-    """Reports for ``dates`` that are being written. No reader sees them before ``publish``."""
+    """The ``tables`` of each date that have been written to the staging ``folder``, and their ``schemas``."""
 
-    def __init__(self, reports: Reports, dates: Iterable[date]):
+    def __init__(self, reports: Reports, folder: str, dates: Iterable[date]):
         self._reports = reports
-        self._run = uuid4().hex
-        self._schemas: dict[str, dict] = {}
-        self._dates: dict[str, dict[str, str]] = {day.isoformat(): {} for day in dates}
+        self.folder = folder
+        self.schemas: dict[str, dict] = {}
+        self.tables: dict[str, list[str]] = {day.isoformat(): [] for day in dates}
 
     def add(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write tables of the draft's only date. Returns them as written, to derive others from."""
-        (day,) = self._dates
+        """Write tables of the draft's only date. Returns them as written, to derive others from while drafting."""
+        (day,) = self.tables
 
         def write(name: str) -> DataFrame:
-            path = f"{self._folder(name)}/report_date={day}"
+            path = f"{self.folder}/{name}/report_date={day}"
             tables[name].write.parquet(path)
-            self._schemas[name] = tables[name].schema.jsonValue()
-            self._dates[day][name] = self._run
+            self.schemas[name] = tables[name].schema.jsonValue()
+            self.tables[day].append(name)
             return self._reports.spark.read.schema(tables[name].schema).parquet(path)
 
         return dict(zip(tables, side_by_side(write, tables)))
 
     def add_by_date(self, name: str, rows: DataFrame) -> None:
         """Write one table for all of the draft's dates in one pass, by its ``report_date`` column."""
-        rows.write.partitionBy("report_date").parquet(self._folder(name))
-        self._schemas[name] = rows.drop("report_date").schema.jsonValue()
-        written = set(files.names_in(self._reports.spark, self._folder(name)))
-        for day, runs in self._dates.items():
+        rows.write.partitionBy("report_date").parquet(f"{self.folder}/{name}")
+        self.schemas[name] = rows.drop("report_date").schema.jsonValue()
+        written = set(files.names_in(self._reports.spark, f"{self.folder}/{name}"))
+        for day, tables in self.tables.items():
             if f"report_date={day}" in written:
-                runs[name] = self._run
+                tables.append(name)
+
+    def discard_unchanged(self) -> None:
+        """Drop the staged copy of each table that is published with the same rows already."""
 
-    def publish(self) -> None:
-        """Replace the reports of the draft's dates, all at once. Other dates stay as they are."""
-        commits = Commits(self._reports.spark, self._reports.folder)
-        schemas = {**commits.current.get("schemas", {}), **self._schemas}
-        commits.add({"schemas": schemas, "dates": {**commits.current.get("dates", {}), **self._dates}})
+        def compare(part: Published) -> None:
+            if part.equals(f"{self.folder}/{part.name}"):
+                files.remove_own(part.spark, f"{self.folder}/{part.name}")
 
-    def _folder(self, name: str) -> str:
-        return f"{self._reports.folder}/{name}/run={self._run}"
+        parts = [self._reports.part(name, day, self.schemas) for day, names in self.tables.items() for name in names]
+        side_by_side(compare, parts)
 
 
 def write_report(tables: Mapping[str, DataFrame], path: str, report_date: date) -> Reports:
     """Publish ``tables`` as the report of ``report_date``."""
     reports = Reports(next(iter(tables.values())).sparkSession, path)
-    draft = Draft(reports, [report_date])
-    draft.add(tables)
-    draft.publish()
+    with reports.draft([report_date]) as draft:
+        draft.add(tables)
     return reports

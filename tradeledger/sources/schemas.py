@@ -47,6 +47,13 @@ INPUTS: dict[str, dict[str, str]] = {
     "cross_routes": _text("coin", "via", "quote"),
 }
 
+# The tables of later edits, by the hand-kept input that each one edits.
+EDITS = {"price_history": "price_edits", "manual_trades": "manual_trade_edits", "swap_rules": "swap_rule_edits"}
+INPUTS |= {
+    edits: {"edit_id": "bigint", "edited_at": _TIME, "is_deleted": "boolean", **INPUTS[name]}
+    for name, edits in EDITS.items()
+}
+
 # Column headers of the exchange's exports and of the hand-kept price file.
 ORDER_HEADERS = {
     "Date(UTC)": "date_utc",
@@ -60,6 +67,7 @@ ORDER_HEADERS = {
     "status": "status",
 }
 DEPOSIT_HEADERS = {"Date(UTC)": "date_utc", "Amount": "amount"}
+EXPORT_HEADERS = {"order_exports": ORDER_HEADERS, "deposit_exports": DEPOSIT_HEADERS}
 PRICE_HEADERS = {"Date": "date_utc", "Transaction_coin": "transaction_coin", "USD_price": "usd_price"}
 
 

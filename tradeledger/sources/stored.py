@@ -1,25 +1,25 @@
-"""Stored tables: readers see the old content or the new one, never a mix."""
+"""Tables that jobs keep changing: readers see the old content or the new one, never a mix."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeledger import files
-from tradeledger.functions.expressions import derive
+from tradeledger.functions.expressions import derive, literal
 from tradeledger.functions.times import covering_days
-from tradeledger.scratch import scratch_path
 from tradeledger.sources.commits import Commits
-from tradeledger.sources.formats import read_files, write_files
-from tradeledger.threads import side_by_side
 
 # So many small writes are merged into one folder, which keeps a long-lived table quick to read.
 WRITES_PER_MERGE = 8
 # Upserts are folded into the table itself only once they have grown to this share of it.
 _FOLD_AT_SHARE = 0.25
+# A page is the least that a Parquet scan can skip.
+_PAGE_ROWS = 2000
 
 
 class StoredTable:
@@ -27,19 +27,17 @@ class StoredTable:
 
     Every write takes ``notes``, such as how far the input has been processed. They are committed
     with the rows, which is what lets a restarted job go on without losing or doubling anything.
-    ``key`` names the columns that identify a row, never null; only ``upsert`` needs it. Files are
-    sorted by the column ``time``, if one is named, so that ``read_days`` can skip most of them.
+    ``key`` names the columns, never null, by which ``upsert`` replaces rows. If a column ``time`` is
+    named, files are sorted by it and also hold its date, because Spark skips Parquet pages by dates
+    but not by zone-less times. All rows that a key ever has must then be of one day.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), time: str | None = None, fmt: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), time: str | None = None):
         self.spark = spark
         self.folder = folder
         self._commits = Commits(spark, folder)
         self.key = list(key) or self._commits.current.get("key", [])
         self.time = time or self._commits.current.get("time")
-        self.fmt = self._commits.current.get("format", fmt)
 
     @property
     def exists(self) -> bool:
@@ -58,24 +56,23 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been committed in {self.folder}.")
-        rows = self._read_parts(self._parts)
-        if not self._upserts:
-            return rows
-        changes = self._pending_changes()
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.where("NOT _removed").select(*rows.columns).unionByName(untouched)
+        return self._read_where("true")
 
     def read_days(self, like: DataFrame) -> DataFrame:
         """At least the rows of the days that the ``time`` column of ``like`` mentions, and as few others as is easy."""
         if not self.time:
             return self.read()
         (days,) = like.selectExpr(f"collect_set(date({self.time}))").first()
-        return self.read().where(covering_days(self.time, days))
+        return self._read_where(covering_days("_day", days))
+
+    def read_span(self, first: date | None, last: date | None = date.max) -> DataFrame:
+        """The rows of the days from ``first`` to ``last``. There are none if either is missing."""
+        return self._read_where(f"_day >= {literal(first)} AND _day <= {literal(last)}")
 
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest ``append``."""
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write stored."""
+        if self._upserts:
+            return self._read_upserts(self._upserts[-1:]).where("NOT _removed").select(*self._schema.names)
         return self._read_parts(list(self._parts)[-1:])
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
@@ -98,7 +95,7 @@ class StoredTable:
         self._commit(rows.schema, {**parts, self._write(rows): 1}, self._upserts, notes)
 
     def upsert(self, rows: DataFrame, removed: str | None = None, **notes) -> None:
-        """Insert or replace ``rows`` by key, and remove the keys of those marked in the column ``removed``.
+        """Put ``rows`` in place of all that their keys had. Those marked in the column ``removed`` only clear a key.
 
         The rows are written beside the table and applied when it is read, so a small change to a
         large table is a small write.
@@ -110,7 +107,7 @@ class StoredTable:
         parts, upserts = self._parts, self._upserts
         if len(upserts) >= WRITES_PER_MERGE:
             if self._size(upserts) < _FOLD_AT_SHARE * self._size(parts):
-                upserts = [self._rewrite(self._pending_changes())]
+                upserts = [self._rewrite(self._read_upserts(upserts))]
             else:
                 parts, upserts = {self._rewrite(self.read()): 1}, []
         changes = marked.selectExpr(*self._schema.names, "_removed", f"{self._commits.number + 1} AS _commit")
@@ -140,21 +137,34 @@ class StoredTable:
     def _size(self, names: Iterable[str]) -> int:
         return sum(files.size_of(self.spark, path) for path in self._absolute(names))
 
-    def _read_parts(self, names: Iterable[str]) -> DataFrame:
-        return read_files(self.spark, self._absolute(names), self.fmt, self._schema)
+    def _read_where(self, days: str) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been committed in {self.folder}.")
+        rows = self._read_parts(self._parts, days)
+        if not self._upserts:
+            return rows
+        changes = self._read_upserts(self._upserts, days)
+        changed_keys = self._read_parts(self._upserts, days).select(*self.key)
+        untouched = rows.join(changed_keys, self.key, "left_anti")
+        return changes.where("NOT _removed").select(*rows.columns).unionByName(untouched)
+
+    def _read_parts(self, names: Iterable[str], days: str = "true", schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema((schema or self._schema).add("_day", "date"))
+        return reader.parquet(*self._absolute(names)).where(f"{days} OR _day IS NULL").drop("_day")
 
-    def _pending_changes(self) -> DataFrame:
+    def _read_upserts(self, names: Sequence[str], days: str = "true") -> DataFrame:
         """The last upsert of each key."""
-        schema = self._schema.add("_removed", "boolean").add("_commit", "integer")
-        changes = read_files(self.spark, self._absolute(self._upserts), self.fmt, schema)
-        if len(self._upserts) == 1:
+        changes = self._read_parts(names, days, self._schema.add("_removed", "boolean").add("_commit", "integer"))
+        if len(names) == 1:
             return changes
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _commit DESC)"
+        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _commit DESC)"
         return derive(changes, _age=age).where("_age = 1").drop("_age")
 
     def _write(self, rows: DataFrame) -> str:
         name = f"data-{self._commits.number + 1:06d}-{uuid4().hex[:12]}"
-        write_files(rows.sortWithinPartitions(self.time) if self.time else rows, f"{self.folder}/{name}", self.fmt)
+        if self.time:
+            rows = derive(rows, _day=f"date({self.time})").sortWithinPartitions(self.time)
+        rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.folder}/{name}")
         return name
 
     def _rewrite(self, rows: DataFrame) -> str:
@@ -162,16 +172,5 @@ class StoredTable:
         return self._write(rows.repartitionByRange(self.time, *self.key) if self.time else rows)
 
     def _commit(self, schema: StructType, parts: dict[str, int], upserts: list[str], notes: dict) -> None:
-        layout = {"format": self.fmt, "key": self.key, "time": self.time, "schema": schema.jsonValue()}
+        layout = {"key": self.key, "time": self.time, "schema": schema.jsonValue()}
         self._commits.add({**layout, "parts": parts, "upserts": upserts, "notes": notes})
-
-
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output``, or a new scratch folder for a caller that only wants the returned rows."""
-    return str(output).rstrip("/") if output else scratch_path(spark, "output")
-
-
-def store_tables(spark: SparkSession, output: str | None, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace the stored table ``<output>/<name>`` for each of ``tables``; return the first as stored."""
-    folder = output_folder(spark, output)
-    return side_by_side(lambda name: StoredTable(spark, f"{folder}/{name}").replace(tables[name]), tables)[0]

@@ -2,6 +2,6 @@
 
 Each processes what has arrived since its last run and returns the table it maintains; with
 ``every`` it keeps running instead. No row is ever too late, so there are no watermarks, and the
-result does not depend on arrival order, batch boundaries or restarts. State that grows with the
-input lives in stored tables; only state that is bounded by the market lives in Spark's state store.
+result does not depend on arrival order, batch boundaries or restarts. State lives in stored tables,
+of which a batch reads only the days that it can affect.
 """

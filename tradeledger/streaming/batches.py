@@ -47,16 +47,10 @@ def admit(journal: StoredTable, rows: DataFrame, batch: DataFrame, batch_id: int
             known = journal.read_days(batch).select(*journal.key)
             rows = rows.join(known, journal.key, "left_anti").select(*rows.columns)
         journal.append(rows, batch=batch_id)
-    return journal.last_appended()
+    return journal.last_written()
 
 
-def consume(
-    stream: DataFrame,
-    handle: BatchHandler,
-    result: StoredTable,
-    every: timedelta | None = None,
-    output_mode: str = "append",
-) -> DataFrame:
+def consume(stream: DataFrame, handle: BatchHandler, result: StoredTable, every: timedelta | None = None) -> DataFrame:
     """Feed ``stream`` to ``handle`` from where it last stopped, and return the table that it maintains."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +58,7 @@ def consume(
             handle(batch, batch_id)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{result.folder}/_progress").start()
     try:
         query.awaitTermination()

@@ -6,18 +6,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import literal, named
+from tradeledger.functions.expressions import literal, named, record
 from tradeledger.functions.times import period_start
 from tradeledger.operators.market import parse_spot_prices, parse_ticker_snapshots, unusable_snapshots
 from tradeledger.plans.books import Books
-from tradeledger.scratch import materialize
+from tradeledger.scratch import lookup_side, materialize
 from tradeledger.sources.landing import Landing, Source
-from tradeledger.sources.stored import StoredTable, output_folder
+from tradeledger.sources.published import output_folder
+from tradeledger.sources.stored import StoredTable
 from tradeledger.streaming.batches import admit, consume, has_batch, merge_batch
 
-# Sharp moves are combined per coin and day before the shuffle, so their state needs few partitions.
-_ALERT_STATE_PARTITIONS = 4
-
 
 def stream_latest_ticker(
     spark: SparkSession,
@@ -92,32 +90,39 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alert holders, once a day and direction, when a coin's 24-hour change reaches the threshold.
 
-    The holdings are the active ones at the start of the run. An alert shows the day's first such
-    snapshot, and is corrected if an earlier one arrives late.
+    An alert shows the day's first such snapshot, and is corrected if an earlier one arrives late.
+    These triggers are stored for all coins. Each run takes the holdings that are active when it
+    starts, and first adds, corrects or removes the alerts of those that have changed.
     """
     books = Books(spark, source)
-    move = ["coin", "direction", "alert_date"]
-    alerts = StoredTable(spark, f"{output_folder(spark, output)}/alerts", ["account_id", *move], time="snapshot_ts")
+    move, facts = ["coin", "direction", "alert_date"], ["snapshot_ts", "change_24h_pct", "position_value"]
+    alerts = StoredTable(spark, f"{output_folder(spark, output)}/alerts", ["account_id", *move], time="alert_date")
+    triggers = StoredTable(spark, f"{alerts.folder}_triggers", move, time="alert_date")
     held = materialize(books.active.select("account_id", "coin", "position"))
 
-    def handle(moves: DataFrame, batch_id: int) -> None:
-        # Reading every row, even of a replayed batch, is what lets Spark commit the aggregation's state.
-        news = materialize(moves.select(*move, "first.*"))
-        if has_batch(alerts, batch_id):
-            return
-        if alerts.exists:
-            told = alerts.read_days(news).join(news, [*move, "snapshot_id"], "left_semi").select(*move).distinct()
-            news = news.join(told, move, "left_anti")
-        fanned_out = held.join(news, "coin").selectExpr(
-            *alerts.key, "snapshot_id", "snapshot_ts", "change_24h_pct", "position * current_price AS position_value"
+    def keep_first(moves: DataFrame) -> DataFrame:
+        return moves.groupBy(*move).agg(*named(first="min(first)"))
+
+    def to_holders(moves: DataFrame) -> DataFrame:
+        value = "position * first.current_price AS position_value"
+        fanned_out = held.join(lookup_side(moves), "coin")
+        return fanned_out.selectExpr(*alerts.key, "first.snapshot_ts", "first.change_24h_pct", value)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        is_sharp = f"quote = 'USDT' AND current_price > 0 AND abs(change_24h_pct) >= {literal(threshold_pct)}"
+        moves = parse_ticker_snapshots(batch).where(is_sharp).select(
+            "coin",
+            *named(direction="if(change_24h_pct > 0, 'up', 'down')", alert_date="date(snapshot_ts)"),
+            *named(first=f"struct(snapshot_ts, snapshot_id, change_24h_pct, current_price, {batch_id}L AS batch)"),
         )
-        alerts.upsert(fanned_out, batch=batch_id)
-
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", _ALERT_STATE_PARTITIONS)
-    ticker = parse_ticker_snapshots(books.landing.stream(session, "ticker_payloads", files_per_batch))
-    sharp = ticker.where(f"quote = 'USDT' AND current_price > 0 AND abs(change_24h_pct) >= {literal(threshold_pct)}")
-    first_moves = sharp.groupBy(
-        "coin", *named(direction="if(change_24h_pct > 0, 'up', 'down')", alert_date="date(snapshot_ts)")
-    ).agg(*named(first="min(struct(snapshot_ts, snapshot_id, change_24h_pct, current_price))"))
-    return consume(first_moves, handle, alerts, every, output_mode="update").drop("snapshot_id")
+        merge_batch(triggers, materialize(keep_first(moves)), keep_first, batch_id)
+        if not has_batch(alerts, batch_id):
+            alerts.upsert(to_holders(triggers.last_written().where(f"first.batch = {batch_id}")), batch=batch_id)
+
+    if alerts.exists:
+        due = to_holders(triggers.read()).select(*alerts.key, *named(due=record(facts)))
+        told = alerts.read().select(*alerts.key, *named(told=record(facts)))
+        outdated = materialize(due.join(told, alerts.key, "full").where("NOT due <=> told"))
+        if not outdated.isEmpty():
+            alerts.upsert(outdated.selectExpr(*alerts.key, "due.*", "due IS NULL AS lapsed"), "lapsed", **alerts.notes)
+    return consume(books.landing.stream(spark, "ticker_payloads", files_per_batch), handle, alerts, every)

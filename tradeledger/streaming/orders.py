@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.expressions import derive, named, one_of
 from tradeledger.functions.pairs import DOLLAR_QUOTES
-from tradeledger.functions.times import seconds_between
+from tradeledger.functions.times import interval, seconds_between
 from tradeledger.operators import orders, trades
-from tradeledger.operators.ledger import HOLDING, closing_holdings
-from tradeledger.operators.legs import trade_legs
+from tradeledger.operators.ledger import HOLDING, latest_per_coin
+from tradeledger.operators.legs import LEG_ID, trade_legs
+from tradeledger.operators.orders import Booking
 from tradeledger.operators.prices import known_prices
-from tradeledger.operators.restatements import changed_holdings
 from tradeledger.operators.sessions import session_changes
 from tradeledger.plans.books import Books
+from tradeledger.plans.stored_ledger import StoredLedger
 from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Landing, Source
-from tradeledger.sources.stored import StoredTable, output_folder
+from tradeledger.sources.published import output_folder
+from tradeledger.sources.stored import StoredTable
 from tradeledger.streaming.batches import admit, consume, has_batch, merge_batch
 
 
@@ -38,9 +40,10 @@ def stream_trade_intake(
     booked, rejects = (_line_journal(spark, f"{folder}/{name}") for name in ("trades", "rejected_orders"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = derive(orders.bookable_trades(batch), delay_s=seconds_between("ts", "landed_at"))
-        admit(booked, arrived, batch, batch_id)
-        admit(rejects, orders.rejected_orders(batch, keep=["landed_at"]), batch, batch_id)
+        screened = materialize(orders.screen_orders(batch))
+        arrived = derive(orders.accepted_orders(screened), delay_s=seconds_between("ts", "landed_at"))
+        admit(booked, arrived, screened, batch_id)
+        admit(rejects, orders.rejected_orders(screened, keep=["landed_at"]), screened, batch_id)
 
     return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, booked, every)
 
@@ -69,31 +72,34 @@ def stream_holdings(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
+    booking: Booking = Booking(),
 ) -> DataFrame:
     """Keep each holding's position, average prices and realized profit current, back-dated trades included.
 
-    Hand-entered trades, swap rules and prices are taken as fixed.
+    A ledger is kept beside the holdings, so that a back-dated trade is replayed from its own time
+    on. Hand-entered trades, swap rules and prices are taken as fixed.
     """
-    books = Books(spark, source)
+    books = Books(spark, source, booking)
     holdings = StoredTable(spark, f"{output_folder(spark, output)}/holdings", HOLDING)
-    legs = StoredTable(spark, f"{holdings.folder}_legs", key=["origin", "seq", "leg_rank"], time="landed_at")
+    ledger = StoredLedger(spark, f"{holdings.folder}_ledger", booking)
     prices, rules = materialize(known_prices(books.prices)), books.raw("swap_rules")
+    figures = ("n_buys", "n_sells", "position", "avg_buy_price", "avg_sell_price", "realized_pnl")
+
+    def valued(booked: DataFrame) -> DataFrame:
+        return trade_legs(materialize(booked), prices, booking.usd_quotes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if legs.exists:
-            arrived = trades.exported_trades(orders.bookable_trades(batch))
-        else:
-            arrived = trades.append_manual_trades(orders.bookable_trades(batch), books.raw("manual_trades"))
-        new_legs = admit(legs, trade_legs(trades.redenominate(arrived, rules), prices), batch, batch_id)
-        if not holdings.exists:
-            holdings.replace(closing_holdings(new_legs).drop("first_ts"), batch=batch_id)
-        elif not has_batch(holdings, batch_id):
-            holdings.upsert(changed_holdings(holdings.read(), legs.read(), new_legs), batch=batch_id)
-
-    current = consume(books.landing.stream(spark, "order_exports", files_per_batch), handle, holdings, every)
-    return current.select(
-        *HOLDING, "n_buys", "n_sells", "position", "avg_buy_price", "avg_sell_price", "realized_pnl", "last_ts"
-    )
+        executed = orders.bookable_trades(batch, booking)
+        if not ledger.table.exists:
+            ledger.start(valued(books.book(executed)), batch=batch_id)
+        elif not has_batch(ledger.table, batch_id):
+            arrived = valued(trades.redenominate(trades.exported_trades(executed), rules))
+            ledger.merge(ledger.unknown(arrived), batch=batch_id)
+        if not has_batch(holdings, batch_id):
+            changed = latest_per_coin(ledger.last_merged().select(*LEG_ID, "ts", "coin", *figures))
+            holdings.upsert(changed.selectExpr(*HOLDING, *figures, "ts AS last_ts"), batch=batch_id)
+
+    return consume(books.landing.stream(spark, "order_exports", files_per_batch), handle, holdings, every)
 
 
 def stream_trading_sessions(
@@ -105,14 +111,16 @@ def stream_trading_sessions(
     gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """Group each account's trades into bursts of activity. A late trade extends or joins stored sessions."""
-    sessions = StoredTable(spark, f"{output_folder(spark, output)}/sessions", ["account_id", "first_ts"])
+    # Sessions are stored by their end: however long one lasts, a trade cannot touch it after that.
+    sessions = StoredTable(spark, f"{output_folder(spark, output)}/sessions", ["account_id", "last_ts"], "last_ts")
     seen = _line_journal(spark, f"{sessions.folder}_trades")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = orders.bookable_trades(batch).select("line_id", "landed_at", "account_id", "ts", "coin", "side")
         fresh = admit(seen, arrived, batch, batch_id)
         if not has_batch(sessions, batch_id):
-            changes = session_changes(sessions.read() if sessions.exists else None, fresh, gap)
+            (since,) = fresh.selectExpr(f"date(min(ts) - {interval(gap)})").first()
+            changes = session_changes(sessions.read_span(since) if sessions.exists else None, fresh, gap)
             sessions.upsert(changes, removed="merged_away", batch=batch_id)
 
     current = consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, sessions, every)

@@ -6,28 +6,27 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import literal
 from tradeledger.functions.times import interval
 from tradeledger.operators.orders import bookable_trades
 from tradeledger.operators.prices import QUESTION, parse_historical_quotes, price_requests, value_by_first_answer
 from tradeledger.scratch import lookup_side
 from tradeledger.sources.landing import Landing, Source
-from tradeledger.sources.stored import StoredTable, output_folder
+from tradeledger.sources.published import output_folder
+from tradeledger.sources.stored import StoredTable
 from tradeledger.streaming.batches import admit, consume, has_batch
 
 
-def _revalue(trades: DataFrame, answers: DataFrame, news: DataFrame, patience: timedelta) -> DataFrame:
-    """Value the stored trades that ``news`` can affect. Their times keep the scans off the rest of the history."""
-    span = news.selectExpr("min(landed_at)", "max(landed_at)").first()
-    first, last = (f"CAST({literal(end)} AS timestamp_ntz)" for end in span)
+def _revalue(trades: StoredTable, answers: StoredTable, news: DataFrame, patience: timedelta) -> DataFrame:
+    """Value the stored trades that ``news`` can affect. Their days keep the scans off the rest of the history."""
     questions = lookup_side(news.select(*QUESTION).distinct())
 
-    def concerned(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
-        near = rows.where(f"{time} >= {first} - {interval(reach)} AND {time} <= {last} + {interval(reach)}")
-        return near.join(questions, QUESTION, "left_semi")
+    def concerned(table: StoredTable, reach: timedelta) -> DataFrame:
+        ends = (f"date(min(landed_at) - {interval(reach)})", f"date(max(landed_at) + {interval(reach)})")
+        return table.read_span(*news.selectExpr(*ends).first()).join(questions, QUESTION, "left_semi")
 
-    affected = concerned(trades, "landed_at", patience)
-    return value_by_first_answer(affected, concerned(answers, "fetched_at", 2 * patience), patience)
+    # Trades are read in whole days, so their answers may lie up to a day further out.
+    affected = concerned(trades, patience)
+    return value_by_first_answer(affected, concerned(answers, 2 * patience + timedelta(days=1)), patience)
 
 
 def stream_trade_valuation(
@@ -53,8 +52,8 @@ def stream_trade_valuation(
             answers.append(usable.drop("payload").withColumnRenamed("coin", "quote"), batch=batch_id)
         if not has_batch(valued, batch_id):
             news = new_requests.select(*QUESTION, "landed_at")
-            news = news.union(answers.last_appended().select(*QUESTION, "fetched_at"))
-            valued.upsert(_revalue(requests.read(), answers.read(), news, patience), batch=batch_id)
+            news = news.union(answers.last_written().select(*QUESTION, "fetched_at"))
+            valued.upsert(_revalue(requests, answers, news, patience), batch=batch_id)
 
     lines = landing.stream(spark, "order_exports", files_per_batch).selectExpr("struct(*) AS line")
     replies = landing.stream(spark, "quote_payloads", files_per_batch).selectExpr("struct(*) AS reply")
