@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.llm.cross_parsing import PADDING, count_phrases, letter_windows, phrase_tables
-from tradeledger.llm.rows import shuffle_partitions
 from tradeledger.llm.texts import portions
+from tradeledger.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -44,6 +44,18 @@ def _draw_sample(rows: pa.Table, sample_bytes: int, seed: int) -> pa.Table:
     return pa.table({"lang": rows["lang"][:1], "sample": [shuffled[shuffled != PADDING][:sample_bytes].tobytes()]})
 
 
+def _chosen_draws(labelled: DataFrame, sample_texts: int) -> DataFrame:
+    """Up to ``sample_texts`` distinct values of ``draw`` for each language, of which there are few enough."""
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    counts = materialize(draws.groupBy("lang").count())
+    if counts.count() > MAX_LANGUAGES:
+        raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned.")
+    # A language is first thinned to a few times the sample, so that no task sorts all of it.
+    thinned = draws.join(F.broadcast(counts), "lang").where(f"draw % greatest(1, count DIV {2 * sample_texts}) = 0")
+    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return ranked.where(F.col("rank") <= sample_texts).select("lang", "draw")
+
+
 def learn_languages(
     docs: DataFrame,
     text_col: str = "text",
@@ -61,22 +73,12 @@ def learn_languages(
     labelled = docs.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).toDF("lang", "text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    # The least draws are found per salt first, so that no task sorts all of a language.
-    draws = labelled.select("lang", "draw").distinct()
-    for keys in (["lang", F.col("draw") % shuffle_partitions(docs)], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-        draws = draws.withColumn("rank", rank).where(F.col("rank") <= sample_texts).drop("rank")
-    chosen = draws.limit(MAX_LANGUAGES * sample_texts + 1).toArrow()
-    if len(chosen["lang"].unique()) > MAX_LANGUAGES:
-        raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned.")
-
-    spark = docs.sparkSession
-    texts = labelled.join(F.broadcast(spark.createDataFrame(chosen)), ["lang", "draw"]).distinct()
+    texts = labelled.join(F.broadcast(_chosen_draws(labelled, sample_texts)), ["lang", "draw"]).distinct()
     drawn = texts.groupBy("lang").applyInArrow(
         lambda rows: _draw_sample(rows, sample_bytes, seed), "lang string, sample binary"
     )
     samples = dict(sorted(drawn.collect()))
-    automata = spark.sparkContext.broadcast([phrase_tables(sample) for sample in samples.values()])
+    automata = docs.sparkSession.sparkContext.broadcast([phrase_tables(sample) for sample in samples.values()])
     # A phrase is a place in the sample or one of the 256 single bytes.
     return Languages(list(samples), np.log2([len(sample) + 256 for sample in samples.values()]), automata)
 
