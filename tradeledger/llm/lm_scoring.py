@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import log10
+from math import log10, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +99,7 @@ def train_language_model(
         lessons = materialize(_encode(texts, lexicon, seed)).withColumn("lesson", F.pmod("draw", F.lit(n_lessons)))
         for wave in range(waves):
             due = lessons.where(F.col("lesson") % waves == wave)
-            network = _averaged(network, due, learning_rate / (1 + wave), seed)
+            network = _averaged(network, due, learning_rate / sqrt(1 + wave), seed)
     return LanguageModel(counts, lexicon, network)
 
 

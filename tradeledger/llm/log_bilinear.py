@@ -10,6 +10,8 @@ import numpy as np
 
 END = 0
 _BATCH_TOKENS = 1024
+# Few tokens are cut into smaller batches, down to this size, so that they still give this many steps.
+_LEAST_BATCH_TOKENS, _LEAST_STEPS = 64, 256
 _NOISE_SYMBOLS = 32
 
 
@@ -60,14 +62,19 @@ class LogBilinear:
     def trained(self, symbols: np.ndarray, learning_rate: float, random: np.random.Generator) -> LogBilinear:
         """The network after one pass of AdaGrad over all ``symbols`` in random order."""
         network, gradient = self.replaced(self.parameters), self.replaced(self.parameters)
-        squares = np.ones_like(self.parameters)
+        squares = np.full_like(self.parameters, 0.01)
+        # The biases start out right, and the position matrices touch every prediction. Both move gently.
+        rates = self.replaced(np.full_like(self.parameters, learning_rate))
+        rates.biases *= 0.1
+        rates.positions *= 0.2
         before, order = contexts(symbols), random.permutation(len(symbols))
-        batches = np.array_split(order, len(order) // _BATCH_TOKENS + 1)
+        steps = max(len(order) // _BATCH_TOKENS + 1, min(len(order) // _LEAST_BATCH_TOKENS, _LEAST_STEPS))
+        batches = np.array_split(order, steps)
         noises = random.choice(len(self.prior), (len(batches), _NOISE_SYMBOLS), p=self.prior)
         for batch, noise in zip(batches, noises):
             network.contrast(before[batch], symbols[batch], noise, gradient)
             squares += np.square(gradient.parameters)
-            network.parameters += np.float32(learning_rate) * gradient.parameters / np.sqrt(squares)
+            network.parameters += rates.parameters * gradient.parameters / np.sqrt(squares)
         return network
 
     def contrast(self, before: np.ndarray, targets: np.ndarray, noise: np.ndarray, gradient: LogBilinear) -> None:
