@@ -4,4 +4,4 @@
 ``models`` turn DataFrames into DataFrames, and ``plans`` and ``streaming`` wire them into jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
