@@ -21,16 +21,19 @@ from tradeledger.llm.runs import run_bounds
 from tradeledger.llm.texts import PORTION_BYTES, small_batches, split_words, utf8_bytes
 
 SMOOTHING = 0.5
-_SHAPES = 1021
+_SHAPES = 1024
 _OWN_SYMBOLS = 1024
+# A prime near 2^32 divided by the golden ratio, for multiplicative hashing.
+_MULTIPLIER = np.uint32(2_654_435_761)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
     """The shared symbol of each word, from its first two bytes and its last."""
     raw, lengths = utf8_bytes(words)
     starts = run_bounds(lengths)[:-1]
-    first, second, last = (raw[starts + step].astype(np.int32) for step in (0, lengths > 1, lengths - 1))
-    return 1 + (first << 16 | second << 8 | last) % _SHAPES
+    first, second, last = (raw[starts + step].astype(np.uint32) for step in (0, lengths > 1, lengths - 1))
+    hashes = (first << 16 | second << 8 | last) * _MULTIPLIER
+    return 1 + (hashes // (2**32 // _SHAPES)).astype(np.int32)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
