@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import named
-from tradeledger.llm.rows import identified_texts, one_per_id, without_ids
+from tradeledger.llm.rows import identified_texts, most_frequent, one_per_id, without_ids
 from tradeledger.scratch import materialize
 
 # Every run of ASCII white space that is not already a single space.
@@ -75,7 +75,7 @@ def exact_groups(
     contents = contents.withColumn("digest", digest(F.col("content")))
     digests = materialize(contents.select("id", "digest"))
     repeats = digests.groupBy("digest").count().where("count > 1")
-    most_repeated = repeats.orderBy(F.desc("count"), "digest").limit(salted_digests).select("digest")
+    most_repeated = most_frequent(repeats, "count", salted_digests, "digest").select("digest")
     groups = materialize(_combine(contents, most_repeated, salts))
     return _members(digests, groups, contents).select(
         F.col("id").alias(id_col), "keep_id", "group_size", *named(kept="id = keep_id"), "digest"

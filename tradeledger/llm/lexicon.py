@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import named
 from tradeledger.llm.log_bilinear import END
+from tradeledger.llm.rows import most_frequent
 from tradeledger.llm.runs import run_bounds
 from tradeledger.llm.texts import PORTION_BYTES, small_batches, split_words, utf8_bytes
 
@@ -75,7 +75,7 @@ class Lexicon:
 
 def draw_lexicon(counts: DataFrame, n_texts: int, listed_words: int) -> Lexicon:
     """Sum up the result of ``count_words`` and list its commonest words."""
-    commonest = counts.orderBy(F.desc("count"), "word").limit(max(listed_words, _OWN_SYMBOLS)).toArrow()
+    commonest = most_frequent(counts, "count", max(listed_words, _OWN_SYMBOLS), "word").toArrow()
     shapes = counts.groupBy("shape").agg(*named(tokens="sum(count)", types="count(*)")).toArrow()
     shape, tokens, types = (column.to_numpy() for column in shapes)
 

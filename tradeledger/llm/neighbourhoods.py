@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.expressions import named
 from tradeledger.llm.parcels import PARCELS, Parcels
-from tradeledger.llm.rows import shuffle_partitions
+from tradeledger.llm.rows import most_frequent, shuffle_partitions
 from tradeledger.llm.runs import as_lists, equal_runs, run_bounds, run_numbers
 from tradeledger.llm.shingles import shingle_sets
 from tradeledger.llm.texts import small_batches
@@ -71,8 +71,8 @@ class Census:
 def _hot_shingles(sightings: DataFrame, census: Census) -> np.ndarray:
     """Three rows: the hot shingles in order, how often each was sighted, and its cell."""
     totals = sightings.groupBy("shingle").agg(*named(holders="sum(holders)", cell="min(id)"))
-    hottest = totals.where(F.col("holders") >= census.hot_holders).orderBy(F.desc("holders"), "shingle")
-    return np.stack([column.to_numpy() for column in hottest.limit(census.max_hot).toArrow().sort_by("shingle")])
+    hottest = most_frequent(totals.where(F.col("holders") >= census.hot_holders), "holders", census.max_hot, "shingle")
+    return np.stack([column.to_numpy() for column in hottest.toArrow().sort_by("shingle")])
 
 
 def _postings(batch: pa.RecordBatch, width: int, hot: np.ndarray) -> np.ndarray:

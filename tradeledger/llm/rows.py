@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
@@ -54,6 +55,18 @@ def without_ids(rows: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
     return rows.join(ids, rows[id_col] == ids["id"], "left_anti")
 
 
+def most_frequent(rows: DataFrame, count: str, k: int, tie_break: str) -> DataFrame:
+    """The ``k`` rows with the greatest positive ``count``, in that order.
+
+    A plain limit would send ``k`` rows of every partition to one task. A histogram of a few hundred
+    bins first tells how great the counts must be, so that only about ``k`` rows in all go there.
+    """
+    rows, magnitude = settle(rows), F.floor(8 * F.log2(count))
+    bins = dict(sorted(rows.groupBy(magnitude).count().collect(), reverse=True))
+    least = next((own for own, n_rows in zip(bins, accumulate(bins.values())) if n_rows >= k), 0)
+    return rows.where(magnitude >= least).orderBy(F.desc(count), tie_break).limit(k)
+
+
 def with_offsets(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
     """Add ``offset``: the sum of ``amount`` over the earlier rows of the same group.
 
