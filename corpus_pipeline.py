@@ -15,7 +15,7 @@ from tradeledger.llm.mixing import mixed_documents
 from tradeledger.llm.packing import pack_sequences
 from tradeledger.llm.queries import TRAINING_MIX, read_table
 from tradeledger.llm.texts import word_count
-from tradeledger.scratch import materialize
+from tradeledger.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

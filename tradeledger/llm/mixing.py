@@ -125,8 +125,9 @@ def draw_blocks(sized: DataFrame, plan: Plan, recipe: Recipe) -> DataFrame:
         "shard_ends": pa.array(plan.quotas.cumsum(axis=1).tolist(), pa.list_(pa.int64())),
     }
     sources = F.broadcast(sized.sparkSession.createDataFrame(pa.table(per_source)))
-    drawn = sized.join(sources, F.expr("source <=> name")).withColumn("draw", F.xxhash64("id", F.lit(recipe.seed)))
-    placed = with_offsets(drawn, ["source_number"], ["draw", "id"], F.col("size"))
+    numbered = sized.join(sources.select("name", "source_number"), F.expr("source <=> name")).drop("source", "name")
+    drawn = numbered.withColumn("draw", F.xxhash64("id", F.lit(recipe.seed)))
+    placed = with_offsets(drawn, ["source_number"], ["draw", "id"], F.col("size")).join(sources, "source_number")
 
     tokens = plan.block_tokens
     passes = f"""transform(sequence(0, {ceil(recipe.max_epochs) - 1}), epoch -> named_struct(
@@ -140,7 +141,7 @@ def draw_blocks(sized: DataFrame, plan: Plan, recipe: Recipe) -> DataFrame:
         'start', greatest(block * {tokens} - pass.low, 0),
         'n_tokens', least((block + 1) * {tokens}, pass.high) - greatest(block * {tokens}, pass.low)))"""
     spans = f"flatten(transform(filter({passes}, pass -> pass.low < pass.high), pass -> {spans_of_pass}))"
-    return placed.selectExpr("id", "source", "size", "source_size", "target", f"{spans} AS spans")
+    return placed.selectExpr("id", "name AS source", "size", "source_size", "target", f"{spans} AS spans")
 
 
 def mix_sources(
