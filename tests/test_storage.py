@@ -162,8 +162,10 @@ def test_a_report_that_stops_among_its_renames_is_completed(spark, tmp_path):
     write_report({"a": spark.range(1), "b": spark.range(1), "dropped": spark.range(1)}, str(tmp_path), day)
     with failing_rename(3), pytest.raises(Stopped):
         write_report({"a": spark.range(2), "b": spark.range(2)}, str(tmp_path), day)
-    assert Reports(spark, str(tmp_path)).read("dropped").count() == 0
-    assert [len(pq.read_table(tmp_path / table)) for table in ("a", "b")] == [2, 2]
+    assert [Reports(spark, str(tmp_path)).read(table).count() for table in ("a", "b", "dropped")] == [2, 2, 0]
+    assert sorted(len(pq.read_table(tmp_path / table)) for table in ("a", "b")) == [1, 2]
+    write_report({"a": spark.range(0)}, str(tmp_path), date(2024, 6, 2))
+    assert [len(pq.read_table(tmp_path / table)) for table in ("a", "b", "dropped")] == [2, 2, 0]
 
 
 def test_a_report_appears_whole_and_replaces_only_its_date(spark, tmp_path):

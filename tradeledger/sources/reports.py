@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ class Reports:
     """The reports in a folder. Each table is plain Parquet in ``<table>/report_date=<date>``.
 
     A report is staged in full and committed before its tables are renamed into place. If a run
-    stops among those renames, the next use of this class, even for reading, completes them.
+    stops among those renames, ``read`` still finds the whole report, and the next draft completes them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,28 +30,32 @@ class Reports:
 
     def dates(self) -> list[date]:
         """The dates that have a complete report."""
-        return sorted(map(date.fromisoformat, self.settle().current.get("dates", {})))
+        return sorted(map(date.fromisoformat, Commits(self.spark, self.folder).current.get("dates", {})))
 
     def read(self, table: str, report_date: date | None = None) -> DataFrame:
         """One table, with its ``report_date``, for one date or for all."""
-        current = self.settle().current
+        current = Commits(self.spark, self.folder).current
         if table not in current.get("schemas", {}):
             raise FileNotFoundError(f"No report in {self.folder} has a table {table!r}.")
         schema = StructType.fromJson(current["schemas"][table]).add("report_date", "date")
-        paths = [
-            self.part(table, day, current["schemas"]).path
-            for day, tables in current["dates"].items()
-            if table in tables and report_date in (None, date.fromisoformat(day))
-        ]
+        staged = current.get("staged", {"dates": [], "folder": ""})
+        paths: dict[str, list[str]] = {}
+        for day, tables in current["dates"].items():
+            if table in tables and report_date in (None, date.fromisoformat(day)):
+                base = f"{self.folder}/{staged['folder']}/{table}"
+                if day not in staged["dates"] or not files.exists(self.spark, f"{base}/report_date={day}"):
+                    base = f"{self.folder}/{table}"
+                paths.setdefault(base, []).append(f"{base}/report_date={day}")
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}").parquet(*paths)
+        parts = (self.spark.read.schema(schema).option("basePath", base).parquet(*paths[base]) for base in paths)
+        return reduce(DataFrame.union, parts)
 
     def part(self, table: str, day: str, schemas: Mapping[str, dict]) -> Published:
         """The folder of one table and date."""
         return Published(self.spark, self.folder, f"{table}/report_date={day}", StructType.fromJson(schemas[table]))
 
-    def settle(self) -> Commits:
+    def _settle(self) -> Commits:
         """Put in place whatever the last commit has left staged."""
         commits = Commits(self.spark, self.folder)
         record = dict(commits.current)
@@ -73,12 +78,12 @@ class Reports:
         draft = Draft(self, f"{self.folder}/{name}", dates)
         try:
             yield draft
-            commits = self.settle()
+            commits = self._settle()
             draft.discard_unchanged()
             schemas = {**commits.current.get("schemas", {}), **draft.schemas}
             tables = {**commits.current.get("dates", {}), **draft.tables}
             commits.add({"schemas": schemas, "dates": tables, "staged": {"folder": name, "dates": list(draft.tables)}})
-            self.settle()
+            self._settle()
         finally:
             if Commits(self.spark, self.folder).current.get("staged", {}).get("folder") != name:
                 files.remove_own(self.spark, draft.folder)
