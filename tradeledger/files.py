@@ -99,6 +99,11 @@ def _base(spark: SparkSession, path: str):
     return location
 
 
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The full address of the folder that the files of ``path`` are named from."""
+    return _base(spark, path).toString()
+
+
 def name_prefix(spark: SparkSession, folder: str) -> str:
     """What stands before the name of a file under ``folder`` in its absolute path."""
     return _base(spark, folder).toUri().getPath().rstrip("/") + "/"
@@ -119,5 +124,5 @@ def exact_paths(spark: SparkSession, folder: str, names: Iterable[str] | None) -
     """What to give a reader for the files that ``name_within`` calls ``names``, or for all of ``folder``."""
     if names is None:
         return [folder]
-    base = _base(spark, folder).toString().rstrip("/")
+    base = base_folder(spark, folder).rstrip("/")
     return [without_patterns(f"{base}/{name}") for name in names]

@@ -98,7 +98,9 @@ class Landing:
         """The rows of some files of orders or deposits, named from the input's folder on."""
         if only and (exports := self.exports(spark, name, only)):
             return exports.table()
-        return spark.read.schema(schemas.input_schema(name)).parquet(*files.exact_paths(spark, self.path(name), only))
+        # The base path keeps the columns by which the table is partitioned.
+        reader = spark.read.option("basePath", files.base_folder(spark, self.path(name)))
+        return reader.schema(schemas.input_schema(name)).parquet(*files.exact_paths(spark, self.path(name), only))
 
     def stream(self, spark: SparkSession, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of one input table as they arrive."""
