@@ -123,6 +123,15 @@ def test_merging_prices_again_changes_nothing(spark, messy, tmp_path):
         assert_same_rows(merged, run_sql(plain_sql("price_table_upsert"), messy))
 
 
+def test_the_stored_prices_follow_the_price_file(spark, land, tmp_path):
+    quotes = [(n, coin, inputs.epoch(NOON), NOON, f'{{"USD":{{"{coin}":0.125}}}}') for n, coin in enumerate("ABC")]
+    for by_hand in ({"A": "1", "B": "", "C": "3", "D": "4"}, {"A": "5", "B": "6", "C": "", "E": ""}):
+        folder = land(price_history=[(str(NOON), *line) for line in by_hand.items()], quote_payloads=quotes)
+        merged = prices.price_table_upsert(spark, folder, str(tmp_path))
+    expected = [("A", 5, "kept"), ("B", 6, "kept"), ("C", 8, "updated"), ("E", None, "pending")]
+    assert sorted(merged.drop("ts").collect()) == expected
+
+
 def test_the_extended_price_file_needs_no_further_lines(spark, messy, tmp_path):
     folder = tmp_path / "price_history.txt"
 

@@ -140,6 +140,22 @@ def value_by_first_answer(trades: DataFrame, answers: DataFrame, patience: timed
     )
 
 
+def loaded_prices(prices: DataFrame) -> DataFrame:
+    """A price table in the form in which it is stored, with ``action`` in place of the state."""
+    return prices.selectExpr(*PRICE_KEY, "usd_price", "if(state = 'priced', 'kept', state) AS action")
+
+
+def price_file_changes(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows to upsert so that a stored price table follows the price file, and the keys that it ``has_lost``.
+
+    A key that the file leaves without a price keeps one that the service gave it.
+    """
+    both = stored.selectExpr(*PRICE_KEY, "struct(usd_price, action) AS was").join(loaded, PRICE_KEY, "full")
+    is_by_hand = "action IN ('kept', 'conflict') OR was.action IN ('kept', 'conflict') OR was IS NULL"
+    changed = both.where(f"({is_by_hand}) AND NOT was <=> struct(usd_price, action)")
+    return changed.selectExpr(*loaded.columns, "action IS NULL AS has_lost")
+
+
 def price_changes(stored: DataFrame, needed: DataFrame, quotes: DataFrame) -> DataFrame:
     """The rows to upsert so that a stored price table has every ``needed`` key and what ``quotes`` know.
 

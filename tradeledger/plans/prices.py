@@ -65,13 +65,16 @@ def price_request_append(spark: SparkSession, source: Source, output: str | None
 def price_table_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge the service's prices into a stored price table, without overwriting any kept by hand.
 
-    The table starts as the price file. ``action`` tells how each key came by its present state.
+    The table starts as the price file and follows its later changes. ``action`` tells how each key
+    came by its present state.
     """
     books = Books(spark, source)
     table = StoredTable(spark, f"{output_folder(spark, output)}/prices", PRICE_KEY)
-    if not table.exists:
-        loaded = derive(books.prices, action="if(state = 'priced', 'kept', state)")
-        table.replace(loaded.select(*PRICE_KEY, "usd_price", "action"))
+    loaded = prices.loaded_prices(books.prices)
+    if table.exists:
+        table.upsert(prices.price_file_changes(table.read(), loaded), removed="has_lost")
+    else:
+        table.replace(loaded)
     needed = valuation_checks.needing_prices(books.unvalued_legs).selectExpr("ts", "price_coin AS coin")
     table.upsert(prices.price_changes(table.read(), needed, books.quotes))
     return table.read()
