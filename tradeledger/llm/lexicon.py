@@ -40,7 +40,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """Every ``word`` in the column ``text``, with its ``shape`` and ``count``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 * PORTION_BYTES):
+        for batch in small_batches(batches, 8 * PORTION_BYTES):
             words, counts = split_words(batch["text"])[0].value_counts().flatten()
             yield pa.record_batch({"word": words, "shape": _shapes(words), "count": counts})
 

@@ -62,7 +62,7 @@ class Census:
     bounds what is broadcast. None of these settings changes which sets are found similar.
     """
 
-    bucket_shingles: int = 1_000_000
+    bucket_shingles: int = 750_000
     hot_holders: int = 500
     max_hot: int = 1 << 18
     fan_out: int = Parcels.fan_out

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 def word_count(text: Column | str) -> Column:
@@ -24,7 +24,9 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]
     """Consecutive ranges of whole ``texts``, each of at most ``max_bytes`` besides its first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     firsts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    # Python workers outlive their tasks, and Arrow would keep the memory of its largest batches.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
