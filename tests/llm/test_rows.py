@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeledger.llm import rows
 
@@ -27,3 +28,15 @@ def test_the_same_one_of_differing_rows_with_one_id_stays_in_any_order(spark):
     one, other = (spark.createDataFrame(ordered, "id long, text string") for ordered in (versions, versions[::-1]))
     kept = sorted(rows.one_per_id(one).collect())
     assert kept == sorted(rows.one_per_id(other).collect()) and [row.id for row in kept] == [1, 2]
+
+
+@pytest.mark.parametrize("hot_key", ["1500L", "NULL"])
+def test_rows_that_tie_are_numbered_by_many_tasks(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = rows.with_row_numbers(session.range(3000).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key"), ["key"])
+    found = sorted(numbered.select("row_number", F.coalesce("key", F.lit(-1))).collect())
+    numbers, keys = map(list, zip(*found))
+    assert numbers == list(range(3000)) and keys == sorted(keys)
+    per_task = session.read.parquet(*numbered.inputFiles()).groupBy("slice").count().collect()
+    assert max(row["count"] for row in per_task) < 750

@@ -50,6 +50,15 @@ def test_odd_and_repeated_rows_each_get_a_slot_whatever_their_order(spark):
     assert {(row.doc_id, row.text, row.position) for row in one} == {(*row, "extra") for row in rows}
 
 
+def test_a_row_that_makes_up_half_the_table_gives_the_same_slots_in_any_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(2000).selectExpr("if(id % 2 = 0, 1000, id) AS doc_id", "map('a', 1) AS tags")
+    one, other = (assign_shards(docs.repartition(n), 16).select("slot", "shard", "doc_id").collect() for n in (1, 7))
+    assert sorted(one) == sorted(other)
+    assert sorted(16 * row.slot + row.shard for row in one) == list(range(2000))
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), 3), str(tmp_path / "out"))
     for shard, n_rows in enumerate([34, 33, 33]):

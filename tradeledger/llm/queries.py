@@ -92,7 +92,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The shard and slot of every document, with a size and a checksum by which a loader can verify it."""
     checks = named(size="coalesce(octet_length(text), 0) + 1L", text_crc32="crc32(coalesce(text, ''))")
-    sharded = assign_shards(read_table(spark, tables, "documents").select("doc_id", *checks), SHARDS)
+    sharded = assign_shards(materialize(read_table(spark, tables, "documents").select("doc_id", *checks)), SHARDS)
     # Shards are balanced by rows, so their number cannot grow without moving rows between all of them.
     sharded = derive(sharded, law="'rows'", grown_shard="int(NULL)")
     return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

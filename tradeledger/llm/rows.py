@@ -67,6 +67,22 @@ def most_frequent(rows: DataFrame, count: str, k: int, tie_break: str) -> DataFr
     return rows.where(magnitude >= least).orderBy(F.desc(count), tie_break).limit(k)
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``row_number``, which counts from 0 in ``order``. ``rows`` must come in the same order in every scan.
+
+    The place of a row in that scan is the last sort key, so even rows that tie in ``order`` are
+    shared among the tasks. Each task numbers its own range, and only one count per range is collected.
+    """
+    place = F.monotonically_increasing_id()
+    ordered = rows.withColumn("place", place).orderBy(*order, "place")
+    placed = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "place": place}))
+    slices = sorted(placed.groupBy("slice").agg(F.min("place"), F.count("*")).collect())
+    starts = accumulate((n_rows for _, _, n_rows in slices), initial=0)
+    shifts = [(number, start - first_place) for (number, first_place, _), start in zip(slices, starts)]
+    shifted = placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts, "slice int, shift long")), "slice")
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias("row_number"))
+
+
 def with_offsets(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
     """Add ``offset``: the sum of ``amount`` over the earlier rows of the same group.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.rows import with_offsets
+from tradeledger.llm.rows import with_row_numbers
 from tradeledger.scratch import settle
 
 _STEPS = 6
@@ -70,8 +70,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_col: str = "do
     slots have no gaps, and both follow from a row's number, the count and the seed alone.
 
     Every row gets a slot of its own, whatever its content. Null ids come first, and rows that share
-    an id are ordered by a hash of their content. An empty table gives no rows. The added columns
-    replace any of the same name.
+    an id are ordered by a hash of their content, in as many tasks as their number calls for. An empty
+    table gives no rows. The added columns replace any of the same name.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed.")
@@ -83,14 +83,14 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_col: str = "do
         return pa.array(permutation.positions(row_numbers.to_numpy()))
 
     whole = rows.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
-    numbered = with_offsets(whole.withColumn("tie", F.xxhash64(F.to_json("row"))), [], ["id", "tie"], F.lit(1))
+    numbered = with_row_numbers(whole.withColumn("tie", F.xxhash64(F.to_json("row"))), ["id", "tie"])
     row = (
         F.col("row")
-        .withField("row_number", F.col("offset"))
+        .withField("row_number", F.col("row_number"))
         .withField("shard", F.expr(f"int(position % {shards})"))
         .withField("slot", F.expr(f"position DIV {shards}"))
     )
-    return numbered.withColumn("position", position_of("offset")).select(row.alias("row")).select("row.*")
+    return numbered.withColumn("position", position_of("row_number")).select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
