@@ -11,13 +11,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+from tradeledger.llm.runs import run_bounds
+
 PORTION_BYTES = 2 << 20
 
 
+def _count_words(texts: pa.Array) -> np.ndarray:
+    raw, lengths = utf8_bytes(texts)
+    in_word = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
+    follows_word, firsts = np.roll(in_word, 1), run_bounds(lengths)[:-1][lengths > 0]
+    follows_word[firsts] = False
+    counts = np.zeros(len(texts), np.int64)
+    counts[lengths > 0] = np.add.reduceat(in_word & ~follows_word, firsts, dtype=np.int32)
+    return counts
+
+
 def word_count(text: Column | str) -> Column:
-    """The number of words in ``text``, which is 0 for null."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+    """The number of words in ``text``, which is 0 for null.
+
+    It counts the bytes at which a word begins, since ``regexp_count`` would make a string of every word.
+    """
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array([_count_words(texts[part]) for part in portions(texts)], pa.int64()).combine_chunks()
+
+    return count(F.coalesce(text, F.lit("")))
 
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
