@@ -18,8 +18,9 @@ from tradeledger.functions.expressions import named
 from tradeledger.llm.rows import identified_texts, most_frequent, one_per_id, without_ids
 from tradeledger.scratch import materialize
 
-# Every run of ASCII white space that is not already a single space.
-_UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Every run of ASCII white space, which is all that Java's \s matches, that is not already a single space.
+# The choice comes after the first character, so that a letter is passed over with one test.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def sha256(content: Column) -> Column:
