@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests import inputs
 from tests.comparison import assert_same_rows, run_sql
-from tests.stops import stop_at_commit
+from tests.stops import Stopped, stop_at_commit
 from tradeledger.plans.sql import plain_sql
+from tradeledger.sources.landing import Landing
 from tradeledger.sources.stored import StoredTable
 from tradeledger.streaming import market, orders, valuation
 
@@ -70,8 +71,43 @@ def test_holdings_equal_the_end_of_the_ledger(interrupted, messy, by_date):
     tables = inputs.messy_tables()
     lines = sorted(tables["order_exports"], key=lambda line: by_date and (line["date_utc"] or ""))
     held = interrupted(orders.stream_holdings, {**tables, "order_exports": lines[:600]}, {"order_exports": lines[500:]})
-    expected = run_sql(plain_sql("latest_per_coin"), messy).rename_columns({"ts": "last_ts"})
-    assert_same_rows(held, expected.select(held.columns))
+    assert_same_rows(held, closing_holdings(messy, held.columns))
+
+
+def closing_holdings(folder: str, columns: list[str]):
+    return run_sql(plain_sql("latest_per_coin"), folder).rename_columns({"ts": "last_ts"}).select(columns)
+
+
+def test_holdings_follow_changed_prices_entries_and_swaps_across_a_stop(spark, land, tmp_path):
+    tables = inputs.messy_tables()
+    changes = {
+        "price_history": tables["price_history"][::2],
+        "manual_trades": tables["manual_trades"][::2],
+        "swap_rules": [("AAA", "RENAMED", 2.0)],
+    }
+    before, after = land(**tables), land(**{**tables, **changes})
+    first = orders.stream_holdings(spark, before, str(tmp_path))
+    changed = Landing(after, paths={"order_exports": f"{before}/order_exports.parquet"})
+    with stop_at_commit(2), pytest.raises(Stopped):
+        orders.stream_holdings(spark, changed, str(tmp_path))
+    held = orders.stream_holdings(spark, changed, str(tmp_path))
+    assert_same_rows(held, closing_holdings(after, held.columns))
+    assert {row.coin for row in first.collect()} - {row.coin for row in held.collect()}
+
+    for folder in (before, after):
+        inputs.deliver(folder, "order_exports", [inputs.order(-1, NOON, "AAAUSDT", "BUY", 1, 1)])
+    assert_same_rows(orders.stream_holdings(spark, changed, str(tmp_path)), closing_holdings(after, held.columns))
+    with stop_at_commit(1):
+        orders.stream_holdings(spark, changed, str(tmp_path))
+
+
+def test_a_holding_that_loses_its_last_trade_falls_back_to_the_one_before(spark, land, tmp_path):
+    lines = [inputs.order(1, at(0), "BUSDT", "BUY", 1, 4), inputs.order(2, at(1), "AUSDT", "BUY", 2, 3)]
+    swapped = land(order_exports=lines, swap_rules=[("A", "B", 1.0)])
+    unswapped = Landing(swapped, paths={"swap_rules": f"{land()}/swap_rules.parquet"})
+    for source, expected in ((swapped, [("B", 3, at(1))]), (unswapped, [("A", 2, at(1)), ("B", 1, at(0))])):
+        held = orders.stream_holdings(spark, source, str(tmp_path))
+        assert as_tuples(held.select("coin", "position", "last_ts")) == expected
 
 
 def test_late_trades_extend_and_join_sessions(interrupted):

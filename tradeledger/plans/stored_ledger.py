@@ -7,14 +7,27 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import derive, literal
-from tradeledger.operators import restatements
-from tradeledger.operators.legs import LEG_COLUMNS
+from tradeledger.functions.expressions import derive, literal, named, one_of
+from tradeledger.operators import orders, restatements, trades
+from tradeledger.operators.ledger import HOLDING
+from tradeledger.operators.legs import LEG_COLUMNS, trade_legs
 from tradeledger.operators.orders import Booking
 from tradeledger.operators.restatements import IS_LEG, LEDGER_KEY
+from tradeledger.plans.books import Books
 from tradeledger.scratch import materialize
 from tradeledger.sources.stored import StoredTable
 
+# The swap rules that a ledger is booked with are settings, and are kept in its commit record.
+MAX_SWAP_RULES = 10_000
+
+
+def listed_rules(books: Books) -> dict[str, list]:
+    """The new coin and the ratio for each swapped coin."""
+    rules = trades.usable_rules(books.raw("swap_rules")).limit(MAX_SWAP_RULES + 1).collect()
+    if len(rules) > MAX_SWAP_RULES:
+        raise ValueError(f"A stored ledger takes at most {MAX_SWAP_RULES} swap rules.")
+    return {old_coin: [new_coin, ratio] for old_coin, new_coin, ratio in rules}
+
 
 class StoredLedger:
     """The rows of ``restatements.resumable_ledger``, each with the number of the merge that last wrote it.
@@ -51,10 +64,28 @@ class StoredLedger:
             rows = restatements.ledger_changes(self.table.read_span(first_day), changes)
             self.table.upsert(derive(rows, merge_no=literal(merges)), removed="is_gone", **notes)
 
+    def restate(self, books: Books, prices: DataFrame, lines: DataFrame, **notes) -> None:
+        """Book the order ``lines``, and follow ``prices`` and the hand-entered trades and swap rules of ``books``.
+
+        All booked legs are checked. Of the other orders, only the pairs whose swap has changed are read.
+        """
+        booking, old_rules, rules = books.booking, self.table.notes.get("swap_rules", {}), listed_rules(books)
+        if swapped := sorted(coin for coin in old_rules | rules if old_rules.get(coin) != rules.get(coin)):
+            pairs = (coin + quote for coin in swapped for quote in booking.quotes)
+            lines = lines.unionByName(books.raw("order_exports").where(one_of("pair", pairs)))
+        booked = materialize(books.book(orders.bookable_trades(lines, booking)))
+        rebooked = materialize(trade_legs(booked, prices, booking.usd_quotes))
+        self.merge(materialize(restatements.corrections(self.legs(), rebooked, prices)), **notes, swap_rules=rules)
+
     def last_merged(self) -> DataFrame:
         """The ledger rows that the last commit wrote. They reach to the end of their holdings."""
         return self.table.last_written().where(IS_LEG)
 
+    def last_shortened(self) -> DataFrame:
+        """The holdings of which the last commit wrote no leg, because it only took away their latest ones."""
+        written = self.table.last_written().groupBy(*HOLDING).agg(*named(has_leg=f"bool_or({IS_LEG})"))
+        return written.where("NOT has_leg").select(*HOLDING)
+
     def read(self) -> DataFrame:
         """All ledger rows, with what the last merge did to each as ``change_kind``."""
         rows = self.table.read().where(IS_LEG)

@@ -6,14 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import derive, literal, one_of
-from tradeledger.operators import orders, restatements, trades
+from tradeledger.functions.expressions import derive, literal
+from tradeledger.operators import orders, trades
 from tradeledger.operators.ledger import LEDGER_COLUMNS
 from tradeledger.operators.legs import LEG_ID, expand_legs, needed_price_lines, trade_legs
 from tradeledger.operators.orders import Booking
 from tradeledger.operators.prices import known_prices, price_table
 from tradeledger.plans.books import Books, EditedBooks
-from tradeledger.plans.stored_ledger import StoredLedger
+from tradeledger.plans.stored_ledger import StoredLedger, listed_rules
 from tradeledger.scratch import materialize
 from tradeledger.sources import schemas
 from tradeledger.sources.account_exports import read_exports
@@ -22,22 +22,11 @@ from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.published import output_folder, store_tables
 from tradeledger.sources.stored import StoredTable
 
-# The swap rules that a ledger is booked with are settings, and are kept in its commit record.
-MAX_SWAP_RULES = 10_000
-
 
 def _open_ledger(spark: SparkSession, folder: str, booking: Booking) -> tuple[StoredLedger, FileJournal]:
     return StoredLedger(spark, f"{folder}/ledger", booking), FileJournal(spark, f"{folder}/ledger_files")
 
 
-def _listed_rules(books: Books) -> dict[str, list]:
-    """The new coin and the ratio for each swapped coin."""
-    rules = trades.usable_rules(books.raw("swap_rules")).limit(MAX_SWAP_RULES + 1).collect()
-    if len(rules) > MAX_SWAP_RULES:
-        raise ValueError(f"A stored ledger takes at most {MAX_SWAP_RULES} swap rules.")
-    return {old_coin: [new_coin, ratio] for old_coin, new_coin, ratio in rules}
-
-
 def ledger_incremental_update(
     spark: SparkSession,
     source: Source,
@@ -57,7 +46,7 @@ def ledger_incremental_update(
     lines = books.landing.read_files(spark, "order_exports", names_to_read(arrived))
     if not ledger.table.exists:
         is_late = f"landed_at >= {literal(first_cut)}"
-        ledger.start(books.legs.where(f"({is_late}) IS NOT TRUE"), swap_rules=_listed_rules(books))
+        ledger.start(books.legs.where(f"({is_late}) IS NOT TRUE"), swap_rules=listed_rules(books))
         lines = lines.where(is_late)
 
     if not arrived.isEmpty():
@@ -89,15 +78,9 @@ def ledger_price_restatement(
     lines = books.landing.read_files(spark, "order_exports", names_to_read(arrived) if ledger.table.exists else [])
     if not ledger.table.exists:
         unedited = Books(spark, source, booking)
-        ledger.start(unedited.legs, swap_rules=_listed_rules(unedited))
-
-    old_rules, rules = ledger.table.notes["swap_rules"], _listed_rules(books)
-    if swapped := sorted(coin for coin in old_rules | rules if old_rules.get(coin) != rules.get(coin)):
-        pairs = (coin + quote for coin in swapped for quote in booking.quotes)
-        lines = lines.unionByName(books.raw("order_exports").where(one_of("pair", pairs)))
-    prices = materialize(known_prices(books.prices))
-    rebooked = trade_legs(materialize(books.book(orders.bookable_trades(lines, booking))), prices, booking.usd_quotes)
-    ledger.merge(materialize(restatements.corrections(ledger.legs(), materialize(rebooked), prices)), swap_rules=rules)
+        ledger.start(unedited.legs, swap_rules=listed_rules(unedited))
+
+    ledger.restate(books, materialize(known_prices(books.prices)), lines)
     if not arrived.isEmpty():
         journal.finish(arrived)
 

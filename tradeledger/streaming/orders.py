@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.functions.expressions import derive, named, one_of
+from tradeledger.functions.expressions import derive, multiset_digest, named, one_of
 from tradeledger.functions.pairs import DOLLAR_QUOTES
 from tradeledger.functions.times import interval, seconds_between
 from tradeledger.operators import orders, trades
@@ -16,7 +16,7 @@ from tradeledger.operators.orders import Booking
 from tradeledger.operators.prices import known_prices
 from tradeledger.operators.sessions import session_changes
 from tradeledger.plans.books import Books
-from tradeledger.plans.stored_ledger import StoredLedger
+from tradeledger.plans.stored_ledger import StoredLedger, listed_rules
 from tradeledger.scratch import materialize
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.published import output_folder
@@ -66,6 +66,26 @@ def order_history_upsert(
     return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, history, every)
 
 
+def _version(table: DataFrame) -> str:
+    """A digest of the rows of ``table``, whatever their order and their files."""
+    return table.selectExpr(f"string({multiset_digest('struct(*), to_json(struct(*))')})").first()[0]
+
+
+def _follow_ledger(holdings: StoredTable, ledger: StoredLedger) -> None:
+    """Bring ``holdings`` up to the last merge of ``ledger``, which must be the only one that they lack."""
+    merges = ledger.table.notes["merges"]
+    if holdings.notes.get("merges") == merges:
+        return
+    figures = ("n_buys", "n_sells", "position", "avg_buy_price", "avg_sell_price", "realized_pnl")
+    rows, shortened = ledger.last_merged(), materialize(ledger.last_shortened())
+    if not shortened.isEmpty():
+        rows = rows.unionByName(ledger.read().join(shortened, HOLDING, "left_semi"))
+    latest = latest_per_coin(rows.select(*LEG_ID, "ts", "coin", *figures))
+    changes = latest.selectExpr(*HOLDING, *figures, "ts AS last_ts", "false AS is_cleared")
+    changes = changes.unionByName(derive(shortened, is_cleared="true"), allowMissingColumns=True)
+    holdings.upsert(changes, removed="is_cleared", merges=merges)
+
+
 def stream_holdings(
     spark: SparkSession,
     source: Source,
@@ -77,13 +97,14 @@ def stream_holdings(
     """Keep each holding's position, average prices and realized profit current, back-dated trades included.
 
     A ledger is kept beside the holdings, so that a back-dated trade is replayed from its own time
-    on. Hand-entered trades, swap rules and prices are taken as fixed.
+    on. Hand-entered trades, swap rules and prices are read when a run starts. If they differ from those
+    of the run before, the holdings that they affect are restated first, and one left without trades goes.
     """
     books = Books(spark, source, booking)
     holdings = StoredTable(spark, f"{output_folder(spark, output)}/holdings", HOLDING)
     ledger = StoredLedger(spark, f"{holdings.folder}_ledger", booking)
     prices, rules = materialize(known_prices(books.prices)), books.raw("swap_rules")
-    figures = ("n_buys", "n_sells", "position", "avg_buy_price", "avg_sell_price", "realized_pnl")
+    versions = [_version(table) for table in (prices, rules, books.raw("manual_trades"))]
 
     def valued(booked: DataFrame) -> DataFrame:
         return trade_legs(materialize(booked), prices, booking.usd_quotes)
@@ -91,15 +112,21 @@ def stream_holdings(
     def handle(batch: DataFrame, batch_id: int) -> None:
         executed = orders.bookable_trades(batch, booking)
         if not ledger.table.exists:
-            ledger.start(valued(books.book(executed)), batch=batch_id)
+            legs = valued(books.book(executed))
+            ledger.start(legs, batch=batch_id, swap_rules=listed_rules(books), versions=versions)
         elif not has_batch(ledger.table, batch_id):
             arrived = valued(trades.redenominate(trades.exported_trades(executed), rules))
             ledger.merge(ledger.unknown(arrived), batch=batch_id)
-        if not has_batch(holdings, batch_id):
-            changed = latest_per_coin(ledger.last_merged().select(*LEG_ID, "ts", "coin", *figures))
-            holdings.upsert(changed.selectExpr(*HOLDING, *figures, "ts AS last_ts"), batch=batch_id)
-
-    return consume(books.landing.stream(spark, "order_exports", files_per_batch), handle, holdings, every)
+        _follow_ledger(holdings, ledger)
+
+    lines = books.landing.stream(spark, "order_exports", files_per_batch)
+    if ledger.table.exists:
+        # A stop may have come between the commits of the ledger and of the holdings.
+        _follow_ledger(holdings, ledger)
+        if ledger.table.notes.get("versions") != versions:
+            ledger.restate(books, prices, spark.createDataFrame([], lines.schema), versions=versions)
+            _follow_ledger(holdings, ledger)
+    return consume(lines, handle, holdings, every)
 
 
 def stream_trading_sessions(
