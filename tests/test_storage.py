@@ -159,7 +159,9 @@ def test_an_export_with_other_column_names_or_moved_nulls_is_a_new_one(spark, tm
 
 def test_a_report_that_stops_among_its_renames_is_completed(spark, tmp_path):
     day = date(2024, 6, 1)
-    write_report({"a": spark.range(1), "b": spark.range(1), "dropped": spark.range(1)}, str(tmp_path), day)
+    with Reports(spark, str(tmp_path)).draft([day]) as draft:
+        for table in ("dropped", "b", "a"):
+            draft.add({table: spark.range(1)})
     with failing_rename(3), pytest.raises(Stopped):
         write_report({"a": spark.range(2), "b": spark.range(2)}, str(tmp_path), day)
     assert [Reports(spark, str(tmp_path)).read(table).count() for table in ("a", "b", "dropped")] == [2, 2, 0]

@@ -56,12 +56,12 @@ class Reports:
         return Published(self.spark, self.folder, f"{table}/report_date={day}", StructType.fromJson(schemas[table]))
 
     def _settle(self) -> Commits:
-        """Put in place whatever the last commit has left staged."""
+        """Put in place whatever the last commit has left staged, by name and not by which write ended first."""
         commits = Commits(self.spark, self.folder)
         record = dict(commits.current)
         if staged := record.pop("staged", None):
             for day in staged["dates"]:
-                for table in record["schemas"]:
+                for table in sorted(record["schemas"]):
                     part = self.part(table, day, record["schemas"])
                     source = f"{self.folder}/{staged['folder']}/{part.name}"
                     if files.exists(self.spark, source):
