@@ -40,3 +40,20 @@ def rows_scanned(spark):
             if node.name().startswith("Scan "):
                 (rows,) = (metric for metric in _items(node.metrics()) if metric.name() == "number of output rows")
                 scans.append((node.desc(), int(values.get(rows.accumulatorId(), "0").replace(",", ""))))
+
+
+@contextmanager
+def stages_run(spark):
+    """Gives a list that is filled, when the block ends, with Spark's figures for the stages that ran within it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def next_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first = next_job()
+    yield stages
+    tracker = spark.sparkContext.statusTracker()
+    ids = {stage for job in range(first, next_job()) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = (context.statusStore().lastStageAttempt(stage) for stage in sorted(ids) if tracker.getStageInfo(stage))
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())

@@ -13,9 +13,10 @@ from pyspark.errors import PySparkException
 
 from tests import inputs
 from tests.comparison import assert_same_rows
-from tests.scans import rows_scanned
+from tests.scans import rows_scanned, stages_run
 from tests.stops import Stopped, stop_at_commit
 from tradeledger.plans import orders, prices, upkeep
+from tradeledger.sources import folders
 from tradeledger.sources.account_exports import read_exports
 from tradeledger.sources.landing import Landing, read_deposits, read_orders, read_price_history
 from tradeledger.sources.stored import StoredTable
@@ -163,3 +164,40 @@ def test_synced_trades_follow_new_overwritten_and_emptied_files_across_a_stop(sp
     assert not scans.of("FileScan text")
     rejects = StoredTable(spark, str(output / "synced_rejects")).read()
     assert as_tuples(rejects.select("file", "row_no")) == [("1/2023.csv", 1), ("3/notes.csv", 1)]
+
+
+def test_thousands_of_small_files_are_synced_by_a_few_tasks(spark, tmp_path):
+    n_files = 200 * spark.sparkContext.defaultParallelism
+    for account_id in range(n_files):
+        put(tmp_path / f"in/{account_id}/2023.csv", HEADER + trade(account_id))
+    with stages_run(spark) as stages:
+        trades = upkeep.export_folder_sync(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert as_tuples(trades.select("account_id", "row_no", "qty")) == [(n, 1, n) for n in range(n_files)]
+    assert max(stage.numTasks() for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("is_reachable", [True, False])
+def test_tasks_list_and_read_the_same_lines_as_sparks_readers(spark, tmp_path, monkeypatch, is_reachable):
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 1000)
+    if not is_reachable:
+        monkeypatch.setattr(folders, "_arrow_address", lambda *_: None)
+    folder = tmp_path / "déjà 100%"
+    contents = {
+        "1/a b%20+.csv": "\ufeff" + (HEADER + trade(1) + "\n" + trade("2\x0b\u2028")).replace("\n", "\r\n"),
+        "1/large.csv": HEADER + trade(3) * 50,
+        "old/_year=1/2/a.csv": ("Title\n" + HEADER + trade('"4') + trade(5)).replace("\n", "\r").rstrip(),
+        "3/wider.csv": f"Note,{HEADER}x,{trade(6)}",
+        "3/notes.csv": "no header",
+        "3/empty.csv": "",
+        **dict.fromkeys(["3/.a.csv", "3/_a.csv", "_hidden/3/a.csv", "3/a.txt", "4/a.csv"], HEADER + trade(7)),
+    }
+    for name, text in contents.items():
+        put(folder / name, text)
+    (folder / "4/latin.csv").write_bytes((HEADER + trade(8, "ÉUSDT")).encode("latin-1"))
+    listing = folders.list_files(spark, str(folder), "*.csv")
+    assert as_tuples(listing) == as_tuples(folders.scan_listing(spark, str(folder), "*.csv"))
+    by_listing, by_names = (
+        as_tuples(read_exports(spark, str(folder), "csv", "order_exports", only).lines)
+        for only in (listing, folders.file_names(listing))
+    )
+    assert (len(by_listing), by_listing) == (59, by_names)

@@ -18,6 +18,7 @@ from tradeledger.scratch import materialize
 from tradeledger.sources import schemas
 from tradeledger.sources.account_exports import read_exports
 from tradeledger.sources.arrivals import FileJournal, names_to_read
+from tradeledger.sources.folders import list_files
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.published import output_folder, store_tables
 from tradeledger.sources.stored import StoredTable
@@ -102,11 +103,11 @@ def export_folder_sync(
     exports_folder = landing.paths.get("order_exports", landing.folder)
     booked, rejects = (StoredTable(spark, f"{folder}/synced_{name}", ["file"]) for name in ("trades", "rejects"))
     journal = FileJournal(spark, f"{folder}/synced_files")
-    arrived = journal.changes(exports_folder, "*.[cC][sS][vV]")
+    arrived = journal.changes_in(list_files(spark, exports_folder, "*.[cC][sS][vV]"))
     has_news = not arrived.isEmpty()
 
     if has_news or not booked.exists:
-        exports = read_exports(spark, exports_folder, "csv", "order_exports", names_to_read(arrived))
+        exports = read_exports(spark, exports_folder, "csv", "order_exports", arrived.where("NOT is_gone"))
         usable = exports.lines.where("account_id IS NOT NULL AND defect IS NULL")
         screened = materialize(orders.screen_orders(usable, booking, keep=["file", "row_no"]))
         place = ("file", "account_id", "row_no")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger import files
-from tradeledger.functions.expressions import derive, named
+from tradeledger.functions.expressions import derive
 from tradeledger.scratch import materialize
+from tradeledger.sources.folders import file_names, scan_listing
 from tradeledger.sources.stored import StoredTable
 
 
@@ -22,28 +22,26 @@ class FileJournal:
         return self._table.notes.get("runs", 0)
 
     def changes(self, folder: str, pattern: str = "*") -> DataFrame:
-        """Each ``file`` under ``folder`` that is new or changed, however old its time, or that ``is_gone``.
-
-        No file is opened. An empty one counts as gone.
-        """
-        spark = self._table.spark
-        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-        version = "concat(length, '@', unix_micros(modificationTime))"
-        changes = found.select(*named(file=files.name_within(spark, folder), version=version))
+        """``changes_in`` the listing of ``folder``. No file is opened, and an empty one counts as gone."""
+        return self.changes_in(scan_listing(self._table.spark, folder, pattern))
+
+    def changes_in(self, listing: DataFrame) -> DataFrame:
+        """Each ``file`` of ``listing`` that is new or changed, however old its time, or that ``is_gone`` from it."""
+        changes = derive(listing, version="concat(size, '@', modified)")
         if self._table.exists:
             known = self._table.read().withColumnRenamed("version", "known_version")
             changes = changes.join(known, "file", "full").where("NOT version <=> known_version")
-        return materialize(changes.selectExpr("file", "version", "version IS NULL AS is_gone"))
+        return materialize(changes.selectExpr(*listing.columns, "version", "version IS NULL AS is_gone"))
 
     def begin(self, changes: DataFrame) -> None:
         """Note that work on ``changes`` has begun, so that they come up again after a stop even if they are gone."""
-        self._table.upsert(derive(changes, version="'unfinished'").drop("is_gone"), runs=self.runs)
+        self._table.upsert(changes.selectExpr("file", "'unfinished' AS version"), runs=self.runs)
 
     def finish(self, changes: DataFrame) -> None:
         """Note that ``changes`` have been processed."""
-        self._table.upsert(changes, removed="is_gone", runs=self.runs + 1)
+        self._table.upsert(changes.select("file", "version", "is_gone"), removed="is_gone", runs=self.runs + 1)
 
 
 def names_to_read(changes: DataFrame) -> list[str]:
     """The new and changed files. They are no more than the listing that Spark keeps of any folder that it reads."""
-    return changes.where("NOT is_gone").select("file").toArrow()["file"].to_pylist()
+    return file_names(changes.where("NOT is_gone"))
