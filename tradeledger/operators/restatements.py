@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tradeledger.functions.expressions import derive, literal, named, record
-from tradeledger.operators.ledger import HOLDING, LEDGER_COLUMNS, TOTALS, closing_holdings, running_ledger
+from tradeledger.operators.ledger import HOLDING, TOTALS, advance_totals, closing_holdings, running_ledger
 from tradeledger.operators.legs import LEG_COLUMNS, LEG_ORDER, revalue_legs
 from tradeledger.operators.timeline import Running
-from tradeledger.scratch import lookup_side, materialize, reusable
+from tradeledger.scratch import is_small, lookup_side, materialize, reusable
+from tradeledger.sieves import Sieve, without
 
 LEG_KEY = ["origin", "seq", "leg_rank"]
 # A leg's row is known by its place too, so a leg that moves leaves one row and gets another.
@@ -19,22 +20,51 @@ IS_LEG = "origin <> 'end'"
 
 _END = {"ts": literal(datetime.max), "origin": "'end'", "seq": "0L", "leg_rank": "0"}
 _LEG = record(LEG_COLUMNS)
+# What is kept of a leg. Its dollar total, and mostly its pair and price, follow from the rest.
+_FACTS = [column for column in LEG_COLUMNS if column != "usd_total"]
+_BLANKED = {
+    "pair": "if(origin = 'export' AND pair = coin || quote, NULL, pair)",
+    "price": "if(leg_rank = 1, price, NULL)",
+}
+_RESTORED = {
+    "pair": "if(origin = 'export', coalesce(pair, coin || quote), pair)",
+    "price": "if(leg_rank = 1, price, usd_unit_price)",
+    "usd_total": "qty * usd_unit_price",
+}
+
+
+def leg_facts(legs: DataFrame, *keep: str) -> DataFrame:
+    """``legs`` without the values that ``whole_legs`` can restore, and with the further columns ``keep``."""
+    return derive(legs, **_BLANKED).select(*_FACTS, *keep)
+
+
+def whole_legs(facts: DataFrame) -> DataFrame:
+    """``leg_facts`` with all columns of a leg again."""
+    return derive(facts, **_RESTORED)
 
 
 def resumable_ledger(legs: DataFrame, opening: DataFrame | None = None, holdings: DataFrame | None = None) -> DataFrame:
     """A ledger that can be taken up again at any time, from the rows of that time and later alone.
 
-    Each row has all columns of its leg, its ``change_kind`` and the totals ``before`` it. Each of
-    ``holdings``, by default those of ``legs``, also gets a row at the end of time that is no leg.
+    Each row has the facts of its leg, its ``change_kind`` and the totals ``before`` it, which ``ledger_rows``
+    spells out. Legs that are ``restated`` before any other kind in their holding count, but are not returned.
+    Each of ``holdings``, by default those of ``legs``, also gets a row at the end of time that is no leg.
+    If they are given, all inputs must be cheap to scan again.
     """
-    legs = legs.select(*LEG_COLUMNS, "change_kind")
+    legs = leg_facts(legs, "change_kind")
     if holdings is None:
         legs = reusable(legs)
-        holdings = legs.select(*HOLDING).distinct()
+        holdings = reusable(legs.select(*HOLDING).distinct())
     rows = legs.unionByName(holdings.select(*HOLDING, *named(**_END)), allowMissingColumns=True)
-    ledger = running_ledger(rows, opening, keep=["price", "change_kind"])
-    ledger = ledger.scan(before=Running("nearest", record(TOTALS), "before")).frame().where("ts IS NOT NULL")
-    return ledger.select(*dict.fromkeys([*LEDGER_COLUMNS, *LEG_COLUMNS]), "before", "change_kind")
+    ledger = running_ledger(rows, opening, keep=["price", "change_kind"], is_settled=True).scan(
+        before=Running("nearest", record(TOTALS), "before"), is_due=Running("max", "change_kind <> 'restated'")
+    )
+    return ledger.frame().where("ts IS NOT NULL AND is_due").select(*_FACTS, "before", "change_kind")
+
+
+def ledger_rows(resumable: DataFrame) -> DataFrame:
+    """Rows of a ``resumable_ledger`` with all columns of their leg and of the ledger. No row needs another."""
+    return advance_totals(whole_legs(resumable), "before")
 
 
 def insertions(legs: DataFrame) -> DataFrame:
@@ -62,25 +92,28 @@ def ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of a resumable ``ledger`` that ``changes`` bring about, and the keys of those that ``is_gone``.
 
     A leg with a new version is ``inserted`` or ``corrected``, and any other after a version of a
-    changed leg is ``restated``. Each holding resumes just before its first change, so ``ledger`` may
-    lack all earlier rows.
+    changed leg is ``restated``. ``ledger`` may lack all rows before the day of the first change.
+    Both inputs are scanned several times, but the rows of the changed holdings are shuffled only once.
     """
-    place = record(LEG_ORDER)
     old = changes.where("old IS NOT NULL").select("old.*")
     new = derive(changes.where("new IS NOT NULL"), change_kind="if(old IS NULL, 'inserted', 'corrected')")
-    new = new.select("new.*", "change_kind")
-    versions = old.unionByName(new.drop("change_kind"))
-    first_changes = materialize(versions.groupBy(*HOLDING).agg(*named(first_change=f"min({place})")))
-    touched = ledger.join(first_changes, HOLDING).where(f"{place} >= first_change")
-    touched = materialize(touched.select(*LEG_COLUMNS, "before"))
-
-    opening = touched.groupBy(*HOLDING).agg(*named(before=f"min_by(before, {place})")).select(*HOLDING, "before.*")
-    restated = touched.where(IS_LEG).join(old, LEG_KEY, "left_anti")
-    restated = restated.selectExpr(*LEG_COLUMNS, "'restated' AS change_kind")
-    rows = derive(resumable_ledger(new.unionByName(restated), opening, first_changes), is_gone="false")
     stays = " AND ".join(f"old.{column} <=> new.{column}" for column in LEDGER_KEY)
-    left = changes.where(f"old IS NOT NULL AND NOT ({stays})").selectExpr("old.*", "true AS is_gone")
-    return rows.unionByName(left, allowMissingColumns=True)
+    left = changes.where(f"old IS NOT NULL AND NOT ({stays})").select("old.*")
+    left = left.selectExpr(*LEDGER_KEY, "'gone' AS change_kind")
+    versions = new.select("new.*", "change_kind").unionByName(left, allowMissingColumns=True)
+
+    holdings = materialize(versions.groupBy(*HOLDING).agg(*named(first_change="min(ts)")))
+    if is_small(holdings):
+        touched = materialize(ledger.join(holdings, HOLDING).where("ts >= first_change").select(*_FACTS, "before"))
+    else:
+        touched, _ = Sieve.of(holdings, HOLDING).split(ledger)
+    first_rows = touched.groupBy(*HOLDING).agg(*named(before=f"min_by(before, {record(LEG_ORDER)})"))
+    opening = reusable(first_rows.where("before IS NOT NULL").select(*HOLDING, "before.*"))
+    restated = touched.where(IS_LEG).selectExpr(*_FACTS, "'restated' AS change_kind")
+    if not old.isEmpty():
+        restated = without(restated, old, LEG_KEY, is_reused=True)
+    rows = resumable_ledger(versions.select(*restated.columns).union(restated), opening, holdings)
+    return derive(rows, is_gone="change_kind <=> 'gone'")
 
 
 def restatements_at(legs: DataFrame, close: datetime) -> DataFrame:

@@ -12,9 +12,10 @@ from tradeledger.operators import orders, restatements, trades
 from tradeledger.operators.ledger import HOLDING
 from tradeledger.operators.legs import LEG_COLUMNS, trade_legs
 from tradeledger.operators.orders import Booking
-from tradeledger.operators.restatements import IS_LEG, LEDGER_KEY
+from tradeledger.operators.restatements import IS_LEG, LEDGER_KEY, ledger_rows
 from tradeledger.plans.books import Books
-from tradeledger.scratch import materialize
+from tradeledger.scratch import materialize, settle
+from tradeledger.sieves import without
 from tradeledger.sources.stored import StoredTable
 
 # The swap rules that a ledger is booked with are settings, and are kept in its commit record.
@@ -48,12 +49,13 @@ class StoredLedger:
 
     def legs(self) -> DataFrame:
         """The legs as they are booked."""
-        return self.table.read().where(IS_LEG).select(*LEG_COLUMNS)
+        return self.read().select(*LEG_COLUMNS)
 
     def unknown(self, legs: DataFrame) -> DataFrame:
         """Those of ``legs`` that the ledger lacks, as changes for ``merge``."""
-        known = self.table.read_days(legs).select(*LEDGER_KEY)
-        return materialize(restatements.insertions(legs.join(known, LEDGER_KEY, "left_anti")))
+        legs = restatements.whole_legs(settle(restatements.leg_facts(legs)))
+        known = materialize(self.table.read_keys(legs).select(*LEDGER_KEY))
+        return restatements.insertions(without(legs, known, LEDGER_KEY, is_reused=True))
 
     def merge(self, changes: DataFrame, **notes) -> None:
         """Apply ``changes``, which pair the ``old`` and the ``new`` version of legs, and restate what follows them."""
@@ -61,7 +63,10 @@ class StoredLedger:
         merges = self.table.notes["merges"] + (first_day is not None)
         notes = {**self.table.notes, **notes, "merges": merges}
         if notes != self.table.notes:
-            rows = restatements.ledger_changes(self.table.read_span(first_day), changes)
+            rows = restatements.ledger_changes(self.table.read_span(first_day, is_reused=True), changes)
+            if "position" in self.table.columns:
+                # A table that was started with every figure spelt out keeps that form.
+                rows = ledger_rows(rows)
             self.table.upsert(derive(rows, merge_no=literal(merges)), removed="is_gone", **notes)
 
     def restate(self, books: Books, prices: DataFrame, lines: DataFrame, **notes) -> None:
@@ -79,7 +84,7 @@ class StoredLedger:
 
     def last_merged(self) -> DataFrame:
         """The ledger rows that the last commit wrote. They reach to the end of their holdings."""
-        return self.table.last_written().where(IS_LEG)
+        return ledger_rows(self.table.last_written().where(IS_LEG))
 
     def last_shortened(self) -> DataFrame:
         """The holdings of which the last commit wrote no leg, because it only took away their latest ones."""
@@ -88,5 +93,5 @@ class StoredLedger:
 
     def read(self) -> DataFrame:
         """All ledger rows, with what the last merge did to each as ``change_kind``."""
-        rows = self.table.read().where(IS_LEG)
+        rows = ledger_rows(self.table.read().where(IS_LEG))
         return derive(rows, change_kind=f"if(merge_no = {self.table.notes['merges']}, change_kind, 'kept')")

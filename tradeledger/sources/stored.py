@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 from tradeledger import files
 from tradeledger.functions.expressions import derive, literal
 from tradeledger.functions.times import covering_days
+from tradeledger.scratch import COMPRESSION, is_small, reusable
+from tradeledger.sieves import Sieve, without
 from tradeledger.sources.commits import Commits
 
 # So many small writes are merged into one folder, which keeps a long-lived table quick to read.
 WRITES_PER_MERGE = 8
-# Upserts are folded into the table itself only once they have grown to this share of it.
+# Upserts are folded into the table itself only once they have grown to this share of its rows.
 _FOLD_AT_SHARE = 0.25
 # A page is the least that a Parquet scan can skip.
 _PAGE_ROWS = 2000
@@ -49,6 +51,11 @@ class StoredTable:
         """The notes of the last write."""
         return self._commits.current.get("notes", {})
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return self._schema.names
+
     @property
     def paths(self) -> list[str]:
         """The data folders, oldest first. They hold the whole table unless upserts are pending."""
@@ -60,14 +67,20 @@ class StoredTable:
 
     def read_days(self, like: DataFrame) -> DataFrame:
         """At least the rows of the days that the ``time`` column of ``like`` mentions, and as few others as is easy."""
-        if not self.time:
-            return self.read()
-        (days,) = like.selectExpr(f"collect_set(date({self.time}))").first()
-        return self._read_where(covering_days("_day", days))
+        return self._read_where(self._days_of(like))
+
+    def read_keys(self, like: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``like``. Nearly all others are left behind before any shuffle."""
+        is_large = not is_small(like) and not is_small(self._read_parts([*self._parts, *self._upserts]))
+        rows = self._read_where(self._days_of(like), Sieve.of(like, self.key) if is_large else None)
+        return rows.join(like.select(*self.key), self.key, "left_semi").select(*rows.columns)
 
-    def read_span(self, first: date | None, last: date | None = date.max) -> DataFrame:
-        """The rows of the days from ``first`` to ``last``. There are none if either is missing."""
-        return self._read_where(f"_day >= {literal(first)} AND _day <= {literal(last)}")
+    def read_span(self, first: date | None, last: date | None = date.max, is_reused: bool = False) -> DataFrame:
+        """The rows of the days from ``first`` to ``last``. There are none if either is missing.
+
+        A span that ``is_reused`` can be scanned again without a shuffle, as long as the scratch folder lasts.
+        """
+        return self._read_where(f"_day >= {literal(first)} AND _day <= {literal(last)}", is_reused=is_reused)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
@@ -106,7 +119,7 @@ class StoredTable:
             return
         parts, upserts = self._parts, self._upserts
         if len(upserts) >= WRITES_PER_MERGE:
-            if self._size(upserts) < _FOLD_AT_SHARE * self._size(parts):
+            if self._read_parts(upserts).count() < _FOLD_AT_SHARE * self._read_parts(parts).count():
                 upserts = [self._rewrite(self._read_upserts(upserts))]
             else:
                 parts, upserts = {self._rewrite(self.read()): 1}, []
@@ -134,27 +147,36 @@ class StoredTable:
     def _absolute(self, names: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{name}" for name in names]
 
-    def _size(self, names: Iterable[str]) -> int:
-        return sum(files.size_of(self.spark, path) for path in self._absolute(names))
+    def _days_of(self, like: DataFrame) -> str:
+        if not self.time:
+            return "true"
+        days = like.selectExpr(f"date({self.time})").dropna().distinct().collect()
+        return covering_days("_day", (day for (day,) in days))
 
-    def _read_where(self, days: str) -> DataFrame:
+    def _read_where(self, days: str, sieve: Sieve | None = None, is_reused: bool = False) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been committed in {self.folder}.")
-        rows = self._read_parts(self._parts, days)
+        rows = self._read_parts(self._parts, days, sieve)
         if not self._upserts:
             return rows
-        changes = self._read_upserts(self._upserts, days)
-        changed_keys = self._read_parts(self._upserts, days).select(*self.key)
-        untouched = rows.join(changed_keys, self.key, "left_anti")
-        return changes.where("NOT _removed").select(*rows.columns).unionByName(untouched)
-
-    def _read_parts(self, names: Iterable[str], days: str = "true", schema: StructType | None = None) -> DataFrame:
+        changes = self._read_upserts(self._upserts, days, sieve).where("NOT _removed").select(*rows.columns)
+        changed_keys = self._read_parts(self._upserts, days, sieve).select(*self.key)
+        if sieve:
+            return changes.unionByName(rows.join(changed_keys, self.key, "left_anti"))
+        untouched = without(rows, changed_keys, self.key, is_reused)
+        return (reusable(changes) if is_reused else changes).unionByName(untouched)
+
+    def _read_parts(
+        self, names: Iterable[str], days: str = "true", sieve: Sieve | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         reader = self.spark.read.schema((schema or self._schema).add("_day", "date"))
-        return reader.parquet(*self._absolute(names)).where(f"{days} OR _day IS NULL").drop("_day")
+        rows = reader.parquet(*self._absolute(names)).where(f"{days} OR _day IS NULL").drop("_day")
+        return sieve.split(rows)[0] if sieve else rows
 
-    def _read_upserts(self, names: Sequence[str], days: str = "true") -> DataFrame:
+    def _read_upserts(self, names: Sequence[str], days: str = "true", sieve: Sieve | None = None) -> DataFrame:
         """The last upsert of each key."""
-        changes = self._read_parts(names, days, self._schema.add("_removed", "boolean").add("_commit", "integer"))
+        schema = self._schema.add("_removed", "boolean").add("_commit", "integer")
+        changes = self._read_parts(names, days, sieve, schema)
         if len(names) == 1:
             return changes
         age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _commit DESC)"
@@ -164,7 +186,8 @@ class StoredTable:
         name = f"data-{self._commits.number + 1:06d}-{uuid4().hex[:12]}"
         if self.time:
             rows = derive(rows, _day=f"date({self.time})").sortWithinPartitions(self.time)
-        rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.folder}/{name}")
+        writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(f"{self.folder}/{name}", compression=COMPRESSION)
         return name
 
     def _rewrite(self, rows: DataFrame) -> str:
