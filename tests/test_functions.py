@@ -123,3 +123,12 @@ def test_pages_full_of_unclosed_tags_are_read_in_linear_time(spark):
     junk = ["<b" * 100_000, "<span " * 100_000, '<b "' * 100_000, "<b" + "x" * 200_000]
     expected = {f'<span class="a">{text}': [text] for text in junk}
     assert evaluate(spark, element_texts("x", [("span", "a")])[0], expected) == expected
+
+
+def test_pages_do_not_reach_python_in_arrow_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.pythonUDF.arrow.enabled", "true")
+    pages = session.range(0, 250, 1, 1).selectExpr("""'<b class="a">' || id || '</b>' AS html""")
+    texts = pages.select(element_texts("html", [("b", "a")]))
+    assert [found for (found,) in texts.collect()] == [[[str(n)]] for n in range(250)]
+    assert "Arrow" not in texts._jdf.queryExecution().executedPlan().toString()

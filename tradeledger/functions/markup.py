@@ -1,7 +1,7 @@
 """Text of HTML elements chosen by tag and class.
 
 Elements nest to any depth and there are thousands of character references, which Spark's regular
-expression functions cannot follow, so this one helper runs in Python on Arrow batches.
+expression functions cannot follow, so this one helper runs in Python.
 """
 
 import re
@@ -9,7 +9,6 @@ from collections import Counter
 from collections.abc import Sequence
 from html import unescape
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,8 +54,5 @@ def element_texts(html: str, selectors: Sequence[tuple[str, str]]) -> Column:
         shown = _NOT_SHOWN.sub("", page or "")
         return [[_text_from(shown, found.end()) for found in opening.finditer(shown)] for opening in openings]
 
-    @F.pandas_udf("array<array<string>>")
-    def page_texts(pages: pd.Series) -> pd.Series:
-        return pages.map(texts)
-
-    return page_texts(html)
+    # An Arrow batch would bring a worker thousands of whole pages at once. This way it gets a hundred.
+    return F.udf(texts, "array<array<string>>", useArrow=False)(html)
