@@ -7,9 +7,12 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.scans import stages_run
 from tradeledger.jobs import JOBS
+from tradeledger.operators import costing
+from tradeledger.plans.books import Books
 from tradeledger.plans.sql import plain_sql
+from tradeledger.scratch import materialize
 
-N_LINES = 6000
+N_LINES, TASK_ROWS = 6000, 1000
 
 
 @pytest.fixture
@@ -52,3 +55,16 @@ def test_back_dated_trades_shuffle_the_history_of_their_holdings_once(large, lan
     closing = run_sql(plain_sql("latest_per_coin"), folder).rename_columns({"ts": "last_ts"})
     assert_same_rows(held, closing.select(held.column_names))
     assert rows_shuffled(stages) < 1.5 * N_LINES
+
+
+def rows_per_task(spark, folder: str, operator) -> float:
+    """The most shuffled rows that the tasks of a stage get on average, when ``operator`` is given the legs."""
+    spark.conf.set("spark.tradeledger.taskRows", TASK_ROWS)
+    legs = materialize(Books(spark, folder).legs)
+    with stages_run(spark) as stages:
+        materialize(operator(legs))
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
+def test_moving_average_costs_take_as_many_tasks_as_their_legs_need(large, land):
+    assert rows_per_task(large, land_orders(large, land()), costing.moving_average_costs) <= TASK_ROWS
