@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
+from tests import inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.scans import stages_run
 from tradeledger.jobs import JOBS
@@ -68,3 +71,13 @@ def rows_per_task(spark, folder: str, operator) -> float:
 
 def test_moving_average_costs_take_as_many_tasks_as_their_legs_need(large, land):
     assert rows_per_task(large, land_orders(large, land()), costing.moving_average_costs) <= TASK_ROWS
+
+
+def test_restating_one_holding_does_not_shuffle_the_others(large, land, tmp_path):
+    JOBS["ledger_price_restatement"](large, land_orders(large, folder := land()), str(tmp_path))
+    entry = (1, 7, "01/01/2023 00:00:00", "AUSDT", "BUY", 2.0, 3.0, 2.0, 6.0, "A", "USDT")
+    inputs.deliver(folder, "manual_trade_edits", [(1, datetime(2024, 7, 1), False, *entry)])
+    ledger, stages = run_counting(large, "ledger_price_restatement", folder, str(tmp_path))
+    inputs.deliver(folder, "manual_trades", [entry])
+    assert_same_rows(ledger.drop_columns("change_kind"), run_sql(plain_sql("transaction_ledger"), folder))
+    assert rows_shuffled(stages) < N_LINES / 2

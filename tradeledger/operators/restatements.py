@@ -11,7 +11,7 @@ from tradeledger.operators.ledger import HOLDING, TOTALS, advance_totals, closin
 from tradeledger.operators.legs import LEG_COLUMNS, LEG_ORDER, revalue_legs
 from tradeledger.operators.timeline import Running
 from tradeledger.scratch import is_small, lookup_side, materialize, reusable
-from tradeledger.sieves import Sieve, without
+from tradeledger.sieves import Sieve, matching, without
 
 LEG_KEY = ["origin", "seq", "leg_rank"]
 # A leg's row is known by its place too, so a leg that moves leaves one row and gets another.
@@ -78,12 +78,15 @@ def corrections(booked: DataFrame, rebooked: DataFrame, prices: DataFrame) -> Da
     ``rebooked`` has the legs of all hand-entered trades and of some exported ones. The other
     ``booked`` legs can only change by ``prices``, and those quoted in dollars not at all.
     """
-    keys = lookup_side(rebooked.select(*LEG_KEY))
+    keys = reusable(rebooked.select(*LEG_KEY))
     exported = booked.where("origin = 'export'")
-    others = exported.where("leg_rank > 0").join(keys, LEG_KEY, "left_anti")
-    repriced = revalue_legs(derive(others, old=_LEG), prices).select("old", *named(new=_LEG))
+    others = without(exported.where("leg_rank > 0"), keys, LEG_KEY)
+    valued = ("price", "usd_unit_price", "usd_total")
+    as_booked = record(f"old_{column} AS {column}" if column in valued else column for column in LEG_COLUMNS)
+    repriced = revalue_legs(derive(others, **{f"old_{column}": column for column in valued}), prices)
+    repriced = repriced.select(*named(old=as_booked, new=_LEG))
 
-    replaced = booked.where("origin = 'manual'").unionByName(exported.join(keys, LEG_KEY, "left_semi"))
+    replaced = booked.where("origin = 'manual'").unionByName(matching(exported, keys, LEG_KEY))
     old, new = replaced.select(*LEG_KEY, *named(old=_LEG)), rebooked.select(*LEG_KEY, *named(new=_LEG))
     return old.join(new, LEG_KEY, "full").select("old", "new").union(repriced).where("NOT old <=> new")
 
