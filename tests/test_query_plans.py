@@ -72,6 +72,15 @@ def test_a_large_order_table_is_read_once(strained, messy, name):
     assert scans.of("order_exports") == [n_lines]
 
 
+def test_two_settings_are_compared_from_one_reading_of_the_orders(spark, strained, messy):
+    n_lines = Books(strained, messy).raw("order_exports").count()
+    with rows_scanned(strained) as scans:
+        impact = JOBS["report_settings_impact"](strained, messy)
+    assert scans.of("order_exports") == [n_lines]
+    assert "json" not in plan_of(impact).lower()
+    assert_same_rows(impact, JOBS["report_settings_impact"](spark, messy))
+
+
 def test_the_rolling_ledger_takes_one_census_and_shuffles_ordinary_accounts_once(spark, strained, messy):
     assert shuffle_keys(rolling_ledger(materialize(Books(spark, messy).legs), ordered=True)) == ["account_id"]
     with mock.patch.object(timeline, "_census", wraps=timeline._census) as census:

@@ -46,10 +46,13 @@ def against_benchmark(legs: DataFrame, spot: DataFrame, market: DataFrame, pair:
 
 def holding_states(legs: DataFrame, market: DataFrame) -> DataFrame:
     """Each holding's closing figures as the struct ``state``, with the number and a digest of its legs."""
-    digest = multiset_digest(f"to_json({record(LEG_COLUMNS)})")
-    digests = legs.groupBy(*HOLDING).agg(*named(n_legs="count(*)", digest=digest))
-    valued = derive(attach_ticker(closing_holdings(legs), market, "left"), market_value="position * current_price")
-    return valued.join(digests, HOLDING).select(*HOLDING, *named(state=record(["n_legs", "digest", *_FIGURES])))
+    # A hash passes over nulls, so it is also told where they are.
+    cells = ", ".join(f"{column}, {column} IS NULL" for column in LEG_COLUMNS)
+    halves = {f"hash{half}": f"xxhash64({half}, {cells})" for half in (0, 1)}
+    digest = multiset_digest(", ".join(halves))
+    closing = closing_holdings(derive(legs, **halves), keep=list(halves), n_legs="count(*)", digest=digest)
+    valued = derive(attach_ticker(closing, market, "left"), market_value="position * current_price")
+    return valued.dropna(subset=HOLDING).select(*HOLDING, *named(state=record(["n_legs", "digest", *_FIGURES])))
 
 
 def compare_states(old: DataFrame, new: DataFrame) -> DataFrame:

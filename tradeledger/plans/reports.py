@@ -99,10 +99,10 @@ def report_settings_impact(
     booking: Booking = WIDER_BOOKING,
 ) -> DataFrame:
     """Publish the daily report under other booking settings, and show what they change in every holding."""
-    usual, other = Books(spark, source), Books(spark, source, booking)
+    usual, other = Books.under(spark, source, Booking(), booking)
     reports, day = _publish_daily_report(other, f"{output_folder(spark, output)}/settings_impact", report_date)
     market = reports.read("market_prices", day)
-    states = (comparisons.holding_states(materialize(books.legs), market) for books in (usual, other))
+    states = (comparisons.holding_states(books.legs, market) for books in (usual, other))
     return comparisons.compare_states(*states)
 
 
