@@ -81,3 +81,7 @@ def test_restating_one_holding_does_not_shuffle_the_others(large, land, tmp_path
     inputs.deliver(folder, "manual_trades", [entry])
     assert_same_rows(ledger.drop_columns("change_kind"), run_sql(plain_sql("transaction_ledger"), folder))
     assert rows_shuffled(stages) < N_LINES / 2
+
+
+def test_fifo_gains_take_as_many_tasks_as_their_legs_need(large, land):
+    assert rows_per_task(large, land_orders(large, land()), costing.fifo_gains) <= TASK_ROWS
