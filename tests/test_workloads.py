@@ -10,7 +10,7 @@ from tests import inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.scans import stages_run
 from tradeledger.jobs import JOBS
-from tradeledger.operators import costing
+from tradeledger.operators import costing, rolling
 from tradeledger.plans.books import Books
 from tradeledger.plans.sql import plain_sql
 from tradeledger.scratch import materialize
@@ -85,3 +85,7 @@ def test_restating_one_holding_does_not_shuffle_the_others(large, land, tmp_path
 
 def test_fifo_gains_take_as_many_tasks_as_their_legs_need(large, land):
     assert rows_per_task(large, land_orders(large, land()), costing.fifo_gains) <= TASK_ROWS
+
+
+def test_rolling_frames_take_as_many_tasks_as_their_legs_need(large, land):
+    assert rows_per_task(large, land_orders(large, land()), rolling.rolling_ledger) <= TASK_ROWS
