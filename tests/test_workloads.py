@@ -89,3 +89,8 @@ def test_fifo_gains_take_as_many_tasks_as_their_legs_need(large, land):
 
 def test_rolling_frames_take_as_many_tasks_as_their_legs_need(large, land):
     assert rows_per_task(large, land_orders(large, land()), rolling.rolling_ledger) <= TASK_ROWS
+
+
+def test_a_hot_account_is_put_in_reading_order_by_several_tasks(large, land):
+    folder = land_orders(large, land(), account="1L")
+    assert rows_per_task(large, folder, lambda legs: rolling.rolling_ledger(legs, ordered=True)) <= 2 * TASK_ROWS
