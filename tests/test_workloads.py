@@ -94,3 +94,13 @@ def test_rolling_frames_take_as_many_tasks_as_their_legs_need(large, land):
 def test_a_hot_account_is_put_in_reading_order_by_several_tasks(large, land):
     folder = land_orders(large, land(), account="1L")
     assert rows_per_task(large, folder, lambda legs: rolling.rolling_ledger(legs, ordered=True)) <= 2 * TASK_ROWS
+
+
+def test_the_rolling_report_takes_as_many_tasks_as_its_legs_need(large, land):
+    folder = land_orders(large, land(ticker_payloads=[(1, datetime(2024, 7, 1), inputs.ticker_json(AUSDT=(2, 1)))]))
+    market = materialize(Books(large, folder).market)
+
+    def report(legs):
+        return rolling.rolling_report(materialize(rolling.rolling_ledger(legs, ordered=True)), market)
+
+    assert rows_per_task(large, folder, report) <= TASK_ROWS
