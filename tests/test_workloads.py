@@ -104,3 +104,17 @@ def test_the_rolling_report_takes_as_many_tasks_as_its_legs_need(large, land):
         return rolling.rolling_report(materialize(rolling.rolling_ledger(legs, ordered=True)), market)
 
     assert rows_per_task(large, folder, report) <= TASK_ROWS
+
+
+def test_orders_with_one_version_are_stored_and_read_without_being_sorted_by_key(large, land, tmp_path):
+    folder = land()
+    for turn in range(3):
+        land_orders(large, folder, f"id % 3 = {turn} OR id < 20")
+    again = inputs.order(-1, datetime(2023, 9, 28), "AUSDT", "SELL", 1, 5, account_id=0)
+    inputs.deliver(folder, "order_exports", [again])
+    history = JOBS["order_history_upsert"](large, folder, str(tmp_path), files_per_batch=1)
+    with stages_run(large) as stages:
+        rows = history.toArrow()
+    assert_same_rows(rows, run_sql(plain_sql("latest_order_states"), folder))
+    assert max(rows["n_versions"].to_pylist()) == 2
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 30 * N_LINES

@@ -13,7 +13,7 @@ from tradeledger import files
 from tradeledger.functions.expressions import derive, literal
 from tradeledger.functions.times import covering_days
 from tradeledger.scratch import COMPRESSION, is_small, reusable
-from tradeledger.sieves import Sieve, without
+from tradeledger.sieves import Sieve, split_repeated, without
 from tradeledger.sources.commits import Commits
 
 # So many small writes are merged into one folder, which keeps a long-lived table quick to read.
@@ -163,6 +163,9 @@ class StoredTable:
         changed_keys = self._read_parts(self._upserts, days, sieve).select(*self.key)
         if sieve:
             return changes.unionByName(rows.join(changed_keys, self.key, "left_anti"))
+        if len(self._upserts) > 1 and not is_small(rows) and not is_small(changed_keys):
+            # Upserts pile up keys that the table itself never held, and those need not reach the join.
+            changed_keys, _ = Sieve.of(rows, self.key).split(changed_keys)
         untouched = without(rows, changed_keys, self.key, is_reused)
         return (reusable(changes) if is_reused else changes).unionByName(untouched)
 
@@ -180,7 +183,8 @@ class StoredTable:
         if len(names) == 1:
             return changes
         age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _commit DESC)"
-        return derive(changes, _age=age).where("_age = 1").drop("_age")
+        contested, alone = (changes, changes.limit(0)) if sieve else split_repeated(changes, self.key)
+        return derive(contested, _age=age).where("_age = 1").drop("_age").union(alone)
 
     def _write(self, rows: DataFrame) -> str:
         name = f"data-{self._commits.number + 1:06d}-{uuid4().hex[:12]}"

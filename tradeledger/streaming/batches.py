@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tradeledger.scratch import scratch_scope
+from tradeledger.scratch import reusable, scratch_scope
 from tradeledger.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -31,8 +31,8 @@ def merge_batch(
     if has_batch(table, batch_id):
         return
     if table.exists:
-        touched = partials.select(*table.key).distinct()
-        partials = partials.unionByName(table.read_days(partials).join(touched, table.key, "left_semi"))
+        partials = reusable(partials)
+        partials = partials.unionByName(reusable(table.read_keys(partials)))
     table.upsert(combine(partials), batch=batch_id)
 
 

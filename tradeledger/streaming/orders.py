@@ -18,6 +18,7 @@ from tradeledger.operators.sessions import session_changes
 from tradeledger.plans.books import Books
 from tradeledger.plans.stored_ledger import StoredLedger, listed_rules
 from tradeledger.scratch import materialize
+from tradeledger.sieves import split_repeated
 from tradeledger.sources.landing import Landing, Source
 from tradeledger.sources.published import output_folder
 from tradeledger.sources.stored import StoredTable
@@ -59,9 +60,13 @@ def order_history_upsert(
     history = StoredTable(spark, f"{output_folder(spark, output)}/order_history", orders.ORDER_KEY, time="ts")
     seen = _line_journal(spark, f"{history.folder}_versions")
 
+    def latest(versions: DataFrame) -> DataFrame:
+        several, single = split_repeated(versions, orders.ORDER_KEY)
+        return orders.latest_versions(several).unionByName(single)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = admit(seen, orders.order_versions(orders.normalize_orders(batch), ["landed_at"]), batch, batch_id)
-        merge_batch(history, versions.drop("landed_at"), orders.latest_versions, batch_id)
+        merge_batch(history, versions.drop("landed_at"), latest, batch_id)
 
     return consume(Landing.of(source).stream(spark, "order_exports", files_per_batch), handle, history, every)
 
