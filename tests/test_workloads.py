@@ -118,3 +118,11 @@ def test_orders_with_one_version_are_stored_and_read_without_being_sorted_by_key
     assert_same_rows(rows, run_sql(plain_sql("latest_order_states"), folder))
     assert max(rows["n_versions"].to_pylist()) == 2
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 30 * N_LINES
+
+
+def test_a_merged_ledger_is_read_without_shuffling_its_kept_rows(large, land, tmp_path):
+    folder = land_orders(large, land())
+    JOBS["ledger_incremental_update"](large, folder, str(tmp_path))
+    ledger, stages = run_counting(large, "ledger_incremental_update", folder, str(tmp_path))
+    assert_same_rows(ledger, run_sql(plain_sql("ledger_incremental_update"), folder))
+    assert rows_shuffled(stages) < N_LINES / 4

@@ -55,7 +55,7 @@ def ledger_incremental_update(
         rules = spark.createDataFrame(listed, schemas.input_schema("swap_rules"))
         booked = materialize(trades.redenominate(trades.exported_trades(orders.bookable_trades(lines, booking)), rules))
         price_lines = needed_price_lines(books.raw("price_history"), expand_legs(booked, booking.usd_quotes))
-        ledger.merge(ledger.unknown(materialize(trade_legs(booked, price_table(price_lines), booking.usd_quotes))))
+        ledger.merge(ledger.unknown(trade_legs(booked, price_table(price_lines), booking.usd_quotes)))
         journal.finish(arrived)
 
     figures = ("n_buys", "n_sells", "avg_buy_price", "avg_sell_price", "position", "realized_pnl")
