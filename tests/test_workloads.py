@@ -126,3 +126,11 @@ def test_a_merged_ledger_is_read_without_shuffling_its_kept_rows(large, land, tm
     ledger, stages = run_counting(large, "ledger_incremental_update", folder, str(tmp_path))
     assert_same_rows(ledger, run_sql(plain_sql("ledger_incremental_update"), folder))
     assert rows_shuffled(stages) < N_LINES / 4
+
+
+def test_the_days_of_a_history_are_written_without_being_shuffled(spark, land):
+    snapshots = [(day, datetime(2024, 7, day), inputs.ticker_json(AUSDT=(day, 1))) for day in range(1, 21)]
+    folder = land_orders(spark, land(ticker_payloads=snapshots), "id < 500", account="id")
+    history, stages = run_counting(spark, "report_history_backfill", folder)
+    assert_same_rows(history, run_sql(plain_sql("report_history_backfill"), folder))
+    assert rows_shuffled(stages) < history.num_rows / 2

@@ -170,6 +170,6 @@ def report_history_backfill(
     for dates in steps:
         rows = holdings_history(legs, books.market_on(dates), dates)
         with reports.draft(dates) as draft:
-            draft.add_by_date("holdings_history", rows.hint("rebalance", "report_date"))
+            draft.add_by_date("holdings_history", rows)
     history = reports.read("holdings_history")
     return history.select("report_date", *history.drop("report_date").columns)
