@@ -134,3 +134,10 @@ def test_the_days_of_a_history_are_written_without_being_shuffled(spark, land):
     history, stages = run_counting(spark, "report_history_backfill", folder)
     assert_same_rows(history, run_sql(plain_sql("report_history_backfill"), folder))
     assert rows_shuffled(stages) < history.num_rows / 2
+
+
+def test_an_export_shuffles_only_the_ids_of_lines_that_came_once(large, land):
+    folder = land_orders(large, land_orders(large, land()), "id < 20")
+    totals, stages = run_counting(large, "multi_format_export", folder)
+    assert_same_rows(totals, run_sql(plain_sql("multi_format_export"), folder))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * N_LINES

@@ -122,7 +122,7 @@ def multi_format_export(
     for name in names:
         export_names(name, formats)
     folder = output_folder(spark, output)
-    typed = materialize(Books(spark, source).orders)
+    typed = materialize(orders.normalize_in_place(Books(spark, source).raw("order_exports")))
     copies = [
         derive(table.read(), output=literal(label))
         for outputs in side_by_side(lambda name: export_table(typed, folder, name, formats), names)
