@@ -60,6 +60,32 @@ def test_every_aggregate_over_every_span(either_session):
     assert_same_rows(scanned.frame(), expected)
 
 
+def test_aggregates_over_the_whole_group(either_session):
+    hows, expected = ("sum", "count", "min", "max"), []
+    for row in ROWS:
+        earlier, later = around(row, ROWS)
+        expected.append({**row, **{f"{how}_whole": fold(how, [*earlier, row, *later]) for how in hows}})
+    timeline = Timeline.of(stored(either_session, ROWS), ["key"], ["ts", "-id"])
+    scanned = timeline.scan(**{f"{how}_whole": Running(how, "value", "whole") for how in hows})
+    assert_same_rows(scanned.frame(), expected)
+    with pytest.raises(ValueError, match="one direction"):
+        Running("nearest", "value", "whole")
+
+
+def test_sums_reach_across_slices(either_session):
+    timeline = Timeline.of(stored(either_session, ROWS), ["key"], ["ts", "id"]).scan(number=Running("count", "1"))
+    sums = timeline.derive(turn="number % 2").where("id > 9").sums(["turn"], value="value", n_rows="1")
+    turns = {}
+    for row in ROWS:
+        if row["id"] > 9:
+            turns.setdefault((row["key"], (len(around(row, ROWS)[0]) + 1) % 2), []).append(row)
+    expected = [
+        {"key": key, "turn": turn, "value": fold("sum", rows), "n_rows": len(rows)}
+        for (key, turn), rows in turns.items()
+    ]
+    assert_same_rows(sums, expected)
+
+
 def test_a_key_with_a_third_of_the_rows_is_found_and_sliced(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")

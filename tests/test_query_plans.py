@@ -15,6 +15,7 @@ from tradeledger.functions.expressions import named
 from tradeledger.jobs import JOBS
 from tradeledger.operators import timeline
 from tradeledger.operators.correlations import return_correlations
+from tradeledger.operators.costing import fifo_gains
 from tradeledger.operators.ledger import build_ledger
 from tradeledger.operators.legs import trade_legs
 from tradeledger.operators.prices import price_table
@@ -88,6 +89,11 @@ def test_the_rolling_ledger_takes_one_census_and_shuffles_ordinary_accounts_once
     assert census.call_count == 1
 
 
+def test_fifo_gains_sort_their_legs_once_by_time_and_once_by_lot(spark, messy):
+    gains = fifo_gains(materialize(Books(spark, messy).legs))
+    assert len(re.findall(r"\bSort \[", plan_of(gains))) == 2
+
+
 def test_a_hundred_coins_are_correlated_by_several_tasks(spark):
     returns = spark.range(1000).selectExpr(
         "string(id % 100) AS coin", "DATE'2024-01-01' + int(id DIV 100) AS price_date", "sin(id * id) AS return_pct"

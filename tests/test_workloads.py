@@ -9,6 +9,7 @@ import pytest
 from tests import inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.scans import stages_run
+from tradeledger.functions.expressions import derive
 from tradeledger.jobs import JOBS
 from tradeledger.operators import costing, rolling
 from tradeledger.plans.books import Books
@@ -87,6 +88,16 @@ def test_fifo_gains_take_as_many_tasks_as_their_legs_need(large, land):
     assert rows_per_task(large, land_orders(large, land()), costing.fifo_gains) <= TASK_ROWS
 
 
+def test_the_sales_of_a_hot_holding_are_added_up_by_as_many_tasks_as_they_need(large, land):
+    legs = Books(large, land_orders(large, land(), account="1L")).legs
+    legs = materialize(derive(legs, side="if(seq % 10 = 0, 'BUY', 'SELL')"))
+    large.conf.set("spark.tradeledger.taskRows", TASK_ROWS)
+    with stages_run(large) as stages:
+        sales = costing.fifo_gains(legs).toArrow()
+    assert sales.num_rows == 0.9 * N_LINES
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= TASK_ROWS
+
+
 def test_rolling_frames_take_as_many_tasks_as_their_legs_need(large, land):
     assert rows_per_task(large, land_orders(large, land()), rolling.rolling_ledger) <= TASK_ROWS
 

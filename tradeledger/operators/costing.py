@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradeledger.functions.expressions import derive, named, total, without_residue
+from tradeledger.functions.expressions import derive, named, without_residue
 from tradeledger.functions.times import seconds_between
 from tradeledger.operators.ledger import HOLDING
 from tradeledger.operators.legs import LEG_ORDER
 from tradeledger.operators.timeline import Running, Timeline
 
-_LEG = (*HOLDING, "origin", "seq", "leg_rank", "ts", "qty")
+_MOVE = ("origin", "seq", "leg_rank", "ts", "qty")
+_LEG = (*HOLDING, *_MOVE)
+_SALE = (*_MOVE, "usd_unit_price")
 
 
 def _in_units(qty: str) -> str:
@@ -39,9 +41,8 @@ def _stock(legs: DataFrame) -> Timeline:
     moves = moves.selectExpr(*_LEG, "usd_unit_price", "side = 'BUY' AS is_buy")
     return (
         Timeline.of(moves, HOLDING, LEG_ORDER)
-        .scan(most_after=Running("max", "qty", "after"), n_after=Running("count", "1", "after"))
-        .scan(most=Running("max", "qty"), n=Running("count", "1"))
-        .derive(digits="33 - ceil(log10(greatest(most, most_after)) + log10(n + n_after))")
+        .scan(most=Running("max", "qty", "whole"), n=Running("count", "1", "whole"))
+        .derive(digits="33 - ceil(log10(most) + log10(n))")
         .derive(units=_in_units("qty"))
         .scan(
             net=Running("sum", "if(is_buy, units, -units)", "before"),
@@ -76,18 +77,22 @@ def fifo_gains(legs: DataFrame) -> DataFrame:
         .derive(sale=f"if(is_buy, sale, {sale})")
         .derive(piece="least(lot.size - (start - lot.start), sale.size - (start - sale.start))")
         .derive(piece=f"if(piece > 0 AND piece >= sale.units / 1000000, {_as_quantity('piece')}, NULL)")
-        .frame()
         .where("NOT is_buy OR piece IS NOT NULL")
-        .select(*HOLDING, "sale.*", "lot", "piece")
+        .derive(**{column: f"sale.{column}" for column in _SALE})
     )
-    sales = pieces.groupBy(*_LEG, "usd_unit_price").agg(
-        *named(
-            matched_qty=total("piece"),
-            n_lots="count(piece)",
-            fifo_cost="""if(count(piece * lot.usd_unit_price) = count(piece),
-                            sum(piece * lot.usd_unit_price), NULL)""",
-            holding_days=f"sum(piece * {seconds_between('lot.ts', 'ts')}) / sum(piece) / 86400",
-        )
+    sums = pieces.sums(
+        _SALE,
+        matched="piece",
+        n_lots="int(piece IS NOT NULL)",
+        n_priced="int(piece * lot.usd_unit_price IS NOT NULL)",
+        cost="piece * lot.usd_unit_price",
+        age=f"piece * {seconds_between('lot.ts', 'ts')}",
+    )
+    sales = derive(
+        sums,
+        matched_qty="coalesce(matched, 0)",
+        fifo_cost="if(n_priced = n_lots, cost, NULL)",
+        holding_days="age / matched / 86400",
     )
     gain = "matched_qty * usd_unit_price - fifo_cost AS gain"
     return sales.selectExpr(*_LEG, "matched_qty", "n_lots", "fifo_cost", gain, "holding_days")
