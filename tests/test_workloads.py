@@ -102,6 +102,15 @@ def test_rolling_frames_take_as_many_tasks_as_their_legs_need(large, land):
     assert rows_per_task(large, land_orders(large, land()), rolling.rolling_ledger) <= TASK_ROWS
 
 
+def test_rolling_frames_leave_room_for_the_shadows_of_ordinary_accounts(large, land):
+    # These legs double after their shuffle.
+    assert rows_per_task(large, land_orders(large, land()), rolling.rolling_ledger) <= TASK_ROWS / 2
+
+
+def test_the_shadows_of_a_hot_account_count_towards_the_rows_of_a_task(large, land):
+    assert rows_per_task(large, land_orders(large, land(), account="1L"), rolling.rolling_ledger) <= TASK_ROWS
+
+
 def test_a_hot_account_is_put_in_reading_order_by_several_tasks(large, land):
     folder = land_orders(large, land(), account="1L")
     assert rows_per_task(large, folder, lambda legs: rolling.rolling_ledger(legs, ordered=True)) <= 2 * TASK_ROWS

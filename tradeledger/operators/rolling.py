@@ -13,7 +13,7 @@ from tradeledger.functions.expressions import derive, without_residue
 from tradeledger.operators.holdings import attach_ticker
 from tradeledger.operators.ledger import HOLDING, latest_per_coin
 from tradeledger.operators.legs import LEG_ID, LEG_ORDER
-from tradeledger.operators.series import rolling_aggregates
+from tradeledger.operators.series import ROLLING_ENTRIES_PER_ROW, rolling_aggregates
 from tradeledger.operators.timeline import Running, Share, split_by_size
 from tradeledger.scratch import materialize
 
@@ -89,7 +89,8 @@ def rolling_ledger(legs: DataFrame, duration: timedelta = ROLLING_PERIOD, ordere
         interleaved = share.arrange(metrics, HOLDING, CARRY_ORDER, output_order)
         return interleaved.scan(**carried).frame().select(*_LEG, *_BOTH_SIDES)
 
-    return reduce(DataFrame.union, map(both_sides, split_by_size(_sided(legs), "account_id")))
+    shares = split_by_size(_sided(legs), "account_id", ROLLING_ENTRIES_PER_ROW)
+    return reduce(DataFrame.union, map(both_sides, shares))
 
 
 def investment_metrics(latest_rolling: DataFrame) -> DataFrame:

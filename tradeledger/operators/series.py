@@ -13,6 +13,9 @@ from tradeledger.functions.times import period_number, period_offset
 from tradeledger.operators.timeline import Running, Share, Timeline, combined
 from tradeledger.scratch import is_small, settle
 
+# What ``rolling_aggregates`` sorts for each row: the row and its shadow.
+ROLLING_ENTRIES_PER_ROW = 2
+
 
 def forward_fill(
     df: DataFrame,
